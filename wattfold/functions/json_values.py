@@ -1,0 +1,39 @@
+"""Strict reading of JSON objects whose fields may hold a value of any type."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column | str, fields: Sequence[str]) -> Column:
+    """A struct of `fields` as variants, or null unless `text` is one complete JSON object.
+
+    An omitted field is an SQL null and an explicit `null` a variant null. Spark's parser ignores
+    whatever follows the first value, so the text goes into an envelope whose closing field is
+    reached only if nothing is cut off or left over.
+    """
+    members = ", ".join(f"{field}: variant" for field in fields)
+    envelope = F.from_json(
+        F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}')),
+        f"object struct<{members}>, closed boolean",
+        _STANDARD_JSON,
+    )
+    return F.transform(F.array(envelope), lambda e: F.when(e["closed"], e["object"]))[0]
+
+
+def json_text(value: Column) -> Column:
+    """A JSON string with its escapes decoded; other values as written; null for `null`."""
+    return value.cast("string")
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number as a double; null for anything else, quoted digits included."""
+    return F.to_json(value).try_cast("double")
+
+
+def json_array(value: Column, field: str, element_type: str) -> Column:
+    """The array held by `field` of a JSON object; null if there is no such array."""
+    return F.try_variant_get(value, f"$.{field}", f"array<{element_type}>")
