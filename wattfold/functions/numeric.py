@@ -23,7 +23,8 @@ def at_least(value: Column, threshold: Column | float) -> Column:
 
 def outside(value: Column, low: float, high: float) -> Column:
     """Whether `value` is beyond the closed range. NaN is; null stays null."""
-    return (value < low - ROUNDING_NOISE) | (value > high + ROUNDING_NOISE)
+    # NaN compares as greatest, but Parquet statistics omit it and would skip its rows.
+    return F.isnan(value) | (value < low - ROUNDING_NOISE) | (value > high + ROUNDING_NOISE)
 
 
 def differ(least: Column, greatest: Column) -> Column:

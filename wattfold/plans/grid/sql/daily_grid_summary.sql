@@ -10,7 +10,7 @@ WITH by_bucket AS (
            sum(wind_mw + solar_mw) / nullif(sum(load_mw) FILTER (wind_mw + solar_mw IS NOT NULL), 0)
                AS renewable_share
     FROM grid_conditions
-    WHERE NOT isnan(load_mw)
+    WHERE isfinite(load_mw)
     GROUP BY ALL
 )
 FROM by_bucket JOIN by_row USING (region, day)

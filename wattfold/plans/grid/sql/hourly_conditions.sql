@@ -1,7 +1,7 @@
 -- Hourly strain, renewable output and weather per region, for the hours with a strain.
 FROM (
     SELECT region, time_bucket(INTERVAL 1 HOUR, ts) AS hour,
-           avg(strain_ratio) FILTER (NOT isnan(strain_ratio)) AS strain_ratio,
+           avg(strain_ratio) FILTER (isfinite(strain_ratio)) AS strain_ratio,
            avg(wind_mw) AS wind_mw, avg(solar_mw) AS solar_mw
     FROM {{stg_grid_conditions}}
     GROUP BY ALL

@@ -1,7 +1,7 @@
 WITH net AS (
     SELECT region, time_bucket(INTERVAL 5 MINUTE, ts) AS bucket, avg(load_mw - wind_mw - solar_mw) AS mw
     FROM grid_conditions
-    WHERE NOT isnan(load_mw - wind_mw - solar_mw)
+    WHERE isfinite(load_mw - wind_mw - solar_mw)
     GROUP BY ALL
 ), ramps AS (
     SELECT net.region, (net.bucket AT TIME ZONE 'UTC')::DATE AS day, net.bucket,

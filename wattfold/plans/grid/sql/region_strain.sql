@@ -3,6 +3,6 @@ SELECT *, {{strain_level}} AS strain_level
 FROM (
     SELECT region, time_bucket(INTERVAL 5 MINUTE, ts) AS bucket, avg(strain_ratio) AS strain_ratio
     FROM {{stg_grid_conditions}}
-    WHERE NOT isnan(strain_ratio)
+    WHERE isfinite(strain_ratio)
     GROUP BY ALL
 )

@@ -1,7 +1,7 @@
 WITH bins AS (
     SELECT pull_id, time_bucket(INTERVAL 5 MINUTE, ts) AS ts,
-           count(*) FILTER (NOT isnan(load_mw)) AS samples,
-           avg(load_mw) FILTER (NOT isnan(load_mw)) AS load_mw
+           count(*) FILTER (isfinite(load_mw)) AS samples,
+           avg(load_mw) FILTER (isfinite(load_mw)) AS load_mw
     FROM load_feed
     WHERE ts IS NOT NULL
     GROUP BY ALL

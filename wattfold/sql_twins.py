@@ -2,7 +2,8 @@
 
 They lie in a `sql` folder beside each job's code and are written the naive way, with range joins
 and whole-history windows, so that they check the Spark plans independently. `{{name}}` in one
-stands for the statement of that name, as a subquery.
+stands for the statement of that name, as a subquery. They find NaN with `isfinite`, because DuckDB
+folds `isnan` away when a Parquet file's statistics leave NaN out.
 """
 
 import re
