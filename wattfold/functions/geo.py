@@ -20,8 +20,8 @@ def position_km(lat: Column | str, lon: Column | str) -> Column:
 
 def chord_km(a: Column, b: Column) -> Column:
     """The straight-line distance between two positions; it grows with the surface distance."""
-    x, y, z = (a[axis] - b[axis] for axis in AXES)
-    return F.sqrt(x * x + y * y + z * z)
+    x, y, z = ((a[axis] - b[axis]) ** 2 for axis in AXES)
+    return F.sqrt(x + y + z)
 
 
 def great_circle_km(a: Column, b: Column) -> Column:

@@ -9,9 +9,7 @@ from wattfold.settings import HOUR
 
 def meter_id(number: Column) -> Column:
     """`M` and the number, zero-padded to at least four digits and never shortened."""
-    digits = number.cast("string")
-    padded = F.format_string("M%04d", digits.try_cast("int"))
-    return F.when(F.length(digits) < 4, padded).otherwise(F.concat(F.lit("M"), digits))
+    return F.when(number.isNotNull(), F.format_string("M%04d", number.cast("long")))
 
 
 def surrogate_key(hour: Column | str, city: Column | str) -> Column:

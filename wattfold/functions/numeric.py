@@ -1,5 +1,7 @@
 """Arithmetic that is explicit about NaN, zero divisors and floating-point noise."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite(value: Column) -> Column:
+    """Null in place of NaN and the infinities."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def at_least(value: Column, threshold: Column | float) -> Column:
     """`value >= threshold` as decimal arithmetic would decide it.
 

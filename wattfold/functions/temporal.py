@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattfold.settings import BUCKET, DAY, HOUR, MINUTE
+from wattfold.settings import BUCKET, DAY, MINUTE
 
 MICROS = 1_000_000
 
+# The parts of an ISO 8601 date-time.
+_TO_MINUTES = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r"(:\d\d(\.\d+)?)"
 _OFFSET = r"(Z|[+-]([01]\d|2[0-3])(:?[0-5]\d)?)"
-_ISO_DATE_TIME = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_OFFSET}?\z"
 _THROUGH_MINUTES = len("2025-11-02T13:00")
 
 
@@ -65,17 +67,24 @@ def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date-time with its offset applied (UTC if it has none); null if unreadable."""
     has_offset = F.substr(text, F.lit(_THROUGH_MINUTES + 1)).rlike("[Z+-]")
-    return _parse(text, F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))))
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    is_complete = text.rlike(rf"\A{_TO_MINUTES}{_SECONDS}{_OFFSET}\z")
+    return F.when(is_complete, text).otherwise(_completed(text, zoned)).try_cast("timestamp")
 
 
 def parse_utc(text: Column) -> Column:
     """The wall time of an ISO 8601 date-time read as UTC, whatever offset it carries."""
-    return _parse(text, F.concat(F.regexp_replace(text, rf"{_OFFSET}\z", ""), F.lit("Z")))
+    zoned = F.concat(F.regexp_replace(text, rf"{_OFFSET}\z", ""), F.lit("Z"))
+    usual = F.when(text.rlike(rf"\A{_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
+    return usual.otherwise(_completed(text, zoned)).try_cast("timestamp")
 
 
-def _parse(text: Column, zoned: Column) -> Column:
-    # Spark's cast takes a bare year or time for a timestamp, yet wants seconds before an offset.
+def _completed(text: Column, zoned: Column) -> Column:
+    """`zoned` with seconds, if `text` is a date-time of any allowed form.
+
+    Spark's cast would take a bare year or time for a timestamp, yet needs seconds before an offset.
+    """
     has_seconds = F.substring(text, _THROUGH_MINUTES + 1, 1) == ":"
     seconds = F.when(has_seconds, "").otherwise(":00")
-    complete = F.overlay(zoned, seconds, _THROUGH_MINUTES + 1, 0)
-    return F.when(text.rlike(_ISO_DATE_TIME), complete.try_cast("timestamp"))
+    is_date_time = text.rlike(rf"\A{_TO_MINUTES}{_SECONDS}?{_OFFSET}?\z")
+    return F.when(is_date_time, F.overlay(zoned, seconds, _THROUGH_MINUTES + 1, 0))

@@ -18,7 +18,7 @@ def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     would parse a document once per field. It does not look through a generator.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(row)))
+    return df.withColumn("_row", row).select("*", F.inline(F.array("_row"))).drop("_row")
 
 
 def repeat_rows(df: DataFrame, times: str) -> DataFrame:
@@ -27,7 +27,9 @@ def repeat_rows(df: DataFrame, times: str) -> DataFrame:
     return df.withColumn(times, copies).drop(times)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join `facts`, in which one key may be hot, to a table with one row per key.
 
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution splits the

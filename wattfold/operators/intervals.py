@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import MICROS, micros_between, shift, time_slot
 from wattfold.operators.frames import lookup_join, stack
-from wattfold.operators.ordered import Totals, running, totals_as_of
+from wattfold.operators.ordered import Totals, aggregates, merged_aggregates, running, totals_as_of
 
 
 def boundaries(
@@ -22,17 +22,17 @@ def boundaries(
     return intervals.select(*keys, steps).where(F.col("ts").isNotNull())
 
 
-def covered_instants(
+def with_cover_count(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str
 ) -> DataFrame:
-    """The distinct (keys, ts) of `points` that lie strictly inside an interval of their key.
+    """Add `covers`: how many of its key's intervals the row's `ts` lies strictly inside.
 
-    `covers` counts those intervals and `copies` the points. An interval with a null end never ends.
+    An interval with a null end never ends.
     """
-    not_empty = intervals.where(F.col(end).isNull() | (F.col(end) > F.col(start)))
+    not_empty = intervals.where(F.isnull(end) | (F.col(end) > F.col(start)))
     steps = boundaries(not_empty, keys, shift(start, 1 / MICROS), end, "step")
-    depths = totals_as_of(points, steps, keys, {"covers": (F.sum, F.col("step"))})
-    return depths.where(F.col("covers") > 0)
+    counted = totals_as_of(points, steps, keys, {"covers": (F.sum, F.col("step"))})
+    return counted.fillna({"covers": 0})
 
 
 def overlap_seconds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,7 +78,7 @@ def totals_around(
     nearby = (
         lookup_join(located, probes.select(cell_keys).distinct(), cell_keys, "left_semi")
         .groupBy(*cell_keys, "ts")
-        .agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
+        .agg(*aggregates(totals))
     )
 
     cell = Window.partitionBy(*cell_keys)
@@ -93,5 +93,5 @@ def totals_around(
         .withColumns(halves)
         .where(F.col("_anchor").isNotNull())
         .groupBy(*keys, F.col("_anchor").alias("ts"))
-        .agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
+        .agg(*merged_aggregates(totals))
     )

@@ -2,7 +2,7 @@
 
 A window partitioned by key alone sorts all of a hot key's rows in a single task. Here a history is
 cut into short pieces of time. Each piece is reduced map-side to one row; those rows, whose number
-depends on the calendar and not on the data volume, give the total that each piece starts from; and
+depends on the calendar and not on the data volume, give the totals that each piece opens with; and
 the pieces then run side by side.
 """
 
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import time_slot
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import lookup_join, stack
+from wattfold.session import cut_lineage
 from wattfold.settings import MINUTE
 
 PIECE_SECONDS = 15 * MINUTE
+POINTS_PER_TASK = 1_000_000
 
 # An aggregate that can be applied again to its own partial results: `F.sum`, `F.min` or `F.max`.
 Fold = Callable[[Column | str], Column]
@@ -23,6 +25,21 @@ Fold = Callable[[Column | str], Column]
 Totals = Mapping[str, tuple[Fold, Column]]
 
 
+def aggregates(totals: Totals) -> list[Column]:
+    """`totals` as aggregates over rows."""
+    return [fold(value).alias(name) for name, (fold, value) in totals.items()]
+
+
+def merged_aggregates(totals: Totals) -> list[Column]:
+    """`totals` as aggregates over their own partial results."""
+    return [fold(name).alias(name) for name, (fold, _) in totals.items()]
+
+
+def piece_of(ts: str = "ts") -> Column:
+    """The number of the piece of time that holds `ts`."""
+    return time_slot(ts, PIECE_SECONDS)
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,10 +54,13 @@ def running(
 
     `strict` leaves the current row out and `backward` runs from the end of `order`. The first
     column of `order` is a timestamp, unless `piece` gives another number that never falls along it.
+    Collapse repeated rows first: those of one instant always share a task.
     """
-    piece = time_slot(order[0], PIECE_SECONDS) if piece is None else piece
+    piece = piece_of(order[0]) if piece is None else piece
+    direction = F.desc if backward else F.asc
     rows = df.withColumns({"_piece": piece, **_inputs(totals)})
-    return _scan(rows, rows, keys, totals, order, backward, strict)
+    opened = stack(rows, _openings(rows, keys, totals, direction))
+    return _fold_pieces(opened, keys, totals, [*map(direction, order)], strict)
 
 
 def with_previous_ts(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFrame:
@@ -49,59 +69,91 @@ def with_previous_ts(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> Data
 
 
 def totals_as_of(
-    points: DataFrame, changes: DataFrame, keys: Sequence[str], totals: Totals
+    points: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    totals: Totals,
+    points_per_task: int = POINTS_PER_TASK,
 ) -> DataFrame:
-    """For each distinct (keys, ts) of `points`, `totals` over the key's `changes` at or before it.
+    """Add to every row of `points` the `totals` of its key's `changes` at or before its `ts`.
 
-    `copies` counts the points at that instant. They are collapsed before the shuffle, so even a
-    flood of identical rows costs one row here.
+    The points are shuffled once. A piece with many times `points_per_task` of them, as when one row
+    is sent over and over, is salted into shares that each get a copy of its changes.
     """
-    piece = time_slot("ts", PIECE_SECONDS)
-    points = points.select(*keys, "ts")
-    changes = changes.withColumns(_inputs(totals)).select(*keys, "ts", *totals)
-    instants = points.groupBy(*keys, "ts").agg(F.count("*").alias("copies"))
-    rows = stack(instants, changes).withColumn("_piece", piece)
-    outline = stack(points, changes).withColumn("_piece", piece)
-    # A change has no `copies` and nulls sort first, so it applies before a point at its instant.
-    scanned = _scan(rows, outline, keys, totals, ["ts", "copies"], backward=False, strict=False)
-    return scanned.where(F.col("copies").isNotNull())
+    piece_keys = [*keys, "_piece"]
+    located = points.withColumns({"_piece": piece_of(), "_is_point": F.lit(True)})
+    changes = changes.withColumns({"_piece": piece_of(), **_inputs(totals)})
+    changes = changes.select(*piece_keys, "ts", *totals)
+
+    # No share gets fewer points than changes, so copying at most doubles a piece.
+    share_size = F.greatest(F.lit(points_per_task), F.count_if(F.isnull("_is_point")))
+    shares = F.floor(F.count("_is_point") / share_size).alias("_shares")
+    openings = cut_lineage(_openings(stack(located, changes), keys, totals, F.asc, shares))
+    context = stack(changes, openings.drop("_shares"))
+
+    crowded = openings.where(F.col("_shares") > 1).select(*piece_keys, "_shares")
+    if not crowded.isEmpty():
+        located, context = _share_out(located, context, cut_lineage(crowded), piece_keys)
+        keys = [*keys, "_share"]
+
+    # Nulls sort first, so a change applies before the points at its instant.
+    folded = _fold_pieces(stack(located, context), keys, totals, ["ts", "_is_point"], strict=False)
+    return folded.where("_is_point").select(*points.columns, *totals)
 
 
 def _inputs(totals: Totals) -> dict[str, Column]:
     return {name: value for name, (_, value) in totals.items()}
 
 
-def _scan(
+def _openings(
     rows: DataFrame,
-    outline: DataFrame,
     keys: Sequence[str],
     totals: Totals,
-    order: Sequence[str],
-    backward: bool,
-    strict: bool,
+    direction: Callable[[str], Column],
+    *also: Column,
 ) -> DataFrame:
-    """Fold `rows` piece by piece. `outline` has the same pieces and totals, and may cost less."""
-    direction = F.desc if backward else F.asc
-    folded = {name: fold(name) for name, (fold, _) in totals.items()}
+    """One row per piece, with the totals of the key's pieces before it and aggregates `also`."""
     earlier_pieces = (
         Window.partitionBy(*keys)
         .orderBy(direction("_piece"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    openings = (
-        outline.groupBy(*keys, "_piece")
-        .agg(*(total.alias(name) for name, total in folded.items()))
-        .withColumns({name: total.over(earlier_pieces) for name, total in folded.items()})
+    return (
+        rows.groupBy(*keys, "_piece")
+        .agg(*merged_aggregates(totals), *also)
+        .withColumns({name: fold(name).over(earlier_pieces) for name, (fold, _) in totals.items()})
         .withColumn("_opening", F.lit(True))
     )
+
+
+def _fold_pieces(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Totals,
+    order: Sequence[Column | str],
+    strict: bool,
+) -> DataFrame:
     so_far = (
         Window.partitionBy(*keys, "_piece")
-        .orderBy(F.desc("_opening"), *map(direction, order))
+        .orderBy(F.desc("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
     )
     return (
-        stack(rows, openings)
-        .withColumns({name: total.over(so_far) for name, total in folded.items()})
-        .where(F.col("_opening").isNull())
+        rows.withColumns({name: fold(name).over(so_far) for name, (fold, _) in totals.items()})
+        .where(F.isnull("_opening"))
         .drop("_piece", "_opening")
     )
+
+
+def _share_out(
+    points: DataFrame, context: DataFrame, crowded: DataFrame, piece_keys: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Give each point of a crowded piece one `_share`, and its other rows all of them."""
+    # Identical rows differ only in where they were read, and a retried task reads the same ones.
+    salted = points.withColumn("_salt", F.hash("ts", F.spark_partition_id()))
+    one = F.pmod("_salt", "_shares")
+    every = F.explode_outer(F.sequence(F.lit(0), F.col("_shares") - 1))
+    return (
+        lookup_join(salted, crowded, piece_keys, "left").withColumn("_share", one),
+        lookup_join(context, crowded, piece_keys, "left").withColumn("_share", every),
+    )

@@ -1,6 +1,6 @@
 """Picking rows by rank. Every operator here discards losers before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import shift
 from wattfold.operators.frames import lookup_join
+from wattfold.operators.ordered import Fold
 from wattfold.settings import HOUR, KEPT_HOURS
 
 
@@ -49,9 +50,10 @@ def trailing_hours(
     return lookup_join(df, cutoffs, [*keys]).where(F.col(ts) >= F.col("_cutoff")).select(df.columns)
 
 
-def _pick(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Callable[[Column], Column]
-) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Fold) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order_by)]
+    if len(order_by) == 1 and not others:
+        # A plain value can be aggregated by hashing, whereas a struct has to be sorted.
+        return df.groupBy(*keys).agg(choose(order_by[0]).alias(order_by[0])).select(df.columns)
     winner = choose(F.struct(*order_by, *others)).alias("_winner")
     return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(df.columns)

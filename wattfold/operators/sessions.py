@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import seconds_between, time_slot
-from wattfold.operators.ordered import Totals
+from wattfold.operators.ordered import Totals, aggregates, merged_aggregates
 
 CELLS_PER_BLOCK = 4096
 
@@ -17,11 +17,7 @@ def time_cells(
     """`first_ts`, `last_ts` and `totals` of a key's rows in each `seconds`-long cell of time."""
     return (
         df.groupBy(*keys, time_slot(ts, seconds).alias("_cell"))
-        .agg(
-            F.min(ts).alias("first_ts"),
-            F.max(ts).alias("last_ts"),
-            *(fold(value).alias(name) for name, (fold, value) in (totals or {}).items()),
-        )
+        .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), *aggregates(totals or {}))
         .drop("_cell")
     )
 
@@ -65,7 +61,7 @@ def _chain(
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
-            *(fold(name).alias(name) for name, (fold, _) in totals.items()),
+            *merged_aggregates(totals),
         )
         .drop("_group", "_chain")
     )

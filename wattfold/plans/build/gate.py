@@ -20,13 +20,17 @@ _RESULT_COLUMNS = "model string, check_name string, severity string, failures bi
 
 @dataclass(frozen=True)
 class Model:
-    """`transform` applied to the sources or models in `reads`: a table, or without layout a view."""
+    """`transform` of the sources or models in `reads`: a table, or without a layout a view."""
 
     name: str
     reads: tuple[str, ...]
     transform: Callable[..., DataFrame]
     layout: Layout | None = None
 
+    def apply(self, frames: Mapping[str, DataFrame]) -> DataFrame:
+        """The model's rows, given what it reads by name."""
+        return self.transform(*(frames[name] for name in self.reads))
+
 
 class Build:
     """One build of `models` from `sources`.
@@ -81,7 +85,7 @@ class Build:
         return sorted({c.name for c in failed if c.model in tables or lineage >= set(c.reads)})
 
     def check_results(self) -> DataFrame:
-        """The `quality_report` of this build. Checks on a model that was not built are `skipped`."""
+        """The `quality_report` of this build. Checks on unbuilt models are `skipped`."""
         rows = (
             self._results.get(check, (check.model, check.name, check.severity, None, "skipped"))
             for check in self._checks.values()
@@ -114,7 +118,7 @@ class Build:
             is_blocked_table = model.layout and self.blocked_by(model.name)
             if is_blocked_table or not self.frames.keys() >= set(model.reads):
                 continue
-            rows = model.transform(*(self.frames[name] for name in model.reads))
+            rows = model.apply(self.frames)
             if model.layout:
                 writes[model.name] = partial(self.store.mart(model.name, model.layout).stage, rows)
             else:

@@ -1,6 +1,7 @@
 """The standard build: four staging views, three marts and the checks between them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from wattfold.plans.marts.demand_weather import DEMAND_WEATHER, fct_demand_weath
 from wattfold.plans.marts.grid_strain import GRID_STRAIN, fct_grid_strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, fct_meter_health
 from wattfold.plans.quality.suite import quality_report, standard_checks
+from wattfold.session import concurrently, cut_lineage
 from wattfold.sources.inputs import read_history
 from wattfold.sources.store import Store
 
@@ -31,30 +33,41 @@ STANDARD_MODELS = STAGING_VIEWS + MARTS
 
 
 def build_marts(store: Store, raw: Mapping[str, DataFrame] | None = None) -> Build:
-    """Stage and check the raw tables, the store's own by default, and publish the marts that pass."""
+    """Check the raw tables, the store's own by default, and publish the marts that pass."""
     return Build(store, raw or store.scan_raw(), STANDARD_MODELS, standard_checks()).run()
 
 
+def staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four staging views over the raw tables, by name."""
+    return {view.name: view.apply(raw) for view in STAGING_VIEWS}
+
+
 def register_views(store: Store) -> None:
     """Offer a store's staging views and published tables to SQL in this session."""
-    raw = store.scan_raw()
-    for view in STAGING_VIEWS:
-        view.transform(*(raw[name] for name in view.reads)).createOrReplaceTempView(view.name)
-    for name in store.mart_names():
-        store.mart(name).read().createOrReplaceTempView(name)
+    tables = {name: store.mart(name).read() for name in store.mart_names()}
+    for name, rows in (staging_views(store.scan_raw()) | tables).items():
+        rows.createOrReplaceTempView(name)
 
 
-def check_everything(raw: Mapping[str, DataFrame]) -> DataFrame:
+def check_everything(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataFrame:
     """The report of all standard checks. Nothing is blocked and nothing is published."""
-    frames = dict(raw)
-    for model in STANDARD_MODELS:
-        frames[model.name] = model.transform(*(frames[name] for name in model.reads))
-    return quality_report(standard_checks(), frames)
+    views, checks = staging_views(raw), standard_checks()
+
+    def computed(mart: Model) -> tuple[str, DataFrame]:
+        return mart.name, cut_lineage(mart.apply(views))
+
+    of_views, *marts = concurrently(
+        spark,
+        partial(quality_report, [check for check in checks if check.model in views], views),
+        *(partial(computed, mart) for mart in MARTS),
+    )
+    of_marts = quality_report([check for check in checks if check.model not in views], dict(marts))
+    return of_views.unionByName(of_marts)
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of all 23 checks on the staged tables and the marts."""
-    return check_everything(read_history(spark, data_dir))
+    return check_everything(spark, read_history(spark, data_dir))
 
 
 def run_build_marts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

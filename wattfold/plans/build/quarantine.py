@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.operators.frames import lookup_join, stack
+from wattfold.operators.frames import stack
 from wattfold.plans.build.gate import Build, Model
 from wattfold.plans.build.marts import STAGING_VIEWS, STANDARD_MODELS
-from wattfold.plans.meters.outages import METER_INSTANT, offline_instants, pair_outages
+from wattfold.plans.meters.outages import pair_outages, with_covering_outages
 from wattfold.plans.quality.suite import ERROR, NO_OFFLINE_TELEMETRY, Check, standard_checks
 from wattfold.session import concurrently, cut_lineage
 from wattfold.sources.inputs import read_history
@@ -34,9 +34,9 @@ def judge_raw_rows(raw: Mapping[str, DataFrame], checks: Sequence[Check]) -> dic
     telemetry = judged[TELEMETRY.name]
     outages = pair_outages(judged[EVENTS.name].where(F.isnull("reason")))
     while_offline = F.when(F.col("covers") > 0, NO_OFFLINE_TELEMETRY)
-    # Written once, because every later reader of the kept readings would repeat this join.
+    # Written once, because every later reader of the kept readings would repeat this sweep.
     judged[TELEMETRY.name] = cut_lineage(
-        lookup_join(telemetry, offline_instants(telemetry, outages), METER_INSTANT, "left")
+        with_covering_outages(telemetry, outages)
         .withColumn("reason", F.coalesce("reason", while_offline))
         .select(telemetry.columns)
     )

@@ -18,7 +18,7 @@ from importlib.resources import files
 from importlib.resources.abc import Traversable
 from pathlib import Path
 from string import Formatter
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,7 +51,7 @@ class Project:
     checks: tuple[Check, ...] = ()
 
     @classmethod
-    def load(cls, folder: Traversable | str, parameters: Mapping[str, Any] | None = None) -> "Project":
+    def load(cls, folder: Traversable | str, parameters: Mapping[str, Any] | None = None) -> Self:
         """Read a project folder. `parameters` add to and override the default ones."""
         root = Path(folder) if isinstance(folder, str) else folder
         arguments = {**DEFAULT_PARAMETERS, **(parameters or {})}
@@ -87,7 +87,9 @@ def _queries(
         yield entry.name.removesuffix(".sql"), reads, query
 
 
-def build_project(store: Store, project: Project, raw: Mapping[str, DataFrame] | None = None) -> Build:
+def build_project(
+    store: Store, project: Project, raw: Mapping[str, DataFrame] | None = None
+) -> Build:
     """Run the standard build together with a project, on the store's raw tables by default."""
     store.spark.sql(_TIME_BUCKET)
     models, checks = STANDARD_MODELS + project.models, [*standard_checks(), *project.checks]

@@ -1,7 +1,5 @@
 """From landed pulls of load samples and fuel-mix files to 5-minute grid rows."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +12,14 @@ from wattfold.operators.series import (
     whole_series,
 )
 from wattfold.plans.ingest.history import store_with_history
-from wattfold.plans.ingest.load import Load, offer_rows
-from wattfold.session import cached, concurrently
+from wattfold.plans.ingest.load import Load, offer_rows, record_loads
+from wattfold.session import concurrently, cut_lineage
 from wattfold.settings import CAPACITY_HEADROOM, HOUR, KEPT_HOURS, LOCAL_ZONE
-from wattfold.sources.fuel_feed import read_fuel_feed, unreadable_fuel_lines
+from wattfold.sources.fuel_feed import FUEL_LINE, read_fuel_feed, unreadable_fuel_lines
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.schemas import GRID
 from wattfold.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 GRID_INPUTS = ("grid_pulls", "load_feed", "fuel_feed")
 MEASURES = ("load_mw", "wind_mw", "solar_mw")
 GRID_COLUMNS = ("ts", "region", "load_mw", "capacity_mw", "wind_mw", "solar_mw")
@@ -94,18 +90,19 @@ def ingest_grid(
 
     Bins without a load are set aside, not stored, so that a later pull can still fill them.
     """
+    bins, _ = concurrently(
+        store.spark,
+        lambda: cut_lineage(recent_bins(pulls, load_feed, fuel_feed, hours)),
+        lambda: store.set_aside("fuel_lines", unreadable_fuel_lines(fuel_feed), FUEL_LINE),
+    )
     has_load = F.isnotnull("load_mw")
-    with cached(recent_bins(pulls, load_feed, fuel_feed, hours)) as bins:
-        empty_bins = bins.where(~has_load).select(
-            "pull_id", "ts", "region", F.lit("no_load").alias("reason")
-        )
-        bad_lines = unreadable_fuel_lines(fuel_feed)
-        load, *_ = concurrently(
-            store.spark,
-            lambda: offer_rows(store, GRID, bins.where(has_load), PULL_ORDER),
-            lambda: store.set_aside("grid_bins", empty_bins, ["pull_id", "ts"]),
-            lambda: store.set_aside("fuel_lines", bad_lines, ["pull_id", "line_no"]),
-        )
+    reason = F.lit("no_load").alias("reason")
+    empty = bins.where(~has_load).select("pull_id", "ts", "region", reason)
+    load, _ = concurrently(
+        store.spark,
+        lambda: offer_rows(store, GRID, bins.where(has_load), PULL_ORDER),
+        lambda: store.set_aside("grid_bins", empty, ["pull_id", "ts"]),
+    )
     return load
 
 
@@ -144,7 +141,7 @@ def run_ingest_grid(
     """Ingest the landed pulls and return the whole grid table, with `is_new` on the added rows."""
     store = store_with_history(spark, data_dir, store_dir, GRID)
     load = ingest_grid(store, *read_inputs(spark, data_dir, *GRID_INPUTS), hours)
-    log.info("%s: %s", GRID.name, load.counts().first())
+    record_loads(store, load)
     return load.resulting_table()
 
 

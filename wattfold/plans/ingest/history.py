@@ -41,13 +41,14 @@ def load_history(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
 
 
 def _require_constraints(history: Mapping[RawTable, DataFrame]) -> None:
-    breaches = []
+    breaches = {}
     for table, rows in history.items():
-        rules = {"null in a required column": rows.where(missing_required(table))}
+        breaches[f"{table.name}: null in a required column"] = rows.where(missing_required(table))
         if table.keyed:
-            rules["repeated key"] = rows.groupBy(table.key).count().where("count > 1")
-        breaches += [bad.select(F.lit(f"{table.name}: {rule}").alias("rule")) for rule, bad in rules.items()]
-    if breaches and (found := stack(*breaches).groupBy("rule").count().collect()):
+            copies = rows.groupBy(table.key).count()
+            breaches[f"{table.name}: repeated key"] = copies.where("count > 1")
+    named = [rows.select(F.lit(rule).alias("rule")) for rule, rows in breaches.items()]
+    if named and (found := stack(*named).groupBy("rule").count().collect()):
         raise ConstraintError("; ".join(f"{rule} ({count})" for rule, count in sorted(found)))
 
 

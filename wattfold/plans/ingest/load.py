@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import stack
-from wattfold.session import cut_lineage
 from wattfold.sources.schemas import RawTable
 from wattfold.sources.store import Store
+from wattfold.sources.table import Layout
+
+INGEST_LOG = "ingest_log"
 
 
 @dataclass(frozen=True)
@@ -24,15 +26,13 @@ class Load:
     offered: DataFrame
     added: DataFrame
 
-    def counts(self, *by: str) -> DataFrame:
-        """`rows_before`, `rows_offered`, `rows_added` and `rows_after`, in all or per `by`."""
-        parts = {"rows_before": self.before, "rows_offered": self.offered, "rows_added": self.added}
-        return (
-            stack(*(rows.select(*by, F.lit(True).alias(name)) for name, rows in parts.items()))
-            .groupBy(*by)
-            .agg(*(F.count(name).alias(name) for name in parts))
-            .withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
+    def counts(self) -> DataFrame:
+        """One row: `table_name`, `rows_before`, `rows_offered`, `rows_added` and `rows_after`."""
+        counts = _count_parts(
+            [], rows_before=self.before, rows_offered=self.offered, rows_added=self.added
         )
+        after = (F.col("rows_before") + F.col("rows_added")).alias("rows_after")
+        return counts.select(F.lit(self.table.name).alias("table_name"), "*", after)
 
     def resulting_table(self) -> DataFrame:
         """The stored table after this run, with `is_new` in place of the write time."""
@@ -45,10 +45,29 @@ class Load:
 def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Sequence[str]) -> Load:
     """Store the offers whose key is absent, stamped with the write time. The first write wins.
 
-    `order_by` says which of several offers for one key came first.
+    `order_by` says which of several offers for one key came first. `offers` is read several times.
     """
     target = store.raw(table)
     before = target.read()
-    offered = cut_lineage(offers)
-    stamped = offered.withColumn("ingested_at", F.current_timestamp())
-    return Load(table, before, offered, target.insert_if_absent(stamped, table.key, order_by))
+    stamped = offers.withColumn("ingested_at", F.current_timestamp())
+    return Load(table, before, offers, target.insert_if_absent(stamped, table.key, order_by))
+
+
+def record_loads(store: Store, *loads: Load) -> None:
+    """Append the rows offered and added per region or city to the table `ingest_log`."""
+    entries = [
+        _count_parts([load.table.entity], rows_offered=load.offered, rows_added=load.added).select(
+            F.current_timestamp().alias("loaded_at"),
+            F.lit(load.table.name).alias("table_name"),
+            F.col(load.table.entity).alias("entity"),
+            "rows_offered",
+            "rows_added",
+        )
+        for load in loads
+    ]
+    store.mart(INGEST_LOG, Layout(day_of="loaded_at")).append(stack(*entries))
+
+
+def _count_parts(by: Sequence[str], **parts: DataFrame) -> DataFrame:
+    tagged = (rows.select(*by, F.lit(True).alias(name)) for name, rows in parts.items())
+    return stack(*tagged).groupBy(*by).agg(*(F.count(name).alias(name) for name in parts))

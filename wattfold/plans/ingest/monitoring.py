@@ -17,7 +17,7 @@ def ingest_counts(raw: Mapping[str, DataFrame], late_after_seconds: float = HOUR
     The rows of a batch share their `ingested_at`. Forecasts have a negative delay, and rows without
     a write time form one more group, with a null hour.
     """
-    rows = [df.select(F.lit(name).alias("table_name"), "ingested_at", "ts") for name, df in raw.items()]
+    rows = (df.withColumn("table_name", F.lit(name)) for name, df in raw.items())
     delay = seconds_between("ts", "ingested_at")
     return (
         stack(*rows)

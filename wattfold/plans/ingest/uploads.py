@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.json_values import json_number, json_text, parse_object
+from wattfold.functions.numeric import finite
 from wattfold.functions.temporal import parse_instant
 from wattfold.operators.frames import with_computed_once
 from wattfold.operators.ranking import first_per_key
@@ -12,11 +12,16 @@ from wattfold.plans.ingest.history import store_with_history
 from wattfold.session import concurrently, cut_lineage
 from wattfold.settings import DEFAULT_REGION
 from wattfold.sources.inputs import read_input
+from wattfold.sources.json_text import with_json_object
 from wattfold.sources.schemas import GRID
 from wattfold.sources.store import Store
 
 UPLOAD_ORDER = ("received_at", "upload_id")
 
+_SENT_FIELDS = (
+    "ts string, region variant, load_mw double, capacity_mw double, wind_mw double, solar_mw double"
+)
+
 
 def decode_uploads(uploads: DataFrame, default_region: str = DEFAULT_REGION) -> DataFrame:
     """Each upload with its typed grid columns and the `reason` to reject it, null if there is none.
@@ -24,16 +29,18 @@ def decode_uploads(uploads: DataFrame, default_region: str = DEFAULT_REGION) ->
     As with a column default in SQL, an omitted region is filled in and an explicit null is not.
     """
     sent = F.col("sent")
-    fields = {name: json_number(sent[name]) for name in GRID_COLUMNS}
-    fields["ts"] = parse_instant(json_text(sent["ts"]))
-    fields["region"] = F.when(sent["region"].isNull(), default_region).otherwise(
-        json_text(sent["region"])
-    )
-    reason = F.when(sent.isNull(), "malformed")
+    region = sent["region"]
+    fields = {
+        "ts": parse_instant(sent["ts"]),
+        "region": F.when(region.isNull(), default_region).otherwise(region.cast("string")),
+        **{name: finite(sent[name]) for name in GRID_COLUMNS if name not in GRID.key},
+    }
+    reason = F.when(F.col("is_malformed"), "malformed")
     for name in GRID.required:
         reason = reason.when(F.isnull(name), f"missing_{name}")
-    parsed = with_computed_once(uploads, sent=parse_object("payload", GRID_COLUMNS))
-    return with_computed_once(parsed, **fields).withColumn("reason", reason).drop("sent")
+    parsed = with_json_object(uploads, "payload", _SENT_FIELDS, "sent")
+    typed = with_computed_once(parsed, is_malformed=sent.isNull(), **fields)
+    return typed.select(*uploads.columns, *fields, reason.alias("reason"))
 
 
 def ingest_grid_uploads(store: Store, uploads: DataFrame) -> DataFrame:

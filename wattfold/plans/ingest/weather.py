@@ -1,40 +1,53 @@
 """From landed answers of the weather service to the weather table."""
 
-import logging
+from collections.abc import Callable
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.ranking import last_per_key
 from wattfold.plans.ingest.history import store_with_history
-from wattfold.plans.ingest.load import Load, offer_rows
-from wattfold.session import cached, concurrently, cut_lineage
+from wattfold.plans.ingest.load import Load, offer_rows, record_loads
+from wattfold.session import concurrently, cut_lineage
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.schemas import WEATHER
 from wattfold.sources.store import Store
-from wattfold.sources.table import distinct_days
-from wattfold.sources.weather_payloads import VERSION_ORDER, parse_weather, refused_payloads
+from wattfold.sources.table import Table
+from wattfold.sources.weather_payloads import (
+    VERSION_ORDER,
+    hourly_versions,
+    inspect_payloads,
+    refused_payloads,
+)
 
-log = logging.getLogger(__name__)
+Result = TypeVar("Result")
 
 WEATHER_INPUTS = ("weather_payloads", "cities")
 
 
-def _quarantine_refused(store: Store, payloads: DataFrame, cities: DataFrame) -> None:
-    store.set_aside("weather_payloads", refused_payloads(payloads, cities), ["payload_id"])
+def _with_refusals_set_aside(
+    store: Store, payloads: DataFrame, cities: DataFrame, write: Callable[[DataFrame], Result]
+) -> Result:
+    """Parse the payloads once, `write` their hours and quarantine the unusable ones whole."""
+    only_if_refused = F.when(F.isnull("hours"), F.col("body"))
+    inspected = cut_lineage(inspect_payloads(payloads, cities).withColumn("body", only_if_refused))
+    result, _ = concurrently(
+        store.spark,
+        lambda: write(hourly_versions(inspected)),
+        lambda: store.set_aside("weather_payloads", refused_payloads(inspected), ["payload_id"]),
+    )
+    return result
 
 
 def ingest_weather(store: Store, payloads: DataFrame, cities: DataFrame) -> Load:
     """Add the hours that the weather table lacks, each from the earliest answer that has it.
 
-    Unusable payloads go to the quarantine whole. `counts("city")` on the result reports per city.
+    `counts("city")` on the result reports the rows offered and added per city.
     """
-    load, _ = concurrently(
-        store.spark,
-        lambda: offer_rows(store, WEATHER, parse_weather(payloads, cities), VERSION_ORDER),
-        lambda: _quarantine_refused(store, payloads, cities),
-    )
-    return load
+    offer = partial(offer_rows, store, WEATHER, order_by=VERSION_ORDER)
+    return _with_refusals_set_aside(store, payloads, cities, offer)
 
 
 def upsert_weather_revisions(store: Store, payloads: DataFrame, cities: DataFrame) -> DataFrame:
@@ -43,26 +56,23 @@ def upsert_weather_revisions(store: Store, payloads: DataFrame, cities: DataFram
     Returns the changed keys, each with its `outcome`, `inserted` or `updated`. A changed row is
     stamped with the time its answer was fetched, which is why a repeat finds nothing newer.
     """
-    table = store.raw(WEATHER)
-    newest = last_per_key(parse_weather(payloads, cities), WEATHER.key, VERSION_ORDER)
-
-    def merge() -> DataFrame:
-        with cached(newest.withColumnRenamed("fetched_at", "ingested_at")) as candidates:
-            stored = table.read(distinct_days(candidates, table.layout.day())).select(
-                *WEATHER.key,
-                F.col("ingested_at").alias("stored_at"),
-                F.lit("updated").alias("outcome"),
-            )
-            changes = cut_lineage(
-                candidates.join(stored, WEATHER.key, "left")
-                .where(F.isnull("stored_at") | (F.col("ingested_at") > F.col("stored_at")))
-                .fillna({"outcome": "inserted"})
-            )
-        table.upsert(changes.select(WEATHER.schema.names), WEATHER.key)
-        return changes.select(*WEATHER.key, "outcome")
-
-    changed, _ = concurrently(store.spark, merge, lambda: _quarantine_refused(store, payloads, cities))
-    return changed
+    return _with_refusals_set_aside(store, payloads, cities, partial(_revise, store.raw(WEATHER)))
+
+
+def _revise(table: Table, versions: DataFrame) -> DataFrame:
+    stored = table.read(table.days_touched(versions)).select(
+        *WEATHER.key, F.col("ingested_at").alias("stored_at"), F.lit("updated").alias("outcome")
+    )
+    changes = cut_lineage(
+        last_per_key(versions, WEATHER.key, VERSION_ORDER)
+        .join(stored, WEATHER.key, "left")
+        .where(F.isnull("stored_at") | (F.col("fetched_at") > F.col("stored_at")))
+        .withColumnRenamed("fetched_at", "ingested_at")
+        .fillna({"outcome": "inserted"})
+    )
+    if not changes.isEmpty():
+        table.upsert(changes, WEATHER.key)
+    return changes.select(*WEATHER.key, "outcome")
 
 
 def run_ingest_weather(
@@ -71,7 +81,7 @@ def run_ingest_weather(
     """Ingest the landed answers and return the whole weather table, with `is_new` on added rows."""
     store = store_with_history(spark, data_dir, store_dir, WEATHER)
     load = ingest_weather(store, *read_inputs(spark, data_dir, *WEATHER_INPUTS))
-    log.info("%s: %s", WEATHER.name, load.counts().first())
+    record_loads(store, load)
     return load.resulting_table()
 
 

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import stack
@@ -18,10 +18,9 @@ from wattfold.plans.marts.grid_strain import GRID_STRAIN, statewide_temp, strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, meter_readings
 from wattfold.plans.meters.outage_log import OutageLog
 from wattfold.plans.meters.outages import offline_durations, outages_of
-from wattfold.session import cached
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.store import Store
-from wattfold.sources.table import Mark, distinct_days
+from wattfold.sources.table import Mark
 
 # The `run_merge_*` jobs start a mart from the rows stored before this instant.
 FIRST_BUILD_UNTIL = datetime(2025, 11, 3, tzinfo=UTC)
@@ -69,7 +68,7 @@ class LiveMart(ABC):
 
     def read(self) -> DataFrame:
         """The mart as it is now."""
-        return self._visible().select(*self.mart.keys, *self.mart.measures())
+        return self._visible()
 
     def read_with_outcome(self) -> DataFrame:
         """The mart, and whether the last merge `inserted`, `updated` or `kept` each row."""
@@ -79,10 +78,11 @@ class LiveMart(ABC):
             .when(F.col("updated_in") == last, "updated")
             .otherwise("kept")
         )
-        return self._visible().select(*self.mart.keys, *self.mart.measures(), outcome.alias("outcome"))
+        return self._visible(outcome.alias("outcome"))
 
-    def _visible(self) -> DataFrame:
-        return self.table.read().where(F.isnotnull(self.mart.fact_count))
+    def _visible(self, *also: Column) -> DataFrame:
+        with_facts = self.table.read().where(F.isnotnull(self.mart.fact_count))
+        return with_facts.select(*self.mart.keys, *self.mart.measures(), *also)
 
     def _add(self, totals: DataFrame, *marks: Mark, revisions: Sequence[DataFrame] = ()) -> None:
         """Fold in `totals`, whose keys count as updated, and `revisions`, whose keys do not."""
@@ -94,12 +94,12 @@ class LiveMart(ABC):
             "updated_in": version,
         }
         history = F.min("inserted_in").alias("inserted_in"), F.max("updated_in").alias("updated_in")
-        with cached(stack(totals.withColumns(stamps), *revisions)) as new:
+        new = stack(totals.withColumns(stamps), *revisions)
 
-            def merged(stored: DataFrame) -> DataFrame:
-                return self.mart.fold(stored, new, also=history).withColumns(self.mart.measures())
+        def merged(stored: DataFrame) -> DataFrame:
+            return self.mart.fold(stored, new, also=history).withColumns(self.mart.measures())
 
-            self.table.rewrite(distinct_days(new, self.mart.layout.day()), merged, *marks)
+        self.table.rewrite(self.table.days_touched(new), merged, *marks)
 
 
 class LiveGridStrain(LiveMart):

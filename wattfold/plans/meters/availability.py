@@ -155,6 +155,11 @@ def run_outage_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return outage_recovery_curve(read_input(spark, data_dir, "meter_events"))
 
 
+def run_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each meter's collector was running."""
+    return meter_sessions(read_input(spark, data_dir, "meter_telemetry"))
+
+
 def run_meter_health_without_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reporting rate per meter that collector downtime does not lower."""
     return meter_health_without_downtime(

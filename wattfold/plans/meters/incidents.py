@@ -12,11 +12,10 @@ from wattfold.functions.geo import AXES, great_circle_km, position_km
 from wattfold.functions.temporal import shift, time_bucket
 from wattfold.operators.components import connected_components
 from wattfold.operators.frames import lookup_join
-from wattfold.operators.ordered import totals_as_of
 from wattfold.operators.series import time_spine
 from wattfold.operators.sessions import sessionize
-from wattfold.plans.meters.locations import city_changes
-from wattfold.plans.meters.outages import METER, events_of_type
+from wattfold.plans.meters.locations import city_sightings, with_city_at
+from wattfold.plans.meters.outages import METER_INSTANT, events_of_type
 from wattfold.session import cut_lineage
 from wattfold.settings import MINUTE, OFFLINE
 from wattfold.sources.inputs import read_inputs
@@ -25,14 +24,6 @@ LINK_SECONDS = MINUTE
 LINK_KM = 50.0
 
 
-def locate_outages(events: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """(meter_id, ts, city) per outage: the city of the meter's last reading by then, or null."""
-    latest = {"place": (F.max, F.struct("ts", "city"))}
-    moves = cut_lineage(city_changes(telemetry))
-    located = totals_as_of(events_of_type(events, OFFLINE), moves, METER, latest)
-    return located.select("meter_id", "ts", "place.city")
-
-
 def outage_incidents(
     events: DataFrame,
     telemetry: DataFrame,
@@ -47,7 +38,8 @@ def outage_incidents(
     """
     # A burst and an incident are each named by their earliest outage.
     outage = F.struct("ts", "meter_id")
-    outages = cut_lineage(locate_outages(events, telemetry))
+    starts = events_of_type(events, OFFLINE).select(METER_INSTANT).distinct()
+    outages = cut_lineage(with_city_at(starts, city_sightings(telemetry)))
     placed = outages.where(F.isnotnull("city"))
     totals = {"burst": (F.min, outage), "outages": (F.sum, F.lit(1))}
     bursts = cut_lineage(sessionize(placed, ["city"], link_seconds, totals))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.operators.ordered import running
+from wattfold.operators.frames import lookup_join, stack
+from wattfold.operators.ordered import aggregates, piece_of, running
 from wattfold.plans.meters.outages import METER, METER_INSTANT
 from wattfold.session import cut_lineage
 from wattfold.sources.inputs import read_input
@@ -11,22 +12,54 @@ from wattfold.sources.store import Store
 from wattfold.sources.table import Layout
 
 
-def city_changes(telemetry: DataFrame) -> DataFrame:
-    """(meter_id, ts, city) for each meter's first instant and those at which its city changes.
+def city_sightings(telemetry: DataFrame) -> DataFrame:
+    """(meter_id, ts, city) for a subset of the instants that includes every change of city.
 
-    Where readings of one instant disagree, the least city counts.
+    Where readings of one instant disagree, the least city counts. A meter nearly always spends a
+    piece of time in one city; its first reading there stands for all, and no other is shuffled.
     """
-    instants = telemetry.groupBy(METER_INSTANT).agg(F.min("city").alias("city"))
-    previous = running(instants, METER, {"previous": (F.max, F.struct("ts", "city"))}, strict=True)
-    return previous.where(~F.col("previous.city").eqNullSafe(F.col("city"))).drop("previous")
+    piece_keys = [*METER, "piece"]
+    readings = telemetry.select(*METER_INSTANT, "city", piece_of().alias("piece"))
+    pieces = cut_lineage(
+        readings.groupBy(*piece_keys, "city")
+        .agg(F.min("ts").alias("ts"))
+        .groupBy(piece_keys)
+        .agg(F.min("ts").alias("ts"), F.min("city").alias("city"), F.count("*").alias("cities"))
+    )
+    mixed = cut_lineage(pieces.where(F.col("cities") > 1).select(piece_keys))
+    in_detail = (
+        lookup_join(readings, mixed, piece_keys, "left_semi")
+        .groupBy(METER_INSTANT)
+        .agg(F.min("city").alias("city"))
+    )
+    return stack(in_detail, pieces.where(F.col("cities") == 1).select(in_detail.columns))
+
+
+def with_city_at(rows: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add to each distinct (meter_id, ts) the `city` of the meter's last reading by then."""
+    timeline = stack(sightings, rows.withColumn("is_asked", F.lit(True)))
+    latest = {"sighting": (F.max, F.when(F.isnull("is_asked"), F.struct("ts", "city")))}
+    # Nulls sort first, so a reading at the row's own instant counts.
+    located = running(timeline, METER, latest, order=["ts", "is_asked"]).where("is_asked")
+    return located.select(*rows.columns, "sighting.city")
+
+
+def city_changes(telemetry: DataFrame) -> DataFrame:
+    """(meter_id, ts, city) for each meter's first instant and those at which its city changes."""
+    last_sighting = {"previous": (F.max, F.struct("ts", "city"))}
+    sightings = running(city_sightings(telemetry), METER, last_sighting, strict=True)
+    return sightings.where(~F.col("previous.city").eqNullSafe(F.col("city"))).drop("previous")
 
 
 def meter_city_history(telemetry: DataFrame) -> DataFrame:
     """Each meter's numbered periods in one city. A period ends where the next begins."""
     changes = cut_lineage(city_changes(telemetry))
-    numbered = running(changes, METER, {"version": (F.sum, F.lit(1))})
-    ended = running(numbered, METER, {"valid_to": (F.min, F.col("ts"))}, backward=True, strict=True)
-    return ended.select("meter_id", "version", "city", F.col("ts").alias("valid_from"), "valid_to")
+    latest = {"version": (F.sum, F.lit(1)), "period": (F.max, F.struct("ts", "city"))}
+    ended = running(changes, METER, latest, strict=True).withColumnRenamed("ts", "valid_to")
+    current = changes.groupBy(METER).agg(*aggregates(latest))
+    return stack(ended, current).select(
+        "meter_id", "version", "period.city", F.col("period.ts").alias("valid_from"), "valid_to"
+    )
 
 
 def run_meter_city_history(

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import exact_seconds_between, seconds_between
-from wattfold.operators.frames import lookup_join, repeat_rows
-from wattfold.operators.intervals import covered_instants
+from wattfold.operators.frames import repeat_rows
+from wattfold.operators.intervals import with_cover_count
 from wattfold.operators.ordered import Totals, running, totals_as_of
 from wattfold.settings import OFFLINE, ONLINE
 from wattfold.sources.inputs import read_input
@@ -85,6 +85,7 @@ def offline_windows(events: DataFrame) -> DataFrame:
         pair_outages(events)
         .groupBy("meter_id", F.col("recovered_ts").alias("last_ts"))
         .agg(F.min("offline_ts").alias("first_ts"))
+        .select("meter_id", "first_ts", "last_ts")
     )
 
 
@@ -100,32 +101,29 @@ def offline_durations(outages: DataFrame) -> DataFrame:
     )
 
 
-def offline_instants(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
-    """The reading instants strictly inside outages: `covers` outages, `copies` readings."""
-    return covered_instants(telemetry, outages, METER, "offline_ts", "recovered_ts")
+def with_covering_outages(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
+    """Add `covers`, the number of its meter's outages that a reading lies strictly inside."""
+    return with_cover_count(telemetry, outages, METER, "offline_ts", "recovered_ts")
 
 
 def readings_in_windows(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
     """Each reading once for every outage of its meter that it lies strictly inside."""
-    covered = offline_instants(telemetry, outages).drop("copies")
-    inside = lookup_join(telemetry, covered, METER_INSTANT)
-    return repeat_rows(inside, "covers").select(telemetry.columns)
+    return repeat_rows(with_covering_outages(telemetry, outages), "covers")
 
 
-def states_at(instants: DataFrame, switch_rows: DataFrame) -> DataFrame:
-    """For each distinct (meter_id, ts), `while_offline` and `state_ts`, its last switch.
+def flag_offline_readings(telemetry: DataFrame, switch_rows: DataFrame) -> DataFrame:
+    """Add `while_offline` and `state_ts`, the meter's last switch by the time of the reading.
 
     A meter starts online, and a switch applies to readings at its own instant.
     """
-    return totals_as_of(instants, switch_rows, METER, _last_switches("state_ts")).select(
-        *METER_INSTANT, _left_offline_at("state_ts").alias("while_offline"), "state_ts"
+    return totals_as_of(telemetry, switch_rows, METER, _last_switches("state_ts")).select(
+        *telemetry.columns, _left_offline_at("state_ts").alias("while_offline"), "state_ts"
     )
 
 
-def flag_offline_readings(telemetry: DataFrame, switch_rows: DataFrame) -> DataFrame:
-    """Every reading with the `states_at` of its instant."""
-    flagged = lookup_join(telemetry, states_at(telemetry, switch_rows), METER_INSTANT, "left")
-    return flagged.select(*telemetry.columns, "while_offline", "state_ts")
+def run_offline_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's offline time as spans that do not overlap."""
+    return offline_windows(read_input(spark, data_dir, "meter_events"))
 
 
 def run_pair_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ def forecast_load(grid: DataFrame, weather: DataFrame, cities: DataFrame) -> Dat
     The actual load and that of the day before, the forecast to beat, stand beside it.
     """
     start, ts = last_day_start(grid), F.col("ts")
-    forecast = expected_load(grid.where(ts < start), weather, cities, start, shift(start, DAY - HOUR))
+    history = grid.where(ts < start)
+    forecast = expected_load(history, weather, cities, start, shift(start, DAY - HOUR))
     is_actual = ts >= start
     measured = (
         grid.where((ts >= shift(start, -DAY)) & ~F.isnan("load_mw"))

@@ -10,6 +10,7 @@ from wattfold.plans.ingest.grid import PULL_ORDER
 from wattfold.plans.marts.demand_weather import hourly_city_demand
 from wattfold.plans.meters.outages import METER_INSTANT, switches, with_previous_state
 from wattfold.plans.weather.hourly import CITY_HOUR, hourly_city_temps
+from wattfold.session import cut_lineage
 from wattfold.settings import OFFLINE, ONLINE
 from wattfold.sources.inputs import read_input, read_inputs
 
@@ -21,12 +22,14 @@ def check_duplicate_readings(telemetry: DataFrame) -> DataFrame:
 
     `copies` counts them and `variants` their distinct contents, so 1 marks a plain repeat.
     """
+    # Few instants repeat, so they are found first and only their contents are compared.
+    repeated = cut_lineage(telemetry.groupBy(METER_INSTANT).count().where("count > 1"))
     return (
-        telemetry.groupBy(*METER_INSTANT, "city", "power_kw", "voltage_v")
+        lookup_join(telemetry, repeated, METER_INSTANT, "left_semi")
+        .groupBy(*METER_INSTANT, "city", "power_kw", "voltage_v")
         .count()
         .groupBy(METER_INSTANT)
         .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-        .where(F.col("copies") > 1)
     )
 
 
@@ -44,7 +47,9 @@ def check_event_sequence(events: DataFrame) -> DataFrame:
     )
 
 
-def check_weather_coverage(telemetry: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+def check_weather_coverage(
+    telemetry: DataFrame, weather: DataFrame, cities: DataFrame
+) -> DataFrame:
     """Per city with readings, the hours and readings that lack a temperature."""
     is_uncovered = F.isnull("temp_c")
     coverage = (
@@ -102,7 +107,9 @@ def run_check_event_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much metered demand lacks a temperature, per city."""
-    return check_weather_coverage(*read_inputs(spark, data_dir, "meter_telemetry", "weather", "cities"))
+    return check_weather_coverage(
+        *read_inputs(spark, data_dir, "meter_telemetry", "weather", "cities")
+    )
 
 
 def run_reconcile_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:

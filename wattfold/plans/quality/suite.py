@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numeric import outside
 from wattfold.operators.frames import stack
-from wattfold.plans.meters.outages import offline_instants, pair_outages
+from wattfold.plans.meters.outages import pair_outages, with_covering_outages
 from wattfold.plans.quality.checks import check_no_gaps, check_unique
 from wattfold.settings import EVENT_TYPES, SANE_RATIO_RANGE, STRAIN_LEVELS
 
@@ -91,8 +91,8 @@ def standard_checks() -> list[Check]:
             "stg_meter_telemetry",
             NO_OFFLINE_TELEMETRY,
             # The pairs of a reading and an outage are counted without ever being formed.
-            failures=F.zeroifnull(F.sum(F.col("copies") * F.col("covers"))),
-            violations=lambda telemetry, events: offline_instants(telemetry, pair_outages(events)),
+            failures=F.zeroifnull(F.sum("covers")),
+            violations=lambda df, events: with_covering_outages(df, pair_outages(events)),
             also_reads=("stg_meter_events",),
         ),
         *not_null("stg_meter_events", "ts", "meter_id", "event_type"),
@@ -115,7 +115,8 @@ def quality_report(checks: Iterable[Check], models: Mapping[str, DataFrame]) ->
     tallies, shared = [], defaultdict(list)
     for check in checks:
         if check.violations:
-            tallies.append(_tally(check.violations(*(models[name] for name in check.reads)), [check]))
+            violations = check.violations(*(models[name] for name in check.reads))
+            tallies.append(_tally(violations, [check]))
         else:
             shared[check.model].append(check)
     tallies += [_tally(models[model], group) for model, group in shared.items()]

@@ -7,7 +7,7 @@ join per level, and skips every node whose bounding box is farther away than a s
 The search is exact, and a region of up to `FAN_OUT` cities takes a single join.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.geo import AXES, chord_km, great_circle_km, position_km, z_order
@@ -74,54 +74,58 @@ def _pack_into_leaves(cities: DataFrame, fan_out: int) -> DataFrame:
 def _inner_levels(own: DataFrame, last_leaf: int, fan_out: int) -> list[DataFrame]:
     """From the leaves' parents up to the roots: each node's `children` that hold a source."""
     position = F.col("position")
-    children = F.collect_list(F.struct("child", "low", "high", "source")).alias("children")
+    children = F.collect_list(F.struct("number", "low", "high", "source")).alias("children")
     levels, leaves_per_child = [], 1
     while leaves_per_child <= last_leaf:
-        child = F.floor(F.col("node") / leaves_per_child).alias("child")
+        child = F.floor(F.col("node") / leaves_per_child).alias("number")
         boxes = own.groupBy(*REGION_HOUR, child).agg(
             F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
             F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
             F.min(position).alias("source"),
         )
-        parent = F.floor(F.col("child") / fan_out).alias("node")
+        parent = F.floor(F.col("number") / fan_out).alias("node")
         levels.append(boxes.groupBy(*REGION_HOUR, parent).agg(children))
         leaves_per_child *= fan_out
     return levels
 
 
-def _descend(missing: DataFrame, level: DataFrame) -> DataFrame:
-    """Move each searching row on to those children of its node that may hold its nearest source."""
-    position = F.col("position")
+def _visit(missing: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each searching row beside each `child` of its node, its bound tightened by their sources."""
+    distances = F.transform("children", lambda child: chord_km(F.col("position"), child["source"]))
+    return (
+        lookup_join(missing, nodes, _NODE)
+        .withColumn("bound_km", F.least("bound_km", F.array_min(distances) + _SLACK_KM))
+        .withColumn("child", F.explode("children"))
+        .drop("children")
+    )
 
-    def may_be_nearest(box: Column) -> Column:
-        low, high = box["low"], box["high"]
-        closest = F.struct(*(F.least(F.greatest(position[a], low[a]), high[a]).alias(a) for a in AXES))
-        return chord_km(position, closest) <= F.col("bound_km") + _SLACK_KM
 
-    seen = F.array_min(F.transform("children", lambda box: chord_km(position, box["source"])))
+def _descend(missing: DataFrame, level: DataFrame) -> DataFrame:
+    """Move each searching row on to those children of its node that may hold its nearest source."""
+    position, low, high = F.col("position"), F.col("child.low"), F.col("child.high")
+    closest = F.struct(*(F.least(F.greatest(position[a], low[a]), high[a]).alias(a) for a in AXES))
     return (
-        lookup_join(missing, level, _NODE)
-        .withColumn("bound_km", F.least("bound_km", seen))
-        .withColumn("node", F.explode(F.filter("children", may_be_nearest)["child"]))
-        .drop("children")
+        _visit(missing, level)
+        .where(chord_km(position, closest) <= F.col("bound_km"))
+        .withColumn("node", F.col("child.number"))
+        .drop("child")
     )
 
 
 def _nearest_in_leaves(missing: DataFrame, own: DataFrame) -> DataFrame:
-    def candidate(source: Column) -> Column:
-        distance = great_circle_km(F.col("position"), source["position"])
-        return F.struct(
-            F.rint(distance * 10**_TIE_DECIMALS).alias("rank"),
-            source["city"].alias("source_city"),
-            source["temp_c"].alias("temp_c"),
-            distance.alias("distance_km"),
-        )
-
-    sources = F.collect_list(F.struct("city", "position", "temp_c")).alias("sources")
+    sources = F.collect_list(F.struct("city", "temp_c", F.col("position").alias("source")))
+    distance = great_circle_km(F.col("position"), F.col("child.source"))
+    candidate = F.struct(
+        F.round(distance, _TIE_DECIMALS).alias("rank"),
+        F.col("child.city").alias("source_city"),
+        "child.temp_c",
+        distance.alias("distance_km"),
+    )
     return (
-        lookup_join(missing, own.groupBy(_NODE).agg(sources), _NODE)
+        _visit(missing, own.groupBy(_NODE).agg(sources.alias("children")))
+        .where(chord_km(F.col("position"), F.col("child.source")) <= F.col("bound_km"))
         .groupBy(CITY_HOUR)
-        .agg(F.min(F.array_min(F.transform("sources", candidate))).alias("nearest"))
+        .agg(F.min(candidate).alias("nearest"))
         .select(*CITY_HOUR, "nearest.*")
         .drop("rank")
     )

@@ -12,6 +12,7 @@ from wattfold.functions.temporal import parse_instant
 from wattfold.operators.frames import with_computed_once
 from wattfold.sources.inputs import read_input
 
+FUEL_LINE = ["pull_id", "line_no"]
 TIME_COLUMN = "Time"
 RENEWABLES = ("wind", "solar")
 
@@ -42,10 +43,11 @@ def split_fuel_files(fuel_feed: DataFrame) -> DataFrame:
 
 
 def readable_fuel_files(fuel_feed: DataFrame) -> DataFrame:
-    """`split_fuel_files` with only the lines that can be used."""
+    """`split_fuel_files` with only the lines that can be used, and a count of `dropped_lines`."""
     files = split_fuel_files(fuel_feed).withColumnRenamed("lines", "all_lines")
     readable = F.filter("all_lines", lambda line: line["ts"].isNotNull())
-    return with_computed_once(files, lines=readable).drop("all_lines")
+    dropped = (F.size("all_lines") - F.size("lines")).alias("dropped_lines")
+    return with_computed_once(files, lines=readable).select("pull_id", "header", "lines", dropped)
 
 
 def is_numeric_column(index: Column) -> Column:
@@ -78,7 +80,7 @@ def read_fuel_feed(fuel_feed: DataFrame) -> DataFrame:
         index = F.col(f"{fuel}_index")
         measures.append(F.get("header", index).alias(f"{fuel}_column"))
         measures.append(megawatts(F.col("cells"), index).alias(f"{fuel}_mw"))
-    return files.select("*", F.inline("lines")).select("pull_id", "line_no", "ts", *measures)
+    return files.select("*", F.inline("lines")).select(*FUEL_LINE, "ts", *measures)
 
 
 def unreadable_fuel_lines(fuel_feed: DataFrame) -> DataFrame:
@@ -89,14 +91,28 @@ def unreadable_fuel_lines(fuel_feed: DataFrame) -> DataFrame:
         split_fuel_files(fuel_feed)
         .select("pull_id", "header", F.inline(unreadable))
         .select(
-            "pull_id",
-            "line_no",
+            *FUEL_LINE,
             F.array_join("cells", ",").alias("line"),
             F.when(is_whole, "unreadable_time").otherwise("wrong_cell_count").alias("reason"),
         )
     )
 
 
+def check_fuel_files(fuel_feed: DataFrame) -> DataFrame:
+    """Per file, its usable and dropped lines and the columns taken for wind and solar."""
+    return resolve_fuel_columns(readable_fuel_files(fuel_feed)).select(
+        "pull_id",
+        F.size("lines").cast("long").alias("usable_lines"),
+        F.col("dropped_lines").cast("long"),
+        *(F.get("header", f"{fuel}_index").alias(f"{fuel}_column") for fuel in RENEWABLES),
+    )
+
+
+def run_check_fuel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landed fuel-mix file was read, which shows when a feed renames its columns."""
+    return check_fuel_files(read_input(spark, data_dir, "fuel_feed"))
+
+
 def run_read_fuel_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind and solar output on every usable line of the landed fuel-mix files."""
     return read_fuel_feed(read_input(spark, data_dir, "fuel_feed"))

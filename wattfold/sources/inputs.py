@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfold.sources.schemas import RAW_TABLES, input_schema
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# Texts compress so well that a scan of a few splits can hold enough parsing for every core.
+_DOCUMENT_IDS = {
+    "fuel_feed": "pull_id",
+    "weather_payloads": "payload_id",
+    "meter_messages": "message_id",
+}
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by its declared schema."""
-    return spark.read.schema(input_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    df = spark.read.schema(input_schema(name)).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in _DOCUMENT_IDS and df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores, _DOCUMENT_IDS[name])
+    return df
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -27,7 +37,7 @@ def read_history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its files. A backlog is worked off in batches of bounded size."""
+    """An input table as a stream of its files. A backlog comes in batches of bounded size."""
     # Spark streams from a folder or a pattern but not from one file; a pattern serves for both.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return (

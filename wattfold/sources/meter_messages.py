@@ -3,14 +3,15 @@
 Everything here works row by row, on a stream or a batch alike.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.identifiers import meter_id
-from wattfold.functions.json_values import json_number, json_text, parse_object
+from wattfold.functions.numeric import finite
 from wattfold.functions.temporal import parse_instant
 from wattfold.operators.frames import with_computed_once
 from wattfold.sources.inputs import read_input
+from wattfold.sources.json_text import with_json_object
 from wattfold.sources.schemas import EVENTS, TELEMETRY, enforce_schema
 
 TELEMETRY_TOPIC = "telemetry"
@@ -20,36 +21,47 @@ TOPIC_TABLES = {TELEMETRY_TOPIC: TELEMETRY, EVENTS_TOPIC: EVENTS}
 POWER_DECIMALS = 3
 VOLTAGE_DECIMALS = 1
 
-_FIELDS = ("ts", "meter_id", "city", "power_kw", "voltage_v", "event_type", "detail")
+_SENT_FIELDS = (
+    "ts string, meter_id variant, city string, power_kw double, voltage_v double,"
+    " event_type string, detail string"
+)
+
+
+def conform_telemetry(sent: Column) -> dict[str, Column]:
+    """The columns of a reading, at the meters' precision. A bare integer id becomes `M0007`."""
+    sent_id = sent["meter_id"].cast("string")
+    is_numbered = F.schema_of_variant(sent["meter_id"]) == "BIGINT"
+    return {
+        "ts": parse_instant(sent["ts"]),
+        "meter_id": F.when(is_numbered, meter_id(sent_id)).otherwise(sent_id),
+        "city": sent["city"],
+        "power_kw": F.bround(finite(sent["power_kw"]), POWER_DECIMALS),
+        "voltage_v": F.bround(finite(sent["voltage_v"]), VOLTAGE_DECIMALS),
+    }
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message with its typed fields and the `reason` to refuse it, null if there is none."""
+    """Each message with its typed fields and the `reason` to refuse it, null if there is none.
+
+    Only refused messages keep their `payload`.
+    """
     sent = F.col("sent")
-    is_numbered = F.to_json(sent["meter_id"]).rlike(r"\A-?\d+\z")
-    sent_id = json_text(sent["meter_id"])
-    typed = with_computed_once(
-        with_computed_once(messages, sent=parse_object("payload", _FIELDS)),
-        ts=parse_instant(json_text(sent["ts"])),
-        meter_id=F.when(is_numbered, meter_id(sent_id)).otherwise(sent_id),
-        city=json_text(sent["city"]),
-        power_kw=F.bround(json_number(sent["power_kw"]), POWER_DECIMALS),
-        voltage_v=F.bround(json_number(sent["voltage_v"]), VOLTAGE_DECIMALS),
-        event_type=json_text(sent["event_type"]),
-        detail=json_text(sent["detail"]),
-    )
+    fields = {**conform_telemetry(sent), "event_type": sent["event_type"], "detail": sent["detail"]}
+    parsed = with_json_object(messages, "payload", _SENT_FIELDS, "sent")
+    typed = with_computed_once(parsed, is_malformed=sent.isNull(), **fields)
     is_reading = F.col("topic").eqNullSafe(TELEMETRY_TOPIC)
     is_event = F.col("topic").eqNullSafe(EVENTS_TOPIC)
     reason = (
         F.when(~(is_reading | is_event), "unknown_topic")
-        .when(sent.isNull(), "malformed")
+        .when(F.col("is_malformed"), "malformed")
         .when(F.isnull("ts"), "missing_ts")
         .when(F.isnull("meter_id"), "missing_meter_id")
         .when(is_reading & F.isnull("city"), "missing_city")
         .when(is_reading & F.isnull("power_kw"), "missing_power_kw")
         .when(is_event & F.isnull("event_type"), "missing_event_type")
     )
-    return typed.select(*messages.columns, *_FIELDS, reason.alias("reason"))
+    decoded = typed.select(*messages.columns, *fields, reason.alias("reason"))
+    return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
 def accepted_rows(decoded: DataFrame, topic: str) -> DataFrame:

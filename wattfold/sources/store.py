@@ -1,6 +1,7 @@
 """The store: every table that jobs write, below one root folder."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ class Store:
         self.root = str(root).rstrip("/")
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str | None = None) -> "Store":
+    def open(cls, spark: SparkSession, root: str | None = None) -> Self:
         """The store at `root`; without one, a new empty store in the shared scratch folder."""
         return cls(spark, root or scratch_folder(spark, "store"))
 
@@ -63,5 +64,5 @@ class Store:
         return stored
 
     def set_aside(self, name: str, refused: DataFrame, keys: Sequence[str]) -> None:
-        """Quarantine rows. Those that an earlier run set aside, known by `keys`, are not repeated."""
+        """Quarantine rows, except those whose `keys` an earlier run set aside."""
         self.quarantine(name).insert_if_absent(refused, keys)

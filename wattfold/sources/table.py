@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattfold.functions.temporal import utc_day
+from wattfold.operators.frames import stack
 from wattfold.operators.ranking import first_per_key
-from wattfold.session import cached
 from wattfold.sources.folder import Folder
 
 # The partition of rows without a day. It sorts after every date.
@@ -135,6 +135,13 @@ class Table:
         """The stored partitions from day `since` on, in order; `UNDATED` comes last."""
         return sorted({day for day in map(_day_of, self.version().folders) if day >= since})
 
+    def days_touched(self, df: DataFrame) -> set[str]:
+        """The stored partitions that rows of `df` would join."""
+        stored = set(self.days())
+        if stored and self.layout.day_of:
+            return stored & distinct_days(df, self.layout.day())
+        return stored
+
     def position(self, writer: str) -> int | None:
         """The last position that `writer` committed."""
         return self.version().marks.get(writer)
@@ -161,8 +168,8 @@ class Table:
         """The rows of the folders dropped, and of those added, since version `number`."""
         now = self.version()
         before, after = set(self._load(number).folders), set(now.folders)
-        dropped, added, schema = sorted(before - after), sorted(after - before), self._schema_at(now)
-        return self._scan(dropped, schema), self._scan(added, schema)
+        schema = self._schema_at(now)
+        return self._scan(before - after, schema), self._scan(after - before, schema)
 
     def create(self) -> None:
         """Commit an empty table with the declared schema, unless the table exists."""
@@ -219,29 +226,39 @@ class Table:
         self._commit(base, self.stage(change(self._scan(old, schema))), *marks, drop=old)
 
     def insert_if_absent(
-        self, df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str] = (),
+        probe: Sequence[str] = (),
     ) -> DataFrame:
         """Add the rows whose key is not stored, and return them. Stored rows never change.
 
         Of several rows for one key, the least by `order_by` wins. Nulls in a key are equal. The key
         must include the layout's time column, because only the days that `df` touches are read.
+        Where `df` is much smaller than those days, `probe` names key columns without nulls by
+        which stored rows are discarded before they are shuffled.
         """
         base = self.version()
-        is_whole_row = set(keys) == set(df.columns)
-        with cached(df.distinct() if is_whole_row else first_per_key(df, keys, order_by)) as offers:
-            days = distinct_days(offers, self.layout.day()) if base.folders else ()
-            if folders := base.folders_of(days):
-                offers = _without_keys(offers, self._scan(folders, self._schema_at(base)), keys)
-            staged = self.stage(offers)
+        taken = df.select(*keys).where(F.lit(False))
+        if folders := base.folders_of(self.days_touched(df)):
+            taken = self._scan(folders, self._schema_at(base)).select(*keys)
+            taken = taken.join(df, [*probe], "left_semi") if probe else taken
+        contenders = stack(
+            df.withColumn("_is_new", F.lit(True)), taken.withColumn("_is_new", F.lit(False))
+        )
+        winners = first_per_key(contenders, keys, ["_is_new", *order_by])
+        staged = self.stage(winners.where("_is_new").drop("_is_new"))
         if staged.folders or not base.number:
             self._commit(base, staged)
         return staged.rows
 
     def upsert(self, df: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace the rows of `df`, one per key, rewriting only the days they touch."""
-        with cached(df) as rows:
-            if days := distinct_days(rows, self.layout.day()):
-                self.rewrite(days, lambda old: _without_keys(old, rows, keys).unionByName(rows))
+        """Insert or replace the rows of `df`, one per key, rewriting only the days they touch.
+
+        `df` is read several times, and its keys have no nulls.
+        """
+        self.rewrite(self.days_touched(df), lambda old: stack(old.join(df, [*keys], "anti"), df))
 
     def compact(self, min_folders: int = 2) -> list[str]:
         """Rewrite the days that many small appends have scattered, and return them.
@@ -257,7 +274,7 @@ class Table:
         return days
 
     def unused_folders(self) -> list[str]:
-        """Folders that the table no longer or not yet uses, for a retention job to expire by age."""
+        """Folders that are superseded or uncommitted, for a retention job to expire by age."""
         unused = set(self._folder.matching(f"data/*/{_DAY_COLUMN}=*")) - set(self.version().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
@@ -274,7 +291,7 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._schema or StructType.fromJson(version.schema)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
@@ -301,8 +318,3 @@ def _version_file(number: int) -> str:
 
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    taken = other.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    return df.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "anti")

@@ -1,12 +1,13 @@
 """Answers of the weather service: JSON with one array of times and one array per measure."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.json_values import json_array, json_number, parse_object
+from wattfold.functions.numeric import finite
 from wattfold.functions.temporal import parse_utc
 from wattfold.operators.frames import lookup_join, with_computed_once
 from wattfold.sources.inputs import read_inputs
+from wattfold.sources.json_text import with_json_object
 
 # Column of the weather table -> array of the answer's `hourly` object.
 MEASURES = {
@@ -20,75 +21,69 @@ HTTP_OK = 200
 
 
 def inspect_payloads(payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each payload with its `status`, its paired `times` and its three arrays of measures.
+    """Each payload with its `status` and, if it is usable, `hours`: an array of (ts, measures).
 
     The arrays pair by position up to the shortest. `status` is the first of `http_error`,
-    `unknown_city`, `malformed`, `missing_array`, `bad_time` and `ragged` that applies, else `ok`.
+    `unknown_city`, `malformed`, `missing_array`, `bad_time` and `ragged` that applies, else `ok`;
+    the last two are usable. The service is asked for UTC, so offsets are dropped, not applied.
     """
-    known = cities.select("city", F.lit(True).alias("is_known"))
-    answers = with_computed_once(
-        lookup_join(payloads, known, ["city"], "left"), answer=parse_object("body", ["hourly"])
-    )
+    # Measures are read as text, so that one word among them does not void the whole array.
+    fields = ", ".join(f"{field} array<string>" for field in ("time", *MEASURES.values()))
     hourly = F.col("answer.hourly")
+    lengths = [F.array_size(hourly[field]) for field in ("time", *MEASURES.values())]
     arrays = with_computed_once(
-        answers,
-        time_texts=json_array(hourly, "time", "string"),
-        **{name: json_array(hourly, field, "variant") for name, field in MEASURES.items()},
+        with_json_object(payloads, "body", f"hourly struct<{fields}>", "answer"),
+        is_malformed=F.isnull("answer"),
+        lengths=F.array(*lengths),
+        ts=F.transform(F.slice(hourly["time"], 1, F.least(*lengths)), parse_utc),
+        **{name: hourly[field] for name, field in MEASURES.items()},
     )
-    lengths = [F.array_size(name) for name in ("time_texts", *MEASURES)]
-    paired = F.transform(F.slice("time_texts", 1, F.least(*lengths)), parse_utc)
     status = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
-        .when(F.col("is_known").isNull(), "unknown_city")
-        .when(F.col("answer").isNull(), "malformed")
-        .when(F.exists(F.array(*lengths), F.isnull), "missing_array")
-        .when(F.exists("times", F.isnull), "bad_time")
-        .when(F.least(*lengths) < F.greatest(*lengths), "ragged")
+        .when(F.isnull("is_known"), "unknown_city")
+        .when(F.col("is_malformed"), "malformed")
+        .when(F.exists("lengths", F.isnull), "missing_array")
+        .when(F.exists("ts", F.isnull), "bad_time")
+        .when(F.array_min("lengths") < F.array_max("lengths"), "ragged")
         .otherwise("ok")
     )
-    return with_computed_once(arrays, times=paired).select(
-        *payloads.columns, status.alias("status"), "times", *MEASURES
+    paired = F.slice(F.arrays_zip("ts", *MEASURES), 1, F.array_size("ts"))
+    hours = F.when(F.col("status").isin("ok", "ragged"), paired)
+    return (
+        lookup_join(arrays, cities.select("city", F.lit(True).alias("is_known")), ["city"], "left")
+        .withColumn("status", status)
+        .select(*payloads.columns, "status", hours.alias("hours"))
     )
 
 
-def _is_usable() -> Column:
-    return F.col("status").isin("ok", "ragged")
-
-
 def check_weather_payloads(payloads: DataFrame, cities: DataFrame) -> DataFrame:
     """Each payload's status and the number of hourly rows that it yields."""
-    usable_rows = F.when(_is_usable(), F.array_size("times")).otherwise(0).cast("long")
-    return inspect_payloads(payloads, cities).select(
-        "payload_id", "city", "status", usable_rows.alias("usable_rows")
-    )
-
+    usable_rows = F.zeroifnull(F.array_size("hours")).cast("long").alias("usable_rows")
+    return inspect_payloads(payloads, cities).select("payload_id", "city", "status", usable_rows)
 
-def refused_payloads(payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """The payloads that yield nothing, whole, each with its `reason`."""
-    refused = inspect_payloads(payloads, cities).where(~_is_usable())
-    return refused.select(*payloads.columns, F.col("status").alias("reason"))
 
+def refused_payloads(inspected: DataFrame) -> DataFrame:
+    """The unusable ones of `inspect_payloads`, whole, each with its `reason`."""
+    return inspected.where(F.isnull("hours")).drop("hours").withColumnRenamed("status", "reason")
 
-def parse_weather(payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per usable payload and position, so an hour appears once per version of it.
 
-    The service is asked for UTC, so wall times are read as UTC and any offset is dropped.
-    """
-    return (
-        inspect_payloads(payloads, cities)
-        .where(_is_usable())
-        .select("*", F.posexplode("times").alias("index", "ts"))
-        .select(
-            "payload_id",
-            (F.col("index") + 1).alias("position"),
-            "fetched_at",
-            "ts",
-            "city",
-            *(json_number(F.get(name, "index")).alias(name) for name in MEASURES),
-        )
+def hourly_versions(inspected: DataFrame) -> DataFrame:
+    """The `hours` of `inspect_payloads` as rows, numbered by `position` from 1."""
+    return inspected.select("*", F.posexplode("hours").alias("index", "hour")).select(
+        "payload_id",
+        (F.col("index") + 1).alias("position"),
+        "fetched_at",
+        "hour.ts",
+        "city",
+        *(finite(F.col("hour")[name].try_cast("double")).alias(name) for name in MEASURES),
     )
 
 
+def parse_weather(payloads: DataFrame, cities: DataFrame) -> DataFrame:
+    """One row per usable payload and position, so an hour appears once per version of it."""
+    return hourly_versions(inspect_payloads(payloads, cities))
+
+
 def run_parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every hour in the landed weather answers."""
     return parse_weather(*read_inputs(spark, data_dir, "weather_payloads", "cities"))

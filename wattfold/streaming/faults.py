@@ -8,6 +8,7 @@ from wattfold.functions.electrical import is_abnormal_voltage
 from wattfold.functions.temporal import shift
 from wattfold.operators.frames import stack
 from wattfold.operators.intervals import totals_around
+from wattfold.operators.ordered import merged_aggregates
 from wattfold.plans.meters.outages import METER, METER_INSTANT, events_of_type
 from wattfold.session import concurrently
 from wattfold.settings import FAULT
@@ -89,7 +90,7 @@ class FaultVoltageStream:
         return (
             stack(*parts)
             .groupBy("meter_id", F.col("ts").alias("fault_ts"))
-            .agg(*(fold(name).alias(name) for name, (fold, _) in evidence.items()))
+            .agg(*merged_aggregates(evidence))
             .withColumn("is_confirmed", is_abnormal_voltage(low) | is_abnormal_voltage(high))
             .fillna({"readings": 0, "is_confirmed": False})
         )

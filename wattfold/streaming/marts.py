@@ -51,8 +51,7 @@ class _WeatherMartStream:
         def write_batch(batch: DataFrame, _: Mark) -> None:
             with cached(batch) as changed:
                 relevant = weather().where(near_in_time(changed, keys[0], after=HOUR))
-                # Starting from the lookup keeps adaptive execution, which a stateful batch lacks.
-                totals = self.temp_totals(relevant).join(changed, keys, "right")
+                totals = changed.join(self.temp_totals(relevant), keys, "left")
                 self.table.upsert(self.mart.finish(totals), keys)
 
         stream = self.fact_totals(facts)

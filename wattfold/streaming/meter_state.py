@@ -6,13 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.operators.frames import lookup_join
 from wattfold.plans.meters.outage_log import OutageLog
-from wattfold.plans.meters.outages import (
-    METER,
-    METER_INSTANT,
-    flag_offline_readings,
-    states_at,
-    switches,
-)
+from wattfold.plans.meters.outages import METER, METER_INSTANT, flag_offline_readings, switches
+from wattfold.session import cached
 from wattfold.sources.inputs import stream_input
 from wattfold.sources.schemas import READING, READING_COLUMNS, TELEMETRY
 from wattfold.sources.store import Store
@@ -98,10 +93,12 @@ class MeterStateStream:
         stored = self.readings.read(self.readings.days(since=first_day))
         earliest = new.groupBy(METER).agg(F.min("ts").alias("switched_at"))
         later = lookup_join(stored, earliest, METER).where(F.col("ts") >= F.col("switched_at"))
-        states = states_at(later, self.log.switches_from(first_day))
+        instants = later.select(METER_INSTANT)
+        states = flag_offline_readings(instants, self.log.switches_from(first_day))
         new_states = new.select("meter_id", F.col("ts").alias("state_ts"))
         changed = lookup_join(states, new_states, ["meter_id", "state_ts"], "left_semi")
-        self.corrections.upsert(changed, METER_INSTANT)
+        with cached(changed.distinct()) as corrections:
+            self.corrections.upsert(corrections, METER_INSTANT)
 
 
 def run_stream_outages(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.functions.temporal import shift
 from wattfold.operators.frames import stack
+from wattfold.session import cached
 from wattfold.settings import REPORTING_INTERVAL_SECONDS
 from wattfold.sources.store import Store
 from wattfold.sources.table import Mark
@@ -73,11 +74,10 @@ def start_meter_streams(
     both = stack(readings, events.withColumn("is_event", F.lit(True)))
 
     def split(batch: DataFrame, mark: Mark) -> None:
-        write_batch(
-            batch.where(F.isnull("is_event")).select(readings.columns),
-            batch.where("is_event").select(events.columns),
-            mark,
-        )
+        new_readings = batch.where(F.isnull("is_event")).select(readings.columns)
+        # Each pass over a batch scans all of it, so the few events are kept apart.
+        with cached(batch.where("is_event").select(events.columns)) as new_events:
+            write_batch(new_readings, new_events, mark)
 
     return start_stream(store, name, both, split, trigger)
 

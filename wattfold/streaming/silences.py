@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattfold.functions.temporal import seconds_between
 from wattfold.operators.frames import stack
 from wattfold.operators.intervals import boundaries
-from wattfold.operators.ordered import running
+from wattfold.operators.ordered import aggregates, running
 from wattfold.operators.sessions import time_cells
 from wattfold.plans.meters.outages import METER, METER_INSTANT
 from wattfold.settings import MINUTE
@@ -67,11 +67,7 @@ class SilenceStream:
             .where((F.zeroifnull("activity") == 0) & is_long)
             .withColumnRenamed("ts", "last_seen")
         )
-        before_first = (
-            steps.groupBy(METER)
-            .agg(*(fold(value).alias(name) for name, (fold, value) in later.items()))
-            .where(F.col("activity") == 0)
-        )
+        before_first = steps.groupBy(METER).agg(*aggregates(later)).where(F.col("activity") == 0)
         return stack(after_readings, before_first)
 
 
