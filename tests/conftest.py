@@ -3,11 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
+from tests.support import land
 from wattfold.session import build_session
+from wattfold.sources.schemas import INPUT_COLUMNS
 from wattfold.sources.store import Store
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,6 +34,21 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    """A data folder of made-up rows that are mostly edge cases."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), INPUT_COLUMNS)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in INPUT_COLUMNS:
+        land(folder, name)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

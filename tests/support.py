@@ -2,18 +2,22 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattfold.sources.schemas import INPUT_COLUMNS
+from wattfold.sources.table import Table
 from wattfold.sql_twins import twin_sql
 
 T0 = datetime(2024, 7, 1, 10, tzinfo=UTC)
@@ -39,7 +43,9 @@ def land(data_dir: Path, name: str, rows: Iterable[Sequence] = ()) -> None:
     """Add one file to an input table of a data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(arrow_table(name, rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -49,6 +55,28 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[list[str]]:
+    """Fail the `number`th table commit and all later ones, as if the job had been killed there.
+
+    Yields the tables whose commits were attempted, and swallows the failure.
+    """
+    attempts, commit = [], Table._commit
+
+    def guarded(table: Table, *args, **kwargs) -> None:
+        attempts.append(table.path)
+        if len(attempts) >= number:
+            raise InterruptedError("stopped by the test")
+        commit(table, *args, **kwargs)
+
+    with mock.patch.object(Table, "_commit", guarded):
+        try:
+            yield attempts
+        except (InterruptedError, StreamingQueryException) as error:
+            if "stopped by the test" not in str(error):
+                raise
+
+
 def query_duckdb(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
@@ -66,14 +94,15 @@ def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | Iterable[
         for rows in (actual, expected)
     )
     differing = [pair for pair in zip(actual, expected) if not _same(*pair)]
-    assert (len(actual), differing[:3]) == (len(expected), [])
+    assert len(actual) == len(expected), f"{len(actual)} rows for {len(expected)}: {differing[:1]}"
+    assert not differing, f"{len(differing)} rows differ, first (actual, expected): {differing[0]}"
 
 
 def assert_matches_twin(result: DataFrame, data_dir: Path, twin: str) -> None:
     """The same columns, types and rows as the DuckDB statement `twin` gives."""
     actual, expected = result.toArrow(), query_duckdb(data_dir, twin_sql(twin))
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
+    assert columns[0] == columns[1], columns
     assert_rows(rows_of(actual), rows_of(expected))
 
 

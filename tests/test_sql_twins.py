@@ -21,3 +21,19 @@ TWINS = {name: name for name in JOBS if name in twin_files()} | SHARED_TWINS
 def test_job_matches_its_twin_on_the_sample_tables(spark, data_root, job):
     data_dir = data_root / "sf0.01"
     assert_matches_twin(JOBS[job](spark, str(data_dir)), data_dir, TWINS[job])
+
+
+@pytest.mark.parametrize("job", TWINS)
+def test_job_matches_its_twin_on_odd_rows(spark, odd_dir, job):
+    assert_matches_twin(JOBS[job](spark, str(odd_dir)), odd_dir, TWINS[job])
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_copes_with_empty_tables(spark, empty_dir, job):
+    result = JOBS[job](spark, str(empty_dir))
+    if job in TWINS:
+        assert_matches_twin(result, empty_dir, TWINS[job])
+    elif job == "user_models":
+        assert {(row.status, row.row_count) for row in result.collect()} == {("published", 0)}
+    else:
+        assert result.collect() == []

@@ -20,6 +20,7 @@ class Mart:
     """
 
     name: str
+    columns: str
     keys: tuple[str, ...]
     layout: Layout
     folds: Mapping[str, Fold]

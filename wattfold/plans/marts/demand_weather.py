@@ -40,6 +40,10 @@ def _measures() -> dict[str, Column]:
 
 DEMAND_WEATHER = Mart(
     name="fct_demand_weather",
+    columns=(
+        "hour timestamp, city string, demand_weather_id string, avg_power_kw double,"
+        " avg_temp_c double"
+    ),
     keys=("hour", "city"),
     layout=Layout(day_of="hour", order_by=("city",)),
     folds=dict.fromkeys(("readings", "power_sum", "temp_rows", "temp_sum"), F.sum),

@@ -53,6 +53,10 @@ def _measures(
 
 GRID_STRAIN = Mart(
     name="fct_grid_strain",
+    columns=(
+        "bucket timestamp, load_mw double, strain_ratio double, strain_level string,"
+        " statewide_temp_c double"
+    ),
     keys=("bucket",),
     layout=Layout(order_by=("bucket",)),
     folds=dict.fromkeys(

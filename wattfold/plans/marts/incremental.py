@@ -68,21 +68,20 @@ class LiveMart(ABC):
 
     def read(self) -> DataFrame:
         """The mart as it is now."""
-        return self._visible()
+        return self.read_with_outcome().drop("outcome")
 
     def read_with_outcome(self) -> DataFrame:
         """The mart, and whether the last merge `inserted`, `updated` or `kept` each row."""
         last = self.table.version().number
+        if not last:
+            return summary_frame(self.store.spark, [], f"{self.mart.columns}, outcome string")
         outcome = (
             F.when(F.col("inserted_in") == last, "inserted")
             .when(F.col("updated_in") == last, "updated")
             .otherwise("kept")
         )
-        return self._visible(outcome.alias("outcome"))
-
-    def _visible(self, *also: Column) -> DataFrame:
         with_facts = self.table.read().where(F.isnotnull(self.mart.fact_count))
-        return with_facts.select(*self.mart.keys, *self.mart.measures(), *also)
+        return with_facts.select(*self.mart.keys, *self.mart.measures(), outcome.alias("outcome"))
 
     def _add(self, totals: DataFrame, *marks: Mark, revisions: Sequence[DataFrame] = ()) -> None:
         """Fold in `totals`, whose keys count as updated, and `revisions`, whose keys do not."""

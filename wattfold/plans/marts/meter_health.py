@@ -42,6 +42,10 @@ def _measures(interval_seconds: float = REPORTING_INTERVAL_SECONDS) -> dict[str,
 
 METER_HEALTH = Mart(
     name="fct_meter_health",
+    columns=(
+        "meter_id string, readings_count bigint, last_seen timestamp, offline_events_count bigint,"
+        " total_offline_seconds double, expected_readings double, reporting_rate double"
+    ),
     keys=("meter_id",),
     layout=Layout(order_by=("meter_id",)),
     folds={

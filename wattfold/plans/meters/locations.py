@@ -55,7 +55,12 @@ def meter_city_history(telemetry: DataFrame) -> DataFrame:
     """Each meter's numbered periods in one city. A period ends where the next begins."""
     changes = cut_lineage(city_changes(telemetry))
     latest = {"version": (F.sum, F.lit(1)), "period": (F.max, F.struct("ts", "city"))}
-    ended = running(changes, METER, latest, strict=True).withColumnRenamed("ts", "valid_to")
+    # Every change but a meter's first ends the period before it.
+    ended = (
+        running(changes, METER, latest, strict=True)
+        .where(F.isnotnull("version"))
+        .withColumnRenamed("ts", "valid_to")
+    )
     current = changes.groupBy(METER).agg(*aggregates(latest))
     return stack(ended, current).select(
         "meter_id", "version", "period.city", F.col("period.ts").alias("valid_from"), "valid_to"

@@ -33,14 +33,13 @@ class _WeatherMartStream:
     """Spark's state store keeps the totals; each batch upserts the keys whose totals it changed."""
 
     mart: Mart
-    columns: str
     fact_totals: Callable[[DataFrame], DataFrame]
     temp_totals: Callable[[DataFrame], DataFrame]
 
     def __init__(self, store: Store):
         self.store = store
         self.name = f"streamed_{self.mart.name}"
-        self.table = store.mart(self.name, self.mart.layout, self.columns)
+        self.table = store.mart(self.name, self.mart.layout, self.mart.columns)
 
     def start(
         self, facts: DataFrame, weather: Lookup, trigger: Trigger = DEFAULT_TRIGGER
@@ -66,10 +65,6 @@ class GridStrainStream(_WeatherMartStream):
     """`fct_grid_strain` from a stream of grid rows."""
 
     mart = GRID_STRAIN
-    columns = (
-        "bucket timestamp, load_mw double, strain_ratio double, strain_level string,"
-        " statewide_temp_c double"
-    )
     fact_totals = staticmethod(strain_buckets)
     temp_totals = staticmethod(statewide_temp)
 
@@ -78,10 +73,6 @@ class DemandWeatherStream(_WeatherMartStream):
     """`fct_demand_weather` from a stream of readings."""
 
     mart = DEMAND_WEATHER
-    columns = (
-        "hour timestamp, city string, demand_weather_id string, avg_power_kw double,"
-        " avg_temp_c double"
-    )
     fact_totals = staticmethod(hourly_city_demand)
     temp_totals = staticmethod(hourly_temp_totals)
 
