@@ -64,7 +64,8 @@ class OddTables:
     def payload(self, fields: dict) -> str | None:
         kept = {name: value for name, value in fields.items() if self.random.random() > 0.04}
         text = json.dumps(kept, ensure_ascii=self.pick(True, False))
-        return self.rarely(text, None, "", "null", text[:-1], text + " x", f"[{text}]", f" {text}\n")
+        odd = (None, "", "null", text[:-1], text + " x", f"[{text}]", f" {text}\n")
+        return self.rarely(text, *odd)
 
     def cities(self):
         return CITIES
@@ -132,7 +133,8 @@ class OddTables:
                 return self.rarely(time, "", "pending", "2025", "2025-11-31 00:00:00Z")
             if name == "Wind Status":
                 return self.pick("ok", "")
-            return self.rarely(self.pick("", "NaN", "-3", "1e2", str(self.number(0, 99))), "ERR", chance=0.02)
+            number = self.pick("", "NaN", "-3", "1e2", str(self.number(0, 99)))
+            return self.rarely(number, "ERR", chance=0.02)
 
         def body() -> str:
             header = self.pick(*headers)
@@ -155,19 +157,21 @@ class OddTables:
                 hourly[name] = self.rarely(values, values[:4], values[:4], values * 2, None, 5)
             return self.payload({"hourly": self.rarely(hourly, None, [], "none", {}), "extra": [1]})
 
-        return [
-            (number, self.pick(*CITY_NAMES), self.instant(3600, 2), self.rarely(200, 503, None), answer())
-            for number in range(250)
-        ]
+        def fetch() -> tuple:
+            return self.pick(*CITY_NAMES), self.instant(3600, 2), self.rarely(200, 503, None)
+
+        return [(number, *fetch(), answer()) for number in range(250)]
 
     def meter_messages(self):
+        odd_powers = (1.0005, 1.0015, 2, "2.5", None, True)
+
         def message() -> str | None:
             return self.payload(
                 {
                     "ts": self.rarely(self.iso(self.instant(5, 40)), None, "unknown", 2025),
                     "meter_id": self.pick(*METERS, 7, 12345, "42", None),
                     "city": self.rarely(self.pick(*CITY_NAMES), None, ""),
-                    "power_kw": self.pick(self.number(-1, 6, 4), 1.0005, 1.0015, 2, "2.5", None, True),
+                    "power_kw": self.pick(self.number(-1, 6, 4), *odd_powers),
                     "voltage_v": self.pick(self.number(230, 250, 2), 240.25, 240.35, "high", None),
                     "event_type": self.pick("offline", "online", "fault", "", "reboot", None),
                     "detail": self.pick(None, "", 'a "b"\nç\U0001f50c', "x" * 5000),
@@ -176,7 +180,7 @@ class OddTables:
             )
 
         topics = ("telemetry", "telemetry", "events", "events", "Events", "diagnostics")
-        return [(number, self.pick(*topics), self.instant(5, 40), message()) for number in range(400)]
+        return [(n, self.pick(*topics), self.instant(5, 40), message()) for n in range(400)]
 
     def grid_uploads(self):
         def upload() -> str | None:

@@ -95,7 +95,8 @@ def test_weather_ingest_quarantines_whole_payloads_and_logs_per_city(spark, stor
 
     logged = store.mart(INGEST_LOG).read().where("rows_added > 0")
     assert_rows(logged.select("entity", "rows_added"), added.groupBy("city").count())
-    refused = run_check_weather_payloads(spark, str(odd_dir)).where("status not in ('ok', 'ragged')")
+    statuses = run_check_weather_payloads(spark, str(odd_dir))
+    refused = statuses.where("status not in ('ok', 'ragged')")
     payloads = read_input(spark, str(odd_dir), "weather_payloads")
     expected = payloads.join(refused.select("payload_id", "status"), "payload_id")
     assert_rows(store.quarantine("weather_payloads").read(), expected)

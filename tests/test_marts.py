@@ -17,7 +17,12 @@ from tests.support import (
 )
 from wattfold.plans.marts.demand_weather import fct_demand_weather, run_fct_demand_weather
 from wattfold.plans.marts.grid_strain import fct_grid_strain
-from wattfold.plans.marts.incremental import LiveDemandWeather, LiveGridStrain, LiveMeterHealth
+from wattfold.plans.marts.incremental import (
+    LiveDemandWeather,
+    LiveGridStrain,
+    LiveMeterHealth,
+    run_merge_meter_health,
+)
 from wattfold.plans.marts.meter_health import fct_meter_health
 from wattfold.plans.quality import checks
 from wattfold.plans.staging import stg_grid_conditions
@@ -190,3 +195,25 @@ def test_a_merge_leaves_other_days_alone_and_remembers_early_weather(spark, stor
     assert mart.table.read(["2024-06-30"]).inputFiles() == old_files
     outcomes = rows_of(mart.read_with_outcome(), "avg_temp_c", "outcome")
     assert outcomes == [(None, "kept"), (30, "inserted")]
+
+
+@pytest.mark.parametrize(("stored_at", "outcome"), [(None, "kept"), (MIDNIGHT, "inserted")])
+def test_outcome_when_all_rows_are_old_or_all_are_new(spark, tmp_path, stored_at, outcome):
+    land(tmp_path, "meter_telemetry", [(at(), "M1", "Austin", 1.0, None, stored_at)])
+    land(tmp_path, "meter_events")
+    assert rows_of(run_merge_meter_health(spark, str(tmp_path)), "outcome") == [(outcome,)]
+
+
+def test_a_late_recovery_shortens_an_outage_and_leaves_silent_meters_alone(spark, store):
+    def events(*rows):
+        return frame(spark, "meter_events", [(at(seconds), "M1", kind) for seconds, kind in rows])
+
+    readings = [(at(days=-1), "silent", "Austin", 1.0), (at(), "M1", "Austin", 1.0)]
+    mart = LiveMeterHealth(store)
+    outage = events((0, "offline"), (90, "online"))
+    mart.merge(frame(spark, "meter_telemetry", readings), outage, Mark("loader", 1))
+    old_files = mart.table.read(["2024-06-30"]).inputFiles()
+    mart.merge(frame(spark, "meter_telemetry"), events((20, "online")), Mark("loader", 2))
+    assert mart.table.read(["2024-06-30"]).inputFiles() == old_files != []
+    result = rows_of(mart.read_with_outcome(), "meter_id", "total_offline_seconds", "outcome")
+    assert result == [("M1", 20, "updated"), ("silent", 0, "kept")]

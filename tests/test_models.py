@@ -142,18 +142,20 @@ def test_load_shapes_form_tight_and_settled_clusters(spark, store, data_root, sc
 def test_disaggregation_recovers_planted_parts(spark):
     rng, temps = random.Random(1), [20.0, 24.0, 27.0, 31.0, 35.0, 38.0]
     readings, planted = [], {}
-    for meter, (base, slope, spike_chance) in enumerate([(0.5, 0.25, 0.05), (1.0, 0.4, 0), (2, 0, 0.1)]):
+    households = {"M1": (0.5, 0.25, 0.05), "M2": (1.0, 0.4, 0), "M3": (2, 0, 0.1)}
+    for meter, (base, slope, spike_chance) in households.items():
         parts = []
         for tick in range(720 * len(temps)):
             cooling = max(temps[tick // 720] - 24, 0) * slope * rng.uniform(0.8, 1.2)
             parts.append((base, cooling, rng.uniform(2, 5) * (rng.random() < spike_chance)))
-            readings.append((at(5 * tick), str(meter), "Austin", sum(parts[-1]) + rng.gauss(0, 0.05)))
-        planted[str(meter)] = np.mean(parts, axis=0)
+            readings.append((at(5 * tick), meter, "Austin", sum(parts[-1]) + rng.gauss(0, 0.05)))
+        planted[meter] = np.mean(parts, axis=0)
     weather = frame(spark, "weather", [(at(hours=h), "Austin", t) for h, t in enumerate(temps)])
     result = disaggregate_meter_load(frame(spark, "meter_telemetry", readings), weather).collect()
     assert len(result) == len(planted)
     for row in result:
-        assert np.allclose([row.base_kw, row.cooling_kw, row.spike_kw], planted[row.meter_id], atol=0.03)
+        found = [row.base_kw, row.cooling_kw, row.spike_kw]
+        assert np.allclose(found, planted[row.meter_id], atol=0.03)
 
 
 def test_disaggregated_parts_add_up_on_odd_rows(spark, odd_dir):
@@ -168,10 +170,10 @@ def test_disaggregated_parts_add_up_on_odd_rows(spark, odd_dir):
 
 
 def scattered_cities(rng, count):
-    return [
-        (f"City {n}", rng.choice("AAB"), round(rng.uniform(29, 32), 1), round(rng.uniform(-99, -96), 1))
-        for n in range(count)
-    ]
+    def degrees(least):
+        return round(rng.uniform(least, least + 3), 1)
+
+    return [(f"City {n}", rng.choice("AAB"), degrees(29), degrees(-99)) for n in range(count)]
 
 
 def test_neighbour_search_through_a_deep_tree_equals_all_pairs(spark, tmp_path):
@@ -180,7 +182,8 @@ def test_neighbour_search_through_a_deep_tree_equals_all_pairs(spark, tmp_path):
     land(tmp_path, "cities", cities)
     for hour, coverage in enumerate((0.02, 0.2, 0.9)):
         measured = (city for city, *_ in cities if rng.random() < coverage)
-        land(tmp_path, "weather", [(at(hours=hour), city, rng.uniform(20, 30)) for city in measured])
+        temps = [(at(hours=hour), city, rng.uniform(20, 30)) for city in measured]
+        land(tmp_path, "weather", temps)
     inputs = read_inputs(spark, str(tmp_path), "weather", "cities")
     filled = fill_weather_from_neighbours(*inputs, fan_out=3)
     assert_matches_twin(filled, tmp_path, "fill_weather_from_neighbours")

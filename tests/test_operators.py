@@ -60,8 +60,8 @@ def test_running_totals_carry_across_pieces(spark, backward, strict):
 
 
 def test_previous_time_reaches_over_years(spark):
-    rows = frame(spark, "key string, ts timestamp", [("a", at()), ("a", at(days=900)), ("b", at(1))])
     expected = [("a", at(), None), ("a", at(days=900), at()), ("b", at(1), None)]
+    rows = frame(spark, "key string, ts timestamp", [row[:2] for row in expected])
     assert_rows(with_previous_ts(rows, ["key"]), expected)
 
 

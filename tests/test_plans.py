@@ -101,7 +101,8 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 
 def test_a_flood_of_identical_rows_is_spread_over_tasks(spark):
-    changes = frame(spark, "key bigint, ts timestamp", [(key, at(days=-30_000)) for key in range(500)])
+    long_ago = [(key, at(days=-30_000)) for key in range(500)]
+    changes = frame(spark, "key bigint, ts timestamp", long_ago)
     totals = {"n": (F.sum, F.lit(1))}
     counted = totals_as_of(hot_rows(spark, F.lit(at())), changes, ["key"], totals, 100)
     assert largest_task_share(counted) < 0.25

@@ -85,7 +85,8 @@ def test_landed_files_become_input_tables(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(text)
 
-    assert_rows(landing.read_load_files(spark, f"{tmp_path}/load"), [(4, at(), 100), (4, None, None)])
+    loads = landing.read_load_files(spark, f"{tmp_path}/load")
+    assert_rows(loads, [(4, at(), 100), (4, None, None)])
     fuel = read_fuel_feed(landing.read_fuel_files(spark, f"{tmp_path}/fuel"))
     assert rows_of(fuel, "pull_id", "ts", "wind_mw") == [(4, at(), 7)]
     payloads = landing.read_weather_files(spark, f"{tmp_path}/weather")
@@ -110,7 +111,12 @@ def test_the_warehouse_returns_odd_rows_unchanged(spark, warehouse):
 
 def test_a_task_that_loads_twice_leaves_no_extra_rows(spark, warehouse, monkeypatch):
     load, repeats = Warehouse._load, iter([2, 1])
-    monkeypatch.setattr(Warehouse, "_load", lambda *args: [load(*args) for _ in range(next(repeats))])
+
+    def load_repeatedly(*args):
+        for _ in range(next(repeats)):
+            load(*args)
+
+    monkeypatch.setattr(Warehouse, "_load", load_repeatedly)
     rows = [(at(seconds), "M0001", "Austin", 1.0, None, None) for seconds in (0, 0, 5, 3600)]
     readings = enforce_schema(frame(spark, "meter_telemetry", rows), TELEMETRY)
     warehouse.write(readings, "raw.readings", TELEMETRY.schema)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import seconds_between, time_slot
 from wattfold.operators.ordered import Totals, aggregates, merged_aggregates
+from wattfold.settings import BUCKET
 
 CELLS_PER_BLOCK = 4096
 
@@ -42,26 +43,31 @@ def sessionize(
     last_cell = F.pmod(time_slot("last_ts", gap_seconds), CELLS_PER_BLOCK)
     is_inland = (first_cell > 0) & (last_cell < CELLS_PER_BLOCK - 1)
 
-    cells = time_cells(df, keys, gap_seconds, totals, ts)
-    within_blocks = _chain(cells, keys, block, gap_seconds, totals)
-    return _chain(within_blocks, keys, F.when(is_inland, block), gap_seconds, totals)
+    spans = time_cells(df, keys, gap_seconds, totals, ts)
+    for group in (block, F.when(is_inland, block)):
+        spans = _chain(spans.withColumn("_group", group), [*keys, "_group"], gap_seconds, totals)
+    return spans.drop("_group")
 
 
-def _chain(
-    spans: DataFrame, keys: Sequence[str], group: Column, gap_seconds: int, totals: Totals
-) -> DataFrame:
-    """Merge the disjoint spans of each key and group that are at most one gap apart."""
-    in_time = Window.partitionBy(*keys, "_group").orderBy("first_ts")
+def bucket_runs(series: DataFrame, keys: Sequence[str], ts: str, totals: Totals) -> DataFrame:
+    """`sessionize` for the unbroken runs of a series that has one row per key and bucket."""
+    inputs = (value.alias(name) for name, (_, value) in totals.items())
+    spans = series.select(*keys, F.col(ts).alias("first_ts"), F.col(ts).alias("last_ts"), *inputs)
+    return _chain(spans, keys, BUCKET, totals)
+
+
+def _chain(spans: DataFrame, keys: Sequence[str], gap_seconds: int, totals: Totals) -> DataFrame:
+    """Merge the disjoint spans of each key that are at most one gap apart."""
+    in_time = Window.partitionBy(*keys).orderBy("first_ts")
     pause = seconds_between(F.lag("last_ts").over(in_time), "first_ts")
     return (
-        spans.withColumn("_group", group)
-        .withColumn("_breaks", pause > gap_seconds)
+        spans.withColumn("_breaks", pause > gap_seconds)
         .withColumn("_chain", F.count_if("_breaks").over(in_time))
-        .groupBy(*keys, "_group", "_chain")
+        .groupBy(*keys, "_chain")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             *merged_aggregates(totals),
         )
-        .drop("_group", "_chain")
+        .drop("_chain")
     )

@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.numeric import at_least
+from wattfold.functions.electrical import strain_ratio
+from wattfold.functions.numeric import at_least, outside
 from wattfold.functions.temporal import local_day
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.ranking import top_per_key
 from wattfold.operators.series import bucket_means
-from wattfold.operators.sessions import sessionize
-from wattfold.settings import BUCKET, CAPACITY_HEADROOM, CRITICAL_RATIO, HOUR, LOCAL_ZONE
+from wattfold.operators.sessions import bucket_runs
+from wattfold.settings import (
+    BUCKET,
+    CAPACITY_HEADROOM,
+    CRITICAL_RATIO,
+    HOUR,
+    LOCAL_ZONE,
+    SANE_RATIO_RANGE,
+)
 from wattfold.sources.inputs import read_input
 
 
 def _load_and_capacity(grid: DataFrame) -> DataFrame:
-    """Mean load and capacity per region and bucket, over the rows that have both."""
-    usable = grid.where(~F.isnan("load_mw") & (F.col("capacity_mw") > 0))
+    """Mean load and capacity per region and bucket, over the rows with a sane ratio."""
+    usable = grid.where(~outside(strain_ratio(), *SANE_RATIO_RANGE) & (F.col("capacity_mw") > 0))
     return bucket_means(usable, ["region"], ["load_mw", "capacity_mw"])
 
 
@@ -52,7 +60,7 @@ def storage_requirements(grid: DataFrame, ceiling: float = CRITICAL_RATIO) -> Da
     above = _load_and_capacity(grid).where(~at_least(F.lit(ceiling), ratio))
     totals = {"power_mw": (F.max, excess), "energy_mwh": (F.sum, excess * BUCKET / HOUR)}
     return (
-        sessionize(above, ["region"], BUCKET, totals)
+        bucket_runs(above, ["region"], "ts", totals)
         .groupBy("region")
         .agg(
             F.count("*").alias("dispatches"),

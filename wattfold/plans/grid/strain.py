@@ -9,7 +9,7 @@ from wattfold.functions.electrical import classify_strain, strain_ratio
 from wattfold.functions.numeric import at_least, nan_to_null
 from wattfold.functions.temporal import shift, time_bucket, utc_day
 from wattfold.operators.series import whole_series
-from wattfold.operators.sessions import sessionize
+from wattfold.operators.sessions import bucket_runs
 from wattfold.settings import BUCKET, CRITICAL_RATIO, ELEVATED_RATIO, NORMAL, STRAIN_LEVELS
 from wattfold.sources.inputs import read_input
 
@@ -105,7 +105,7 @@ def strain_episodes(
         "peak": (F.min, F.struct((-ratio).alias("negated_ratio"), "bucket")),
     }
     strained = region_strain(grid).where(at_least(ratio, elevated))
-    return sessionize(strained, ["region"], BUCKET, totals, ts="bucket").select(
+    return bucket_runs(strained, ["region"], "bucket", totals).select(
         "region",
         F.col("first_ts").alias("start_ts"),
         shift("last_ts", BUCKET).alias("end_ts"),

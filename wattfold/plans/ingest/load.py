@@ -45,27 +45,22 @@ class Load:
 def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Sequence[str]) -> Load:
     """Store the offers whose key is absent, stamped with the write time. The first write wins.
 
-    `order_by` says which of several offers for one key came first. `offers` is read several times.
+    `order_by` says which of several offers for one key came first. The rows offered and added per
+    region or city are appended to the table `ingest_log`. `offers` is read several times.
     """
     target = store.raw(table)
     before = target.read()
     stamped = offers.withColumn("ingested_at", F.current_timestamp())
-    return Load(table, before, offers, target.insert_if_absent(stamped, table.key, order_by))
-
-
-def record_loads(store: Store, *loads: Load) -> None:
-    """Append the rows offered and added per region or city to the table `ingest_log`."""
-    entries = [
-        _count_parts([load.table.entity], rows_offered=load.offered, rows_added=load.added).select(
-            F.current_timestamp().alias("loaded_at"),
-            F.lit(load.table.name).alias("table_name"),
-            F.col(load.table.entity).alias("entity"),
-            "rows_offered",
-            "rows_added",
-        )
-        for load in loads
-    ]
-    store.mart(INGEST_LOG, Layout(day_of="loaded_at")).append(stack(*entries))
+    added = target.insert_if_absent(stamped, table.key, order_by)
+    entries = _count_parts([table.entity], rows_offered=offers, rows_added=added).select(
+        F.current_timestamp().alias("loaded_at"),
+        F.lit(table.name).alias("table_name"),
+        F.col(table.entity).alias("entity"),
+        "rows_offered",
+        "rows_added",
+    )
+    store.mart(INGEST_LOG, Layout(day_of="loaded_at")).append(entries)
+    return Load(table, before, offers, added)
 
 
 def _count_parts(by: Sequence[str], **parts: DataFrame) -> DataFrame:

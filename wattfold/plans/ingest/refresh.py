@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattfold.operators.frames import stack
 from wattfold.plans.ingest.grid import GRID_INPUTS, ingest_grid
 from wattfold.plans.ingest.history import store_with_history
-from wattfold.plans.ingest.load import Load, record_loads
+from wattfold.plans.ingest.load import Load
 from wattfold.plans.ingest.weather import WEATHER_INPUTS, ingest_weather
 from wattfold.settings import KEPT_HOURS
 from wattfold.sources.inputs import read_inputs
@@ -19,12 +19,10 @@ def refresh_sources(store: Store, data_dir: str, hours: float | None = KEPT_HOUR
 
     Each commits on its own and adds only absent keys, so after a stop it is simply run again.
     """
-    loads = [
+    return [
         ingest_grid(store, *read_inputs(store.spark, data_dir, *GRID_INPUTS), hours),
         ingest_weather(store, *read_inputs(store.spark, data_dir, *WEATHER_INPUTS)),
     ]
-    record_loads(store, *loads)
-    return loads
 
 
 def run_refresh_sources(

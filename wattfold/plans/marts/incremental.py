@@ -1,10 +1,9 @@
 """Marts kept current by merging new rows, late ones included, instead of rebuilding them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import stack
@@ -18,9 +17,10 @@ from wattfold.plans.marts.grid_strain import GRID_STRAIN, statewide_temp, strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, meter_readings
 from wattfold.plans.meters.outage_log import OutageLog
 from wattfold.plans.meters.outages import offline_durations, outages_of
+from wattfold.session import summary_frame
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.store import Store
-from wattfold.sources.table import Mark
+from wattfold.sources.table import Layout, Mark, distinct_days
 
 # The `run_merge_*` jobs start a mart from the rows stored before this instant.
 FIRST_BUILD_UNTIL = datetime(2025, 11, 3, tzinfo=UTC)
@@ -38,11 +38,12 @@ class LiveMart(ABC):
     """
 
     mart: Mart
+    layout: Layout
 
     def __init__(self, store: Store, name: str | None = None):
         self.store = store
         self.name = name or f"live_{self.mart.name}"
-        self.table = store.state(self.name, self.mart.layout)
+        self.table = store.state(self.name, self.layout)
 
     @abstractmethod
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
@@ -70,21 +71,25 @@ class LiveMart(ABC):
         """The mart as it is now."""
         return self.read_with_outcome().drop("outcome")
 
-    def read_with_outcome(self) -> DataFrame:
-        """The mart, and whether the last merge `inserted`, `updated` or `kept` each row."""
-        last = self.table.version().number
-        if not last:
+    def read_with_outcome(self, since_merge: int = 1) -> DataFrame:
+        """The mart, and whether each row was `inserted`, `updated` or `kept` after that merge.
+
+        Merges are numbered like the table's versions, the first build being 1.
+        """
+        if not self.table.exists():
             return summary_frame(self.store.spark, [], f"{self.mart.columns}, outcome string")
         outcome = (
-            F.when(F.col("inserted_in") == last, "inserted")
-            .when(F.col("updated_in") == last, "updated")
+            F.when(F.col("inserted_in") > since_merge, "inserted")
+            .when(F.col("updated_in") > since_merge, "updated")
             .otherwise("kept")
         )
         with_facts = self.table.read().where(F.isnotnull(self.mart.fact_count))
         return with_facts.select(*self.mart.keys, *self.mart.measures(), outcome.alias("outcome"))
 
-    def _add(self, totals: DataFrame, *marks: Mark, revisions: Sequence[DataFrame] = ()) -> None:
-        """Fold in `totals`, whose keys count as updated, and `revisions`, whose keys do not."""
+    def _days_holding(self, keys: DataFrame) -> set[str]:
+        return self.table.days_touched(keys)
+
+    def _add(self, totals: DataFrame, *marks: Mark) -> None:
         if all(map(self.table.has_applied, marks)):
             return
         version = F.lit(self.table.version().number + 1).cast("long")
@@ -93,18 +98,19 @@ class LiveMart(ABC):
             "updated_in": version,
         }
         history = F.min("inserted_in").alias("inserted_in"), F.max("updated_in").alias("updated_in")
-        new = stack(totals.withColumns(stamps), *revisions)
+        new = totals.withColumns(stamps)
 
         def merged(stored: DataFrame) -> DataFrame:
             return self.mart.fold(stored, new, also=history).withColumns(self.mart.measures())
 
-        self.table.rewrite(self.table.days_touched(new), merged, *marks)
+        self.table.rewrite(self._days_holding(new), merged, *marks)
 
 
 class LiveGridStrain(LiveMart):
     """`fct_grid_strain`, merged from grid rows and weather rows."""
 
     mart = GRID_STRAIN
+    layout = Layout(day_of="bucket")
 
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         self._add(stack(strain_buckets(facts), statewide_temp(context)), mark)
@@ -114,6 +120,7 @@ class LiveDemandWeather(LiveMart):
     """`fct_demand_weather`, merged from readings and weather rows."""
 
     mart = DEMAND_WEATHER
+    layout = DEMAND_WEATHER.layout
 
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         self._add(stack(hourly_city_demand(facts), hourly_temp_totals(context)), mark)
@@ -123,10 +130,12 @@ class LiveMeterHealth(LiveMart):
     """`fct_meter_health`, merged from readings and events.
 
     A late event can shorten outages that were counted already, so the outages it may affect are
-    taken out of the totals and put back in their revised form.
+    taken out of the totals and put back in their revised form. Meters are filed under the day they
+    were last seen, so those that have fallen silent are not rewritten.
     """
 
     mart = METER_HEALTH
+    layout = Layout(day_of="last_seen", order_by=("meter_id",))
 
     def __init__(self, store: Store, name: str | None = None):
         super().__init__(store, name)
@@ -134,12 +143,26 @@ class LiveMeterHealth(LiveMart):
 
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         self.log.add(context, mark)
+        absorbed = Mark(_LOG_VERSION, self.log.table.version().number)
+        with_events = context.select("meter_id").distinct()
+        self._add(stack(meter_readings(facts), with_events, self._outage_changes()), mark, absorbed)
+
+    def _outage_changes(self) -> DataFrame:
+        """How the meters' outage totals have changed since the mart last read the log."""
         changes = self.log.table.changes_since(self.table.position(_LOG_VERSION) or 0)
         replaced, revised = (offline_durations(outages_of(rows)) for rows in changes)
-        withdrawn = replaced.withColumns({name: -F.col(name) for name in replaced.columns[1:]})
-        absorbed = Mark(_LOG_VERSION, self.log.table.version().number)
-        heard_from = stack(meter_readings(facts), context.select("meter_id").distinct())
-        self._add(heard_from, mark, absorbed, revisions=[revised, withdrawn])
+        totals = ("closed_outages", "closed_seconds")
+        return (
+            stack(revised, replaced.withColumns({name: -F.col(name) for name in totals}))
+            .groupBy("meter_id")
+            .agg(*(F.sum(name).alias(name) for name in totals))
+            .where("closed_outages != 0 or closed_seconds != 0")
+        )
+
+    def _days_holding(self, keys: DataFrame) -> set[str]:
+        if not self.table.exists():
+            return set()
+        return distinct_days(self.table.read().join(keys, "meter_id", "semi"), self.layout.day())
 
 
 def _build_then_merge(

@@ -20,17 +20,16 @@ def reliability_indices(events: DataFrame, telemetry: DataFrame, cities: DataFra
     `saifi` and `maifi` are sustained and momentary interruptions per meter, `saidi_minutes` the
     sustained time per meter and `caidi_minutes` that time per interruption. Overlapping outages are
     one interruption, which belongs to the region the meter last reported from. Open ones have no
-    length yet and are only counted.
+    length yet and are only counted. A region's meters are all that ever reported from it.
     """
-    sightings = city_sightings(telemetry)
-    served = with_region(sightings.select("meter_id", "city").distinct(), cities)
+    served = with_region(telemetry.select("meter_id", "city").distinct(), cities)
     meters = served.groupBy("region").agg(F.count_distinct("meter_id").alias("meters"))
 
     windows = offline_windows(events).withColumnRenamed("first_ts", "ts")
     minutes = seconds_between("ts", "last_ts") / MINUTE
     is_sustained = minutes > MOMENTARY_MINUTES
     interruptions = (
-        with_region(with_city_at(windows, sightings), cities)
+        with_region(with_city_at(windows, city_sightings(telemetry)), cities)
         .groupBy("region")
         .agg(
             F.count_if(F.isnull("last_ts")).alias("open_interruptions"),

@@ -10,6 +10,7 @@ from wattfold.operators.frames import stack
 from wattfold.operators.ordered import running
 from wattfold.operators.sessions import sessionize
 from wattfold.plans.meters.outages import METER, METER_INSTANT, events_of_type
+from wattfold.session import cut_lineage
 from wattfold.settings import (
     FAULT,
     MAX_READING_GAP_SECONDS,
@@ -43,7 +44,7 @@ def voltage_excursions(
     )
     totals = {"instants": (F.sum, F.lit(1)), "extreme": (F.max, F.col("extreme"))}
     chains = sessionize(instants, ["meter_id", "kind"], max_gap_seconds, totals)
-    excursions = chains.where(F.col("instants") >= min_instants)
+    excursions = cut_lineage(chains.where(F.col("instants") >= min_instants))
 
     faults = events_of_type(events, FAULT).select(METER_INSTANT).distinct()
     # A fault has no kind and nulls sort first, so one at an excursion's last instant is seen.

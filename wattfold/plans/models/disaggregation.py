@@ -26,7 +26,10 @@ def disaggregate_meter_load(
     the nominal slope where the meter saw little change in temperature. The base is what remains,
     negative only for a meter that exports. `shiftable_share` is cooling and spikes over all power.
     """
-    hours = _steady_hours(telemetry, min_spike_kw)
+    # An hour without its city's temperature teaches nothing, and is split by that of all cities.
+    everywhere = weather.groupBy(hour_of()).agg(F.avg("temperature_c").alias("overall_c"))
+    assumed_c = F.coalesce("temp_c", "overall_c", F.lit(DEFAULT_TEMP_C))
+    hours = lookup_join(_steady_hours(telemetry, min_spike_kw), everywhere, ["hour"], "left")
     x, y, readings = cooling_degrees(F.col("temp_c")), F.col("steady_kw"), F.col("readings")
     fitted = F.when(x.isNotNull(), readings)
 
@@ -48,7 +51,7 @@ def disaggregate_meter_load(
             F.greatest(slope, F.lit(0.0)).alias("cooling_kw_per_c"),
             mean(F.col("power_kw")).alias("avg_power_kw"),
             mean(y).alias("steady_kw"),
-            mean(F.coalesce(x, cooling_degrees(F.lit(DEFAULT_TEMP_C)))).alias("degrees"),
+            mean(cooling_degrees(assumed_c)).alias("degrees"),
         )
     )
     power = F.col("avg_power_kw")
@@ -69,12 +72,13 @@ def _steady_hours(telemetry: DataFrame, min_spike_kw: float) -> DataFrame:
     Readings are counted into coarse levels map-side, so only those counts are shuffled.
     """
     keys = ["meter_id", *CITY_HOUR]
-    level = F.rint(F.col("power_kw") / LEVEL_STEP_KW) * LEVEL_STEP_KW
-    levels = telemetry.groupBy("meter_id", "city", hour_of(), level.alias("level_kw")).agg(
+    level = F.rint(F.col("power_kw") / LEVEL_STEP_KW)
+    levels = telemetry.groupBy("meter_id", "city", hour_of(), level.alias("level")).agg(
         F.count("*").alias("readings"), F.sum("power_kw").alias("power_sum")
     )
-    median = F.percentile("level_kw", 0.5, F.col("readings")).alias("median_kw")
-    is_steady = F.col("level_kw") - F.col("median_kw") < min_spike_kw
+    level_kw = F.col("power_sum") / F.col("readings")
+    median = F.percentile(level_kw, 0.5, F.col("readings")).alias("median_kw")
+    is_steady = level_kw - F.col("median_kw") < min_spike_kw
     steady_readings = F.sum(F.when(is_steady, F.col("readings")))
     return (
         levels.join(levels.groupBy(keys).agg(median), keys)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattfold.plans.meters.outages import METER_INSTANT
 from wattfold.plans.weather.latest import with_latest_temp
 from wattfold.sources.inputs import read_input, stream_input
 from wattfold.sources.schemas import READING, READING_COLUMNS, TELEMETRY
@@ -25,7 +26,7 @@ class LatestTempStream:
     def start(
         self, readings: DataFrame, weather: Lookup, trigger: Trigger = DEFAULT_TRIGGER
     ) -> StreamingQuery:
-        """Start or resume the stream."""
+        """Start or resume the stream. Every batch scans what `weather` returns."""
 
         def write_batch(batch: DataFrame, mark: Mark) -> None:
             enriched = with_latest_temp(batch, weather())
@@ -55,7 +56,7 @@ class DistinctReadingsStream:
         """Start or resume the stream."""
 
         def write_batch(batch: DataFrame, _: Mark) -> None:
-            self.table.insert_if_absent(batch, READING)
+            self.table.insert_if_absent(batch, READING, probe=METER_INSTANT)
 
         return start_stream(self.store, self.name, readings.select(READING), write_batch, trigger)
 
