@@ -72,7 +72,7 @@ def test_top_meters_are_cut_down_before_the_shuffle(spark, odd_dir, plan_of):
     [
         (run_check_meter_messages, "from_json("),
         (run_parse_weather, "from_json("),
-        (run_read_fuel_feed, "regexp_replace(body"),
+        (run_read_fuel_feed, "split(replace(body"),
     ],
 )
 def test_documents_are_parsed_once(spark, odd_dir, plan_of, job, parser):

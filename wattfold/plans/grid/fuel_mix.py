@@ -1,39 +1,30 @@
 """What each pull's power was generated from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattfold.operators.frames import with_computed_once
-from wattfold.sources.fuel_feed import is_numeric_column, megawatts, readable_fuel_files
+from wattfold.sources.fuel_feed import fuel_files, fuel_lines, is_numeric, megawatts
 from wattfold.sources.inputs import read_inputs
 
 
-def _sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
-
-
 def fuel_mix_shares(fuel_feed: DataFrame, pulls: DataFrame) -> DataFrame:
     """The mean output and share of each numeric column that holds a number, file by file."""
-
-    def column(name: Column, index: Column) -> Column:
-        numbers = F.transform("lines", lambda line: megawatts(line["cells"], index))
-        return F.struct(
-            (index + 1).alias("position"),
-            name.alias("fuel"),
-            F.when(is_numeric_column(index), F.filter(numbers, F.isnotnull)).alias("numbers"),
-        )
-
-    def with_mean(fuel: Column) -> Column:
-        mean = _sum(fuel["numbers"]) / F.size(fuel["numbers"])
-        return fuel.withField("mean_mw", mean).dropFields("numbers")
-
-    columns = F.filter(F.transform("header", column), lambda c: F.array_size(c["numbers"]) > 0)
-    share = F.try_divide("mean_mw", "total_mw")
+    cell = F.col("cell")
+    total = F.sum("mean_mw").over(Window.partitionBy("pull_id"))
     return (
-        with_computed_once(readable_fuel_files(fuel_feed), fuels=F.transform(columns, with_mean))
+        fuel_lines(fuel_files(fuel_feed))
+        .where(F.isnotnull("ts"))
+        .select("pull_id", "header", F.posexplode("cells").alias("index", "cell"))
+        .withColumns({"fuel": F.get("header", "index"), "is_numeric": is_numeric(cell)})
+        .groupBy("pull_id", (F.col("index") + 1).alias("position"), "fuel")
+        .agg(
+            F.bool_and("is_numeric").alias("is_numeric"),
+            F.avg(F.when(F.col("is_numeric"), megawatts(cell))).alias("mean_mw"),
+        )
+        .where(F.col("is_numeric") & F.isnotnull("mean_mw"))
+        .withColumn("share", F.try_divide("mean_mw", total))
         .join(pulls, "pull_id")
-        .select("*", _sum(F.col("fuels.mean_mw")).alias("total_mw"), F.inline("fuels"))
-        .select("pull_id", "position", "region", "fuel", "mean_mw", share.alias("share"))
+        .select("pull_id", "position", "region", "fuel", "mean_mw", "share")
     )
 
 

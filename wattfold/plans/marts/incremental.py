@@ -50,7 +50,7 @@ class LiveMart(ABC):
         """Add new rows of the mart's two inputs, unless `mark` is applied already."""
 
     def catch_up(self, facts: DataFrame, context: DataFrame, until: datetime | None = None) -> None:
-        """Merge the rows of the two whole inputs that were stored since the last call.
+        """Merge the rows that the two append-only inputs have gained since the last call.
 
         Rows are told apart by `ingested_at`; those without one belong to the first call. While
         loads are running, pass an `until` before which they have all committed.

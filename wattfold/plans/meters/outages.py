@@ -27,12 +27,15 @@ def switches(events: DataFrame) -> DataFrame:
 
     Where both hold, the meter ends up offline.
     """
+    # With both flags in one aggregate, plans that need only one of them still share its shuffle.
+    online, offline = 1, 2
+    flag = F.when(F.col("event_type") == ONLINE, online).otherwise(offline)
     return (
         events_of_type(events, ONLINE, OFFLINE)
         .groupBy(METER_INSTANT)
         .agg(
-            F.bool_or(F.col("event_type") == ONLINE).alias("is_online"),
-            F.bool_or(F.col("event_type") == OFFLINE).alias("is_offline"),
+            (F.bit_or(flag) != offline).alias("is_online"),
+            (F.bit_or(flag) != online).alias("is_offline"),
         )
     )
 

@@ -1,13 +1,13 @@
 """Fuel-mix files: CSV texts that each have a header of their own.
 
-Spark's CSV reader takes one schema for all files, so each file is taken apart with array functions
-inside its row. That needs no shuffle.
+Spark's CSV reader takes one schema for all files, so each file's columns are worked out with array
+functions inside its row before it is exploded into lines. That needs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.numeric import nan_to_null
+from wattfold.functions.numeric import finite
 from wattfold.functions.temporal import parse_instant
 from wattfold.operators.frames import with_computed_once
 from wattfold.sources.inputs import read_input
@@ -16,52 +16,56 @@ FUEL_LINE = ["pull_id", "line_no"]
 TIME_COLUMN = "Time"
 RENEWABLES = ("wind", "solar")
 
-_NUMERIC_CELL = r"\A([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)?\z"
 
+def is_numeric(cell: Column) -> Column:
+    """Whether a cell holds a number, NaN or nothing."""
+    return cell.rlike(r"\A([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN)?\z")
 
-def split_fuel_files(fuel_feed: DataFrame) -> DataFrame:
-    """Per file, `header` and `lines`, an array of (line_no, cells, ts).
 
-    `ts` is null on a line that cannot be used: its time is unreadable or its cell count is wrong.
-    """
-    texts, header = F.col("texts"), F.col("header")
-    body = F.regexp_replace("body", r"\r?\n\z", "")
-
-    def line(cells: Column, index: Column) -> Column:
-        time = F.get(cells, F.array_position(header, TIME_COLUMN).cast("int") - 1)
-        return F.struct(
-            (index + 2).alias("line_no"),
-            cells.alias("cells"),
-            F.when(F.size(cells) == F.size(header), parse_instant(time)).alias("ts"),
-        )
+def megawatts(cell: Column) -> Column:
+    """The number in a numeric cell; null for NaN or nothing."""
+    return finite(cell.try_cast("double"))
 
-    files = with_computed_once(
-        fuel_feed, texts=F.transform(F.split(body, r"\r?\n"), lambda text: F.split(text, ","))
-    ).withColumn("header", texts[0])
-    lines = F.transform(F.slice(texts, 2, F.size(texts)), line)
-    return with_computed_once(files, lines=lines).select("pull_id", "header", "lines")
 
+def fuel_files(fuel_feed: DataFrame) -> DataFrame:
+    """Per file, the `header` cells and the text of the data `lines`."""
+    texts = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    data_lines = F.size("texts") - F.when(F.col("body").endswith("\n"), 2).otherwise(1)
+    return with_computed_once(
+        fuel_feed.withColumn("texts", texts),
+        header=F.split(F.col("texts")[0], ","),
+        lines=F.slice("texts", 2, data_lines),
+    ).select("pull_id", "header", "lines")
 
-def readable_fuel_files(fuel_feed: DataFrame) -> DataFrame:
-    """`split_fuel_files` with only the lines that can be used, and a count of `dropped_lines`."""
-    files = split_fuel_files(fuel_feed).withColumnRenamed("lines", "all_lines")
-    readable = F.filter("all_lines", lambda line: line["ts"].isNotNull())
-    dropped = (F.size("all_lines") - F.size("lines")).alias("dropped_lines")
-    return with_computed_once(files, lines=readable).select("pull_id", "header", "lines", dropped)
 
+def fuel_lines(files: DataFrame) -> DataFrame:
+    """One row per line of `fuel_files`, with `line_no`, `line`, `cells` and `ts`.
 
-def is_numeric_column(index: Column) -> Column:
-    """Whether all of a file's `lines` hold a number, NaN or nothing at `index`, counted from 0."""
-    return F.forall("lines", lambda line: F.get(line["cells"], index).rlike(_NUMERIC_CELL))
+    `ts` is null on a line that cannot be used: its time is unreadable or its cell count is wrong.
+    """
+    lines = files.select("*", F.posexplode("lines").alias("index", "line")).withColumns(
+        {"line_no": F.col("index") + 2, "cells": F.split("line", ",")}
+    )
+    return with_computed_once(lines.drop("lines", "index"), ts=_time_of(F.col("cells")))
 
 
-def megawatts(cells: Column, index: Column) -> Column:
-    """The number in a numeric column's cell; null for NaN, an empty cell or no column."""
-    return nan_to_null(F.get(cells, index).try_cast("double"))
+def _time_of(cells: Column) -> Column:
+    time = F.get(cells, F.array_position("header", TIME_COLUMN).cast("int") - 1)
+    return F.when(F.size(cells) == F.size("header"), parse_instant(time))
 
 
 def resolve_fuel_columns(files: DataFrame) -> DataFrame:
-    """Add `wind_index` and `solar_index`: the leftmost numeric column named for each, or null."""
+    """Add `wind_index` and `solar_index`: the leftmost numeric column named for each, or null.
+
+    A column is numeric if its cells on all usable lines are.
+    """
+
+    def is_numeric_column(index: Column) -> Column:
+        def allows(line: Column) -> Column:
+            cells = F.split(line, ",")
+            return is_numeric(F.get(cells, index)) | _time_of(cells).isNull()
+
+        return F.forall("lines", allows)
 
     def index_of(fuel: str) -> Column:
         matches = F.transform(
@@ -72,47 +76,42 @@ def resolve_fuel_columns(files: DataFrame) -> DataFrame:
     return with_computed_once(files, **{f"{fuel}_index": index_of(fuel) for fuel in RENEWABLES})
 
 
+def _column_name(fuel: str) -> Column:
+    return F.get("header", f"{fuel}_index").alias(f"{fuel}_column")
+
+
 def read_fuel_feed(fuel_feed: DataFrame) -> DataFrame:
     """One row per usable line, with its wind and solar output and the columns they came from."""
-    files = resolve_fuel_columns(readable_fuel_files(fuel_feed))
     measures = []
     for fuel in RENEWABLES:
-        index = F.col(f"{fuel}_index")
-        measures.append(F.get("header", index).alias(f"{fuel}_column"))
-        measures.append(megawatts(F.col("cells"), index).alias(f"{fuel}_mw"))
-    return files.select("*", F.inline("lines")).select(*FUEL_LINE, "ts", *measures)
+        output = megawatts(F.get("cells", f"{fuel}_index"))
+        measures += [_column_name(fuel), output.alias(f"{fuel}_mw")]
+    lines = fuel_lines(resolve_fuel_columns(fuel_files(fuel_feed)))
+    return lines.where(F.isnotnull("ts")).select(*FUEL_LINE, "ts", *measures)
 
 
 def unreadable_fuel_lines(fuel_feed: DataFrame) -> DataFrame:
     """The lines that `read_fuel_feed` leaves out, as written, each with a `reason`."""
-    unreadable = F.filter("lines", lambda line: line["ts"].isNull())
     is_whole = F.size("cells") == F.size("header")
-    return (
-        split_fuel_files(fuel_feed)
-        .select("pull_id", "header", F.inline(unreadable))
-        .select(
-            *FUEL_LINE,
-            F.array_join("cells", ",").alias("line"),
-            F.when(is_whole, "unreadable_time").otherwise("wrong_cell_count").alias("reason"),
-        )
-    )
+    reason = F.when(is_whole, "unreadable_time").otherwise("wrong_cell_count")
+    lines = fuel_lines(fuel_files(fuel_feed))
+    return lines.where(F.isnull("ts")).select(*FUEL_LINE, "line", reason.alias("reason"))
 
 
 def check_fuel_files(fuel_feed: DataFrame) -> DataFrame:
     """Per file, its usable and dropped lines and the columns taken for wind and solar."""
-    return resolve_fuel_columns(readable_fuel_files(fuel_feed)).select(
-        "pull_id",
-        F.size("lines").cast("long").alias("usable_lines"),
-        F.col("dropped_lines").cast("long"),
-        *(F.get("header", f"{fuel}_index").alias(f"{fuel}_column") for fuel in RENEWABLES),
-    )
-
-
-def run_check_fuel_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each landed fuel-mix file was read, which shows when a feed renames its columns."""
-    return check_fuel_files(read_input(spark, data_dir, "fuel_feed"))
+    times = F.transform(F.transform("lines", lambda line: F.split(line, ",")), _time_of)
+    usable = F.size(F.filter(times, F.isnotnull)).cast("long")
+    files = with_computed_once(resolve_fuel_columns(fuel_files(fuel_feed)), usable_lines=usable)
+    dropped = (F.size("lines") - F.col("usable_lines")).alias("dropped_lines")
+    return files.select("pull_id", "usable_lines", dropped, *map(_column_name, RENEWABLES))
 
 
 def run_read_fuel_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wind and solar output on every usable line of the landed fuel-mix files."""
     return read_fuel_feed(read_input(spark, data_dir, "fuel_feed"))
+
+
+def run_check_fuel_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landed fuel-mix file was read, which shows when a feed renames its columns."""
+    return check_fuel_files(read_input(spark, data_dir, "fuel_feed"))

@@ -30,6 +30,7 @@ from wattfold.sources.folder import Folder
 # The partition of rows without a day. It sorts after every date.
 UNDATED = "undated"
 _DAY_COLUMN = "utc_day"
+_NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -181,8 +182,9 @@ class Table:
         """Write `df` in the table's layout without showing it, so that it can be checked first."""
         schema = self._schema or df.schema
         write = f"data/{uuid.uuid4().hex}"
+        day = utc_day(self.layout.day_of) if self.layout.day_of else F.lit(UNDATED)
         (
-            df.select(*schema.names, self.layout.day().alias(_DAY_COLUMN))
+            df.select(*schema.names, day.alias(_DAY_COLUMN))
             # Unlike repartitioning by day, this splits large days into files of even size.
             .hint("rebalance", *([_DAY_COLUMN] if self.layout.day_of else []))
             .sortWithinPartitions(_DAY_COLUMN, *self.layout.order())
@@ -317,4 +319,5 @@ def _version_file(number: int) -> str:
 
 
 def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    day = folder.rpartition("=")[2]
+    return UNDATED if day == _NULL_DAY_FOLDER else day

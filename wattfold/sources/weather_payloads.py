@@ -49,11 +49,9 @@ def inspect_payloads(payloads: DataFrame, cities: DataFrame) -> DataFrame:
     )
     paired = F.slice(F.arrays_zip("ts", *MEASURES), 1, F.array_size("ts"))
     hours = F.when(F.col("status").isin("ok", "ragged"), paired)
-    return (
-        lookup_join(arrays, cities.select("city", F.lit(True).alias("is_known")), ["city"], "left")
-        .withColumn("status", status)
-        .select(*payloads.columns, "status", hours.alias("hours"))
-    )
+    known = cities.select("city", F.lit(True).alias("is_known"))
+    judged = lookup_join(arrays, known, ["city"], "left").withColumn("status", status)
+    return with_computed_once(judged, hours=hours).select(*payloads.columns, "status", "hours")
 
 
 def check_weather_payloads(payloads: DataFrame, cities: DataFrame) -> DataFrame:
