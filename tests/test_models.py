@@ -200,3 +200,13 @@ def test_incidents_of_a_moving_storm_equal_pairwise_linking(spark, tmp_path):
     incidents = run_outage_incidents(spark, str(tmp_path))
     assert_matches_twin(incidents, tmp_path, "outage_incidents")
     assert incidents.agg(F.max("incident_cities")).first()[0] >= 5
+
+
+def test_a_link_between_the_last_cities_of_two_patches_is_found(spark, tmp_path):
+    # On the equator, only the two inner cities of the western and the eastern pair are in reach.
+    places = {"far west": (0, 0.01), "west": (10, 0.2), "far east": (20, 0.66), "east": (30, 0.62)}
+    land(tmp_path, "cities", [(city, "A", 0.01, lon) for city, (_, lon) in places.items()])
+    land(tmp_path, "meter_telemetry", [(at(), city, city, 1.0) for city in places])
+    land(tmp_path, "meter_events", [(at(s), city, "offline") for city, (s, _) in places.items()])
+    incidents = run_outage_incidents(spark, str(tmp_path))
+    assert rows_of(incidents, "first_meter_id", "incident_cities") == [("far west", 4)] * 4

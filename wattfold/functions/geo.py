@@ -30,6 +30,21 @@ def great_circle_km(a: Column, b: Column) -> Column:
     return F.asin(F.least(chord_km(a, b) / diameter, F.lit(1.0))) * diameter
 
 
+def bounding_box(position: Column) -> Column:
+    """An aggregate: the corners `low` and `high` of the smallest box around the positions."""
+    low, high = (F.struct(*(edge(position[a]).alias(a) for a in AXES)) for edge in (F.min, F.max))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def box_gap_km(a: Column, b: Column) -> Column:
+    """The distance between two boxes. No two positions inside them are nearer."""
+    x, y, z = (
+        F.greatest(a["low"][i] - b["high"][i], b["low"][i] - a["high"][i], F.lit(0.0)) ** 2
+        for i in AXES
+    )
+    return F.sqrt(x + y + z)
+
+
 def z_order(lat: str, lon: str, bits: int = 16) -> Column:
     """A place's number along a space-filling curve; near numbers mostly mean near places."""
     row, column = (F.floor(F.pmod(name, 360) / 360 * 2**bits) for name in (lat, lon))

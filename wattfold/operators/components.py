@@ -16,8 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of one orderable type, in either direction.
     """
-    a, b = edges.columns
-    links = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+    ends = ("a", "b")
+    links = edges.toDF(*ends).select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = cut_lineage(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
         links = cut_lineage(_small_star(_large_star(links)))

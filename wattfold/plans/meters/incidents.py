@@ -1,15 +1,19 @@
 """Incidents: outages that are close in time and place, such as those of one storm.
 
-Linking outages pairwise would be quadratic in exactly the storms that matter. So a city's outages
-are first chained into bursts, only bursts of nearby cities are linked, and the incidents are the
-connected components of those links.
+Linking outages pairwise would be quadratic in exactly the storms that matter. Instead:
+
+1. Space is cut into areas so small that all cities in one are within reach of each other. An area's
+   outages then chain into bursts by time alone.
+2. A burst's outages in one cell of time form a patch, which has a fixed number of neighbours. One
+   city of each patch is tried against one of each neighbour, and the links found are connected.
+3. Only neighbouring patches that are still apart after that are compared city by city.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.geo import AXES, great_circle_km, position_km
-from wattfold.functions.temporal import shift, time_bucket
+from wattfold.functions.geo import AXES, bounding_box, box_gap_km, great_circle_km, position_km
+from wattfold.functions.temporal import seconds_between, shift, time_bucket
 from wattfold.operators.components import connected_components
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.series import time_spine
@@ -23,6 +27,9 @@ from wattfold.sources.inputs import read_inputs
 LINK_SECONDS = MINUTE
 LINK_KM = 50.0
 
+# An area is a cube half a link wide, so its diagonal is shorter than a link.
+_AREAS_PER_LINK = 2
+
 
 def outage_incidents(
     events: DataFrame,
@@ -36,72 +43,108 @@ def outage_incidents(
     Two outages are linked if they start at most `link_seconds` apart, in the same city or in two
     cities of one region within `link_km`. An incident is everything connected by such links.
     """
-    # A burst and an incident are each named by their earliest outage.
-    outage = F.struct("ts", "meter_id")
     starts = events_of_type(events, OFFLINE).select(METER_INSTANT).distinct()
-    outages = cut_lineage(with_city_at(starts, city_sightings(telemetry)))
-    placed = outages.where(F.isnotnull("city"))
-    totals = {"burst": (F.min, outage), "outages": (F.sum, F.lit(1))}
-    bursts = cut_lineage(sessionize(placed, ["city"], link_seconds, totals))
+    located = _with_area(with_city_at(starts, city_sightings(telemetry)), cities, link_km)
+    outages = cut_lineage(_with_burst(cut_lineage(located), link_seconds))
 
-    roots = connected_components(_burst_links(bursts, cities, link_seconds, link_km))
-    labelled = bursts.join(roots.toDF("burst", "root"), "burst", "left").withColumn(
-        "incident", F.coalesce("root", "burst")
+    members = _with_root(outages, _connect(outages, link_seconds, link_km), "burst", "incident")
+    sizes = members.groupBy("incident").agg(
+        F.count("*").alias("incident_outages"), F.count_distinct("city").alias("incident_cities")
     )
-    sizes = labelled.groupBy("incident").agg(
-        F.sum("outages").alias("incident_outages"),
-        F.count_distinct("city").alias("incident_cities"),
-    )
-    # A city's bursts are more than one link apart, so a cell of that length belongs to just one.
-    cells = time_spine(
-        lookup_join(labelled, sizes, ["incident"]), "first_ts", "last_ts", "cell", link_seconds
-    )
-    members = outages.withColumn("cell", time_bucket("ts", link_seconds))
-    incident = F.coalesce("incident", outage)
-    return lookup_join(members, cells, ["city", "cell"], "left").select(
+    return lookup_join(members, sizes, ["incident"]).select(
         "meter_id",
         F.col("ts").alias("offline_ts"),
         "city",
-        incident["ts"].alias("incident_start"),
-        incident["meter_id"].alias("first_meter_id"),
-        F.coalesce("incident_outages", F.lit(1)).alias("incident_outages"),
-        F.zeroifnull("incident_cities").alias("incident_cities"),
+        F.col("incident.ts").alias("incident_start"),
+        F.col("incident.meter_id").alias("first_meter_id"),
+        "incident_outages",
+        "incident_cities",
     )
 
 
-def _burst_links(
-    bursts: DataFrame, cities: DataFrame, link_seconds: int, link_km: float
-) -> DataFrame:
-    """Pairs of bursts in nearby cities of which one starts during or just after the other.
+def _with_area(outages: DataFrame, cities: DataFrame, link_km: float) -> DataFrame:
+    """Add `position` and `area`. A city that is not listed is an area of its own."""
+    places = cities.select("city", "region", position_km("lat", "lon").alias("position"))
+    cube = (F.floor(F.col("position")[a] * _AREAS_PER_LINK / link_km).alias(a) for a in AXES)
+    unlisted = F.when(F.isnull("region"), F.col("city")).alias("unlisted")
+    placed = lookup_join(outages, places, ["city"], "left")
+    return placed.withColumn("area", F.struct("region", *cube, unlisted)).drop("region")
 
-    No pause within a burst is longer than a link, so exactly then two of their outages are linked.
-    Bursts meet only if they share a region, a cell of time and a cube of space.
-    """
 
-    def cube(axis: str, offset_km: float = 0.0) -> Column:
-        return F.floor((F.col("position")[axis] + offset_km) / (2 * link_km))
+def _with_burst(outages: DataFrame, link_seconds: int) -> DataFrame:
+    """Add the `cell` of time and the `burst`, which is named by its earliest outage."""
+    outage = F.struct("ts", "meter_id")
+    placed = outages.where(F.isnotnull("city"))
+    bursts = sessionize(placed, ["area"], link_seconds, {"burst": (F.min, outage)})
+    # An area's bursts are more than one link apart, so a cell of that length belongs to just one.
+    cells = time_spine(bursts, "first_ts", "last_ts", "cell", link_seconds)
+    in_cells = outages.withColumn("cell", time_bucket("ts", link_seconds))
+    joined = lookup_join(in_cells, cells, ["area", "cell"], "left")
+    return joined.select(*in_cells.columns, F.coalesce("burst", outage).alias("burst"))
+
 
-    places = cities.select("city", "region", position_km("lat", "lon").alias("position"))
-    located = lookup_join(bursts, places, ["city"])
-    starting = located.select(
-        "region",
-        time_bucket("first_ts", link_seconds).alias("cell"),
-        *(cube(axis).alias(axis) for axis in AXES),
-        F.struct("burst", "first_ts", "position").alias("other"),
+def _connect(outages: DataFrame, link_seconds: int, link_km: float) -> DataFrame:
+    """The connected components of the bursts."""
+
+    def are_linked(earlier: Column, later: Column) -> Column:
+        is_near = great_circle_km(earlier["position"], later["position"]) <= link_km
+        return is_near & (seconds_between(earlier["last_ts"], later["first_ts"]) <= link_seconds)
+
+    span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    spots = (
+        outages.where(F.isnotnull("position"))
+        .groupBy("area", F.struct("burst", "cell").alias("patch"), "position")
+        .agg(F.struct(*span, "position").alias("spot"))
+    )
+    pairs = cut_lineage(_neighbouring_patches(spots, link_seconds, link_km))
+    found = pairs.where(are_linked(F.col("a.spot"), F.col("b.spot")))
+    roots = connected_components(found.select("a.patch.burst", "b.patch.burst"))
+
+    doubtful = pairs.where(F.greatest("a.spots", "b.spots") > 1)
+    for side in "ab":
+        doubtful = _with_root(doubtful, roots, f"{side}.patch.burst", f"root_{side}")
+    doubtful = doubtful.where(F.col("root_a") != F.col("root_b"))
+    for side in "ab":
+        each_spot = spots.select("patch", "spot").toDF(f"patch_{side}", f"spot_{side}")
+        doubtful = doubtful.join(each_spot, F.col(f"{side}.patch") == F.col(f"patch_{side}"))
+    missed = doubtful.where(are_linked(F.col("spot_a"), F.col("spot_b")))
+    return connected_components(roots.union(missed.select("root_a", "root_b")))
+
+
+def _neighbouring_patches(spots: DataFrame, link_seconds: int, link_km: float) -> DataFrame:
+    """Patches `a` and `b` of different bursts that may hold a link, `b` being no earlier."""
+
+    def block(axis: str, offset: int = 0) -> Column:
+        return F.floor((F.col("area")[axis] + offset) / (2 * _AREAS_PER_LINK))
+
+    patches = spots.groupBy("area", "patch").agg(
+        F.min("spot").alias("spot"),
+        F.count("*").alias("spots"),
+        bounding_box(F.col("position")).alias("box"),
+    )
+    summary, cell = F.struct("patch", "spot", "spots", "box"), F.col("patch.cell")
+    at_home = patches.select(
+        summary.alias("b"), "area.region", cell, *(block(axis).alias(axis) for axis in AXES)
+    )
+    reaching = patches.select(summary.alias("a"), "area", "area.region", "patch").withColumn(
+        "cell", F.explode(F.array(cell, shift(cell, link_seconds)))
     )
-    reach = shift("last_ts", link_seconds)
-    ongoing = time_spine(located, "first_ts", reach, "cell", link_seconds)
     for axis in AXES:
-        in_reach = F.sequence(cube(axis, -link_km), cube(axis, link_km))
-        ongoing = ongoing.withColumn(axis, F.explode(in_reach))
+        blocks = F.sequence(block(axis, -_AREAS_PER_LINK), block(axis, _AREAS_PER_LINK))
+        reaching = reaching.withColumn(axis, F.explode(blocks))
     return (
-        ongoing.join(starting, ["region", "cell", *AXES])
-        .where(F.col("other.first_ts").between(F.col("first_ts"), reach))
-        .where(great_circle_km(F.col("position"), F.col("other.position")) <= link_km)
-        .select("burst", F.col("other.burst").alias("other_burst"))
+        reaching.join(at_home, ["region", "cell", *AXES])
+        .where(F.col("a.patch.burst") != F.col("b.patch.burst"))
+        .where(box_gap_km(F.col("a.box"), F.col("b.box")) <= link_km)
+        .select("a", "b")
     )
 
 
+def _with_root(rows: DataFrame, roots: DataFrame, burst: str, name: str) -> DataFrame:
+    joined = lookup_join(rows.withColumn("node", F.col(burst)), roots, ["node"], "left")
+    return joined.select(*rows.columns, F.coalesce("root", "node").alias(name))
+
+
 def run_outage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outage with the incident that it belongs to."""
     return outage_incidents(

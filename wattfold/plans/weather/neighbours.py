@@ -7,10 +7,17 @@ join per level, and skips every node whose bounding box is farther away than a s
 The search is exact, and a region of up to `FAN_OUT` cities takes a single join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattfold.functions.geo import AXES, chord_km, great_circle_km, position_km, z_order
+from wattfold.functions.geo import (
+    bounding_box,
+    box_gap_km,
+    chord_km,
+    great_circle_km,
+    position_km,
+    z_order,
+)
 from wattfold.operators.frames import lookup_join, stack
 from wattfold.operators.ordered import running
 from wattfold.plans.weather.hourly import CITY_HOUR, REGION_HOUR, hourly_city_temps
@@ -41,6 +48,7 @@ def fill_weather_from_neighbours(
         lookup_join(own.select(REGION_HOUR).distinct(), leaves, ["region"])
         .select(*REGION_HOUR, F.explode(F.sequence(F.lit(0), "last_leaf")).alias("node"))
         .join(places, ["region", "node"])
+        .repartition(*CITY_HOUR)
         .join(own, CITY_HOUR, "anti")
         .withColumns({"node": F.lit(0).cast("long"), "bound_km": F.lit(float("inf"))})
     )
@@ -74,14 +82,12 @@ def _pack_into_leaves(cities: DataFrame, fan_out: int) -> DataFrame:
 def _inner_levels(own: DataFrame, last_leaf: int, fan_out: int) -> list[DataFrame]:
     """From the leaves' parents up to the roots: each node's `children` that hold a source."""
     position = F.col("position")
-    children = F.collect_list(F.struct("number", "low", "high", "source")).alias("children")
+    children = F.collect_list(F.struct("number", "box", "source")).alias("children")
     levels, leaves_per_child = [], 1
     while leaves_per_child <= last_leaf:
         child = F.floor(F.col("node") / leaves_per_child).alias("number")
         boxes = own.groupBy(*REGION_HOUR, child).agg(
-            F.struct(*(F.min(position[axis]).alias(axis) for axis in AXES)).alias("low"),
-            F.struct(*(F.max(position[axis]).alias(axis) for axis in AXES)).alias("high"),
-            F.min(position).alias("source"),
+            bounding_box(position).alias("box"), F.min(position).alias("source")
         )
         parent = F.floor(F.col("number") / fan_out).alias("node")
         levels.append(boxes.groupBy(*REGION_HOUR, parent).agg(children))
@@ -102,13 +108,17 @@ def _visit(missing: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _descend(missing: DataFrame, level: DataFrame) -> DataFrame:
     """Move each searching row on to those children of its node that may hold its nearest source."""
-    position, low, high = F.col("position"), F.col("child.low"), F.col("child.high")
-    closest = F.struct(*(F.least(F.greatest(position[a], low[a]), high[a]).alias(a) for a in AXES))
+    point = F.struct(F.col("position").alias("low"), F.col("position").alias("high"))
+    is_in_reach = F.col("gap_km") <= F.col("bound_km")
     return (
         _visit(missing, level)
-        .where(chord_km(position, closest) <= F.col("bound_km"))
         .withColumn("node", F.col("child.number"))
-        .drop("child")
+        .withColumn("gap_km", box_gap_km(point, F.col("child.box")))
+        .where(is_in_reach)
+        # The few branches that one search has open share the best bound among them.
+        .withColumn("bound_km", F.min("bound_km").over(Window.partitionBy(CITY_HOUR)))
+        .where(is_in_reach)
+        .drop("child", "gap_km")
     )
 
 

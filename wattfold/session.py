@@ -22,7 +22,9 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    # Builds and streams run the same few hundred stages again and again; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
