@@ -55,6 +55,17 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 @contextmanager
 def stopping_at_commit(number: int) -> Iterator[list[str]]:
     """Fail the `number`th table commit and all later ones, as if the job had been killed there.

@@ -1,12 +1,11 @@
 """Properties of the physical plans that decide whether jobs hold up at scale."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame
+from tests.support import at, frame, sql_settings
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.ordered import running, totals_as_of
 from wattfold.plans.marts.demand_weather import fct_demand_weather
@@ -35,17 +34,6 @@ def plan_of(capsys):
     return explained
 
 
-@contextmanager
-def sql_settings(spark, settings):
-    for name, value in settings.items():
-        spark.conf.set(f"spark.sql.{name}", value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(f"spark.sql.{name}")
-
-
 @pytest.mark.parametrize("mart", MARTS)
 def test_marts_use_equi_joins_pruned_scans_and_no_python(spark, odd_dir, plan_of, mart):
     plan = plan_of(mart(*read_inputs(spark, str(odd_dir), *MARTS[mart])))

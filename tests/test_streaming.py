@@ -1,5 +1,6 @@
 """Streams end with the same rows however their input is ordered, batched and interrupted."""
 
+import os
 import random
 
 import pytest
@@ -127,6 +128,17 @@ def test_a_recovery_closes_an_old_outage_without_rewriting_settled_days(spark, s
     assert rows_of(job.read(), "offline_seconds") == [(5,), (30 * 86400,)]
 
 
+def test_a_file_that_turns_up_years_late_still_counts(spark, store, tmp_path):
+    land(tmp_path, "meter_events", [(at(0), "M1", "offline")])
+    JOBS["stream_outages"](spark, str(tmp_path), store.root)
+    seen = set(tmp_path.glob("meter_events.parquet/*"))
+    land(tmp_path, "meter_events", [(at(5), "M1", "online")])
+    (late,) = set(tmp_path.glob("meter_events.parquet/*")) - seen
+    os.utime(late, (at().timestamp(), at().timestamp()))
+    outages = JOBS["stream_outages"](spark, str(tmp_path), store.root)
+    assert rows_of(outages, "offline_seconds") == [(5,)]
+
+
 def test_a_late_reading_ends_a_silence(spark, store, tmp_path):
     def silences_after(*seconds):
         land(tmp_path, "meter_telemetry", [(at(s), "M1", "Austin", 1.0) for s in seconds])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, sql_settings
 from wattfold.session import cut_lineage, scratch_folder
 from wattfold.sources.table import UNDATED, ConcurrentWriteError, Layout, Mark, Table
 
@@ -40,7 +40,7 @@ def test_a_reader_needs_only_the_path(spark, table, rows):
     assert Table(spark, table.path).read().dtypes == rows().dtypes
     for number in range(5):
         table.append(rows((at(), "A", number)))
-    assert Table(spark, table.path).read().count() == 5
+    assert Table(spark, table.path).read_between(at(), at(1)).count() == 5
 
 
 def test_a_marked_write_applies_once_per_writer(table, rows):
@@ -83,6 +83,19 @@ def test_files_are_sorted_by_entity_and_newest_first(table, rows):
     assert pq.read_table(file)["value"].to_pylist() == [1, 2, 3]
 
 
+def test_clustering_keeps_entities_together_and_splits_a_flood(spark, table):
+    is_flood = F.col("id") % 3 == 0
+    readings = spark.range(0, 24_000, numPartitions=24).select(
+        F.timestamp_seconds(F.when(is_flood, 0).otherwise(F.col("id"))).alias("ts"),
+        F.when(is_flood, "flood").otherwise((F.col("id") % 100).cast("string")).alias("city"),
+        F.lit(1).cast("long").alias("value"),
+    )
+    with sql_settings(spark, {"adaptive.coalescePartitions.enabled": "false"}):
+        stored = table.stage(readings, clustered=True).rows.select("city", "_metadata.file_name")
+    assert stored.groupBy("file_name").count().agg(F.max("count")).first()[0] < 6_000
+    assert stored.distinct().count() < 110
+
+
 @pytest.mark.parametrize("probe", [(), ("ts",)])
 def test_the_first_write_wins_also_within_a_batch(spark, table, rows, probe):
     table.append(rows((at(), "A", 30), (at(), None, 1)))
@@ -122,9 +135,9 @@ def test_compaction_keeps_rows_appended_meanwhile(spark, table, rows, monkeypatc
         table.append(rows((at(), "A", number)))
     stage = table.stage
 
-    def stage_during_an_append(df):
+    def stage_during_an_append(df, **options):
         Table(spark, table.path, table.layout).append(rows((at(), "B", 3)))
-        return stage(df)
+        return stage(df, **options)
 
     monkeypatch.setattr(table, "stage", stage_during_an_append)
     assert table.compact() == ["2024-07-01"]

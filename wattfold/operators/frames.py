@@ -11,6 +11,12 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
+def count_each(*by: str, **frames: DataFrame) -> DataFrame:
+    """The row counts of `frames` side by side, each under its name; in all or per `by`."""
+    tagged = (rows.select(*by, F.lit(True).alias(name)) for name, rows in frames.items())
+    return stack(*tagged).groupBy(*by).agg(*(F.count(name).alias(name) for name in frames))
+
+
 def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, each evaluated once per row.
 

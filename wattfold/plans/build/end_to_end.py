@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import count_each, stack
 from wattfold.plans.build.marts import build_marts
 from wattfold.plans.ingest.history import store_with_history
 from wattfold.plans.ingest.refresh import refresh_sources
@@ -33,13 +33,11 @@ def refresh_and_build(store: Store, data_dir: str, hours: float | None = KEPT_HO
     marts = build_marts(store, after).outcomes().withColumnRenamed("mart", "table_name")
 
     loaded = [
-        stack(
-            before[name].select(F.lit(-1).alias("change")), rows.select(F.lit(1).alias("change"))
-        ).select(
+        count_each(rows_before=before[name], row_count=rows).select(
             F.lit(name).alias("table_name"),
             F.lit("loaded").alias("status"),
-            F.zeroifnull(F.sum("change")).alias("rows_added"),
-            F.count_if(F.col("change") > 0).alias("row_count"),
+            (F.col("row_count") - F.col("rows_before")).alias("rows_added"),
+            "row_count",
         )
         for name, rows in after.items()
     ]

@@ -31,11 +31,8 @@ def load_history(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
         for table, rows in history.items()
         if not store.raw(table).has_applied(HISTORY_LOADED)
     }
-    staged = concurrently(
-        store.spark,
-        *(partial(store.raw(table).stage, rows) for table, rows in pending.items()),
-        partial(_require_constraints, pending),
-    )
+    writes = (partial(store.raw(table).stage, pending[table], clustered=True) for table in pending)
+    *staged, _ = concurrently(store.spark, *writes, partial(_require_constraints, pending))
     for table, rows in zip(pending, staged):
         store.raw(table).append(rows, HISTORY_LOADED)
 

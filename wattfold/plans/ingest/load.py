@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import count_each, stack
 from wattfold.sources.schemas import RawTable
 from wattfold.sources.store import Store
 from wattfold.sources.table import Layout
@@ -28,8 +28,8 @@ class Load:
 
     def counts(self) -> DataFrame:
         """One row: `table_name`, `rows_before`, `rows_offered`, `rows_added` and `rows_after`."""
-        counts = _count_parts(
-            [], rows_before=self.before, rows_offered=self.offered, rows_added=self.added
+        counts = count_each(
+            rows_before=self.before, rows_offered=self.offered, rows_added=self.added
         )
         after = (F.col("rows_before") + F.col("rows_added")).alias("rows_after")
         return counts.select(F.lit(self.table.name).alias("table_name"), "*", after)
@@ -52,7 +52,7 @@ def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Seque
     before = target.read()
     stamped = offers.withColumn("ingested_at", F.current_timestamp())
     added = target.insert_if_absent(stamped, table.key, order_by)
-    entries = _count_parts([table.entity], rows_offered=offers, rows_added=added).select(
+    entries = count_each(table.entity, rows_offered=offers, rows_added=added).select(
         F.current_timestamp().alias("loaded_at"),
         F.lit(table.name).alias("table_name"),
         F.col(table.entity).alias("entity"),
@@ -61,8 +61,3 @@ def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Seque
     )
     store.mart(INGEST_LOG, Layout(day_of="loaded_at")).append(entries)
     return Load(table, before, offers, added)
-
-
-def _count_parts(by: Sequence[str], **parts: DataFrame) -> DataFrame:
-    tagged = (rows.select(*by, F.lit(True).alias(name)) for name, rows in parts.items())
-    return stack(*tagged).groupBy(*by).agg(*(F.count(name).alias(name) for name in parts))

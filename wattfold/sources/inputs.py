@@ -43,5 +43,7 @@ def stream_input(
     return (
         spark.readStream.schema(input_schema(name))
         .option("maxBytesPerTrigger", max_bytes_per_batch)
+        # By default, a file moved in with a modification time over a week old would be skipped.
+        .option("maxFileAge", "36500d")
         .parquet(f"{folder}/{name}[.]parquet")
     )

@@ -36,7 +36,7 @@ class Store:
         """The four raw tables as they are now, by name."""
         return {table.name: self.raw(table).read() for table in RAW_TABLES}
 
-    def mart(self, name: str, layout: Layout = Layout(), schema: str | None = None) -> Table:
+    def mart(self, name: str, layout: Layout | None = None, schema: str | None = None) -> Table:
         """A published table. Readers need only its name."""
         return Table(self.spark, f"{self.root}/marts/{name}", layout, schema)
 

@@ -52,7 +52,7 @@ class Layout:
     """Rows are split by the UTC day of column `day_of`, and sorted by `order_by`, then by time."""
 
     day_of: str | None = None
-    order_by: tuple[str, ...] = ()
+    order_by: Sequence[str] = ()
     newest_first: bool = False
 
     def day(self) -> Column:
@@ -84,6 +84,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    layout: dict = field(default_factory=dict)
     folders: Sequence[str] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
 
@@ -100,22 +101,26 @@ class Staged:
 
 
 class Table:
-    """A table at `path`. Without `schema`, it has the schema of what was last written."""
+    """A table at `path`. `layout` and `schema` default to those of its last write."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        layout: Layout = Layout(),
+        layout: Layout | None = None,
         schema: StructType | str | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.layout = layout
+        self._layout = layout
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
         self._seen = Version()
 
+    @property
+    def layout(self) -> Layout:
+        return self._layout or Layout(**self.version().layout)
+
     def version(self) -> Version:
         """The newest version, found by probing so that a long history is never listed."""
         number, step = self._seen.number, 1
@@ -178,19 +183,26 @@ class Table:
         if not base.number:
             self._commit(base, Staged([], self._scan([], self._schema_at(base))))
 
-    def stage(self, df: DataFrame) -> Staged:
-        """Write `df` in the table's layout without showing it, so that it can be checked first."""
-        schema = self._schema or df.schema
-        write = f"data/{uuid.uuid4().hex}"
-        day = utc_day(self.layout.day_of) if self.layout.day_of else F.lit(UNDATED)
-        (
-            df.select(*schema.names, day.alias(_DAY_COLUMN))
+    def stage(self, df: DataFrame, clustered: bool = False) -> Staged:
+        """Write `df` in the table's layout without showing it, so that it can be checked first.
+
+        Each file is sorted. `clustered` also sorts across a day's files, so that an entity's rows
+        lie together and later jobs reduce them map-side; it costs one more pass over `df`.
+        """
+        schema, layout = self._schema or df.schema, self.layout
+        day = utc_day(layout.day_of) if layout.day_of else F.lit(UNDATED)
+        rows = df.select(*schema.names, day.alias(_DAY_COLUMN))
+        order = [_DAY_COLUMN, *layout.order()]
+        if clustered:
+            # The input partition is all that tells a flood of identical rows apart.
+            rows = rows.withColumn("_origin", F.spark_partition_id())
+            rows = rows.repartitionByRange(*order, "_origin").drop("_origin")
+        else:
             # Unlike repartitioning by day, this splits large days into files of even size.
-            .hint("rebalance", *([_DAY_COLUMN] if self.layout.day_of else []))
-            .sortWithinPartitions(_DAY_COLUMN, *self.layout.order())
-            .write.partitionBy(_DAY_COLUMN)
-            .parquet(f"{self.path}/{write}")
-        )
+            rows = rows.hint("rebalance", *([_DAY_COLUMN] if layout.day_of else []))
+        write = f"data/{uuid.uuid4().hex}"
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(_DAY_COLUMN)
+        writer.parquet(f"{self.path}/{write}")
         folders = self._folder.matching(f"{write}/{_DAY_COLUMN}=*")
         return Staged(folders, self._scan(folders, schema))
 
@@ -271,7 +283,7 @@ class Table:
         scatter = Counter(map(_day_of, base.folders))
         days = sorted(day for day, folders in scatter.items() if folders >= min_folders)
         if old := base.folders_of(days):
-            staged = self.stage(self._scan(old, self._schema_at(base)))
+            staged = self.stage(self._scan(old, self._schema_at(base)), clustered=True)
             self._commit(self.version(), staged, drop=old)
         return days
 
@@ -306,6 +318,7 @@ class Table:
         version = Version(
             number=base.number + 1,
             schema=(self._schema or staged.rows.schema).jsonValue(),
+            layout=asdict(self.layout),
             folders=[*(name for name in base.folders if name not in dropped), *staged.folders],
             marks={**base.marks, **dict(filter(None, marks))},
         )
