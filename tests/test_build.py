@@ -15,6 +15,8 @@ from wattfold.plans.build.gate import CHECK_RESULTS, Build, Model
 from wattfold.plans.build.marts import build_marts, check_everything
 from wattfold.plans.build.quarantine import build_marts_with_quarantine
 from wattfold.plans.build.user_models import STARTER_PROJECT, Project, build_project
+from wattfold.plans.marts.incremental import run_merge_meter_health
+from wattfold.plans.marts.meter_health import run_fct_meter_health
 from wattfold.plans.quality.suite import quality_report, standard_checks, unique
 from wattfold.sources.folder import Folder
 from wattfold.sources.store import Store
@@ -173,6 +175,8 @@ def test_commands_from_an_empty_store_to_sql(spark, store, odd_dir, tmp_path, ca
     main(["init", *at_store])
     main(["build", *at_store])
     main(["init", *at_store, *from_data])
+    main(["run", "city_temps", "--data", store.root, "--output", f"{tmp_path}/temps"])
+    assert_matches_twin(spark.read.parquet(f"{tmp_path}/temps"), odd_dir, "city_temps")
     main(["refresh", *at_store, *from_data, "--hours", "1"])
     main(["consume", *at_store, *from_data, "--once"])
     main(["compact", *at_store])
@@ -184,3 +188,14 @@ def test_commands_from_an_empty_store_to_sql(spark, store, odd_dir, tmp_path, ca
 
     main(["run", "pair_outages", *from_data, "--output", f"{tmp_path}/outages"])
     assert_matches_twin(spark.read.parquet(f"{tmp_path}/outages"), odd_dir, "pair_outages")
+    with pytest.raises(FileNotFoundError, match="no table fuel_feed"):
+        main(["run", "read_fuel_feed", "--data", store.root])
+
+
+def test_a_merged_mart_follows_what_the_consumer_stores(spark, store, odd_dir):
+    folders = ["--store", store.root, "--data", str(odd_dir)]
+    main(["init", *folders])
+    run_merge_meter_health(spark, store.root, store.root)
+    main(["consume", *folders, "--once"])
+    merged = run_merge_meter_health(spark, store.root, store.root)
+    assert_rows(merged.drop("outcome"), run_fct_meter_health(spark, store.root))

@@ -8,7 +8,9 @@ import pytest
 from tests.odd_tables import odd_rows
 from tests.support import assert_matches_twin, assert_rows, at, land, rows_of, stopping_at_commit
 from tests.test_sql_twins import JOBS, TWINS
+from wattfold.plans.meters.outages import pair_outages
 from wattfold.sources.inputs import read_input, stream_input
+from wattfold.sources.meter_messages import accepted_rows, decode_messages
 from wattfold.sources.schemas import EVENTS, TELEMETRY
 from wattfold.streaming.alerts import run_stream_strain_alerts
 from wattfold.streaming.consumer import consume_meter_messages
@@ -98,6 +100,16 @@ def test_the_consumer_keeps_running_and_accounts_for_every_message(spark, store,
     assert_matches_twin(refused.drop("received_at", "payload"), tmp_path, "check_meter_messages")
 
 
+def test_a_stream_can_be_fed_from_the_messages_directly(spark, store, odd_dir):
+    def events(read):
+        return accepted_rows(decode_messages(read(spark, str(odd_dir), "meter_messages")), "events")
+
+    job = OutageStream(store)
+    job.start(events(stream_input), ONCE)
+    assert not job.read().isEmpty()
+    assert_rows(job.read(), pair_outages(events(read_input)))
+
+
 def test_each_batch_sees_the_weather_stored_by_then(spark, store, tmp_path):
     def arrive(seconds, temp_c):
         land(tmp_path, "weather", [(at(seconds), "Austin", temp_c)])

@@ -14,7 +14,7 @@ from wattfold.plans.ingest.history import run_init_raw_store
 from wattfold.plans.ingest.refresh import refresh_sources
 from wattfold.session import build_session
 from wattfold.settings import KEPT_HOURS, REPORTING_INTERVAL_SECONDS
-from wattfold.sources.inputs import stream_input
+from wattfold.sources.inputs import read_input, stream_input
 from wattfold.sources.schemas import RAW_TABLES
 from wattfold.sources.store import Store
 from wattfold.streaming.consumer import consume_meter_messages
@@ -24,10 +24,11 @@ SHOWN_ROWS = 40
 
 
 def init(spark: SparkSession, store: str, data: str | None) -> None:
-    """Create the raw tables, and load their history if a data folder is given."""
+    """Create the raw tables, and load their history and the cities if a data folder is given."""
     for table in RAW_TABLES:
         Store(spark, store).raw(table).create()
     if data:
+        Store(spark, store).raw_named("cities").replace(read_input(spark, data, "cities"))
         _deliver(run_init_raw_store(spark, data, store))
 
 
@@ -66,7 +67,7 @@ def sql(spark: SparkSession, store: str, query: str, output: str | None) -> None
 
 
 def run(spark: SparkSession, job: str, data: str, store: str | None, output: str | None) -> None:
-    """Run one job on a data folder."""
+    """Run one job on a data folder, or on a store given in its place."""
     function = all_jobs()[job]
     writes = "store_dir" in inspect.signature(function).parameters
     _deliver(function(spark, data, store_dir=store) if writes else function(spark, data), output)

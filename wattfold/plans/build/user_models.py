@@ -9,7 +9,8 @@ A project is a folder of Spark SQL files, each named for its model or check:
 
 A query names what it reads in braces, as in `FROM {fct_demand_weather}`, which is how Spark itself
 passes DataFrames into SQL. Those names give the build order, and a check is about the first one.
-`:name` stands for a parameter, and `time_bucket(INTERVAL 5 MINUTES, ts)` is available.
+A literal brace is written twice, `:name` stands for a parameter, and
+`time_bucket(INTERVAL 5 MINUTES, ts)` is available.
 """
 
 from collections.abc import Callable, Iterator, Mapping

@@ -10,7 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(path)
+        self._root = self._path_class(str(path))
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:

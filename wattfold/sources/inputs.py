@@ -4,7 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattfold.sources.folder import Folder
 from wattfold.sources.schemas import RAW_TABLES, input_schema
+from wattfold.sources.store import Store
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 # Texts compress so well that a scan of a few splits can hold enough parsing for every core.
@@ -16,7 +18,14 @@ _DOCUMENT_IDS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read by its declared schema."""
+    """An input table, read by its declared schema.
+
+    The root of a store serves as a data folder too, for its raw tables and its cities.
+    """
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        if not (stored := Store(spark, data_dir).raw_named(name)).exists():
+            raise FileNotFoundError(f"{data_dir} holds no table {name}")
+        return stored.read().select(input_schema(name).names)
     df = spark.read.schema(input_schema(name)).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if name in _DOCUMENT_IDS and df.rdd.getNumPartitions() * 2 < cores:

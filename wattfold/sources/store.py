@@ -32,6 +32,10 @@ class Store:
         """One of the four raw tables."""
         return Table(self.spark, f"{self.root}/raw/{table.name}", table.layout, table.schema)
 
+    def raw_named(self, name: str) -> Table:
+        """A table of the raw layer as it was last written, such as the copy of `cities`."""
+        return Table(self.spark, f"{self.root}/raw/{name}")
+
     def scan_raw(self) -> dict[str, DataFrame]:
         """The four raw tables as they are now, by name."""
         return {table.name: self.raw(table).read() for table in RAW_TABLES}
