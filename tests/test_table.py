@@ -145,6 +145,23 @@ def test_compaction_keeps_rows_appended_meanwhile(spark, table, rows, monkeypatc
     assert rows_of(table.read(), "value") == [(0,), (1,), (2,), (3,)]
 
 
+def test_an_insert_survives_a_compaction_but_not_a_rival_insert(spark, table, rows, monkeypatch):
+    for number in range(2):
+        table.append(rows((at(number), "A", number)))
+    other, stage = Table(spark, table.path), table.stage
+    meanwhile = iter([other.compact, lambda: other.append(rows((at(3), "A", 99)))])
+
+    def interrupted_stage(df):
+        next(meanwhile)()
+        return stage(df)
+
+    monkeypatch.setattr(table, "stage", interrupted_stage)
+    table.insert_if_absent(rows((at(2), "A", 2)), KEY)
+    with pytest.raises(ConcurrentWriteError):
+        table.insert_if_absent(rows((at(3), "A", 3)), KEY)
+    assert rows_of(table.read(), "value") == [(0,), (1,), (2,), (99,)]
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
     assert all(str(shared) in file for file in cut_lineage(spark.range(3)).inputFiles())

@@ -55,9 +55,9 @@ def build(spark: SparkSession, store: str, project: str | None) -> None:
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Merge the small files that frequent appends leave in the raw tables."""
-    for table in RAW_TABLES:
-        print(f"{table.name}: {len(Store(spark, store).raw(table).compact())} days rewritten")
+    """Merge the small files that frequent appends leave behind."""
+    for table in Store(spark, store).tables():
+        print(f"{table.path}: {len(table.compact())} days rewritten")
 
 
 def sql(spark: SparkSession, store: str, query: str, output: str | None) -> None:

@@ -48,3 +48,13 @@ def lookup_join(
         .join(lookup.withColumn("_route", route), [*keys, "_route"], how)
         .drop("_route")
     )
+
+
+def time_range(df: DataFrame, ts: str = "ts") -> tuple[Column, Column]:
+    """The first and last time in `df`, null if it is empty.
+
+    They are literals, so a filter on them reaches the scan of another table and skips its files.
+    """
+    extremes = df.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in extremes)
+    return first, last

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.electrical import classify_strain, cooling_degrees
 from wattfold.functions.temporal import hour_of_day, seconds_between, shift, time_bucket, utc_day
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import stack, time_range
 from wattfold.operators.series import bucket_means, time_spine, value_earlier, whole_series
 from wattfold.plans.grid.strain import region_strain
 from wattfold.plans.weather.hourly import REGION_HOUR, hour_of, hourly_region_weather
@@ -29,9 +29,9 @@ _SATURDAY = 5
 
 
 def last_day_start(grid: DataFrame) -> Column:
-    """The start of the last UTC day with grid rows, as a literal that filters can push down."""
-    start = grid.agg(F.unix_seconds(time_bucket(F.max("ts"), DAY))).first()[0]
-    return F.timestamp_seconds(F.lit(start).cast("long"))
+    """The start of the last UTC day with grid rows."""
+    _, newest = time_range(grid)
+    return time_bucket(newest, DAY)
 
 
 def expected_load(

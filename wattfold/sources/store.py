@@ -57,6 +57,12 @@ class Store:
         """A table of refused rows, each with a `reason`."""
         return Table(self.spark, f"{self.root}/quarantine/{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written, of all layers."""
+        names = Folder(self.spark, self.root).matching("*/*")
+        tables = (Table(self.spark, f"{self.root}/{name}") for name in names)
+        return [table for table in tables if table.exists()]
+
     def checkpoint(self, name: str) -> str:
         """Where the stream `name` records its progress."""
         return f"{self.root}/checkpoints/{name}"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattfold.functions.temporal import utc_day
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import stack, time_range
 from wattfold.operators.ranking import first_per_key
 from wattfold.sources.folder import Folder
 
@@ -80,9 +80,13 @@ def earliest_day(df: DataFrame, ts: str = "ts") -> str | None:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table. Number 0 is the table before its first commit."""
+    """One committed state of a table. Number 0 is the table before its first commit.
+
+    `edits` counts the commits that may have changed rows, which compactions do not.
+    """
 
     number: int = 0
+    edits: int = 0
     schema: dict | None = None
     layout: dict = field(default_factory=dict)
     folders: Sequence[str] = ()
@@ -257,7 +261,9 @@ class Table:
         taken = df.select(*keys).where(F.lit(False))
         if folders := base.folders_of(self.days_touched(df)):
             taken = self._scan(folders, self._schema_at(base)).select(*keys)
-            taken = taken.join(df, [*probe], "left_semi") if probe else taken
+            if probe:
+                in_range = F.col(self.layout.day_of).between(*time_range(df, self.layout.day_of))
+                taken = taken.where(in_range).join(df, [*probe], "left_semi")
         contenders = stack(
             df.withColumn("_is_new", F.lit(True)), taken.withColumn("_is_new", F.lit(False))
         )
@@ -277,14 +283,14 @@ class Table:
     def compact(self, min_folders: int = 2) -> list[str]:
         """Rewrite the days that many small appends have scattered, and return them.
 
-        Appends may go on meanwhile.
+        Appends and inserts may go on meanwhile.
         """
         base = self.version()
         scatter = Counter(map(_day_of, base.folders))
         days = sorted(day for day, folders in scatter.items() if folders >= min_folders)
         if old := base.folders_of(days):
             staged = self.stage(self._scan(old, self._schema_at(base)), clustered=True)
-            self._commit(self.version(), staged, drop=old)
+            self._commit(base, staged, drop=old, edits_rows=False)
         return days
 
     def unused_folders(self) -> list[str]:
@@ -312,18 +318,25 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _commit(
-        self, base: Version, staged: Staged, *marks: Mark | None, drop: Collection[str] = ()
+        self,
+        base: Version,
+        staged: Staged,
+        *marks: Mark | None,
+        drop: Collection[str] = (),
+        edits_rows: bool = True,
     ) -> None:
-        dropped = set(drop)
+        latest, dropped = self.version(), set(drop)
         version = Version(
-            number=base.number + 1,
+            number=latest.number + 1,
+            edits=latest.edits + int(edits_rows),
             schema=(self._schema or staged.rows.schema).jsonValue(),
             layout=asdict(self.layout),
-            folders=[*(name for name in base.folders if name not in dropped), *staged.folders],
-            marks={**base.marks, **dict(filter(None, marks))},
+            folders=[*(name for name in latest.folders if name not in dropped), *staged.folders],
+            marks={**latest.marks, **dict(filter(None, marks))},
         )
+        is_stale = (edits_rows and latest.edits != base.edits) or dropped - set(latest.folders)
         name, text = _version_file(version.number), json.dumps(asdict(version))
-        if not (dropped <= set(base.folders) and self._folder.write_new_text(name, text)):
+        if is_stale or not self._folder.write_new_text(name, text):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.functions.electrical import is_abnormal_voltage
 from wattfold.functions.temporal import shift
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import stack, time_range
 from wattfold.operators.intervals import totals_around
 from wattfold.operators.ordered import merged_aggregates
 from wattfold.plans.meters.outages import METER, METER_INSTANT, events_of_type
@@ -16,13 +16,7 @@ from wattfold.sources.inputs import stream_input
 from wattfold.sources.schemas import TELEMETRY
 from wattfold.sources.store import Store
 from wattfold.sources.table import Layout, Mark, day_label, distinct_days
-from wattfold.streaming.runner import (
-    DEFAULT_TRIGGER,
-    ONCE,
-    Trigger,
-    near_in_time,
-    start_meter_streams,
-)
+from wattfold.streaming.runner import DEFAULT_TRIGGER, ONCE, Trigger, start_meter_streams
 
 EVIDENCE_RADIUS_SECONDS = 30
 
@@ -82,8 +76,9 @@ class FaultVoltageStream:
         new = faults.select(METER_INSTANT).distinct().join(known, METER_INSTANT, "anti")
         parts = [known, totals_around(stack(known, new), readings, METER, self.radius, evidence)]
         if self.voltages.exists():
-            earlier = self.voltages.read(self._days_in_reach(faults))
-            earlier = earlier.where(near_in_time(faults, "ts", self.radius, self.radius))
+            first, last = time_range(faults)
+            in_reach = F.col("ts").between(shift(first, -self.radius), shift(last, self.radius))
+            earlier = self.voltages.read(self._days_in_reach(faults)).where(in_reach)
             parts.append(totals_around(new, earlier, METER, self.radius, evidence))
 
         low, high = F.col("min_voltage_v"), F.col("max_voltage_v")

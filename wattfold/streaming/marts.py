@@ -3,8 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattfold.functions.temporal import shift
+from wattfold.operators.frames import time_range
 from wattfold.plans.marts.definition import Mart
 from wattfold.plans.marts.demand_weather import (
     DEMAND_WEATHER,
@@ -23,7 +26,6 @@ from wattfold.streaming.runner import (
     ONCE,
     Lookup,
     Trigger,
-    near_in_time,
     start_meter_streams,
     start_stream,
 )
@@ -49,7 +51,8 @@ class _WeatherMartStream:
 
         def write_batch(batch: DataFrame, _: Mark) -> None:
             with cached(batch) as changed:
-                relevant = weather().where(near_in_time(changed, keys[0], after=HOUR))
+                first, last = time_range(changed, keys[0])
+                relevant = weather().where(F.col("ts").between(first, shift(last, HOUR)))
                 totals = changed.join(self.temp_totals(relevant), keys, "left")
                 self.table.upsert(self.mart.finish(totals), keys)
 

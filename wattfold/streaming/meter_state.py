@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattfold.operators.frames import lookup_join
+from wattfold.operators.frames import lookup_join, time_range
 from wattfold.plans.meters.outage_log import OutageLog
 from wattfold.plans.meters.outages import METER, METER_INSTANT, flag_offline_readings, switches
 from wattfold.session import cached
@@ -90,7 +90,8 @@ class MeterStateStream:
         first_day = earliest_day(new)
         if not first_day:
             return
-        stored = self.readings.read(self.readings.days(since=first_day))
+        first, _ = time_range(new)
+        stored = self.readings.read(self.readings.days(since=first_day)).where(F.col("ts") >= first)
         earliest = new.groupBy(METER).agg(F.min("ts").alias("switched_at"))
         later = lookup_join(stored, earliest, METER).where(F.col("ts") >= F.col("switched_at"))
         instants = later.select(METER_INSTANT)
