@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, sql_settings
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.ordered import running, totals_as_of
+from wattfold.plans.grid.load import run_trailing_hours
 from wattfold.plans.marts.demand_weather import fct_demand_weather
 from wattfold.plans.marts.grid_strain import fct_grid_strain
 from wattfold.plans.marts.meter_health import fct_meter_health
@@ -51,6 +52,12 @@ def test_offline_readings_are_found_without_a_join(spark, odd_dir, plan_of):
     assert "Join" not in plan_of(run_check_offline_telemetry(spark, str(odd_dir)))
 
 
+def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
+    plan = plan_of(run_trailing_hours(spark, str(odd_dir)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan)
+    assert "hashpartitioning" not in plan
+
+
 def test_top_meters_are_cut_down_before_the_shuffle(spark, odd_dir, plan_of):
     assert "10, Partial" in plan_of(run_top_meters_under_strain(spark, str(odd_dir)))
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import shift
-from wattfold.operators.frames import lookup_join
+from wattfold.operators.frames import lookup_join, time_range
 from wattfold.operators.ordered import Fold
+from wattfold.session import cut_lineage
 from wattfold.settings import HOUR, KEPT_HOURS
 
 
@@ -46,8 +47,11 @@ def trailing_hours(
     df: DataFrame, keys: Sequence[str], hours: float = KEPT_HOURS, ts: str = "ts"
 ) -> DataFrame:
     """The rows at most `hours` older than their key's newest row."""
-    cutoffs = df.groupBy(*keys).agg(shift(F.max(ts), -hours * HOUR).alias("_cutoff"))
-    return lookup_join(df, cutoffs, [*keys]).where(F.col(ts) >= F.col("_cutoff")).select(df.columns)
+    # Written out, the cutoffs have a known size, and `df` is not shuffled if they are few.
+    cutoffs = cut_lineage(df.groupBy(*keys).agg(shift(F.max(ts), -hours * HOUR).alias("_cutoff")))
+    earliest, _ = time_range(cutoffs, "_cutoff")
+    recent = lookup_join(df.where(F.col(ts) >= earliest), cutoffs, [*keys])
+    return recent.where(F.col(ts) >= F.col("_cutoff")).select(df.columns)
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Fold) -> DataFrame:

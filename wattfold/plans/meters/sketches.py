@@ -13,8 +13,8 @@ DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 POWER_QUANTILES = {"p50_kw": 0.5, "p95_kw": 0.95, "p99_kw": 0.99}
-# With this many counters, a meter's count is off by less than 0.1 percent of the day's rows.
-TRACKED_METERS = 4096
+# With this many counters, a meter's count is off by less than 0.2 percent of the day's rows.
+TRACKED_METERS = 1024
 CHATTY_SHARE = 0.015
 
 

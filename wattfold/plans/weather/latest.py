@@ -11,19 +11,20 @@ from wattfold.settings import DEFAULT_TEMP_C
 from wattfold.sources.inputs import read_inputs
 
 
-def with_latest_temp(
-    df: DataFrame,
-    weather: DataFrame,
-    default_c: float = DEFAULT_TEMP_C,
-    as_of: datetime | None = None,
-) -> DataFrame:
-    """Add `latest_ts` and `latest_temp_c` from the newest weather row of each row's city.
+def latest_temps(weather: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """(city, latest_ts, latest_temp_c) from each city's newest weather row, even if that is null.
 
-    `temp_c` is that temperature, or `default_c` if there is none; an older value never stands in.
     Forecasts count as newest unless `as_of` sets a limit.
     """
     latest = latest_per_key(weather.select("city", "ts", "temperature_c"), ["city"], as_of=as_of)
-    joined = lookup_join(df, latest.toDF("city", "latest_ts", "latest_temp_c"), ["city"], "left")
+    return latest.toDF("city", "latest_ts", "latest_temp_c")
+
+
+def with_latest_temp(
+    df: DataFrame, latest: DataFrame, default_c: float = DEFAULT_TEMP_C
+) -> DataFrame:
+    """Add the `latest_temps` of each row's city, and `temp_c`, which falls back to `default_c`."""
+    joined = lookup_join(df, latest, ["city"], "left")
     return joined.withColumn("temp_c", F.coalesce("latest_temp_c", F.lit(default_c)))
 
 
@@ -34,7 +35,7 @@ def city_temps(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """One row per listed city with its latest temperature."""
-    return with_latest_temp(cities.select("city"), weather, default_c, as_of)
+    return with_latest_temp(cities.select("city"), latest_temps(weather, as_of), default_c)
 
 
 def run_city_temps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.plans.meters.outages import METER_INSTANT
-from wattfold.plans.weather.latest import with_latest_temp
+from wattfold.plans.weather.latest import latest_temps, with_latest_temp
+from wattfold.session import cached
 from wattfold.sources.inputs import read_input, stream_input
 from wattfold.sources.schemas import READING, READING_COLUMNS, TELEMETRY
 from wattfold.sources.store import Store
@@ -29,8 +30,12 @@ class LatestTempStream:
         """Start or resume the stream. Every batch scans what `weather` returns."""
 
         def write_batch(batch: DataFrame, mark: Mark) -> None:
-            enriched = with_latest_temp(batch, weather())
-            self.table.append(enriched.withColumn("is_default", F.isnull("latest_temp_c")), mark)
+            with cached(latest_temps(weather())) as latest:
+                # Once computed, the lookup has a known size and is broadcast if that allows.
+                latest.count()
+                enriched = with_latest_temp(batch, latest)
+                is_default = F.isnull("latest_temp_c")
+                self.table.append(enriched.withColumn("is_default", is_default), mark)
 
         return start_stream(self.store, self.name, readings.select(READING), write_batch, trigger)
 
