@@ -44,6 +44,13 @@ def test_one_bad_table_refuses_the_whole_history(spark, store, weather, message)
     assert not store.raw(GRID).exists() and not store.raw(WEATHER).exists()
 
 
+def test_history_may_not_repeat_a_key_that_was_ingested_before_it(spark, store):
+    rows = frame(spark, "weather", [(at(), "Austin", 1.0)])
+    store.raw(WEATHER).insert_if_absent(rows, WEATHER.key)
+    with pytest.raises(ConstraintError, match="repeated key"):
+        load_history(store, {WEATHER: rows})
+
+
 @pytest.fixture
 def pull(spark):
     loads = {0: 100.0, 2: 200.0, 10: 120.0, 60: 110.0, 65: 130.0, 70: 400.0}

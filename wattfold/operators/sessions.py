@@ -13,22 +13,19 @@ CELLS_PER_BLOCK = 4096
 
 
 def time_cells(
-    df: DataFrame, keys: Sequence[str], seconds: int, totals: Totals | None = None, ts: str = "ts"
+    df: DataFrame, keys: Sequence[str], seconds: int, totals: Totals | None = None
 ) -> DataFrame:
     """`first_ts`, `last_ts` and `totals` of a key's rows in each `seconds`-long cell of time."""
+    span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     return (
-        df.groupBy(*keys, time_slot(ts, seconds).alias("_cell"))
-        .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), *aggregates(totals or {}))
+        df.groupBy(*keys, time_slot("ts", seconds).alias("_cell"))
+        .agg(*span, *aggregates(totals or {}))
         .drop("_cell")
     )
 
 
 def sessionize(
-    df: DataFrame,
-    keys: Sequence[str],
-    gap_seconds: int,
-    totals: Totals | None = None,
-    ts: str = "ts",
+    df: DataFrame, keys: Sequence[str], gap_seconds: int, totals: Totals
 ) -> DataFrame:
     """One row per maximal chain of a key's rows, each at most `gap_seconds` after the one before.
 
@@ -37,13 +34,12 @@ def sessionize(
     break; cells are chained within blocks of a fixed size; and only the chains at a block's two
     ends meet those of other blocks.
     """
-    totals = totals or {}
     block = time_slot("first_ts", gap_seconds * CELLS_PER_BLOCK)
     first_cell = F.pmod(time_slot("first_ts", gap_seconds), CELLS_PER_BLOCK)
     last_cell = F.pmod(time_slot("last_ts", gap_seconds), CELLS_PER_BLOCK)
     is_inland = (first_cell > 0) & (last_cell < CELLS_PER_BLOCK - 1)
 
-    spans = time_cells(df, keys, gap_seconds, totals, ts)
+    spans = time_cells(df, keys, gap_seconds, totals)
     for group in (block, F.when(is_inland, block)):
         spans = _chain(spans.withColumn("_group", group), [*keys, "_group"], gap_seconds, totals)
     return spans.drop("_group")

@@ -32,17 +32,17 @@ def load_history(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
         if not store.raw(table).has_applied(HISTORY_LOADED)
     }
     writes = (partial(store.raw(table).stage, pending[table], clustered=True) for table in pending)
-    *staged, _ = concurrently(store.spark, *writes, partial(_require_constraints, pending))
+    *staged, _ = concurrently(store.spark, *writes, partial(_require_constraints, store, pending))
     for table, rows in zip(pending, staged):
         store.raw(table).append(rows, HISTORY_LOADED)
 
 
-def _require_constraints(history: Mapping[RawTable, DataFrame]) -> None:
+def _require_constraints(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
     breaches = {}
     for table, rows in history.items():
         breaches[f"{table.name}: null in a required column"] = rows.where(missing_required(table))
         if table.keyed:
-            copies = rows.groupBy(table.key).count()
+            copies = stack(rows, store.raw(table).read()).groupBy(table.key).count()
             breaches[f"{table.name}: repeated key"] = copies.where("count > 1")
     named = [rows.select(F.lit(rule).alias("rule")) for rule, rows in breaches.items()]
     if named and (found := stack(*named).groupBy("rule").count().collect()):

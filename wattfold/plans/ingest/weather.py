@@ -42,10 +42,7 @@ def _with_refusals_set_aside(
 
 
 def ingest_weather(store: Store, payloads: DataFrame, cities: DataFrame) -> Load:
-    """Add the hours that the weather table lacks, each from the earliest answer that has it.
-
-    `counts("city")` on the result reports the rows offered and added per city.
-    """
+    """Add the hours that the weather table lacks, each from the earliest answer that has it."""
     offer = partial(offer_rows, store, WEATHER, order_by=VERSION_ORDER)
     return _with_refusals_set_aside(store, payloads, cities, offer)
 

@@ -9,6 +9,8 @@ Linking outages pairwise would be quadratic in exactly the storms that matter. I
 3. Only neighbouring patches that are still apart after that are compared city by city.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,30 +26,36 @@ from wattfold.session import cut_lineage
 from wattfold.settings import MINUTE, OFFLINE
 from wattfold.sources.inputs import read_inputs
 
-LINK_SECONDS = MINUTE
-LINK_KM = 50.0
-
 # An area is a cube half a link wide, so its diagonal is shorter than a link.
 _AREAS_PER_LINK = 2
 
 
+@dataclass(frozen=True)
+class Link:
+    """How close in time, and within one region in space, two outages must be to be linked."""
+
+    seconds: int = MINUTE
+    km: float = 50.0
+
+    def joins(self, earlier: Column, later: Column) -> Column:
+        """Whether two spots hold a link. `later` lies in the same cell of time or the next."""
+        is_near = great_circle_km(earlier["position"], later["position"]) <= self.km
+        return is_near & (seconds_between(earlier["last_ts"], later["first_ts"]) <= self.seconds)
+
+
 def outage_incidents(
-    events: DataFrame,
-    telemetry: DataFrame,
-    cities: DataFrame,
-    link_seconds: int = LINK_SECONDS,
-    link_km: float = LINK_KM,
+    events: DataFrame, telemetry: DataFrame, cities: DataFrame, link: Link = Link()
 ) -> DataFrame:
     """Every outage with the start, first meter and size of its incident.
 
-    Two outages are linked if they start at most `link_seconds` apart, in the same city or in two
-    cities of one region within `link_km`. An incident is everything connected by such links.
+    An outage lies in the city of its meter's last reading. An incident is everything connected by a
+    chain of links, however long; an outage without a city or a link is an incident of its own.
     """
     starts = events_of_type(events, OFFLINE).select(METER_INSTANT).distinct()
-    located = _with_area(with_city_at(starts, city_sightings(telemetry)), cities, link_km)
-    outages = cut_lineage(_with_burst(cut_lineage(located), link_seconds))
+    located = _with_area(with_city_at(starts, city_sightings(telemetry)), cities, link.km)
+    outages = cut_lineage(_with_burst(cut_lineage(located), link.seconds))
 
-    members = _with_root(outages, _connect(outages, link_seconds, link_km), "burst", "incident")
+    members = _with_root(outages, _connect(outages, link), "burst", "incident")
     sizes = members.groupBy("incident").agg(
         F.count("*").alias("incident_outages"), F.count_distinct("city").alias("incident_cities")
     )
@@ -83,37 +91,41 @@ def _with_burst(outages: DataFrame, link_seconds: int) -> DataFrame:
     return joined.select(*in_cells.columns, F.coalesce("burst", outage).alias("burst"))
 
 
-def _connect(outages: DataFrame, link_seconds: int, link_km: float) -> DataFrame:
-    """The connected components of the bursts."""
-
-    def are_linked(earlier: Column, later: Column) -> Column:
-        is_near = great_circle_km(earlier["position"], later["position"]) <= link_km
-        return is_near & (seconds_between(earlier["last_ts"], later["first_ts"]) <= link_seconds)
-
+def _connect(outages: DataFrame, link: Link) -> DataFrame:
+    """The connected components of the bursts. A spot is a patch's outages at one position."""
     span = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     spots = (
         outages.where(F.isnotnull("position"))
         .groupBy("area", F.struct("burst", "cell").alias("patch"), "position")
         .agg(F.struct(*span, "position").alias("spot"))
     )
-    pairs = cut_lineage(_neighbouring_patches(spots, link_seconds, link_km))
-    found = pairs.where(are_linked(F.col("a.spot"), F.col("b.spot")))
+    pairs = cut_lineage(_neighbouring_patches(spots, link))
+    found = pairs.where(link.joins(F.col("a.spot"), F.col("b.spot")))
     roots = connected_components(found.select("a.patch.burst", "b.patch.burst"))
+    missed = cut_lineage(_missed_links(pairs, roots, spots, link))
+    return roots if missed.isEmpty() else connected_components(roots.union(missed))
+
 
+def _missed_links(pairs: DataFrame, roots: DataFrame, spots: DataFrame, link: Link) -> DataFrame:
+    """Links between different components that trying one spot per patch has overlooked."""
     doubtful = pairs.where(F.greatest("a.spots", "b.spots") > 1)
-    for side in "ab":
-        doubtful = _with_root(doubtful, roots, f"{side}.patch.burst", f"root_{side}")
-    doubtful = doubtful.where(F.col("root_a") != F.col("root_b"))
-    for side in "ab":
-        each_spot = spots.select("patch", "spot").toDF(f"patch_{side}", f"spot_{side}")
-        doubtful = doubtful.join(each_spot, F.col(f"{side}.patch") == F.col(f"patch_{side}"))
-    missed = doubtful.where(are_linked(F.col("spot_a"), F.col("spot_b")))
-    return connected_components(roots.union(missed.select("root_a", "root_b")))
+    doubtful = _with_root(doubtful, roots, "a.patch.burst", "root_a")
+    doubtful = _with_root(doubtful, roots, "b.patch.burst", "root_b")
+    spots = spots.select("patch", "spot")
+    return (
+        doubtful.where(F.col("root_a") != F.col("root_b"))
+        .join(spots.toDF("patch_a", "spot_a"), F.col("a.patch") == F.col("patch_a"))
+        .join(spots.toDF("patch_b", "spot_b"), F.col("b.patch") == F.col("patch_b"))
+        .where(link.joins(F.col("spot_a"), F.col("spot_b")))
+        .select("root_a", "root_b")
+        .distinct()
+    )
 
 
-def _neighbouring_patches(spots: DataFrame, link_seconds: int, link_km: float) -> DataFrame:
+def _neighbouring_patches(spots: DataFrame, link: Link) -> DataFrame:
     """Patches `a` and `b` of different bursts that may hold a link, `b` being no earlier."""
 
+    # Patches meet in blocks two links wide, of which each can reach at most two per axis.
     def block(axis: str, offset: int = 0) -> Column:
         return F.floor((F.col("area")[axis] + offset) / (2 * _AREAS_PER_LINK))
 
@@ -127,7 +139,7 @@ def _neighbouring_patches(spots: DataFrame, link_seconds: int, link_km: float) -
         summary.alias("b"), "area.region", cell, *(block(axis).alias(axis) for axis in AXES)
     )
     reaching = patches.select(summary.alias("a"), "area", "area.region", "patch").withColumn(
-        "cell", F.explode(F.array(cell, shift(cell, link_seconds)))
+        "cell", F.explode(F.array(cell, shift(cell, link.seconds)))
     )
     for axis in AXES:
         blocks = F.sequence(block(axis, -_AREAS_PER_LINK), block(axis, _AREAS_PER_LINK))
@@ -135,7 +147,7 @@ def _neighbouring_patches(spots: DataFrame, link_seconds: int, link_km: float) -
     return (
         reaching.join(at_home, ["region", "cell", *AXES])
         .where(F.col("a.patch.burst") != F.col("b.patch.burst"))
-        .where(box_gap_km(F.col("a.box"), F.col("b.box")) <= link_km)
+        .where(box_gap_km(F.col("a.box"), F.col("b.box")) <= link.km)
         .select("a", "b")
     )
 
