@@ -15,7 +15,7 @@ from wattfold.operators.clipping import sigma_clip
 from wattfold.operators.components import connected_components
 from wattfold.operators.intervals import overlap_seconds, totals_around, with_cover_count
 from wattfold.operators.kmeans import kmeans
-from wattfold.operators.ordered import running, totals_as_of, with_previous_ts
+from wattfold.operators.ordered import distinct_instants, running, totals_as_of, with_previous_ts
 from wattfold.operators.ranking import latest_per_key, top_per_key, trailing_hours
 from wattfold.operators.series import resample_mean, time_spine
 
@@ -77,6 +77,18 @@ def test_as_of_totals_with_and_without_salting(spark, points_per_task):
     assert_rows(totals_as_of(*frames, ["key"], summed(), points_per_task), expected)
 
 
+@pytest.mark.parametrize("points_per_task", [1_000_000, 20])
+def test_distinct_instants_with_and_without_merging_first(spark, points_per_task):
+    points = random_points(14, 200) + [("a", at(900), 1)] * 100
+
+    def summary(key, instant):
+        following = min((ts for k, ts, _ in points if k == key and ts > instant), default=None)
+        return key, instant, total(v for k, ts, v in points if (k, ts) == (key, instant)), following
+
+    instants = distinct_instants(frame(spark, POINTS, points), ["key"], summed(), points_per_task)
+    assert_rows(instants, [summary(*row[:2]) for row in one_per_instant(points)])
+
+
 def random_spans(seed, count):
     rng = random.Random(seed)
     starts = [(rng.choice("ab"), 30 * rng.randint(0, 150)) for _ in range(count)]

@@ -68,6 +68,44 @@ def with_previous_ts(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> Data
     return running(df, keys, {"prev_ts": (F.max, F.col(ts))}, order=[ts], strict=True)
 
 
+def distinct_instants(
+    df: DataFrame, keys: Sequence[str], totals: Totals, points_per_task: int = POINTS_PER_TASK
+) -> DataFrame:
+    """One row per key and `ts`, with `totals` over its rows and `next_ts`, the key's next instant.
+
+    Rows are merged where they are sorted, so they are shuffled once. Only those of a piece with
+    more than `points_per_task`, as when one row is sent over and over, are also merged beforehand.
+    """
+    piece_keys, following = [*keys, "_piece"], {"next_ts": (F.min, F.col("ts"))}
+    rows = df.withColumns({"_piece": piece_of(), **_inputs(following), **_inputs(totals)})
+    openings = cut_lineage(_openings(rows, keys, following, F.desc, F.count("*").alias("_rows")))
+
+    crowded = openings.where(F.col("_rows") > points_per_task).select(piece_keys)
+    if not crowded.isEmpty():
+        crowded = cut_lineage(crowded)
+        merged = (
+            lookup_join(rows, crowded, piece_keys, "left_semi")
+            .groupBy(*piece_keys, "ts", "next_ts")
+            .agg(*merged_aggregates(totals))
+        )
+        rows = stack(lookup_join(rows, crowded, piece_keys, "left_anti"), merged)
+
+    in_order = Window.partitionBy(piece_keys).orderBy(F.desc("_opening"), F.desc("ts"))
+    same_instant = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    later = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stack(rows, openings)
+        .select(
+            *keys,
+            "ts",
+            *(fold(name).over(same_instant).alias(name) for name, (fold, _) in totals.items()),
+            F.min("next_ts").over(later).alias("next_ts"),
+        )
+        # Only the first row of an instant sees past that instant.
+        .where(F.isnotnull("ts") & ~F.col("next_ts").eqNullSafe(F.col("ts")))
+    )
+
+
 def totals_as_of(
     points: DataFrame,
     changes: DataFrame,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import MICROS, micros_between, time_bucket, utc_day
-from wattfold.operators.ordered import running
-from wattfold.plans.meters.outages import METER, METER_INSTANT
+from wattfold.operators.ordered import distinct_instants
+from wattfold.plans.meters.outages import METER
 from wattfold.settings import HOUR, MAX_READING_GAP_SECONDS, REPORTING_INTERVAL_SECONDS
 from wattfold.sources.inputs import read_input
 from wattfold.sources.store import Store
@@ -35,12 +35,12 @@ def meter_energy_daily(
     The mean power at an instant holds until the meter's next instant, but for one interval only if
     that is more than `max_gap_seconds` away: silences add nothing, and neither do repeated rows.
     """
-    instants = telemetry.groupBy(METER_INSTANT).agg(F.avg("power_kw").alias("power_kw"))
+    totals = {"power_sum": (F.sum, F.col("power_kw")), "copies": (F.sum, F.lit(1))}
     gap = micros_between("ts", "next_ts")
     held = F.when(gap <= max_gap_seconds * MICROS, gap).otherwise(round(interval_seconds * MICROS))
-    kwh = F.col("power_kw") * held / (HOUR * MICROS)
+    kwh = F.col("power_sum") / F.col("copies") * held / (HOUR * MICROS)
     return (
-        running(instants, METER, {"next_ts": (F.min, F.col("ts"))}, backward=True, strict=True)
+        distinct_instants(telemetry, METER, totals)
         .groupBy("meter_id", utc_day("ts").alias("day"))
         .agg(
             (F.sum(held) / MICROS).alias("covered_seconds"),
