@@ -14,10 +14,11 @@ from wattfold.sources.meter_messages import accepted_rows, decode_messages
 from wattfold.sources.schemas import EVENTS, TELEMETRY
 from wattfold.streaming.alerts import run_stream_strain_alerts
 from wattfold.streaming.consumer import consume_meter_messages
-from wattfold.streaming.meter_state import OutageStream
+from wattfold.streaming.meter_state import MeterStateStream, OutageStream
 from wattfold.streaming.readings import LatestTempStream
 from wattfold.streaming.runner import ONCE, every
 from wattfold.streaming.silences import run_stream_silent_meters
+from wattfold.streaming.views import register_live_views
 
 STREAMED_INPUTS = {
     "stream_telemetry": ["meter_messages"],
@@ -151,6 +152,20 @@ def test_a_file_that_turns_up_years_late_still_counts(spark, store, tmp_path):
     assert rows_of(outages, "offline_seconds") == [(5,)]
 
 
+def test_a_late_event_corrects_recent_days_and_rewrites_only_old_ones(spark, store, tmp_path):
+    land(tmp_path, "meter_telemetry", [(at(days=day), "M1", "Austin", 1.0) for day in range(5)])
+    for events in ([], [(at(hours=1), "M1", "offline")]):
+        land(tmp_path, "meter_events", events)
+        JOBS["stream_meter_state"](spark, str(tmp_path), store.root)
+
+    job = MeterStateStream(store)
+    assert job.corrections.days() == ["2024-07-03", "2024-07-04", "2024-07-05"]
+    assert rows_of(job.readings.changes_since(1)[1], "ts") == [(at(days=1),)]
+    register_live_views(store)
+    flags = rows_of(spark.table("flagged_readings"), "ts", "while_offline")
+    assert flags == [(at(days=day), day > 0) for day in range(5)]
+
+
 def test_a_late_reading_ends_a_silence(spark, store, tmp_path):
     def silences_after(*seconds):
         land(tmp_path, "meter_telemetry", [(at(s), "M1", "Austin", 1.0) for s in seconds])

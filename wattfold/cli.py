@@ -19,6 +19,7 @@ from wattfold.sources.schemas import RAW_TABLES
 from wattfold.sources.store import Store
 from wattfold.streaming.consumer import consume_meter_messages
 from wattfold.streaming.runner import ONCE, every
+from wattfold.streaming.views import register_live_views
 
 SHOWN_ROWS = 40
 
@@ -61,8 +62,9 @@ def compact(spark: SparkSession, store: str) -> None:
 
 
 def sql(spark: SparkSession, store: str, query: str, output: str | None) -> None:
-    """Query the staging views and published tables."""
+    """Query the staging views, the published tables and the results of merges and streams."""
     register_views(Store(spark, store))
+    register_live_views(Store(spark, store))
     _deliver(spark.sql(query), output)
 
 

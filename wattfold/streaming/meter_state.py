@@ -20,6 +20,9 @@ from wattfold.streaming.runner import (
     start_stream,
 )
 
+# Most late events arrive within two days.
+OPEN_DAYS = 3
+
 _STATE_COLUMNS = "while_offline boolean, state_ts timestamp"
 
 
@@ -47,13 +50,15 @@ class MeterStateStream:
 
     A reading is flagged and stored as soon as it arrives. When a late event changes the state at
     stored instants, only those instants are written, to a table of corrections that `read` lays
-    over the readings; rewriting days of telemetry for each late event would never keep up.
+    over the readings; rewriting days of telemetry for each late event would never keep up. Once a
+    day is no longer among the newest `open_days`, its corrections are written into the readings.
     """
 
     name = "flagged_readings"
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, open_days: int = OPEN_DAYS):
         self.store = store
+        self.open_days = open_days
         self.log = OutageLog(store, f"{self.name}_switches")
         layout = TELEMETRY.layout
         self.readings = store.state(self.name, layout, f"{READING_COLUMNS}, {_STATE_COLUMNS}")
@@ -70,13 +75,7 @@ class MeterStateStream:
 
     def read(self) -> DataFrame:
         """All readings so far, flagged by all events so far."""
-        state = F.struct("while_offline", "state_ts")
-        corrections = self.corrections.read().select(*METER_INSTANT, state.alias("corrected"))
-        return (
-            lookup_join(self.readings.read(), corrections, METER_INSTANT, "left")
-            .withColumn("state", F.coalesce("corrected", state))
-            .select(*READING, "state.*")
-        )
+        return _overlay(self.readings.read(), self.corrections.read())
 
     def _write(self, readings: DataFrame, events: DataFrame, mark: Mark) -> None:
         self.log.add(events, mark)
@@ -85,6 +84,12 @@ class MeterStateStream:
         if first_day := earliest_day(readings):
             flagged = flag_offline_readings(readings, self.log.switches_from(first_day))
             self.readings.append(flagged, mark)
+        self._settle_old_days()
+
+    def _settle_old_days(self) -> None:
+        if days := set(self.corrections.days()) - set(self.readings.days()[-self.open_days :]):
+            self.readings.rewrite(days, lambda rows: _overlay(rows, self.corrections.read(days)))
+            self.corrections.rewrite(days, lambda rows: rows.where(F.lit(False)))
 
     def _correct_stored(self, new: DataFrame) -> None:
         first_day = earliest_day(new)
@@ -102,6 +107,16 @@ class MeterStateStream:
             self.corrections.upsert(corrections, METER_INSTANT)
 
 
+def _overlay(readings: DataFrame, corrections: DataFrame) -> DataFrame:
+    state = F.struct("while_offline", "state_ts")
+    corrected = corrections.select(*METER_INSTANT, state.alias("corrected"))
+    return (
+        lookup_join(readings, corrected, METER_INSTANT, "left")
+        .withColumn("state", F.coalesce("corrected", state))
+        .select(*READING, "state.*")
+    )
+
+
 def run_stream_outages(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
