@@ -6,16 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import wattfold
+from wattfold import plans, sources, streaming
 
 PREFIX = "run_"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every `run_NAME(spark, data_dir, ...)` function of the library, by NAME."""
+    """Every `run_NAME(spark, data_dir, ...)` function on grid, weather and meter data, by NAME."""
     jobs = {}
-    for found in pkgutil.walk_packages(wattfold.__path__, "wattfold."):
-        for name, value in vars(importlib.import_module(found.name)).items():
-            if name.startswith(PREFIX):
-                jobs[name.removeprefix(PREFIX)] = value
+    for package in (plans, sources, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, value in vars(importlib.import_module(found.name)).items():
+                if name.startswith(PREFIX):
+                    jobs[name.removeprefix(PREFIX)] = value
     return dict(sorted(jobs.items()))

@@ -60,14 +60,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/wattfold/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once into the shared folder and return a scan of that copy.
 
     The copy outlives any executor. Being Parquet, it lets later steps prune columns and gives the
     planner a true size to judge broadcasts by.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -42,5 +42,10 @@ class Folder:
             stream.close()
         return not self._fs.exists(target) and self._fs.rename(draft, target)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name in the same folder."""
+        if not self._fs.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
+
     def _path(self, name: str):
         return self._path_class(self._root, name)
