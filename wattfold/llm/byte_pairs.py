@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from wattfold.llm.arrays import expand_ranges, offsets_of, weighted_slices
-from wattfold.llm.tasks import Portions, with_fields
+from wattfold.llm.tasks import Portions, share, with_fields
 from wattfold.llm.text import byte_lengths, flat_bytes, text_slices
 from wattfold.llm.vocabulary import Vocabulary
 
@@ -259,7 +259,7 @@ def _with_codec(
     compute: Callable[[_Codec, pa.Array], Portions],
     schema: str,
 ) -> DataFrame:
-    tables = df.sparkSession.sparkContext.broadcast(_Tables.of(vocabulary))
+    tables = share(df, _Tables.of(vocabulary))
 
     def with_database(batch: pa.Array) -> Portions:
         with duckdb.connect(config=_DUCKDB_SETTINGS) as database:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.llm.arrays import factorize, run_starts
-from wattfold.llm.tasks import Portions, map_batches, unpack, with_fields
+from wattfold.llm.tasks import Portions, map_batches, share, unpack, with_fields
 from wattfold.llm.text import MAX_GRAM_SIZE, SYMBOL_BITS, byte_grams, byte_lengths
 from wattfold.llm.training import collect_model, training_sample
 
@@ -128,7 +128,7 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     language in alphabetical order. A text that is null or has no letter, and any text if no language
     was learned, gets `und`, a score of 0 and null bits.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = share(docs, models)
     schema = "lang_pred string, score double, bits_per_byte double"
     return with_fields(docs, "text", lambda texts: _predict(shared.value, texts), schema)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattfold.llm.arrays import expand_ranges, factorize, offsets_of
 from wattfold.llm.hashed_ngrams import HashedNgrams, exact_weights
-from wattfold.llm.tasks import Portions, with_fields
+from wattfold.llm.tasks import Portions, share, with_fields
 from wattfold.llm.text import split_words, text_slices, window_codes
 from wattfold.operators.frames import stack
 
@@ -82,7 +82,7 @@ def judge_quality(
     A null or empty text measures 0 throughout and fails. Rows are judged one by one, so equal texts
     get equal verdicts, and no other column is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs, model)
     measured = with_fields(docs, "text", lambda texts: _measure(shared.value, texts), _MEASURES)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)

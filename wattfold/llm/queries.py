@@ -4,11 +4,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.llm.byte_pairs import round_trip
+from wattfold.llm.embedding_dedup import embedding_components
+from wattfold.llm.jaccard_join import jaccard_classes
 from wattfold.llm.language import identify_language, train_languages
+from wattfold.llm.mixing import (
+    Mixture,
+    fit_mixture,
+    tempered_source_weights,
+    train_domains,
+    with_rates,
+)
 from wattfold.llm.quality import fit_likelihood_ratio, judge_quality
+from wattfold.llm.repeated_passages import remove_repeats
 from wattfold.llm.tables import labelled, read_table, read_verdicts
+from wattfold.llm.tasks import materialize
+from wattfold.llm.token_attribution import attribute_tokens
 from wattfold.llm.vocabulary import load_vocabulary
 
+# The share of all tokens that good text of each language, and poor text of any, should have.
+DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "poor": 0.05}
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def corpus_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> Mixture:
+    """Rates that bring `docs` to `DOMAIN_WEIGHTS`, and their sources to the root of their sizes.
+
+    Domains are learned from the documents that the `labels` table judges.
+    """
+    domain = F.when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, F.col("lang"))
+    examples = labelled(docs, read_verdicts(spark, data_dir)).select("text", domain.alias("domain"))
+    classifier = train_domains(materialize(examples))
+    return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, tempered_source_weights(docs))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest domain, its sampling rate, and how many copies of it are drawn."""
+    docs = read_table(spark, data_dir, "documents")
+    mixture = corpus_mixture(spark, docs, data_dir)
+    domains = F.lit(list(mixture.classifier.domains)).cast("array<string>")
+    posterior = F.array_max("posteriors")
+    return with_rates(docs, mixture).select(
+        "doc_id",
+        "source",
+        F.get(domains, (F.array_position("posteriors", posterior) - 1).cast("int")).alias("domain"),
+        posterior.alias("posterior"),
+        "n_tokens",
+        "rate",
+        "copies",
+    )
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict. Trusted are those labelled good and not toxic."""
@@ -28,14 +76,52 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's token count, and digests of its ids and of what they decode to."""
-    coded = round_trip(read_table(spark, data_dir, "documents"), load_vocabulary())
-    return coded.select(
+def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each paragraph, which add up to `doc_tokens`. An empty text is one paragraph."""
+    counted = attribute_tokens(read_table(spark, data_dir, "documents"), load_vocabulary())
+    return counted.select("doc_id", "n_tokens", F.posexplode("sections")).select(
+        "doc_id",
+        F.col("pos").alias("paragraph"),
+        F.col("col.name").alias("section"),
+        F.col("col.start").alias("start_char"),
+        F.col("col.stop").alias("stop_char"),
+        F.col("col.tokens").cast("long").alias("n_tokens"),
+        F.col("col.crossing").alias("n_crossing"),
+        F.col("n_tokens").alias("doc_tokens"),
+    )
+
+
+def byte_pair_report(docs: DataFrame) -> DataFrame:
+    """Each document's token count, digests of its ids and of their decoding, and `packed_ids`."""
+    return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed_ids",
+    )
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, and digests of its ids and of what they decode to."""
+    return byte_pair_report(read_table(spark, data_dir, "documents")).drop("packed_ids")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component within its label, at a cosine of 0.93."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every occurrence of a repeated 200-byte string is removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(docs, keep_first=False, whole_characters=False).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 

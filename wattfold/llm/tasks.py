@@ -1,9 +1,11 @@
 """Ways of handing rows to Arrow code in tasks, and of keeping what comes back."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +34,16 @@ def materialize(df: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def share(df: DataFrame, model: object) -> Broadcast:
+    """Send a model of bounded size to each executor once, together with its class."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return df.sparkSession.sparkContext.broadcast(ByValue())
+
+
 def with_fields(
     df: DataFrame, values: Column | str, compute: Callable[[pa.Array], Portions], schema: str
 ) -> DataFrame:
