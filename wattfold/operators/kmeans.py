@@ -1,8 +1,9 @@
 """K-means that gives the same clusters however the input is partitioned.
 
 MLlib's draws its first centres partition by partition, so its result changes with the file layout.
-Here they come from a small weighted sample that is chosen by hash (a lightweight coreset, after
-Bachem, Lucic and Krause, 2018). Lloyd's iterations then run in Spark over all rows.
+Here many k-means++ starts are drawn side by side, by hash and from all rows. Each of Lloyd's
+iterations scores them on all rows and drops the worse half, and the last one runs until it settles.
+Only centres and their totals are collected.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SEED_SAMPLE_ROWS = 256
-SEED_TRIALS = 20
-SEED_ITERATIONS = 25
-MAX_ITERATIONS = 200
+from wattfold.functions.numeric import ROUNDING_NOISE
+
+STARTS = 32
 # Iterating ends once at most this share of the rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.001
 
@@ -25,30 +25,35 @@ def kmeans(points: DataFrame, keys: Sequence[str], vector: str, size: int, k: in
     `keys` identify a row and `vector` is an array of `size` doubles. `points` is read several
     times. With k rows or fewer, each is a cluster of its own.
     """
-    values = F.col(vector)
-    mean = F.array(*(F.avg(values[i]) for i in range(size))).alias("mean")
-    variance = sum(F.var_pop(values[i]) for i in range(size))
-    rows, centre, total_variance = points.agg(F.count("*"), mean, variance).first()
+    values, rows = F.col(vector), points.count()
     if rows <= k:
         everyone = points.agg(F.sort_array(F.collect_list(F.struct(*keys)))).scalar()
         place = F.array_position(everyone, F.struct(*keys)).cast("int")
         return points.withColumns({"cluster": place - 1, "distance": F.lit(0.0)})
 
-    centres = _seed(*_sample(points, keys, values, centre, total_variance), k)
-    assigned = F.lit(-1)
-    for _ in range(MAX_ITERATIONS):
-        nearest = _nearest(values, centres)
-        moved = F.count_if(assigned != F.col("cluster")).alias("moved")
-        groups = points.withColumn("cluster", nearest).groupBy("cluster").agg(mean, moved).collect()
-        if sum(group.moved for group in groups) <= rows * SETTLED_SHARE:
-            break
+    mean = F.array(*(F.avg(values[i]) for i in range(size))).alias("mean")
+    starts = _draw_starts(points, keys, values, size, k)
+    while len(starts) > 1:
+        starts = _improve_and_halve(points, values, mean, starts)
+
+    def distance(cluster: Column | str) -> Column:
+        return F.sqrt(_squared_distance(values, F.get(_literal(centres), cluster)))
+
+    (centres,), assigned = starts, None
+    while True:
+        nearest, is_misplaced = _nearest(values, _literal(centres))["index"], F.lit(True)
+        if assigned is not None:
+            noise = ROUNDING_NOISE * float(np.abs(centres).max())
+            is_misplaced = distance(assigned) - distance("cluster") > noise
+        groups = points.withColumn("cluster", nearest).groupBy("cluster")
+        groups = groups.agg(mean, F.count_if(is_misplaced).alias("misplaced")).collect()
+        if sum(group.misplaced for group in groups) <= rows * SETTLED_SHARE:
+            clustered = points.withColumn("cluster", assigned)
+            return clustered.withColumn("distance", distance("cluster"))
         assigned = nearest
         for group in groups:
             centres[group.cluster] = group.mean
 
-    distance = F.sqrt(_squared_distance(values, F.get(_literal(centres), "cluster")))
-    return points.withColumn("cluster", assigned).withColumn("distance", distance)
-
 
 def _literal(numbers: np.ndarray) -> Column:
     array_type = "array<" * numbers.ndim + "double" + ">" * numbers.ndim
@@ -60,51 +65,46 @@ def _squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
 
 
-def _nearest(values: Column, centres: np.ndarray) -> Column:
+def _nearest(values: Column, centres: Column) -> Column:
+    """The `index` of the nearest centre and the squared distance, its `cost`; null without any."""
+
     def candidate(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(values, centre).alias("distance"), index.alias("index"))
-
-    return F.array_min(F.transform(_literal(centres), candidate))["index"]
-
-
-def _sample(
-    points: DataFrame, keys: Sequence[str], values: Column, centre: list[float], variance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and weights of a priority sample in which rows far from the centre are favoured."""
-    importance = 1 + _squared_distance(values, _literal(np.array(centre))) / (variance or 1.0)
-    chance = (F.pmod(F.xxhash64(*keys), 2**53) + 1) / 2**53
-    drawn = (
-        points.withColumn("importance", importance)
-        .select(values.alias("vector"), "importance", (F.col("importance") / chance).alias("rank"))
-        .orderBy(F.desc("rank"))
-        .take(SEED_SAMPLE_ROWS + 1)
-    )
-    threshold = drawn.pop().rank if len(drawn) > SEED_SAMPLE_ROWS else 0.0
-    weights = [max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.vector for row in drawn]), np.array(weights)
-
-
-def _seed(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The best centres that several k-means++ trials find for the weighted sample."""
-    generator = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        centres, odds = sample[:0], weights
-        while len(centres) < k:
-            odds = odds if odds.any() else weights
-            centres = np.vstack([centres, generator.choice(sample, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(SEED_ITERATIONS):
-            nearest = distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                members = nearest == cluster
-                centres[cluster] = np.average(sample[members], axis=0, weights=weights[members])
-        return centres
-
-    trials = (trial() for _ in range(SEED_TRIALS))
-    best = min(trials, key=lambda centres: weights @ distances(centres).min(axis=1))
-    # Trials that tie differ in their numbering, which must not depend on rounding.
-    return best[np.lexsort(best.round(9).T[::-1])]
+        return F.struct(_squared_distance(values, centre).alias("cost"), index.alias("index"))
+
+    return F.array_min(F.transform(centres, candidate))
+
+
+def _under_each(points: DataFrame, values: Column, starts: np.ndarray) -> DataFrame:
+    """Each row once per `_start`, with its `_nearest` centre there."""
+    repeated = points.select("*", F.posexplode(_literal(starts)).alias("_start", "_centres"))
+    return repeated.withColumn("_nearest", _nearest(values, F.col("_centres")))
+
+
+def _draw_starts(
+    points: DataFrame, keys: Sequence[str], values: Column, size: int, k: int
+) -> np.ndarray:
+    """Centres by start. Each is drawn with odds by its squared distance from those before it."""
+    starts = np.zeros((STARTS, 0, size))
+    for step in range(k):
+        chance = (F.pmod(F.xxhash64("_start", F.lit(step), *keys), 2**52) + 0.5) / 2**52
+        # In a race of exponential waiting times, a row wins in proportion to its rate.
+        speed = F.coalesce("_nearest.cost", F.lit(1.0)) / -F.log(chance)
+        races = _under_each(points, values, starts).groupBy("_start")
+        winners = sorted(races.agg(F.max_by(values, F.struct(speed, chance))).collect())
+        starts = np.concatenate([starts, [[vector] for _, vector in winners]], axis=1)
+    return starts
+
+
+def _improve_and_halve(
+    points: DataFrame, values: Column, mean: Column, starts: np.ndarray
+) -> np.ndarray:
+    """Move all centres to the means of their rows, and keep the better half of the starts."""
+    groups = _under_each(points, values, starts).groupBy("_start", "_nearest.index")
+    totals = groups.agg(mean, F.count("*"), F.sum("_nearest.cost")).collect()
+    moved, costs = starts.copy(), np.zeros(len(starts))
+    for start, cluster, centre, rows, cost in totals:
+        moved[start, cluster] = centre
+        costs[start] += cost - rows * ((starts[start, cluster] - centre) ** 2).sum()
+    # Starts that tie differ in their numbering, which must not depend on rounding.
+    ranking = np.argsort((costs / (starts.var() or 1)).astype(np.float32).round(9), kind="stable")
+    return moved[np.sort(ranking[: len(starts) // 2])]
