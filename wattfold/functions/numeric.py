@@ -29,9 +29,13 @@ def at_least(value: Column, threshold: Column | float) -> Column:
 
 
 def outside(value: Column, low: float, high: float) -> Column:
-    """Whether `value` is beyond the closed range. NaN is; null stays null."""
+    """Whether `value` is beyond the closed range. NaN is; null stays null.
+
+    Rounding errors are relative, so a bound of zero is exact.
+    """
+    low, high = low - abs(low) * ROUNDING_NOISE, high + abs(high) * ROUNDING_NOISE
     # NaN compares as greatest, but Parquet statistics omit it and would skip its rows.
-    return F.isnan(value) | (value < low - ROUNDING_NOISE) | (value > high + ROUNDING_NOISE)
+    return F.isnan(value) | (value < low) | (value > high)
 
 
 def differ(least: Column, greatest: Column) -> Column:

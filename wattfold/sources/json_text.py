@@ -1,5 +1,7 @@
 """Strict reading of JSON objects."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +14,19 @@ def with_json_object(df: DataFrame, text: str, fields: str, name: str) -> DataFr
     A field of the wrong type, such as quoted digits for a number, is null and leaves the others
     intact. A `variant` field tells an omitted value (SQL null) from an explicit `null`.
 
-    Spark's parser ignores whatever follows the first value, so the text goes into an envelope whose
-    closing field is reached only if nothing is cut off or left over.
+    Spark's parser ignores whatever follows the first value. So the text goes into a list, which
+    must then hold exactly two values, the second being a token that no text can know.
     """
+    token = secrets.token_hex(8)
     envelope = F.from_json(
-        F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}')),
-        f"object struct<{fields}>, closed boolean",
+        F.concat(F.lit('{"list":['), text, F.lit(f',{{"_token":"{token}"}}]}}')),
+        f"list array<struct<{fields}, _token string>>",
         _STANDARD_JSON,
     )
+    values = F.col("_envelope.list")
+    is_whole = (F.array_size(values) == 2) & (F.get(values, 1)["_token"] == token)
     return (
         df.withColumn("_envelope", envelope)
-        .withColumn(name, F.when(F.col("_envelope.closed"), F.col("_envelope.object")))
+        .withColumn(name, F.when(is_whole, F.get(values, 0).dropFields("_token")))
         .drop("_envelope")
     )
