@@ -162,6 +162,21 @@ def test_an_insert_survives_a_compaction_but_not_a_rival_insert(spark, table, ro
     assert rows_of(table.read(), "value") == [(0,), (1,), (2,), (99,)]
 
 
+def test_the_folder_list_stays_short_and_old_versions_can_expire(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("wattfold.sources.table.FOLDERS_PER_TIER", 3)
+    for number in range(20):
+        table.append(rows((at(), "A", number)))
+        assert len(table.version().folders) <= 6
+    newest = table.version().number
+    assert table.read_folders(table.appended_between(1, newest)).count() == 19
+
+    for file in table.superseded_versions():
+        Path(file).unlink()
+    reopened = Table(spark, table.path)
+    assert rows_of(reopened.read(), "value") == [(number,) for number in range(20)]
+    assert reopened.appended_between(1, newest) is None
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
     assert all(str(shared) in file for file in cut_lineage(spark.range(3)).inputFiles())

@@ -4,16 +4,18 @@ Appending to or overwriting a Parquet folder in place shows readers half a resul
 behind if the job stops. So every write goes to a new folder, and one small numbered file then says
 which folders make up the table:
 
-    data/<write id>/utc_day=2025-11-02/*.parquet
+    data/<tier>-<write id>/utc_day=2025-11-02/*.parquet
     versions/7.json
 
-Nothing is ever deleted, so a DataFrame that was read earlier stays valid.
+Nothing is ever deleted, so a DataFrame that was read earlier stays valid. Writers merge a day's
+folders in tiers as they go, so the list grows only with the logarithm of the day's commits.
 """
 
 import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
@@ -29,6 +31,8 @@ from wattfold.sources.folder import Folder
 
 # The partition of rows without a day. It sorts after every date.
 UNDATED = "undated"
+# So many folders of one day and tier are merged into one of the next tier.
+FOLDERS_PER_TIER = 8
 _DAY_COLUMN = "utc_day"
 _NULL_DAY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,11 +53,15 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows are split by the UTC day of column `day_of`, and sorted by `order_by`, then by time."""
+    """Rows are split by the UTC day of column `day_of`, and sorted by `order_by`, then by time.
+
+    With a `weight` column, rows that differ only in it stand for one row with the sum of them.
+    """
 
     day_of: str | None = None
     order_by: Sequence[str] = ()
     newest_first: bool = False
+    weight: str | None = None
 
     def day(self) -> Column:
         return day_label(self.day_of) if self.day_of else F.lit(UNDATED)
@@ -62,6 +70,12 @@ class Layout:
         by_time = F.desc if self.newest_first else F.asc
         return [*self.order_by, *([by_time(self.day_of)] if self.day_of else [])]
 
+    def net(self, rows: DataFrame) -> DataFrame:
+        if not self.weight:
+            return rows
+        alike = rows.groupBy(rows.drop(self.weight).columns)
+        return alike.agg(F.sum(self.weight).alias(self.weight)).where(F.col(self.weight) != 0)
+
 
 def day_label(ts: Column | str) -> Column:
     """The name of the partition that holds the instant `ts`."""
@@ -128,6 +142,8 @@ class Table:
     def version(self) -> Version:
         """The newest version, found by probing so that a long history is never listed."""
         number, step = self._seen.number, 1
+        if not self._folder.has(_version_file(number or 1)):
+            number = max(self._version_numbers(), default=0)
         while step:
             if self._folder.has(_version_file(number + step)):
                 number, step = number + step, step * 2
@@ -145,6 +161,11 @@ class Table:
         """The stored partitions from day `since` on, in order; `UNDATED` comes last."""
         return sorted({day for day in map(_day_of, self.version().folders) if day >= since})
 
+    def scattered_days(self) -> list[str]:
+        """The partitions that lie in more than one folder."""
+        scatter = Counter(map(_day_of, self.version().folders))
+        return sorted(day for day, folders in scatter.items() if folders > 1)
+
     def days_touched(self, df: DataFrame) -> set[str]:
         """The stored partitions that rows of `df` would join."""
         stored = set(self.days())
@@ -181,13 +202,33 @@ class Table:
         schema = self._schema_at(now)
         return self._scan(before - after, schema), self._scan(after - before, schema)
 
+    def appended_between(self, first: int | None, last: int) -> list[str] | None:
+        """The folders that were appended after version `first` up to `last`, merged since or not.
+
+        None if that is not all that happened, or if the history is unknown or has been expired.
+        """
+        if first is None or first > last or not self._folder.has(_version_file(first)):
+            return None
+        before, appended = self._load(first), []
+        for after in map(self._load, range(first + 1, last + 1)):
+            if after.edits > before.edits:
+                if set(before.folders) - set(after.folders):
+                    return None
+                appended += sorted(set(after.folders) - set(before.folders))
+            before = after
+        return appended if all(map(self._folder.has, appended)) else None
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some folders, such as those of `appended_between`."""
+        return self._scan(folders, self._schema_at(self.version()))
+
     def create(self) -> None:
         """Commit an empty table with the declared schema, unless the table exists."""
         base = self.version()
         if not base.number:
             self._commit(base, Staged([], self._scan([], self._schema_at(base))))
 
-    def stage(self, df: DataFrame, clustered: bool = False) -> Staged:
+    def stage(self, df: DataFrame, clustered: bool = False, tier: int = 0) -> Staged:
         """Write `df` in the table's layout without showing it, so that it can be checked first.
 
         Each file is sorted. `clustered` also sorts across a day's files, so that an entity's rows
@@ -204,22 +245,23 @@ class Table:
         else:
             # Unlike repartitioning by day, this splits large days into files of even size.
             rows = rows.hint("rebalance", *([_DAY_COLUMN] if layout.day_of else []))
-        write = f"data/{uuid.uuid4().hex}"
+        write = f"data/{tier}-{uuid.uuid4().hex}"
         writer = rows.sortWithinPartitions(*order).write.partitionBy(_DAY_COLUMN)
         writer.parquet(f"{self.path}/{write}")
         folders = self._folder.matching(f"{write}/{_DAY_COLUMN}=*")
         return Staged(folders, self._scan(folders, schema))
 
-    def append(self, rows: DataFrame | Staged, mark: Mark | None = None) -> DataFrame:
+    def append(self, rows: DataFrame | Staged, *marks: Mark | None) -> DataFrame:
         """Add all rows, repeats included, and return them as stored.
 
-        Nothing is added if `mark` is applied already.
+        Nothing is added if `marks` are all applied already.
         """
-        if self.has_applied(mark):
+        if marks and all(map(self.has_applied, marks)):
             return self.read(days=())
         staged = self._staged(rows)
-        if staged.folders or mark or not self.exists():
-            self._commit(self.version(), staged, mark)
+        if staged.folders or any(marks) or not self.exists():
+            self._merge_full_tiers()
+            self._commit(self.version(), staged, *marks)
         return staged.rows
 
     def replace(self, rows: DataFrame | Staged) -> DataFrame:
@@ -249,14 +291,16 @@ class Table:
         keys: Sequence[str],
         order_by: Sequence[str] = (),
         probe: Sequence[str] = (),
+        mark: Mark | None = None,
     ) -> DataFrame:
         """Add the rows whose key is not stored, and return them. Stored rows never change.
 
         Of several rows for one key, the least by `order_by` wins. Nulls in a key are equal. The key
         must include the layout's time column, because only the days that `df` touches are read.
         Where `df` is much smaller than those days, `probe` names key columns without nulls by
-        which stored rows are discarded before they are shuffled.
+        which stored rows are discarded before they are shuffled. `mark` goes with any rows added.
         """
+        self._merge_full_tiers()
         base = self.version()
         taken = df.select(*keys).where(F.lit(False))
         if folders := base.folders_of(self.days_touched(df)):
@@ -270,7 +314,7 @@ class Table:
         winners = first_per_key(contenders, keys, ["_is_new", *order_by])
         staged = self.stage(winners.where("_is_new").drop("_is_new"))
         if staged.folders or not base.number:
-            self._commit(base, staged)
+            self._commit(base, staged, mark)
         return staged.rows
 
     def upsert(self, df: DataFrame, keys: Sequence[str]) -> None:
@@ -280,17 +324,14 @@ class Table:
         """
         self.rewrite(self.days_touched(df), lambda old: stack(old.join(df, [*keys], "anti"), df))
 
-    def compact(self, min_folders: int = 2) -> list[str]:
-        """Rewrite the days that many small appends have scattered, and return them.
+    def compact(self) -> list[str]:
+        """Rewrite each day that lies in several folders as one, clustered, and return those days.
 
         Appends and inserts may go on meanwhile.
         """
-        base = self.version()
-        scatter = Counter(map(_day_of, base.folders))
-        days = sorted(day for day, folders in scatter.items() if folders >= min_folders)
+        days, base = self.scattered_days(), self.version()
         if old := base.folders_of(days):
-            staged = self.stage(self._scan(old, self._schema_at(base)), clustered=True)
-            self._commit(base, staged, drop=old, edits_rows=False)
+            self._merge(base, old, clustered=True)
         return days
 
     def unused_folders(self) -> list[str]:
@@ -298,6 +339,32 @@ class Table:
         unused = set(self._folder.matching(f"data/*/{_DAY_COLUMN}=*")) - set(self.version().folders)
         return [f"{self.path}/{folder}" for folder in sorted(unused)]
 
+    def superseded_versions(self) -> list[str]:
+        """The files of all versions but the newest, for a retention job to expire in this order."""
+        return [f"{self.path}/{_version_file(number)}" for number in self._version_numbers()[:-1]]
+
+    def _version_numbers(self) -> list[int]:
+        names = self._folder.matching(_version_file("[0-9]*"))
+        return sorted(int(name.rpartition("/")[2].removesuffix(".json")) for name in names)
+
+    def _merge_full_tiers(self) -> None:
+        """Keep the list of folders short. A row is rewritten once per tier."""
+        with suppress(ConcurrentWriteError):
+            while True:
+                base = self.version()
+                places = {folder: (_tier_of(folder), _day_of(folder)) for folder in base.folders}
+                counts = Counter(places.values())
+                full = [folder for folder in places if counts[places[folder]] >= FOLDERS_PER_TIER]
+                if not full:
+                    return
+                lowest = min(map(_tier_of, full))
+                self._merge(base, [folder for folder in full if _tier_of(folder) == lowest])
+
+    def _merge(self, base: Version, folders: list[str], clustered: bool = False) -> None:
+        rows = self.layout.net(self._scan(folders, self._schema_at(base)))
+        staged = self.stage(rows, clustered=clustered, tier=max(map(_tier_of, folders)) + 1)
+        self._commit(base, staged, drop=folders, edits_rows=False)
+
     def _load(self, number: int) -> Version:
         if not number:
             return Version()
@@ -340,10 +407,14 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer")
 
 
-def _version_file(number: int) -> str:
+def _version_file(number: int | str) -> str:
     return f"versions/{number}.json"
 
 
+def _tier_of(folder: str) -> int:
+    return int(folder.split("/")[1].rpartition("-")[0] or 0)
+
+
 def _day_of(folder: str) -> str:
     day = folder.rpartition("=")[2]
     return UNDATED if day == _NULL_DAY_FOLDER else day
