@@ -1,11 +1,10 @@
 """The marts and their checks on cases worked out by hand."""
 
 import math
-from datetime import timedelta
 
 import pytest
 
-from tests.odd_tables import MIDNIGHT
+from tests.odd_tables import MIDNIGHT, odd_rows
 from tests.support import (
     assert_matches_twin,
     assert_rows,
@@ -15,6 +14,8 @@ from tests.support import (
     rows_of,
     stopping_at_commit,
 )
+from wattfold.plans.ingest.history import run_init_raw_store
+from wattfold.plans.ingest.weather import run_upsert_weather_revisions
 from wattfold.plans.marts.demand_weather import fct_demand_weather, run_fct_demand_weather
 from wattfold.plans.marts.grid_strain import fct_grid_strain
 from wattfold.plans.marts.incremental import (
@@ -27,8 +28,9 @@ from wattfold.plans.marts.meter_health import fct_meter_health
 from wattfold.plans.quality import checks
 from wattfold.plans.staging import stg_grid_conditions
 from wattfold.plans.weather.latest import city_temps
-from wattfold.sources.inputs import read_input, read_inputs
+from wattfold.sources.inputs import read_input
 from wattfold.sources.landing import city_dimension
+from wattfold.sources.schemas import TELEMETRY, enforce_schema
 from wattfold.sources.table import Mark
 
 
@@ -160,29 +162,50 @@ def test_each_run_replaces_the_stored_mart(spark, store, tmp_path):
     assert rows_of(store.mart("fct_demand_weather").read(), "avg_power_kw") == [(2.0,)]
 
 
-@pytest.mark.parametrize(
-    ("kind", "inputs"),
-    [
-        (LiveGridStrain, ("grid_conditions", "weather")),
-        (LiveDemandWeather, ("meter_telemetry", "weather")),
-        (LiveMeterHealth, ("meter_telemetry", "meter_events")),
-    ],
-)
-def test_stopped_and_repeated_merges_equal_a_rebuild(spark, store, odd_dir, kind, inputs):
-    frames = read_inputs(spark, str(odd_dir), *inputs)
-    kind(store).catch_up(*frames, until=MIDNIGHT - timedelta(days=2))
-    for commit, hours in ((1, -24), (2, -17), (2, 0)):
-        with stopping_at_commit(commit):
-            kind(store).catch_up(*frames, until=MIDNIGHT + timedelta(hours=hours))
+@pytest.mark.parametrize("kind", [LiveGridStrain, LiveDemandWeather, LiveMeterHealth])
+def test_stopped_merges_of_rows_stamped_in_any_order_equal_a_rebuild(store, tmp_path, kind):
+    for part, commits in enumerate([(2, 2, 3), (2,), (3,)]):
+        for name in kind.inputs:
+            land(tmp_path, name, odd_rows(name)[part::3])
+        for commit in commits:
+            with stopping_at_commit(commit):
+                kind(store).catch_up(str(tmp_path))
     mart = kind(store)
-    mart.catch_up(*frames)
-    assert_matches_twin(mart.read(), odd_dir, mart.mart.name)
+    mart.catch_up(str(tmp_path))
+    assert_matches_twin(mart.read(), tmp_path, mart.mart.name)
 
     version = mart.table.version()
-    mart.catch_up(*frames)
-    mart.catch_up(*frames, until=MIDNIGHT)
+    mart.catch_up(str(tmp_path))
     assert mart.table.version() == version
 
+    for name in kind.inputs:
+        min(tmp_path.glob(f"{name}.parquet/*")).unlink()
+    with stopping_at_commit(3):
+        kind(store).catch_up(str(tmp_path))
+    mart.catch_up(str(tmp_path))
+    assert_matches_twin(mart.read(), tmp_path, mart.mart.name)
+
+
+def test_a_merge_follows_a_store_through_old_stamps_revisions_and_compaction(spark, store, odd_dir):
+    run_init_raw_store(spark, str(odd_dir), store.root)
+    mart, readings = LiveDemandWeather(store), store.raw(TELEMETRY)
+    mart.catch_up(store.root)
+    run_upsert_weather_revisions(spark, str(odd_dir), store.root)
+    for stamp in (None, at(days=-9)):
+        late = frame(spark, "meter_telemetry", [(MIDNIGHT, "M1", "Austin", 5.0, None, stamp)])
+        readings.append(enforce_schema(late, TELEMETRY))
+        readings.compact()
+    version = mart.table.version().number
+    mart.catch_up(store.root)
+    assert_rows(mart.read(), run_fct_demand_weather(spark, store.root))
+    assert mart.table.changes_since(version)[1].count() <= 2
+
+
+def test_the_least_negative_ratio_is_out_of_bounds(spark):
+    grid = frame(spark, "grid_conditions", [(at(), "MAIN", load, 5e4) for load in (-1e-8, -0.0)])
+    found = checks.check_range(stg_grid_conditions(grid), "strain_ratio", 0.0, 1.5)
+    assert rows_of(found, "load_mw") == [(-1e-8,)]
+
 
 def test_a_merge_leaves_other_days_alone_and_remembers_early_weather(spark, store, weather):
     def readings(ts):

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.operators.ranking import last_per_key
-from wattfold.plans.ingest.history import store_with_history
+from wattfold.plans.ingest.history import HISTORY_LOADED, store_with_history
 from wattfold.plans.ingest.load import Load, offer_rows
 from wattfold.session import concurrently, cut_lineage
-from wattfold.sources.inputs import read_inputs
+from wattfold.sources.inputs import read_input, read_inputs
 from wattfold.sources.schemas import WEATHER
 from wattfold.sources.store import Store
 from wattfold.sources.table import Table
@@ -27,6 +27,11 @@ Result = TypeVar("Result")
 WEATHER_INPUTS = ("weather_payloads", "cities")
 
 
+def revised_weather(store: Store) -> Table:
+    """A copy of the weather table for revisions; the rows of the raw one never change."""
+    return store.mart("revised_weather", WEATHER.layout, WEATHER.schema.toDDL())
+
+
 def _with_refusals_set_aside(
     store: Store, payloads: DataFrame, cities: DataFrame, write: Callable[[DataFrame], Result]
 ) -> Result:
@@ -48,12 +53,13 @@ def ingest_weather(store: Store, payloads: DataFrame, cities: DataFrame) -> Load
 
 
 def upsert_weather_revisions(store: Store, payloads: DataFrame, cities: DataFrame) -> DataFrame:
-    """Let newer answers replace stored hours, so that observations supersede forecasts.
+    """Let newer answers replace the hours of `revised_weather`, so observations replace forecasts.
 
     Returns the changed keys, each with its `outcome`, `inserted` or `updated`. A changed row is
     stamped with the time its answer was fetched, which is why a repeat finds nothing newer.
     """
-    return _with_refusals_set_aside(store, payloads, cities, partial(_revise, store.raw(WEATHER)))
+    revise = partial(_revise, revised_weather(store))
+    return _with_refusals_set_aside(store, payloads, cities, revise)
 
 
 def _revise(table: Table, versions: DataFrame) -> DataFrame:
@@ -84,12 +90,13 @@ def run_ingest_weather(
 def run_upsert_weather_revisions(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge the landed answers into the weather table and return it, with each row's outcome."""
-    store = store_with_history(spark, data_dir, store_dir, WEATHER)
+    """Merge the landed answers into a copy of the weather table; return it with each outcome."""
+    store = Store.open(spark, store_dir)
+    table = revised_weather(store)
+    table.append(read_input(spark, data_dir, WEATHER.name), HISTORY_LOADED)
     changed = upsert_weather_revisions(store, *read_inputs(spark, data_dir, *WEATHER_INPUTS))
     return (
-        store.raw(WEATHER)
-        .read()
+        table.read()
         .withColumnRenamed("ingested_at", "known_at")
         .join(changed, WEATHER.key, "left")
         .fillna({"outcome": "kept"})

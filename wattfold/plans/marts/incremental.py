@@ -1,7 +1,7 @@
 """Marts kept current by merging new rows, late ones included, instead of rebuilding them."""
 
 from abc import ABC, abstractmethod
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,55 +17,57 @@ from wattfold.plans.marts.grid_strain import GRID_STRAIN, statewide_temp, strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, meter_readings
 from wattfold.plans.meters.outage_log import OutageLog
 from wattfold.plans.meters.outages import offline_durations, outages_of
-from wattfold.session import summary_frame
-from wattfold.sources.inputs import read_inputs
+from wattfold.session import cached, summary_frame
+from wattfold.sources.arrivals import Arrivals
+from wattfold.sources.ledger import Ledger
 from wattfold.sources.store import Store
-from wattfold.sources.table import Layout, Mark, distinct_days
+from wattfold.sources.table import Layout, Mark
 
 # The `run_merge_*` jobs start a mart from the rows stored before this instant.
 FIRST_BUILD_UNTIL = datetime(2025, 11, 3, tzinfo=UTC)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_STORED_BEFORE = "ingested_before"
+_STARTED, _MERGED = "started_batch", "merged_batch"
 _LOG_VERSION = "outage_log_version"
 
 
 class LiveMart(ABC):
     """A stored mart that keeps its totals beside its columns, so new rows can be added to them.
 
-    A merge reads only the new rows and the days of the mart that they touch. Keys that have weather
-    or outages but no facts yet are stored too, and hidden until their first fact arrives.
+    A merge reads only the new rows of the inputs and writes only the keys that they touch. Keys
+    that have weather or outages but no facts yet are stored too, and hidden until their first fact
+    comes.
     """
 
     mart: Mart
     layout: Layout
+    inputs: tuple[str, str]
 
     def __init__(self, store: Store, name: str | None = None):
         self.store = store
         self.name = name or f"live_{self.mart.name}"
-        self.table = store.state(self.name, self.layout)
+        self.ledger = Ledger(store, self.name, self.layout)
+        self.table = self.ledger.table
 
     @abstractmethod
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         """Add new rows of the mart's two inputs, unless `mark` is applied already."""
 
-    def catch_up(self, facts: DataFrame, context: DataFrame, until: datetime | None = None) -> None:
-        """Merge the rows that the two append-only inputs have gained since the last call.
+    def catch_up(self, data_dir: str, first_build_until: datetime = FIRST_BUILD_UNTIL) -> None:
+        """Merge what has arrived in a data folder or a store since the last call, however stamped.
 
-        Rows are told apart by `ingested_at`; those without one belong to the first call. While
-        loads are running, pass an `until` before which they have all committed.
+        The first call builds the mart from the rows that were stored before `first_build_until` or
+        have no stamp, and then merges the others. If merged rows have changed, the mart is rebuilt.
         """
-        stored_at = F.col("ingested_at")
-        since = self.table.position(_STORED_BEFORE)
-        is_due = F.lit(True) if since is None else stored_at >= F.timestamp_micros(F.lit(since))
-        if until is None:
-            stamps = stack(facts.select(stored_at), context.select(stored_at)).where(is_due)
-            newest = stamps.agg(F.unix_micros(F.max(stored_at))).first()[0]
-            end = (since or 0) if newest is None else newest + 1
-        else:
-            end = (until.astimezone(UTC) - _EPOCH) // timedelta.resolution
-        is_due &= stored_at.isNull() | (stored_at < F.timestamp_micros(F.lit(end)))
-        self.merge(facts.where(is_due), context.where(is_due), Mark(_STORED_BEFORE, end))
+        arrivals = Arrivals(self.store, self.name, data_dir, self.inputs)
+        for batch in arrivals.after(self.table.position(_MERGED)):
+            frames, started = batch.frames, Mark(_STARTED, batch.number)
+            if batch.number == 0:
+                is_new = F.coalesce(F.col("ingested_at") >= first_build_until, F.lit(False))
+                self.merge(*(rows.where(~is_new) for rows in frames), started)
+                frames = [rows.where(is_new) for rows in frames]
+            elif batch.starts_over:
+                self._clear(started)
+            self.merge(*frames, Mark(_MERGED, batch.number))
 
     def read(self) -> DataFrame:
         """The mart as it is now."""
@@ -83,14 +85,17 @@ class LiveMart(ABC):
             .when(F.col("updated_in") > since_merge, "updated")
             .otherwise("kept")
         )
-        with_facts = self.table.read().where(F.isnotnull(self.mart.fact_count))
+        with_facts = self.ledger.read().where(F.isnotnull(self.mart.fact_count))
         return with_facts.select(*self.mart.keys, *self.mart.measures(), outcome.alias("outcome"))
 
+    def _clear(self, mark: Mark) -> None:
+        self.ledger.clear(mark)
+
     def _days_holding(self, keys: DataFrame) -> set[str]:
         return self.table.days_touched(keys)
 
-    def _add(self, totals: DataFrame, *marks: Mark) -> None:
-        if all(map(self.table.has_applied, marks)):
+    def _add(self, totals: DataFrame, mark: Mark, *also: Mark) -> None:
+        if self.table.has_applied(mark):
             return
         version = F.lit(self.table.version().number + 1).cast("long")
         stamps = {
@@ -103,7 +108,9 @@ class LiveMart(ABC):
         def merged(stored: DataFrame) -> DataFrame:
             return self.mart.fold(stored, new, also=history).withColumns(self.mart.measures())
 
-        self.table.rewrite(self._days_holding(new), merged, *marks)
+        with cached(new):
+            keys = new.select(*self.mart.keys)
+            self.ledger.revise(keys, self._days_holding(new), merged, mark, *also)
 
 
 class LiveGridStrain(LiveMart):
@@ -111,6 +118,7 @@ class LiveGridStrain(LiveMart):
 
     mart = GRID_STRAIN
     layout = Layout(day_of="bucket")
+    inputs = ("grid_conditions", "weather")
 
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         self._add(stack(strain_buckets(facts), statewide_temp(context)), mark)
@@ -121,6 +129,7 @@ class LiveDemandWeather(LiveMart):
 
     mart = DEMAND_WEATHER
     layout = DEMAND_WEATHER.layout
+    inputs = ("meter_telemetry", "weather")
 
     def merge(self, facts: DataFrame, context: DataFrame, mark: Mark) -> None:
         self._add(stack(hourly_city_demand(facts), hourly_temp_totals(context)), mark)
@@ -131,11 +140,12 @@ class LiveMeterHealth(LiveMart):
 
     A late event can shorten outages that were counted already, so the outages it may affect are
     taken out of the totals and put back in their revised form. Meters are filed under the day they
-    were last seen, so those that have fallen silent are not rewritten.
+    were last seen, so compaction leaves those that have fallen silent alone.
     """
 
     mart = METER_HEALTH
     layout = Layout(day_of="last_seen", order_by=("meter_id",))
+    inputs = ("meter_telemetry", "meter_events")
 
     def __init__(self, store: Store, name: str | None = None):
         super().__init__(store, name)
@@ -149,7 +159,7 @@ class LiveMeterHealth(LiveMart):
 
     def _outage_changes(self) -> DataFrame:
         """How the meters' outage totals have changed since the mart last read the log."""
-        changes = self.log.table.changes_since(self.table.position(_LOG_VERSION) or 0)
+        changes = self.log.changes_since(self.table.position(_LOG_VERSION) or 0)
         replaced, revised = (offline_durations(outages_of(rows)) for rows in changes)
         totals = ("closed_outages", "closed_seconds")
         return (
@@ -159,19 +169,13 @@ class LiveMeterHealth(LiveMart):
             .where("closed_outages != 0 or closed_seconds != 0")
         )
 
-    def _days_holding(self, keys: DataFrame) -> set[str]:
-        if not self.table.exists():
-            return set()
-        return distinct_days(self.table.read().join(keys, "meter_id", "semi"), self.layout.day())
+    def _clear(self, mark: Mark) -> None:
+        if not self.table.has_applied(mark):
+            self.log.clear(mark)
+            self.ledger.clear(mark, Mark(_LOG_VERSION, self.log.table.version().number))
 
-
-def _build_then_merge(
-    mart: LiveMart, facts: DataFrame, context: DataFrame, first_build_until: datetime
-) -> DataFrame:
-    if not mart.table.exists():
-        mart.catch_up(facts, context, first_build_until)
-    mart.catch_up(facts, context)
-    return mart.read_with_outcome()
+    def _days_holding(self, keys: DataFrame) -> set[str]:
+        return set(self.table.days())
 
 
 def run_merge_grid_strain(
@@ -182,8 +186,8 @@ def run_merge_grid_strain(
 ) -> DataFrame:
     """Merge newly stored rows into the strain mart, and return it with each row's outcome."""
     mart = LiveGridStrain(Store.open(spark, store_dir))
-    grid, weather = read_inputs(spark, data_dir, "grid_conditions", "weather")
-    return _build_then_merge(mart, grid, weather, first_build_until)
+    mart.catch_up(data_dir, first_build_until)
+    return mart.read_with_outcome()
 
 
 def run_merge_demand_weather(
@@ -194,8 +198,8 @@ def run_merge_demand_weather(
 ) -> DataFrame:
     """Merge newly stored rows into the demand mart, and return it with each row's outcome."""
     mart = LiveDemandWeather(Store.open(spark, store_dir))
-    telemetry, weather = read_inputs(spark, data_dir, "meter_telemetry", "weather")
-    return _build_then_merge(mart, telemetry, weather, first_build_until)
+    mart.catch_up(data_dir, first_build_until)
+    return mart.read_with_outcome()
 
 
 def run_merge_meter_health(
@@ -206,5 +210,5 @@ def run_merge_meter_health(
 ) -> DataFrame:
     """Merge newly stored rows into the meter health mart, and return it with each row's outcome."""
     mart = LiveMeterHealth(Store.open(spark, store_dir))
-    telemetry, events = read_inputs(spark, data_dir, "meter_telemetry", "meter_events")
-    return _build_then_merge(mart, telemetry, events, first_build_until)
+    mart.catch_up(data_dir, first_build_until)
+    return mart.read_with_outcome()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import stack
-from wattfold.plans.meters.outages import METER_INSTANT, outages_of, switches, with_recovery
+from wattfold.plans.meters.outages import METER, METER_INSTANT, outages_of, switches, with_recovery
+from wattfold.sources.ledger import Ledger
 from wattfold.sources.store import Store
 from wattfold.sources.table import Layout, Mark, earliest_day
 
@@ -13,16 +14,16 @@ _COLUMNS = (
 )
 
 
-class OutageLog:
+class OutageLog(Ledger):
     """Each switch of each meter with the meter's next online instant.
 
     Rows are filed under the day of that recovery, and undated while there is none. An event can
-    only change rows that recover after it, so a batch reopens the days from its earliest event on:
-    today for punctual events, a few days for late ones.
+    only change rows that recover after it, so a batch looks at its own meters in the days from
+    its earliest event on, and writes only the rows that it changes.
     """
 
     def __init__(self, store: Store, name: str):
-        self.table = store.state(name, Layout("recovered_ts", order_by=("meter_id",)), _COLUMNS)
+        super().__init__(store, name, Layout("recovered_ts", order_by=("meter_id",)), _COLUMNS)
 
     def add(self, events: DataFrame, mark: Mark) -> None:
         """Take in events. Those seen before change nothing."""
@@ -33,12 +34,12 @@ class OutageLog:
             return with_recovery(stack(stored, new).groupBy(METER_INSTANT).agg(*flags))
 
         if first_day := earliest_day(new):
-            self.table.rewrite(self.table.days(since=first_day), revised, mark)
+            self.revise(new.select(METER), self.table.days(since=first_day), revised, mark)
 
     def switches_from(self, day: str) -> DataFrame:
         """All switches from `day` on, and enough earlier ones to know each meter's state then."""
-        return self.table.read(self.table.days(since=day))
+        return self.read(self.table.days(since=day))
 
     def outages(self) -> DataFrame:
         """The open and closed outages, as `pair_outages` gives them."""
-        return outages_of(self.table.read())
+        return outages_of(self.read())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattfold.sources.folder import Folder
 from wattfold.sources.schemas import RAW_TABLES, input_schema
 from wattfold.sources.store import Store
+from wattfold.sources.table import Table
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 # Texts compress so well that a scan of a few splits can hold enough parsing for every core.
@@ -17,14 +18,26 @@ _DOCUMENT_IDS = {
 }
 
 
+def literal_path(path: str) -> str:
+    """`path` escaped, so that Spark does not take any of it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def stored_input(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The raw table that holds an input if `data_dir` is a store; None if it is a data folder."""
+    if Folder(spark, data_dir).has(f"{name}.parquet"):
+        return None
+    if not (stored := Store(spark, data_dir).raw_named(name)).exists():
+        raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    return stored
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read by its declared schema.
 
     The root of a store serves as a data folder too, for its raw tables and its cities.
     """
-    if not Folder(spark, data_dir).has(f"{name}.parquet"):
-        if not (stored := Store(spark, data_dir).raw_named(name)).exists():
-            raise FileNotFoundError(f"{data_dir} holds no table {name}")
+    if stored := stored_input(spark, data_dir, name):
         return stored.read().select(input_schema(name).names)
     df = spark.read.schema(input_schema(name)).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
@@ -46,13 +59,17 @@ def read_history(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its files. A backlog comes in batches of bounded size."""
+    """An input table of a data folder as a stream of its files, a backlog in bounded batches."""
+    if stored_input(spark, data_dir, name):
+        raise ValueError(
+            f"{data_dir} is a store, whose files get merged and so cannot be streamed;"
+            " stream from the data folder, or use a merge job on the store"
+        )
     # Spark streams from a folder or a pattern but not from one file; a pattern serves for both.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     return (
         spark.readStream.schema(input_schema(name))
         .option("maxBytesPerTrigger", max_bytes_per_batch)
         # By default, a file moved in with a modification time over a week old would be skipped.
         .option("maxFileAge", "36500d")
-        .parquet(f"{folder}/{name}[.]parquet")
+        .parquet(f"{literal_path(data_dir)}/{name}[.]parquet")
     )

@@ -8,6 +8,7 @@ from wattfold.operators.frames import stack
 from wattfold.operators.series import whole_series
 from wattfold.plans.grid.strain import level_changes, region_strain_totals, strain_from_totals
 from wattfold.sources.inputs import stream_input
+from wattfold.sources.ledger import Ledger
 from wattfold.sources.store import Store
 from wattfold.sources.table import Layout, Mark, day_label, earliest_day
 from wattfold.streaming.runner import DEFAULT_TRIGGER, ONCE, Trigger, start_stream
@@ -18,20 +19,22 @@ class StrainAlertStream:
 
     A late row can raise, move or withdraw alerts. Buckets are filed under the day of their
     successor, so the days from a batch's first row on also hold each region's last bucket before
-    them, however long ago that was.
+    them, however long ago that was. Only the buckets and alerts that change are written.
     """
 
     name = "strain_alerts"
 
     def __init__(self, store: Store):
         self.store = store
-        self.buckets = store.state(
+        self.buckets = Ledger(
+            store,
             f"{self.name}_buckets",
             Layout("next_bucket", order_by=("region",)),
             "region string, bucket timestamp, ratio_sum double, ratio_rows bigint,"
             " next_bucket timestamp",
         )
-        self.table = store.mart(
+        self.alerts = Ledger(
+            store,
             self.name,
             Layout("bucket", order_by=("region",)),
             "region string, bucket timestamp, previous_level string, strain_level string,"
@@ -45,7 +48,7 @@ class StrainAlertStream:
 
     def read(self) -> DataFrame:
         """The alerts as of the last batch."""
-        return self.table.read()
+        return self.alerts.read()
 
     def _write(self, grid: DataFrame, mark: Mark) -> None:
         first_day = earliest_day(grid)
@@ -61,10 +64,12 @@ class StrainAlertStream:
                 .withColumn("next_bucket", following)
             )
 
-        self.buckets.rewrite(self.buckets.days(since=first_day), merged, mark)
-        recent = strain_from_totals(self.buckets.read(self.buckets.days(since=first_day)))
-        alerts = level_changes(recent).where(day_label("bucket") >= first_day)
-        self.table.rewrite(self.table.days(since=first_day), lambda _: alerts, mark)
+        regions = grid.select("region")
+        self.buckets.revise(regions, self.buckets.table.days(since=first_day), merged, mark)
+        recent = self.buckets.read_keys(regions, self.buckets.table.days(since=first_day))
+        alerts = level_changes(strain_from_totals(recent)).where(day_label("bucket") >= first_day)
+        days = self.alerts.table.days(since=first_day)
+        self.alerts.revise(regions, days, lambda old: alerts.select(old.columns), mark)
 
 
 def run_stream_strain_alerts(

@@ -4,16 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattfold.operators.frames import stack
+from wattfold.operators.ranking import latest_per_key
 from wattfold.plans.meters.outages import METER_INSTANT
 from wattfold.plans.weather.latest import latest_temps, with_latest_temp
 from wattfold.session import cached
-from wattfold.sources.inputs import read_input, stream_input
+from wattfold.sources.arrivals import Arrivals
+from wattfold.sources.inputs import stream_input
 from wattfold.sources.schemas import READING, READING_COLUMNS, TELEMETRY
 from wattfold.sources.store import Store
-from wattfold.sources.table import Mark
+from wattfold.sources.table import Layout, Mark
 from wattfold.streaming.runner import DEFAULT_TRIGGER, ONCE, Lookup, Trigger, start_stream
 
 
+def newest_weather(store: Store, data_dir: str) -> DataFrame:
+    """Each city's newest weather row. It is kept in the store, so only new weather is ever read."""
+    name = "newest_weather"
+    table = store.state(name, Layout(), "city string, ts timestamp, temperature_c double")
+    for batch in Arrivals(store, name, data_dir, ["weather"]).after(table.position(name)):
+
+        def folded(known: DataFrame) -> DataFrame:
+            rows = stack(known.where(F.lit(not batch.starts_over)), *batch.frames)
+            return latest_per_key(rows.select(known.columns), ["city"])
+
+        table.rewrite(table.days(), folded, Mark(name, batch.number))
+    return table.read()
+
+
 class LatestTempStream:
     """Readings with the latest temperature that was known for their city when they arrived."""
 
@@ -27,7 +44,7 @@ class LatestTempStream:
     def start(
         self, readings: DataFrame, weather: Lookup, trigger: Trigger = DEFAULT_TRIGGER
     ) -> StreamingQuery:
-        """Start or resume the stream. Every batch scans what `weather` returns."""
+        """Start or resume the stream. Every batch scans `weather()`; see `newest_weather`."""
 
         def write_batch(batch: DataFrame, mark: Mark) -> None:
             with cached(latest_temps(weather())) as latest:
@@ -76,7 +93,7 @@ def run_stream_with_latest_temp(
     """Stream the readings that have arrived and return each with its city's latest temperature."""
     job = LatestTempStream(Store.open(spark, store_dir))
     readings = stream_input(spark, data_dir, "meter_telemetry")
-    job.start(readings, lambda: read_input(spark, data_dir, "weather"), ONCE)
+    job.start(readings, lambda: newest_weather(job.store, data_dir), ONCE)
     return job.read()
 
 

@@ -12,6 +12,7 @@ from wattfold.operators.sessions import time_cells
 from wattfold.plans.meters.outages import METER, METER_INSTANT
 from wattfold.settings import MINUTE
 from wattfold.sources.inputs import stream_input
+from wattfold.sources.ledger import Ledger
 from wattfold.sources.store import Store
 from wattfold.sources.table import UNDATED, Layout, Mark, earliest_day
 from wattfold.streaming.runner import DEFAULT_TRIGGER, ONCE, Trigger, start_stream
@@ -22,7 +23,8 @@ class SilenceStream:
 
     The table holds only these gaps, plus the endless ones before each meter's first reading and
     after its last. A new reading can only split or shorten a gap, so no reading needs to be kept.
-    Gaps are filed under the day they end, and a batch reopens the days from its first reading on.
+    Gaps are filed under the day they end, and a batch revises those of its own meters in the days
+    from its first reading on.
     """
 
     name = "silences"
@@ -30,7 +32,8 @@ class SilenceStream:
     def __init__(self, store: Store, threshold_seconds: int = MINUTE):
         self.store = store
         self.threshold = threshold_seconds
-        self.table = store.state(
+        self.gaps = Ledger(
+            store,
             self.name,
             Layout("resumed_at", order_by=("meter_id",)),
             "meter_id string, last_seen timestamp, resumed_at timestamp",
@@ -43,15 +46,15 @@ class SilenceStream:
 
     def read(self) -> DataFrame:
         """The silences so far. An open one has no `resumed_at` and runs to the newest reading."""
-        newest = self.table.read([UNDATED]).agg(F.max("last_seen")).scalar()
+        newest = self.gaps.read([UNDATED]).agg(F.max("last_seen")).scalar()
         length = seconds_between("last_seen", F.coalesce("resumed_at", newest))
-        gaps = self.table.read().withColumn("silent_seconds", length)
+        gaps = self.gaps.read().withColumn("silent_seconds", length)
         return gaps.where(F.col("silent_seconds") > self.threshold)
 
     def _write(self, readings: DataFrame, mark: Mark) -> None:
         if first_day := earliest_day(readings):
-            days = self.table.days(since=first_day)
-            self.table.rewrite(days, lambda gaps: self._narrow(gaps, readings), mark)
+            meters, days = readings.select(METER), self.gaps.table.days(since=first_day)
+            self.gaps.revise(meters, days, lambda gaps: self._narrow(gaps, readings), mark)
 
     def _narrow(self, gaps: DataFrame, readings: DataFrame) -> DataFrame:
         # Going back in time, activity begins at each +1 and ends at each -1.
@@ -68,7 +71,7 @@ class SilenceStream:
             .withColumnRenamed("ts", "last_seen")
         )
         before_first = steps.groupBy(METER).agg(*aggregates(later)).where(F.col("activity") == 0)
-        return stack(after_readings, before_first)
+        return stack(after_readings, before_first).select("meter_id", "last_seen", "resumed_at")
 
 
 def run_stream_silent_meters(

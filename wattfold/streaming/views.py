@@ -2,6 +2,7 @@
 
 from wattfold.plans.marts.incremental import LiveDemandWeather, LiveGridStrain, LiveMeterHealth
 from wattfold.sources.store import Store
+from wattfold.streaming.alerts import StrainAlertStream
 from wattfold.streaming.marts import MeterHealthStream
 from wattfold.streaming.meter_state import MeterStateStream, OutageStream
 from wattfold.streaming.silences import SilenceStream
@@ -14,6 +15,7 @@ _JOBS = (
     MeterStateStream,
     OutageStream,
     SilenceStream,
+    StrainAlertStream,
 )
 
 
