@@ -15,7 +15,7 @@ from wattfold.sources.schemas import EVENTS, TELEMETRY
 from wattfold.streaming.alerts import run_stream_strain_alerts
 from wattfold.streaming.consumer import consume_meter_messages
 from wattfold.streaming.meter_state import MeterStateStream, OutageStream
-from wattfold.streaming.readings import LatestTempStream
+from wattfold.streaming.readings import LatestTempStream, newest_weather
 from wattfold.streaming.runner import ONCE, every
 from wattfold.streaming.silences import run_stream_silent_meters
 from wattfold.streaming.views import register_live_views
@@ -80,6 +80,70 @@ def test_a_stream_without_any_file_yet_has_an_empty_result(spark, tmp_path, job)
     assert JOBS[job](spark, str(tmp_path)).collect() == []
 
 
+def test_a_missing_input_and_a_store_are_refused(spark, store, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table meter_events"):
+        JOBS["stream_outages"](spark, str(tmp_path / "nowhere"))
+    store.raw(EVENTS).create()
+    with pytest.raises(ValueError, match="is a store"):
+        JOBS["stream_outages"](spark, store.root)
+
+
+def test_two_consumers_of_one_table_land_each_message_once(spark, store, tmp_path):
+    def consume_readings():
+        return JOBS["stream_telemetry"](spark, str(tmp_path), store.root)
+
+    def consume_all():
+        messages = stream_input(spark, str(tmp_path), "meter_messages")
+        consume_meter_messages(store, messages, trigger=ONCE)
+
+    for part, consumers in enumerate([(consume_readings, consume_all), (consume_all,)]):
+        land(tmp_path, "meter_messages", odd_rows("meter_messages")[part::2])
+        for consume in consumers:
+            consume()
+    assert_matches_twin(stored := consume_readings(), tmp_path, "stream_telemetry")
+    reports = dict(rows_of(store.mart("telemetry_messages_batches").read(), "batch_id", "readings"))
+    assert list(reports) == [0, 1] and sum(reports.values()) == stored.count()
+
+
+@pytest.mark.parametrize(
+    ("job", "row_at"),
+    [
+        ("stream_outages", lambda ts, key, n: (ts, key, ("offline", "online")[n % 2])),
+        ("stream_silent_meters", lambda ts, key, n: (ts, key, "Austin", 1.0)),
+        ("stream_meter_health", lambda ts, key, n: (ts, key, "Austin", 1.0)),
+        ("stream_strain_alerts", lambda ts, key, n: (ts, key, 50.0 + 45 * (n % 2), 100.0)),
+    ],
+)
+def test_one_late_row_writes_only_its_own_corrections(spark, store, tmp_path, job, row_at):
+    name = STREAMED_INPUTS[job][0]
+    land(tmp_path, "meter_events")
+    land(tmp_path, name, [row_at(at(days=n), f"K{key}", n) for key in range(50) for n in range(6)])
+    JOBS[job](spark, str(tmp_path), store.root)
+    versions = {table: table.version().number for table in store.tables()}
+    land(tmp_path, name, [row_at(at(hours=1), "K7", 1)])
+    assert_matches_twin(JOBS[job](spark, str(tmp_path), store.root), tmp_path, TWINS[job])
+    assert 0 < sum(
+        table.changes_since(number)[1].count() for table, number in versions.items()
+    ) <= 5
+
+    for table in store.tables():
+        table.compact()
+    assert_matches_twin(JOBS[job](spark, str(tmp_path), store.root), tmp_path, TWINS[job])
+
+
+def test_the_newest_weather_is_folded_in_without_rereading(spark, store, tmp_path):
+    land(tmp_path, "weather", [(at(5), "Austin", 20.0), (at(5), "Dallas", 21.0)])
+    newest_weather(store, str(tmp_path))
+    (old,) = tmp_path.glob("weather.parquet/*")
+    # Deliberately spoilt, with its size and time unchanged, so that reading it again would fail.
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    land(tmp_path, "weather", [(at(9), "Austin", 25.0), (at(0), "Dallas", 99.0)])
+    newest = newest_weather(store, str(tmp_path))
+    assert rows_of(newest, "city", "temperature_c") == [("Austin", 25), ("Dallas", 21)]
+
+
 def test_the_consumer_keeps_running_and_accounts_for_every_message(spark, store, tmp_path):
     messages, reports = odd_rows("meter_messages"), []
     land(tmp_path, "meter_messages", messages[:150])

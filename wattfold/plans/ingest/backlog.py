@@ -36,12 +36,13 @@ def append_telemetry(store: Store, messages: DataFrame, mark: Mark | None = None
 
 
 def run_append_telemetry(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, backlog_id: str | None = None
 ) -> DataFrame:
-    """Append the landed readings, and count the stored and appended rows of each UTC day."""
+    """Append the landed readings, once per `backlog_id` if given, and count each UTC day's rows."""
     store = store_with_history(spark, data_dir, store_dir, TELEMETRY)
     before = store.raw(TELEMETRY).read()
-    added = append_telemetry(store, read_input(spark, data_dir, "meter_messages"))
+    mark = Mark(f"backlog/{backlog_id}", 1) if backlog_id else None
+    added = append_telemetry(store, read_input(spark, data_dir, "meter_messages"), mark)
     return (
         stack(before, added.withColumn("is_new", F.lit(True)))
         .groupBy(utc_day("ts").alias("day"))

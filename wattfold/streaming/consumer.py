@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattfold.session import cached, concurrently
+from wattfold.plans.ingest.history import HISTORY_LOADED
+from wattfold.session import cached, concurrently, summary_frame
 from wattfold.sources.inputs import stream_input
 from wattfold.sources.meter_messages import (
     EVENTS_TOPIC,
@@ -20,11 +21,14 @@ from wattfold.sources.meter_messages import (
     refused_messages,
 )
 from wattfold.sources.store import Store
-from wattfold.sources.table import Mark
+from wattfold.sources.table import Layout, Mark
 from wattfold.streaming.runner import DEFAULT_TRIGGER, ONCE, Trigger, start_stream
 
 log = logging.getLogger(__name__)
 
+MESSAGE_KEY = ("ts", "message_id")
+_REPORT_COLUMNS = "batch_id bigint, readings bigint, events bigint, refused bigint"
+
 
 @dataclass(frozen=True)
 class BatchReport:
@@ -47,12 +51,19 @@ def consume_meter_messages(
 
     With `topics`, other messages are left to other consumers; without, an unknown topic is refused.
     Repeated payloads all land, and no message lands twice however often the stream is restarted.
+    Where another consumer has written to a table too, messages are looked up in it first. Each
+    batch's report is stored in the table `<topics>_messages_batches` and passed to `report`.
     """
     name = "_".join([*sorted(topics or ["meter"]), "messages"])
+    reports = store.mart(f"{name}_batches", Layout(day_of="reported_at"))
 
     def write_batch(batch: DataFrame, mark: Mark) -> None:
         def append(topic: str) -> None:
-            store.raw(TOPIC_TABLES[topic]).append(accepted_rows(batch, topic), mark)
+            table, rows = store.raw(TOPIC_TABLES[topic]), accepted_rows(batch, topic)
+            if set(table.version().marks) <= {mark.writer, HISTORY_LOADED.writer}:
+                table.append(rows, mark)
+            else:
+                table.insert_if_absent(rows, MESSAGE_KEY, probe=MESSAGE_KEY, mark=mark)
 
         with cached(batch):
             accepted_topic = F.when(F.isnull("reason"), F.col("topic"))
@@ -61,12 +72,16 @@ def consume_meter_messages(
                 F.count_if(accepted_topic == EVENTS_TOPIC),
                 F.count("reason"),
             ).first()
+            summary = BatchReport(mark.position, *counts)
+            entry = summary_frame(store.spark, [astuple(summary)], _REPORT_COLUMNS)
+            entry = entry.withColumn("reported_at", F.current_timestamp())
             concurrently(
                 store.spark,
+                partial(reports.append, entry, mark),
                 partial(store.quarantine(name).append, refused_messages(batch), mark),
                 *(partial(append, topic) for topic in topics or TOPIC_TABLES),
             )
-        report(BatchReport(mark.position, *counts))
+        report(summary)
 
     wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
     return start_stream(store, name, decode_messages(wanted), write_batch, trigger)
