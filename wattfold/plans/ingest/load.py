@@ -1,5 +1,6 @@
 """Offering rows to a keyed raw table, and accounting for them."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import count_each, stack
+from wattfold.operators.ranking import first_per_key
 from wattfold.sources.schemas import RawTable
 from wattfold.sources.store import Store
-from wattfold.sources.table import Layout
+from wattfold.sources.table import Layout, Mark
 
 INGEST_LOG = "ingest_log"
 
@@ -25,6 +27,7 @@ class Load:
     before: DataFrame
     offered: DataFrame
     added: DataFrame
+    order_by: Sequence[str]
 
     def counts(self) -> DataFrame:
         """One row: `table_name`, `rows_before`, `rows_offered`, `rows_added` and `rows_after`."""
@@ -34,6 +37,21 @@ class Load:
         after = (F.col("rows_before") + F.col("rows_added")).alias("rows_after")
         return counts.select(F.lit(self.table.name).alias("table_name"), "*", after)
 
+    def per_delivery(self, delivery: str, measure: str) -> DataFrame:
+        """The rows that each pull or payload offered and added, and the mean of those added."""
+        key = self.table.key
+        won = first_per_key(self.offered, key, self.order_by).join(self.added, key, "left_semi")
+        names = F.col(delivery).alias("delivery_id"), F.col(self.table.entity).alias("place")
+        return (
+            stack(self.offered.drop(measure), won.withColumn("is_added", F.lit(True)))
+            .groupBy(*names, "fetched_at")
+            .agg(
+                F.count_if(F.isnull("is_added")).alias("rows_offered"),
+                F.count("is_added").alias("rows_added"),
+                F.avg(measure).alias("mean_added"),
+            )
+        )
+
     def resulting_table(self) -> DataFrame:
         """The stored table after this run, with `is_new` in place of the write time."""
         return stack(
@@ -47,17 +65,31 @@ def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Seque
 
     `order_by` says which of several offers for one key came first. The rows offered and added per
     region or city are appended to the table `ingest_log`. `offers` is read several times.
+
+    The write time identifies the load, and is committed both with its rows and with its entries. If
+    a run stopped in between, the next logs the rows that bear its stamp; their offers are unknown.
     """
-    target = store.raw(table)
-    before = target.read()
-    stamped = offers.withColumn("ingested_at", F.current_timestamp())
-    added = target.insert_if_absent(stamped, table.key, order_by)
-    entries = count_each(table.entity, rows_offered=offers, rows_added=added).select(
-        F.current_timestamp().alias("loaded_at"),
-        F.lit(table.name).alias("table_name"),
-        F.col(table.entity).alias("entity"),
-        "rows_offered",
-        "rows_added",
-    )
-    store.mart(INGEST_LOG, Layout(day_of="loaded_at")).append(entries)
-    return Load(table, before, offers, added)
+    target, log = store.raw(table), store.mart(INGEST_LOG, Layout(day_of="loaded_at"))
+    writer = f"loads/{table.name}"
+
+    def record(load: int, counts: DataFrame) -> None:
+        entries = counts.select(
+            F.timestamp_micros(F.lit(load)).alias("loaded_at"),
+            F.lit(table.name).alias("table_name"),
+            F.col(table.entity).alias("entity"),
+            F.col("rows_offered").cast("long"),
+            "rows_added",
+        )
+        log.append(entries, Mark(writer, load))
+
+    before, previous = target.read(), target.position(writer) or 0
+    if previous and not log.has_applied(Mark(writer, previous)):
+        unlogged = before.where(F.col("ingested_at") == F.timestamp_micros(F.lit(previous)))
+        counts = count_each(table.entity, rows_added=unlogged)
+        record(previous, counts.withColumn("rows_offered", F.lit(None)))
+
+    load = max(time.time_ns() // 1000, previous + 1)
+    stamped = offers.withColumn("ingested_at", F.timestamp_micros(F.lit(load)))
+    added = target.insert_if_absent(stamped, table.key, order_by, mark=Mark(writer, load))
+    record(load, count_each(table.entity, rows_offered=offers, rows_added=added))
+    return Load(table, before, offers, added, order_by)
