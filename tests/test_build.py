@@ -13,8 +13,10 @@ from wattfold.cli import main
 from wattfold.plans.build.end_to_end import run_refresh_and_build
 from wattfold.plans.build.gate import CHECK_RESULTS, Build, Model
 from wattfold.plans.build.marts import build_marts, check_everything
+from wattfold.plans.build.measured_interval import measure_interval
 from wattfold.plans.build.quarantine import build_marts_with_quarantine
 from wattfold.plans.build.user_models import STARTER_PROJECT, Project, build_project
+from wattfold.plans.ingest.load import INGEST_LOG
 from wattfold.plans.marts.incremental import run_merge_meter_health
 from wattfold.plans.marts.meter_health import run_fct_meter_health
 from wattfold.plans.quality.suite import quality_report, standard_checks, unique
@@ -168,6 +170,17 @@ def test_a_run_that_is_stopped_again_and_again_ends_like_an_unbroken_one(spark,
     for name in quarantines:
         assert_rows(store.quarantine(name).read(), unbroken.quarantine(name).read())
     assert_rows(store.mart("fct_demand_weather").read(), unbroken.mart("fct_demand_weather").read())
+    logs = (each.mart(INGEST_LOG).read() for each in (store, unbroken))
+    assert_rows(*(log.groupBy("table_name", "entity").sum("rows_added") for log in logs))
+
+
+def test_a_slower_fleet_gets_a_rate_of_one(spark, store, raw):
+    readings = [(at(15 * n), "M2", "Austin", 1.0) for n in range(5)]
+    tables = raw() | {"meter_telemetry": frame(spark, "meter_telemetry", readings)}
+    assert measure_interval(frame(spark, "meter_telemetry", readings * 3)) == 15
+    for build in (build_marts, build_marts_with_quarantine):
+        build(store, tables, interval_seconds=15)
+        assert rows_of(store.mart("fct_meter_health").read(), "reporting_rate") == [(1,)]
 
 
 def test_commands_from_an_empty_store_to_sql(spark, store, odd_dir, tmp_path, capsys):

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
-from wattfold.operators import sessions
+from wattfold.operators import membership, sessions
 from wattfold.operators.clipping import sigma_clip
 from wattfold.operators.components import connected_components
-from wattfold.operators.intervals import overlap_seconds, totals_around, with_cover_count
+from wattfold.operators.intervals import covered_points, overlap_seconds, totals_around
 from wattfold.operators.kmeans import kmeans
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of, with_previous_ts
-from wattfold.operators.ranking import latest_per_key, top_per_key, trailing_hours
+from wattfold.operators.ranking import latest_per_key, lower_median, top_per_key, trailing_hours
 from wattfold.operators.series import resample_mean, time_spine
 
 POINTS = "key string, ts timestamp, value bigint"
@@ -102,8 +102,8 @@ def test_cover_count_is_strict_at_both_ends(spark):
         return sum(k == key and start < ts and (not end or ts < end) for k, start, end in spans)
 
     frames = frame(spark, POINTS, points), frame(spark, SPANS, spans)
-    counted = with_cover_count(*frames, ["key"], "first_ts", "last_ts")
-    assert_rows(counted, [(*row, covers(*row[:2])) for row in points])
+    counted = covered_points(*frames, ["key"], "first_ts", "last_ts")
+    assert_rows(counted, [(*row, covers(*row[:2])) for row in points if covers(*row[:2])])
 
 
 def test_overlap_counts_shared_time_once(spark):
@@ -224,3 +224,46 @@ def test_kmeans_finds_a_rare_distant_cluster_in_any_layout(spark):
 def test_kmeans_with_few_or_identical_rows(spark):
     assert [row[2:] for row in clustered(spark, [[1.0, 1.0]] * 3)] == [(0, 0), (1, 0), (2, 0)]
     assert {row[2:] for row in clustered(spark, [[1.0, 1.0]] * 9)} == {(0, 0)}
+
+
+def test_kmeans_settles_on_thousands_of_uneven_shapes(spark):
+    generator = np.random.default_rng(5)
+    truth = np.repeat(np.arange(4), [3_000, 800, 150, 12])
+    centres = generator.normal(size=(4, 24)) * [[1], [1], [2], [8]]
+    vectors = centres[truth] + generator.normal(0, 0.45, (len(truth), 24))
+    points = frame(spark, "id int, vector array<double>", enumerate(vectors.tolist()))
+    first, second = (
+        rows_of(kmeans(points.repartition(n), ["id"], "vector", 24, 4)) for n in (3, 8)
+    )
+    assert_rows(first, second)
+
+    clusters = np.array([row[2] for row in first])
+    means = np.array([vectors[clusters == cluster].mean(axis=0) for cluster in range(4)])
+    nearest = ((vectors[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == clusters).mean() >= 0.99
+    assert ((vectors - means[clusters]) ** 2).sum() <= 0.35 * vectors.var(axis=0).sum() * len(truth)
+
+
+def test_crowded_pieces_give_the_same_running_totals(spark):
+    points = frame(spark, POINTS, one_per_instant(random_points(11, 300, step=0.37)))
+    totals = {"total": (F.sum, F.col("value"))}
+    cut, whole = (running(points, ["key"], totals, points_per_task=limit) for limit in (2, None))
+    assert_rows(cut, whole)
+
+
+@pytest.mark.parametrize("address_bits", [1, 20])
+def test_a_full_bloom_filter_loses_no_row(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(membership, "ADDRESS_BITS", address_bits)
+    monkeypatch.setattr(membership, "MAX_BROADCAST_KEYS", 0)
+    rows, others = spark.range(3_000), spark.range(0, 9_000, 3)
+    passed = membership.possible_matches(rows, others, ["id"])
+    assert passed.where("id % 3 = 0").count() == 1_000
+    assert passed.count() == (3_000 if address_bits == 1 else 1_000)
+    assert_rows(membership.without_matches(rows, others, ["id"]), rows.where("id % 3 > 0"))
+
+
+@pytest.mark.parametrize("values", [[None], [5, None, 7], [-3, 2**40, 2**40 + 1, 2**40 + 1, 2**62]])
+def test_lower_median(spark, values):
+    known = [value for value in values if value is not None]
+    median = lower_median(frame(spark, "value bigint", zip(values)), F.col("value"))
+    assert median == (statistics.median_low(known) if known else None)

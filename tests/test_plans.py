@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, sql_settings
+from wattfold.functions.geo import bounding_box
 from wattfold.operators.frames import lookup_join
-from wattfold.operators.ordered import running, totals_as_of
+from wattfold.operators.ordered import distinct_instants, running, totals_as_of
 from wattfold.plans.grid.load import run_trailing_hours
 from wattfold.plans.marts.demand_weather import fct_demand_weather
 from wattfold.plans.marts.grid_strain import fct_grid_strain
 from wattfold.plans.marts.meter_health import fct_meter_health
 from wattfold.plans.meters.fleet import run_top_meters_under_strain
+from wattfold.plans.meters.incidents import facing_spots
 from wattfold.plans.quality.checks import run_check_offline_telemetry
 from wattfold.sources.fuel_feed import run_read_fuel_feed
 from wattfold.sources.inputs import read_inputs
@@ -48,8 +50,27 @@ def test_event_types_are_filtered_in_the_scan(spark, odd_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(event_type", plan)
 
 
-def test_offline_readings_are_found_without_a_join(spark, odd_dir, plan_of):
-    assert "Join" not in plan_of(run_check_offline_telemetry(spark, str(odd_dir)))
+def shuffled_rows(df) -> int:
+    """Run `df` and count the records that its exchanges wrote."""
+
+    def written(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+def test_most_readings_are_not_shuffled_for_the_offline_check(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    (readings,) = read_inputs(spark, data_dir, "meter_telemetry")
+    assert 0 < shuffled_rows(run_check_offline_telemetry(spark, data_dir)) < 0.4 * readings.count()
 
 
 def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
@@ -95,6 +116,25 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert largest_task_share(running(rows, ["key"], {"n": (F.sum, F.lit(1))})) < 0.2
 
 
+def test_many_instants_within_minutes_are_spread_over_tasks(spark):
+    rows = spark.range(20_000).select(F.lit(0).alias("key"), F.timestamp_millis("id").alias("ts"))
+    totals = {"n": (F.sum, F.lit(1))}
+    assert largest_task_share(running(rows, ["key"], totals, points_per_task=1_000)) < 0.25
+    assert largest_task_share(distinct_instants(rows, ["key"], totals, 1_000)) < 0.25
+
+
+def test_dense_patches_are_compared_only_where_they_face_each_other(spark):
+    # Two rows of 100 cities, 100 m apart, with 49.95 km between the rows.
+    x = F.col("id") / 10 + F.when(F.col("id") >= 100, 49.85).otherwise(0)
+    position = F.struct(
+        x.alias("x"), F.lit(0.0).alias("y"), F.lit(0.0).alias("z")
+    ).alias("position")
+    spots = spark.range(200).select(F.col("id") >= 100, F.struct(position)).toDF("patch", "spot")
+    patches = spots.groupBy("patch").agg(bounding_box(F.col("spot.position")).alias("box"))
+    pair = patches.agg(F.min(F.struct("*")).alias("a"), F.max(F.struct("*")).alias("b"))
+    assert facing_spots(pair, spots, 50.0).count() == 1
+
+
 def test_a_flood_of_identical_rows_is_spread_over_tasks(spark):
     long_ago = [(key, at(days=-30_000)) for key in range(500)]
     changes = frame(spark, "key bigint, ts timestamp", long_ago)

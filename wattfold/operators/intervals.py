@@ -22,17 +22,17 @@ def boundaries(
     return intervals.select(*keys, steps).where(F.col("ts").isNotNull())
 
 
-def with_cover_count(
+def covered_points(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str
 ) -> DataFrame:
-    """Add `covers`: how many of its key's intervals the row's `ts` lies strictly inside.
+    """The points whose `ts` lies strictly inside intervals of their key; `covers` says how many.
 
     An interval with a null end never ends.
     """
     not_empty = intervals.where(F.isnull(end) | (F.col(end) > F.col(start)))
     steps = boundaries(not_empty, keys, shift(start, 1 / MICROS), end, "step")
-    counted = totals_as_of(points, steps, keys, {"covers": (F.sum, F.col("step"))})
-    return counted.fillna({"covers": 0})
+    totals = {"covers": (F.sum, F.col("step"))}
+    return totals_as_of(points, steps, keys, totals, wanted=F.col("covers") > 0)
 
 
 def overlap_seconds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

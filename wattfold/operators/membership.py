@@ -6,10 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.operators.frames import lookup_join, stack
+
 # The filter has at most 2**20 rows of two longs, however many keys go in. That bounds the
 # broadcast. A stranger passes with a chance of 5 % at 10 million keys and of 40 % at 30 million.
 ADDRESS_BITS = 20
 BITS_PER_KEY = 3
+# Up to so many keys are broadcast as they are.
+MAX_BROADCAST_KEYS = 2**18
 
 
 def with_may_match(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,9 +37,19 @@ def possible_matches(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return with_may_match(df, others, keys).where("may_match").drop("may_match")
 
 
+def without_matches(df: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Exactly the rows of `df` whose `keys` do not occur in `others`, a stored table."""
+    if others.count() <= MAX_BROADCAST_KEYS:
+        return df.join(F.broadcast(others.select(keys)), keys, "left_anti").select(df.columns)
+    probed = with_may_match(df, others, keys)
+    cleared = lookup_join(probed.where("may_match"), others.select(keys).distinct(), keys, "anti")
+    return stack(probed.where("NOT may_match"), cleared).select(df.columns)
+
+
 def _probe(keys: Sequence[str]) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and its bits in that word."""
     hashed = F.xxhash64(*keys)
     places = (F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    return F.shiftrightunsigned(hashed, 64 - ADDRESS_BITS), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    address = F.shiftrightunsigned(hashed, 64 - ADDRESS_BITS)
+    return address, reduce(lambda some, more: some.bitwiseOR(more), bits)

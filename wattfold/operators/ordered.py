@@ -3,7 +3,7 @@
 A window partitioned by key alone sorts all of a hot key's rows in a single task. Here a history is
 cut into short pieces of time. Each piece is reduced map-side to one row; those rows, whose number
 depends on the calendar and not on the data volume, give the totals that each piece opens with; and
-the pieces then run side by side.
+the pieces then run side by side. A piece with too many rows for one task is cut into shorter ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,13 +11,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattfold.functions.temporal import time_slot
+from wattfold.functions.temporal import MICROS, time_slot
 from wattfold.operators.frames import lookup_join, stack
+from wattfold.operators.membership import possible_matches
 from wattfold.session import cut_lineage
 from wattfold.settings import MINUTE
 
 PIECE_SECONDS = 15 * MINUTE
 POINTS_PER_TASK = 1_000_000
+MIN_CUTS_PER_PIECE = 64
 
 # An aggregate that can be applied again to its own partial results: `F.sum`, `F.min` or `F.max`.
 Fold = Callable[[Column | str], Column]
@@ -49,17 +51,25 @@ def running(
     piece: Column | None = None,
     backward: bool = False,
     strict: bool = False,
+    points_per_task: int | None = POINTS_PER_TASK,
 ) -> DataFrame:
     """Add each of `totals`, folded over the key's rows up to the current one.
 
     `strict` leaves the current row out and `backward` runs from the end of `order`. The first
     column of `order` is a timestamp, unless `piece` gives another number that never falls along it.
     Collapse repeated rows first: those of one instant always share a task.
+
+    Pieces of time are measured at once, to cut those with over `points_per_task` rows. None spares
+    that step for inputs that are known to be sparse.
     """
-    piece = piece_of(order[0]) if piece is None else piece
     direction = F.desc if backward else F.asc
-    rows = df.withColumns({"_piece": piece, **_inputs(totals)})
-    opened = stack(rows, _openings(rows, keys, totals, direction))
+    rows = df.withColumns(_inputs(totals))
+    if piece is None and points_per_task:
+        rows, openings = _bounded_pieces(rows, keys, totals, order[0], direction, points_per_task)
+    else:
+        rows = rows.withColumn("_piece", piece_of(order[0]) if piece is None else piece)
+        openings = _openings(rows, keys, totals, direction)
+    opened = stack(rows, openings.drop("_rows"))
     return _fold_pieces(opened, keys, totals, [*map(direction, order)], strict)
 
 
@@ -73,12 +83,12 @@ def distinct_instants(
 ) -> DataFrame:
     """One row per key and `ts`, with `totals` over its rows and `next_ts`, the key's next instant.
 
-    Rows are merged where they are sorted, so they are shuffled once. Only those of a piece with
+    Rows are merged where they are sorted, so they are shuffled once. Only those of an instant with
     more than `points_per_task`, as when one row is sent over and over, are also merged beforehand.
     """
     piece_keys, following = [*keys, "_piece"], {"next_ts": (F.min, F.col("ts"))}
-    rows = df.withColumns({"_piece": piece_of(), **_inputs(following), **_inputs(totals)})
-    openings = cut_lineage(_openings(rows, keys, following, F.desc, F.count("*").alias("_rows")))
+    rows = df.withColumns({**_inputs(following), **_inputs(totals)})
+    rows, openings = _bounded_pieces(rows, keys, following, "ts", F.desc, points_per_task)
 
     crowded = openings.where(F.col("_rows") > points_per_task).select(piece_keys)
     if not crowded.isEmpty():
@@ -112,11 +122,15 @@ def totals_as_of(
     keys: Sequence[str],
     totals: Totals,
     points_per_task: int = POINTS_PER_TASK,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add to every row of `points` the `totals` of its key's `changes` at or before its `ts`.
 
     The points are shuffled once. A piece with many times `points_per_task` of them, as when one row
     is sent over and over, is salted into shares that each get a copy of its changes.
+
+    With `wanted`, a condition that null totals fail, only points that meet it are returned. A piece
+    that opens without meeting it and has no change is dropped before the shuffle.
     """
     piece_keys = [*keys, "_piece"]
     located = points.withColumns({"_piece": piece_of(), "_is_point": F.lit(True)})
@@ -124,10 +138,14 @@ def totals_as_of(
     changes = changes.select(*piece_keys, "ts", *totals)
 
     # No share gets fewer points than changes, so copying at most doubles a piece.
-    share_size = F.greatest(F.lit(points_per_task), F.count_if(F.isnull("_is_point")))
-    shares = F.floor(F.count("_is_point") / share_size).alias("_shares")
-    openings = cut_lineage(_openings(stack(located, changes), keys, totals, F.asc, shares))
-    context = stack(changes, openings.drop("_shares"))
+    changed = F.count_if(F.isnull("_is_point"))
+    shares = F.floor(F.count("_is_point") / F.greatest(F.lit(points_per_task), changed))
+    sizes = shares.alias("_shares"), changed.alias("_changes")
+    openings = cut_lineage(_openings(stack(located, changes), keys, totals, F.asc, *sizes))
+    if wanted is not None:
+        openings = openings.where(wanted | (F.col("_changes") > 0))
+        located = possible_matches(located, openings, piece_keys)
+    context = stack(changes, openings.drop("_shares", "_changes"))
 
     crowded = openings.where(F.col("_shares") > 1).select(*piece_keys, "_shares")
     if not crowded.isEmpty():
@@ -136,7 +154,8 @@ def totals_as_of(
 
     # Nulls sort first, so a change applies before the points at its instant.
     folded = _fold_pieces(stack(located, context), keys, totals, ["ts", "_is_point"], strict=False)
-    return folded.where("_is_point").select(*points.columns, *totals)
+    found = folded.where("_is_point").select(*points.columns, *totals)
+    return found if wanted is None else found.where(wanted)
 
 
 def _inputs(totals: Totals) -> dict[str, Column]:
@@ -164,6 +183,36 @@ def _openings(
     )
 
 
+def _bounded_pieces(
+    df: DataFrame,
+    keys: Sequence[str],
+    totals: Totals,
+    ts: str,
+    direction: Callable[[str], Column],
+    limit: int,
+) -> tuple[DataFrame, DataFrame]:
+    """`df` with `_piece`, and the `_openings` with `_rows`: at most `limit` but for one instant.
+
+    A piece is named by a microsecond at its start, so its parts sort between its neighbours.
+    """
+    micros, first, piece_keys = F.unix_micros(ts), F.col("_first"), [*keys, "_piece"]
+    span = (F.max(micros) - F.min(micros) + 1).alias("_span")
+    extent = F.count("*").alias("_rows"), F.min(micros).alias("_first"), span
+    cuts = F.greatest(F.lit(MIN_CUTS_PER_PIECE), 2 * F.col("_rows") / limit)
+    rows = df.withColumn("_piece", piece_of(ts) * (PIECE_SECONDS * MICROS))
+    while True:
+        openings = cut_lineage(_openings(rows, keys, totals, direction, *extent))
+        crowded = openings.where((F.col("_rows") > limit) & (F.col("_span") > 1))
+        if crowded.isEmpty():
+            return rows, openings.drop("_first", "_span")
+        # As a struct, a key matches even where it is null.
+        place, width = F.struct(*piece_keys), F.ceil(F.col("_span") / cuts)
+        widths = cut_lineage(crowded.select(place.alias("_place"), first, width.alias("_width")))
+        rows = lookup_join(rows.withColumn("_place", place), widths, ["_place"], "left")
+        shorter = F.coalesce(micros - (micros - first) % F.col("_width"), "_piece")
+        rows = rows.select(*df.columns, shorter.alias("_piece"))
+
+
 def _fold_pieces(
     rows: DataFrame,
     keys: Sequence[str],

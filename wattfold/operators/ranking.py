@@ -54,6 +54,28 @@ def trailing_hours(
     return recent.where(F.col(ts) >= F.col("_cutoff")).select(df.columns)
 
 
+def lower_median(df: DataFrame, value: Column) -> int | None:
+    """The exact median of the non-null integers `value`, the lower one of two; None without any.
+
+    It is narrowed down 16 bits at a time, so nothing is sorted and at most 65,536 counts are
+    collected.
+    """
+    counts = cut_lineage(df.groupBy(value.cast("long").alias("value")).count().dropna())
+    rank = None
+    for bits in (48, 32, 16, 0):
+        leading = F.shiftright("value", bits)
+        histogram = sorted(counts.groupBy(leading).agg(F.sum("count")).collect())
+        if not histogram:
+            return None
+        rank = rank or (sum(rows for _, rows in histogram) + 1) // 2
+        for prefix, rows in histogram:
+            if rank <= rows:
+                break
+            rank -= rows
+        counts = counts.where(leading == prefix)
+    return prefix
+
+
 def _pick(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: Fold) -> DataFrame:
     others = [name for name in df.columns if name not in (*keys, *order_by)]
     if len(order_by) == 1 and not others:

@@ -8,7 +8,7 @@ from wattfold.plans.build.marts import build_marts
 from wattfold.plans.ingest.history import store_with_history
 from wattfold.plans.ingest.refresh import refresh_sources
 from wattfold.session import concurrently
-from wattfold.settings import KEPT_HOURS
+from wattfold.settings import KEPT_HOURS, REPORTING_INTERVAL_SECONDS
 from wattfold.sources.inputs import stream_input
 from wattfold.sources.schemas import RAW_TABLES
 from wattfold.sources.store import Store
@@ -16,7 +16,12 @@ from wattfold.streaming.consumer import consume_meter_messages
 from wattfold.streaming.runner import ONCE
 
 
-def refresh_and_build(store: Store, data_dir: str, hours: float | None = KEPT_HOURS) -> DataFrame:
+def refresh_and_build(
+    store: Store,
+    data_dir: str,
+    hours: float | None = KEPT_HOURS,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+) -> DataFrame:
     """Ingest all landed input, then build the marts from the enlarged raw tables.
 
     Every step skips what it has stored before, so a stopped run is resumed by starting it again.
@@ -30,7 +35,7 @@ def refresh_and_build(store: Store, data_dir: str, hours: float | None = KEPT_HO
         lambda: consume_meter_messages(store, messages, trigger=ONCE),
     )
     after = store.scan_raw()
-    marts = build_marts(store, after).outcomes().withColumnRenamed("mart", "table_name")
+    marts = build_marts(store, after, interval_seconds).outcomes()
 
     loaded = [
         count_each(rows_before=before[name], row_count=rows).select(
@@ -41,11 +46,15 @@ def refresh_and_build(store: Store, data_dir: str, hours: float | None = KEPT_HO
         )
         for name, rows in after.items()
     ]
-    return stack(*loaded, marts.drop("blocked_by"))
+    return stack(*loaded, marts.withColumnRenamed("mart", "table_name").drop("blocked_by"))
 
 
 def run_refresh_and_build(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Load the history if need be, ingest what has landed and build behind the quality gate."""
-    return refresh_and_build(store_with_history(spark, data_dir, store_dir, *RAW_TABLES), data_dir)
+    store = store_with_history(spark, data_dir, store_dir, *RAW_TABLES)
+    return refresh_and_build(store, data_dir, interval_seconds=interval_seconds)

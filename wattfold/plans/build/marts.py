@@ -12,6 +12,7 @@ from wattfold.plans.marts.grid_strain import GRID_STRAIN, fct_grid_strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, fct_meter_health
 from wattfold.plans.quality.suite import quality_report, standard_checks
 from wattfold.session import concurrently, cut_lineage
+from wattfold.settings import REPORTING_INTERVAL_SECONDS
 from wattfold.sources.inputs import read_history
 from wattfold.sources.store import Store
 
@@ -21,20 +22,31 @@ STAGING_VIEWS = (
     Model("stg_meter_telemetry", ("meter_telemetry",), staging.stg_meter_telemetry),
     Model("stg_meter_events", ("meter_events",), staging.stg_meter_events),
 )
-MARTS = tuple(
-    Model(mart.name, reads, transform, mart.layout)
-    for mart, reads, transform in (
-        (GRID_STRAIN, ("stg_grid_conditions", "stg_weather"), fct_grid_strain),
-        (DEMAND_WEATHER, ("stg_meter_telemetry", "stg_weather"), fct_demand_weather),
-        (METER_HEALTH, ("stg_meter_telemetry", "stg_meter_events"), fct_meter_health),
+
+
+def standard_marts(interval_seconds: float = REPORTING_INTERVAL_SECONDS) -> tuple[Model, ...]:
+    """The three marts, for a fleet that reports every `interval_seconds`."""
+    if not interval_seconds > 0:
+        raise ValueError("the reporting interval must be positive")
+    meter_health = partial(fct_meter_health, interval_seconds=interval_seconds)
+    return tuple(
+        Model(mart.name, reads, transform, mart.layout)
+        for mart, reads, transform in (
+            (GRID_STRAIN, ("stg_grid_conditions", "stg_weather"), fct_grid_strain),
+            (DEMAND_WEATHER, ("stg_meter_telemetry", "stg_weather"), fct_demand_weather),
+            (METER_HEALTH, ("stg_meter_telemetry", "stg_meter_events"), meter_health),
+        )
     )
-)
-STANDARD_MODELS = STAGING_VIEWS + MARTS
 
 
-def build_marts(store: Store, raw: Mapping[str, DataFrame] | None = None) -> Build:
+def build_marts(
+    store: Store,
+    raw: Mapping[str, DataFrame] | None = None,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+) -> Build:
     """Check the raw tables, the store's own by default, and publish the marts that pass."""
-    return Build(store, raw or store.scan_raw(), STANDARD_MODELS, standard_checks()).run()
+    models = STAGING_VIEWS + standard_marts(interval_seconds)
+    return Build(store, raw or store.scan_raw(), models, standard_checks()).run()
 
 
 def staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -59,7 +71,7 @@ def check_everything(spark: SparkSession, raw: Mapping[str, DataFrame]) -> DataF
     of_views, *marts = concurrently(
         spark,
         partial(quality_report, [check for check in checks if check.model in views], views),
-        *(partial(computed, mart) for mart in MARTS),
+        *(partial(computed, mart) for mart in standard_marts()),
     )
     of_marts = quality_report([check for check in checks if check.model not in views], dict(marts))
     return of_views.unionByName(of_marts)
@@ -70,6 +82,12 @@ def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_everything(spark, read_history(spark, data_dir))
 
 
-def run_build_marts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def run_build_marts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+) -> DataFrame:
     """Build the marts behind the quality gate and say of each whether it was published."""
-    return build_marts(Store.open(spark, store_dir), read_history(spark, data_dir)).outcomes()
+    store, raw = Store.open(spark, store_dir), read_history(spark, data_dir)
+    return build_marts(store, raw, interval_seconds).outcomes()

@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.operators.frames import stack
+from wattfold.operators.frames import count_each, stack
+from wattfold.operators.membership import without_matches
 from wattfold.plans.build.gate import Build, Model
-from wattfold.plans.build.marts import STAGING_VIEWS, STANDARD_MODELS
-from wattfold.plans.meters.outages import pair_outages, with_covering_outages
+from wattfold.plans.build.marts import STAGING_VIEWS, standard_marts
+from wattfold.plans.meters.outages import METER_INSTANT, covered_readings, pair_outages
 from wattfold.plans.quality.suite import ERROR, NO_OFFLINE_TELEMETRY, Check, standard_checks
 from wattfold.session import concurrently, cut_lineage
+from wattfold.settings import REPORTING_INTERVAL_SECONDS
 from wattfold.sources.inputs import read_history
 from wattfold.sources.schemas import EVENTS, TELEMETRY
 from wattfold.sources.store import Store
@@ -26,47 +28,50 @@ def _judge_rows(raw: DataFrame, view: Model, checks: Sequence[Check]) -> DataFra
     return view.transform(raw).withColumn("reason", F.coalesce(*reasons))
 
 
-def judge_raw_rows(raw: Mapping[str, DataFrame], checks: Sequence[Check]) -> dict[str, DataFrame]:
-    """Each raw table, staged, with `reason`: the first error-level check a row fails, or null."""
+def split_raw_rows(
+    raw: Mapping[str, DataFrame], checks: Sequence[Check]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The staged rows that pass all error-level checks, and the others with a `reason`."""
     judged = {
         name: _judge_rows(raw[name], view, checks) for view in STAGING_VIEWS for name in view.reads
     }
-    telemetry = judged[TELEMETRY.name]
-    outages = pair_outages(judged[EVENTS.name].where(F.isnull("reason")))
-    while_offline = F.when(F.col("covers") > 0, NO_OFFLINE_TELEMETRY)
-    # Written once, because every later reader of the kept readings would repeat this sweep.
-    judged[TELEMETRY.name] = cut_lineage(
-        with_covering_outages(telemetry, outages)
-        .withColumn("reason", F.coalesce("reason", while_offline))
-        .select(telemetry.columns)
+    kept = {name: rows.where(F.isnull("reason")) for name, rows in judged.items()}
+    refused = {name: rows.where(F.isnotnull("reason")) for name, rows in judged.items()}
+
+    # Only the offending readings are written. Readers of the others scan past them.
+    readings = kept[TELEMETRY.name]
+    offline = cut_lineage(
+        covered_readings(readings, pair_outages(kept[EVENTS.name])).drop("covers")
     )
-    return judged
+    kept[TELEMETRY.name] = without_matches(readings, offline, METER_INSTANT)
+    offline = offline.withColumn("reason", F.lit(NO_OFFLINE_TELEMETRY))
+    return kept, refused | {TELEMETRY.name: stack(refused[TELEMETRY.name], offline)}
 
 
-def build_marts_with_quarantine(store: Store, raw: Mapping[str, DataFrame]) -> DataFrame:
+def build_marts_with_quarantine(
+    store: Store,
+    raw: Mapping[str, DataFrame],
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+) -> DataFrame:
     """Quarantine the rows that fail error-level checks and build the marts from the rest.
 
     The raw tables stay as they are, and the kept rows still go through the gate. Returns
     (table_name, rows_kept, rows_quarantined) for each input and mart.
     """
     checks = standard_checks()
-    judged = judge_raw_rows(raw, checks)
-    kept = {name: rows.where(F.isnull("reason")) for name, rows in judged.items()}
-    build, *_ = concurrently(
+    kept, refused = split_raw_rows(raw, checks)
+    build, *quarantined = concurrently(
         store.spark,
-        Build(store, kept, STANDARD_MODELS, checks).run,
-        *(
-            partial(store.quarantine(name).replace, rows.where(F.isnotnull("reason")))
-            for name, rows in judged.items()
-        ),
+        Build(store, kept, STAGING_VIEWS + standard_marts(interval_seconds), checks).run,
+        *(partial(store.quarantine(name).replace, rows) for name, rows in refused.items()),
     )
     inputs = [
-        rows.select(
+        count_each(rows=raw[name], rows_quarantined=rows).select(
             F.lit(name).alias("table_name"),
-            F.count_if(F.isnull("reason")).alias("rows_kept"),
-            F.count("reason").alias("rows_quarantined"),
+            (F.col("rows") - F.col("rows_quarantined")).alias("rows_kept"),
+            "rows_quarantined",
         )
-        for name, rows in judged.items()
+        for name, rows in zip(refused, quarantined)
     ]
     marts = build.outcomes().select(
         F.col("mart").alias("table_name"),
@@ -77,7 +82,11 @@ def build_marts_with_quarantine(store: Store, raw: Mapping[str, DataFrame]) -> D
 
 
 def run_build_marts_with_quarantine(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Publish all three marts from the rows that pass, and count the kept and quarantined rows."""
-    return build_marts_with_quarantine(Store.open(spark, store_dir), read_history(spark, data_dir))
+    store, raw = Store.open(spark, store_dir), read_history(spark, data_dir)
+    return build_marts_with_quarantine(store, raw, interval_seconds)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattfold import settings
 from wattfold.plans.build.gate import Build, Model
-from wattfold.plans.build.marts import STANDARD_MODELS
+from wattfold.plans.build.marts import STAGING_VIEWS, standard_marts
 from wattfold.plans.quality.suite import ERROR, WARN, Check, no_violations, standard_checks
 from wattfold.sources.inputs import read_history
 from wattfold.sources.store import Store
@@ -89,18 +89,27 @@ def _queries(
 
 
 def build_project(
-    store: Store, project: Project, raw: Mapping[str, DataFrame] | None = None
+    store: Store,
+    project: Project,
+    raw: Mapping[str, DataFrame] | None = None,
+    interval_seconds: float = settings.REPORTING_INTERVAL_SECONDS,
 ) -> Build:
     """Run the standard build together with a project, on the store's raw tables by default."""
     store.spark.sql(_TIME_BUCKET)
-    models, checks = STANDARD_MODELS + project.models, [*standard_checks(), *project.checks]
+    models = STAGING_VIEWS + standard_marts(interval_seconds) + project.models
+    checks = [*standard_checks(), *project.checks]
     return Build(store, raw or store.scan_raw(), models, checks).run()
 
 
 def run_user_models(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, project_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    project_dir: str | None = None,
+    interval_seconds: float = settings.REPORTING_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Build a SQL project, the starter project by default, and say which tables were published."""
-    project = Project.load(project_dir or STARTER_PROJECT)
-    build = build_project(Store.open(spark, store_dir), project, read_history(spark, data_dir))
+    project = Project.load(project_dir or STARTER_PROJECT, {"interval_seconds": interval_seconds})
+    store, raw = Store.open(spark, store_dir), read_history(spark, data_dir)
+    build = build_project(store, project, raw, interval_seconds)
     return build.outcomes().withColumnRenamed("mart", "model")

@@ -6,7 +6,8 @@ Linking outages pairwise would be quadratic in exactly the storms that matter. I
    outages then chain into bursts by time alone.
 2. A burst's outages in one cell of time form a patch, which has a fixed number of neighbours. One
    city of each patch is tried against one of each neighbour, and the links found are connected.
-3. Only neighbouring patches that are still apart after that are compared city by city.
+3. Only neighbouring patches that are still apart after that are compared city by city, and only
+   in those cities that are within reach of the other patch's bounding box.
 """
 
 from dataclasses import dataclass
@@ -111,15 +112,26 @@ def _missed_links(pairs: DataFrame, roots: DataFrame, spots: DataFrame, link: Li
     doubtful = pairs.where(F.greatest("a.spots", "b.spots") > 1)
     doubtful = _with_root(doubtful, roots, "a.patch.burst", "root_a")
     doubtful = _with_root(doubtful, roots, "b.patch.burst", "root_b")
-    spots = spots.select("patch", "spot")
-    return (
-        doubtful.where(F.col("root_a") != F.col("root_b"))
-        .join(spots.toDF("patch_a", "spot_a"), F.col("a.patch") == F.col("patch_a"))
-        .join(spots.toDF("patch_b", "spot_b"), F.col("b.patch") == F.col("patch_b"))
-        .where(link.joins(F.col("spot_a"), F.col("spot_b")))
-        .select("root_a", "root_b")
-        .distinct()
-    )
+    apart = doubtful.where(F.col("root_a") != F.col("root_b"))
+    facing = facing_spots(apart, spots, link.km)
+    linked = facing.where(link.joins(F.col("spot_a"), F.col("spot_b")))
+    return linked.select("root_a", "root_b").distinct()
+
+
+def facing_spots(pairs: DataFrame, spots: DataFrame, link_km: float) -> DataFrame:
+    """Patches `a` and `b` with each `spot_a` and `spot_b` that is in reach of the other's box."""
+    patches = {"patch_a": F.col("a.patch"), "patch_b": F.col("b.patch")}
+
+    def in_reach(own: str, other: str) -> DataFrame:
+        named = spots.select(
+            F.col("patch").alias(f"patch_{own}"), F.col("spot").alias(f"spot_{own}")
+        )
+        position = F.col(f"spot_{own}.position")
+        point = F.struct(position.alias("low"), position.alias("high"))
+        found = pairs.withColumns(patches).join(named, f"patch_{own}")
+        return found.where(box_gap_km(point, F.col(f"{other}.box")) <= link_km)
+
+    return in_reach("a", "b").join(in_reach("b", "a").select(*patches, "spot_b"), list(patches))
 
 
 def _neighbouring_patches(spots: DataFrame, link: Link) -> DataFrame:

@@ -3,12 +3,14 @@
 Events get lost and repeated, so nothing here assumes that the two types alternate.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import exact_seconds_between, seconds_between
 from wattfold.operators.frames import repeat_rows
-from wattfold.operators.intervals import with_cover_count
+from wattfold.operators.intervals import covered_points
 from wattfold.operators.ordered import Totals, running, totals_as_of
 from wattfold.settings import OFFLINE, ONLINE
 from wattfold.sources.inputs import read_input
@@ -16,6 +18,9 @@ from wattfold.sources.inputs import read_input
 METER = ["meter_id"]
 METER_INSTANT = ["meter_id", "ts"]
 
+# Switches are about a hundredth of the readings, so even a shared id's 15 minutes fit one task.
+_over_switches = partial(running, keys=METER, strict=True, points_per_task=None)
+
 
 def events_of_type(events: DataFrame, *kinds: str) -> DataFrame:
     """The events whose type is exactly one of `kinds`."""
@@ -53,14 +58,14 @@ def _left_offline_at(name: str) -> Column:
 
 def with_previous_state(switch_rows: DataFrame) -> DataFrame:
     """Add `prev_ts`, the meter's switch before, and `was_offline`. A meter starts online."""
-    previous = running(switch_rows, METER, _last_switches("prev_ts"), strict=True)
+    previous = _over_switches(switch_rows, totals=_last_switches("prev_ts"))
     return previous.withColumn("was_offline", _left_offline_at("prev_ts")).drop("last_offline_ts")
 
 
 def with_recovery(switch_rows: DataFrame) -> DataFrame:
     """Add `recovered_ts` to `switches`: the meter's next online instant, null if there is none."""
     next_online = {"recovered_ts": (F.min, F.when(F.col("is_online"), F.col("ts")))}
-    return running(switch_rows, METER, next_online, backward=True, strict=True)
+    return _over_switches(switch_rows, totals=next_online, backward=True)
 
 
 def outages_of(recoveries: DataFrame) -> DataFrame:
@@ -104,14 +109,14 @@ def offline_durations(outages: DataFrame) -> DataFrame:
     )
 
 
-def with_covering_outages(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
-    """Add `covers`, the number of its meter's outages that a reading lies strictly inside."""
-    return with_cover_count(telemetry, outages, METER, "offline_ts", "recovered_ts")
+def covered_readings(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
+    """The readings that lie strictly inside outages of their meter; `covers` says how many."""
+    return covered_points(telemetry, outages, METER, "offline_ts", "recovered_ts")
 
 
 def readings_in_windows(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
     """Each reading once for every outage of its meter that it lies strictly inside."""
-    return repeat_rows(with_covering_outages(telemetry, outages), "covers")
+    return repeat_rows(covered_readings(telemetry, outages), "covers")
 
 
 def flag_offline_readings(telemetry: DataFrame, switch_rows: DataFrame) -> DataFrame:
