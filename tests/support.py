@@ -48,6 +48,12 @@ def land(data_dir: Path, name: str, rows: Iterable[Sequence] = ()) -> None:
     (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in a fixed order, with timestamps as UTC instants."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

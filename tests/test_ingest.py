@@ -9,14 +9,25 @@ from tests.support import (
     frame,
     rows_of,
     stopping_at_commit,
+    write_files,
 )
-from wattfold.plans.ingest.backlog import append_telemetry
+from tests.test_sources import RAGGED
+from wattfold.cli import main
+from wattfold.plans.ingest.backlog import append_telemetry, run_append_telemetry
 from wattfold.plans.ingest.grid import backfill_grid, ingest_grid, run_backfill_grid
 from wattfold.plans.ingest.history import ConstraintError, load_history, run_init_raw_store
-from wattfold.plans.ingest.load import INGEST_LOG
+from wattfold.plans.ingest.landed import ingest_landed_files
+from wattfold.plans.ingest.load import INGEST_LOG, offer_rows
 from wattfold.plans.ingest.uploads import ingest_grid_uploads
-from wattfold.plans.ingest.weather import run_ingest_weather, run_upsert_weather_revisions
+from wattfold.plans.ingest.weather import (
+    revised_weather,
+    run_ingest_weather,
+    run_upsert_weather_revisions,
+)
+from wattfold.plans.meters.energy import downsample_telemetry
+from wattfold.plans.meters.retention import TelemetryArchive
 from wattfold.sources.inputs import read_input
+from wattfold.sources.landing import city_dimension
 from wattfold.sources.schemas import GRID, RAW_TABLES, TELEMETRY, WEATHER
 from wattfold.sources.table import Mark
 from wattfold.sources.weather_payloads import run_check_weather_payloads
@@ -111,9 +122,9 @@ def test_weather_ingest_quarantines_whole_payloads_and_logs_per_city(spark, stor
 
 def test_repeating_weather_revisions_changes_nothing(spark, store, odd_dir):
     first = run_upsert_weather_revisions(spark, str(odd_dir), store.root)
-    version = store.raw(WEATHER).version()
+    version = revised_weather(store).version()
     second = run_upsert_weather_revisions(spark, str(odd_dir), store.root)
-    assert store.raw(WEATHER).version() == version
+    assert revised_weather(store).version() == version and not store.raw(WEATHER).exists()
     assert set(rows_of(first, "outcome")) == {("inserted",), ("updated",), ("kept",)}
     assert set(rows_of(second, "outcome")) == {("kept",)}
 
@@ -146,3 +157,59 @@ def test_a_backlog_is_appended_whole_or_not_at_all(spark, store, odd_dir):
     assert table.read().count() == 2 * accepted
     refused = store.quarantine("telemetry_backlog").read().count()
     assert accepted + refused == messages.where("topic = 'telemetry'").count()
+
+
+def test_a_named_backlog_is_appended_once(spark, store, odd_dir):
+    first, second = (
+        run_append_telemetry(spark, str(odd_dir), store.root, "june") for _ in range(2)
+    )
+    assert set(rows_of(second, "rows_added")) == {(0,)}
+    assert rows_of(second, "day", "rows_after") == rows_of(first, "day", "rows_after")
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_the_log_counts_added_rows_once_wherever_a_load_stops(spark, store, commit):
+    offers = frame(spark, "weather", [(at(), "Austin"), (at(1), "Austin"), (at(), "Dallas")])
+    with stopping_at_commit(commit):
+        offer_rows(store, WEATHER, offers, ())
+    for _ in range(2):
+        offer_rows(store, WEATHER, offers, ())
+    totals = store.mart(INGEST_LOG).read().groupBy("entity").sum("rows_added")
+    assert_rows(totals, [("Austin", 2), ("Dallas", 1)])
+
+
+def test_a_landing_folder_is_ingested_as_its_files_arrive(spark, store, tmp_path):
+    folder, sample = tmp_path / "landing", "2024-07-01 05:00:00-05:00"
+    files = {
+        "load/1_20240701T110000Z_MAIN.csv": f"Time,Load\n{sample},100\n,5\n",
+        "weather/7_20240701T110000Z_200_Austin.json": RAGGED,
+        "notes.txt": "not a feed",
+    }
+    write_files(folder, files)
+    main(["refresh", "--store", store.root, "--landing", str(folder)])
+    write_files(folder, {"fuel/1_20240701T110000Z_MAIN.csv": f"Time,Wind\n{sample},7\n"})
+    assert_rows(
+        ingest_landed_files(store, str(folder), city_dimension(spark)).drop("fetched_at"),
+        [("grid", 1, "MAIN", 1, 1, 100), ("weather", 7, "Austin", 2, 0, None)],
+    )
+    assert store.raw(WEATHER).read().count() == 2
+    assert [
+        store.quarantine(name).read().count() for name in ("load_lines", "landed_files")
+    ] == [1, 1]
+
+
+@pytest.mark.parametrize("commit", [1, 2, 3])
+def test_a_stopped_retirement_loses_nothing_and_takes_late_readings(spark, store, commit):
+    early = [(at(s), "M1", "Austin", float(s), 240.0 + s) for s in (0, 5, 10)]
+    late = [(at(1), "M1", "Austin", 9.0, None), (at(days=-3), "M1", "Austin", 1.0, None)]
+    raw = store.mart("readings", TELEMETRY.layout)
+    raw.append(frame(spark, "meter_telemetry", early))
+    with stopping_at_commit(commit):
+        TelemetryArchive(store, raw).retire(at(10))
+    raw.append(frame(spark, "meter_telemetry", late))
+    archive = TelemetryArchive(store, raw)
+    for _ in range(2):
+        archive.retire(at(10))
+    expected = downsample_telemetry(frame(spark, "meter_telemetry", early[:2] + late))
+    assert_rows(archive.table.read().select(expected.columns), expected)
+    assert rows_of(raw.read(), "ts") == [(at(10),)]

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, write_files
+from wattfold.plans.ingest.uploads import decode_uploads
 from wattfold.sources import landing
 from wattfold.sources.fuel_feed import read_fuel_feed, unreadable_fuel_lines
 from wattfold.sources.meter_messages import decode_messages
@@ -74,24 +75,37 @@ def test_omitted_columns_get_defaults_and_explicit_nulls_do_not(spark):
     assert explicit.where(missing_required(GRID)).count() == 1
 
 
+@pytest.mark.parametrize(
+    "form",
+    ['%s,"x":1', '%s,"closed":true} junk', '1,"object":%s', "%s,{}", '%s,{"_token":""}]}', "[%s]"],
+)
+def test_nothing_may_surround_a_json_object(spark, form):
+    text = form % RAGGED
+    message = decode_messages(frame(spark, "meter_messages", [(1, "events", at(), text)]))
+    upload = decode_uploads(frame(spark, "grid_uploads", [(1, at(), text)]))
+    payloads = frame(spark, "weather_payloads", [(1, "Austin", at(), 200, text)])
+    answer = check_weather_payloads(payloads, landing.city_dimension(spark))
+    assert message.first().reason == upload.first().reason == answer.first().status == "malformed"
+
+
 def test_landed_files_become_input_tables(spark, tmp_path):
     files = {
-        "load/pull_id=4/load.csv": "Time,Load\n2024-07-01 05:00:00-05:00,100\nsoon,high\n",
-        "fuel/pull_id=4/fuel.csv": "Time,Wind\n2024-07-01 05:00:00-05:00,7\n",
-        "weather/city=San Antonio/1.json": RAGGED,
-        "weather/city=Dallas/1.json": RAGGED,
+        "load/4_20240701T100000.5Z_A_B.csv": "Load,Time\n100,2024-07-01 05:00-05:00\nhigh,soon\n",
+        "fuel/4_20240701T100001Z_A_B.csv": "Time,Wind\n2024-07-01 05:00:00-05:00,7\n",
+        "weather/1_20240701T100000Z_200_San+Antonio.json": RAGGED,
+        "weather/2_20240701T100000Z__Do%C3%B1a%2FAna.json": RAGGED,
+        "weather/3_20241301T100000Z_200_Dallas.json": RAGGED,
+        "weather/_unfinished.json": RAGGED,
     }
-    for name, text in files.items():
-        (tmp_path / name).parent.mkdir(parents=True)
-        (tmp_path / name).write_text(text)
-
-    loads = landing.read_load_files(spark, f"{tmp_path}/load")
-    assert_rows(loads, [(4, at(), 100), (4, None, None)])
-    fuel = read_fuel_feed(landing.read_fuel_files(spark, f"{tmp_path}/fuel"))
-    assert rows_of(fuel, "pull_id", "ts", "wind_mw") == [(4, at(), 7)]
-    payloads = landing.read_weather_files(spark, f"{tmp_path}/weather")
-    hours = parse_weather(payloads, landing.city_dimension(spark))
-    assert_rows(hours.groupBy("city").count(), [("Dallas", 2), ("San Antonio", 2)])
+    write_files(tmp_path, files)
+    landed = landing.Landing(spark, str(tmp_path))
+    assert_rows(landed.pulls(), [(4, "A_B", at(0.5))])
+    assert_rows(landed.load_feed(), [(4, at(), 100)])
+    assert_rows(landed.unreadable_load_lines(), [(4, 3, "high,soon", "unreadable_time")])
+    assert rows_of(read_fuel_feed(landed.fuel_feed()), "pull_id", "ts", "wind_mw") == [(4, at(), 7)]
+    answers = [(1, "San Antonio", at(), 200, RAGGED), (2, "Doña/Ana", at(), None, RAGGED)]
+    assert_rows(landed.weather_payloads(), answers)
+    assert rows_of(landed.misnamed_files(), "reason") == [("unreadable_name",)]
 
 
 @pytest.fixture

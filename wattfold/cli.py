@@ -11,10 +11,12 @@ from wattfold.operators.frames import stack
 from wattfold.plans.build.marts import register_views
 from wattfold.plans.build.user_models import Project, build_project
 from wattfold.plans.ingest.history import run_init_raw_store
+from wattfold.plans.ingest.landed import ingest_landed_files
 from wattfold.plans.ingest.refresh import refresh_sources
 from wattfold.session import build_session
 from wattfold.settings import KEPT_HOURS, REPORTING_INTERVAL_SECONDS
 from wattfold.sources.inputs import read_input, stream_input
+from wattfold.sources.landing import city_dimension
 from wattfold.sources.schemas import RAW_TABLES
 from wattfold.sources.store import Store
 from wattfold.streaming.consumer import consume_meter_messages
@@ -33,9 +35,17 @@ def init(spark: SparkSession, store: str, data: str | None) -> None:
         _deliver(run_init_raw_store(spark, data, store))
 
 
-def refresh(spark: SparkSession, store: str, data: str, hours: float) -> None:
-    """Ingest the landed grid pulls, then the landed weather answers."""
-    _deliver(stack(*(load.counts() for load in refresh_sources(Store(spark, store), data, hours))))
+def refresh(
+    spark: SparkSession, store: str, data: str | None, landing: str | None, hours: float
+) -> None:
+    """Ingest the grid pulls and weather answers of a data folder or of a landing folder."""
+    target = Store(spark, store)
+    if landing:
+        known = target.raw_named("cities")
+        cities = known.read() if known.exists() else city_dimension(spark)
+        _deliver(ingest_landed_files(target, landing, cities, hours))
+    else:
+        _deliver(stack(*(load.counts() for load in refresh_sources(target, data, hours))))
 
 
 def consume(spark: SparkSession, store: str, data: str, interval: float, once: bool) -> None:
@@ -46,17 +56,17 @@ def consume(spark: SparkSession, store: str, data: str, interval: float, once: b
     query.awaitTermination()
 
 
-def build(spark: SparkSession, store: str, project: str | None) -> None:
+def build(spark: SparkSession, store: str, project: str | None, interval: float) -> None:
     """Check the raw tables and publish the marts that pass. Fails if any is blocked."""
-    own_models = Project.load(project) if project else Project()
-    outcomes = build_project(Store(spark, store), own_models).outcomes()
+    own_models = Project.load(project, {"interval_seconds": interval}) if project else Project()
+    outcomes = build_project(Store(spark, store), own_models, interval_seconds=interval).outcomes()
     _deliver(outcomes)
     if not outcomes.where("status = 'blocked'").isEmpty():
         raise SystemExit("failed checks blocked some marts; see the table check_results")
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Merge the small files that frequent appends leave behind."""
+    """Rewrite each day that several writes have added to as one, clustered by entity."""
     for table in Store(spark, store).tables():
         print(f"{table.path}: {len(table.compact())} days rewritten")
 
@@ -69,7 +79,7 @@ def sql(spark: SparkSession, store: str, query: str, output: str | None) -> None
 
 
 def run(spark: SparkSession, job: str, data: str, store: str | None, output: str | None) -> None:
-    """Run one job on a data folder, or on a store given in its place."""
+    """Run one job on a data folder or, unless it is a stream, on a store given in its place."""
     function = all_jobs()[job]
     writes = "store_dir" in inspect.signature(function).parameters
     _deliver(function(spark, data, store_dir=store) if writes else function(spark, data), output)
@@ -88,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     folders = {
         "store": "root folder of the store",
         "data": "folder with the input tables as NAME.parquet",
+        "landing": "folder with the fetchers' CSV and JSON files",
         "project": "folder with SQL models and checks of your own",
         "output": "new folder for the whole result as Parquet; without it, some rows are shown",
     }
@@ -100,7 +111,11 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(init, "store", "data")
-    command(refresh, "store data").add_argument(
+    refreshing = command(refresh, "store")
+    origin = refreshing.add_mutually_exclusive_group(required=True)
+    for name in ("data", "landing"):
+        origin.add_argument(f"--{name}", help=folders[name])
+    refreshing.add_argument(
         "--hours", type=float, default=KEPT_HOURS, help="hours to keep of each grid pull"
     )
     consuming = command(consume, "store data")
@@ -108,7 +123,9 @@ def _parser() -> argparse.ArgumentParser:
         "--interval", type=float, default=REPORTING_INTERVAL_SECONDS, help="seconds per batch"
     )
     consuming.add_argument("--once", action="store_true", help="stop when nothing is left")
-    command(build, "store", "project")
+    command(build, "store", "project").add_argument(
+        "--interval", type=float, default=REPORTING_INTERVAL_SECONDS, help="seconds per reading"
+    )
     command(compact, "store")
     command(sql, "store", "output").add_argument("query")
 

@@ -1,13 +1,29 @@
-"""Reading files as fetchers leave them, into the shapes of the input tables."""
+"""Reading files as fetchers leave them, into the shapes of the input tables.
 
-from pyspark.sql import DataFrame, SparkSession
+In a landing folder, only its name says what a file is:
+
+    load/17_20251102T060457Z_MAIN.csv                     pull, time of the fetch, region
+    fuel/17_20251102T060457Z_MAIN.csv
+    weather/90_20251102T060500Z_200_San+Antonio.json      answer, time, HTTP status, city
+
+Times may have a fraction of a second, the status may be empty, and places are URL-encoded. A
+fetcher should write under a name that starts with `_` or `.`, which is not read, and rename when
+done.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattfold.functions.temporal import parse_instant
-from wattfold.session import summary_frame
+from wattfold.session import cut_lineage, summary_frame
 from wattfold.settings import DEFAULT_REGION
+from wattfold.sources.fuel_feed import fuel_files, fuel_lines, megawatts, unreadable_fuel_lines
+from wattfold.sources.inputs import literal_path
 from wattfold.sources.schemas import INPUT_COLUMNS
-from wattfold.sources.weather_payloads import HTTP_OK
+
+LOAD_COLUMN = "Load"
+_ID_AND_TIME = r"(-?\d+)_(\d{8}T\d{6}(?:\.\d{1,6})?Z)"
+_GRID_FILE = rf"/(load|fuel)/{_ID_AND_TIME}_()([^/]*)\.csv\z"
+_WEATHER_FILE = rf"/(weather)/{_ID_AND_TIME}_(-?\d*)_([^/]*)\.json\z"
 
 # Latitude and longitude of the cities served where no `cities` table is kept.
 DEFAULT_CITIES = {
@@ -25,32 +41,59 @@ def city_dimension(spark: SparkSession, region: str = DEFAULT_REGION) -> DataFra
     return summary_frame(spark, rows, INPUT_COLUMNS["cities"])
 
 
-def read_load_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`load_feed` from CSV files with the header `Time,Load`, in subfolders `pull_id=N`."""
-    reader = spark.read.schema("Time string, Load string, pull_id bigint")
-    return reader.csv(folder, header=True, enforceSchema=False).select(
-        "pull_id",
-        parse_instant(F.col("Time")).alias("ts"),
-        F.col("Load").try_cast("double").alias("load_mw"),
-    )
+class Landing:
+    """The files that lie in a landing folder now. The many small ones are opened only once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        def part(group: int) -> Column:
+            names = (F.regexp_extract("path", form, group) for form in (_GRID_FILE, _WEATHER_FILE))
+            return F.concat(*names)
+
+        time = F.regexp_replace(part(3), r"(....)(..)(..T..)(..)", "$1-$2-$3:$4:")
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(literal_path(folder)).select(
+            "path",
+            part(2).try_cast("long").alias("id"),
+            time.try_cast("timestamp").alias("fetched_at"),
+            part(4).try_cast("int").alias("http_status"),
+            F.try_url_decode(part(5)).alias("place"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        )
+        is_named = F.isnotnull("id") & F.isnotnull("fetched_at") & F.isnotnull("place")
+        self._files = cut_lineage(files.withColumn("feed", F.when(is_named, part(1))))
+
+    def pulls(self) -> DataFrame:
+        """`grid_pulls`. If a pull's files disagree, the earliest holds."""
+        first = F.min(F.struct("fetched_at", F.col("place").alias("region"))).alias("first")
+        pulls = self._of("load", "fuel").groupBy(F.col("id").alias("pull_id")).agg(first)
+        return pulls.select("pull_id", "first.region", "first.fetched_at")
+
+    def load_feed(self) -> DataFrame:
+        """`load_feed`, from the columns `Time` and `Load` wherever a file's header has them."""
+        load = F.get("cells", F.array_position("header", LOAD_COLUMN).cast("int") - 1)
+        lines = fuel_lines(fuel_files(self._texts("load"))).where(F.isnotnull("ts"))
+        return lines.select("pull_id", "ts", megawatts(load).alias("load_mw"))
+
+    def unreadable_load_lines(self) -> DataFrame:
+        """The lines that `load_feed` leaves out, as written, each with a `reason`."""
+        return unreadable_fuel_lines(self._texts("load"))
 
+    def fuel_feed(self) -> DataFrame:
+        """`fuel_feed`."""
+        return self._texts("fuel")
 
-def read_fuel_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`fuel_feed` from one CSV file per subfolder `pull_id=N`, each with a header of its own."""
-    files = spark.read.schema("value string, pull_id bigint").text(folder, wholetext=True)
-    return files.select("pull_id", F.col("value").alias("body"))
+    def weather_payloads(self) -> DataFrame:
+        """`weather_payloads`, of all cities."""
+        names = F.col("id").alias("payload_id"), F.col("place").alias("city")
+        return self._of("weather").select(*names, "fetched_at", "http_status", "body")
 
+    def misnamed_files(self) -> DataFrame:
+        """The files that belong to no feed, whole, each with a `reason`."""
+        strays = self._files.where(F.isnull("feed"))
+        return strays.select("path", "body", F.lit("unreadable_name").alias("reason"))
 
-def read_weather_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`weather_payloads` of all cities, from one JSON file per answer in subfolders `city=NAME`.
+    def _of(self, *feeds: str) -> DataFrame:
+        return self._files.where(F.col("feed").isin(*feeds))
 
-    A file's modification time is taken as the time of the fetch.
-    """
-    files = spark.read.schema("value string, city string").text(folder, wholetext=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
-        "city",
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
-    )
+    def _texts(self, feed: str) -> DataFrame:
+        return self._of(feed).select(F.col("id").alias("pull_id"), "body")
