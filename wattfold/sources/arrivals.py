@@ -90,7 +90,10 @@ class Arrivals:
             if table:
                 frames.append(table.read_folders(paths).select(schema.names))
             else:
-                reader = self._spark.read.schema(schema).option("basePath", self._path_of(name))
+                # Folders like `city=Austin` below an input hold a column of its rows.
+                is_folder = any(f"/{name}.parquet/" in path for path in paths)
+                options = {"basePath": self._path_of(name)} if is_folder else {}
+                reader = self._spark.read.schema(schema).options(**options)
                 frames.append(reader.parquet(*map(literal_path, paths)))
         number = self._log.position(_LAST_BATCH)
         return Batch(number, number == self._log.position(_FIRST_BATCH), frames)
