@@ -98,8 +98,8 @@ def test_signatures_agree_like_independent_trials_and_pruning_drops_only_distant
 
     similarity = Similarity(words=1)
     texts = [text for common in [80] * 500 + [30] * 500 for text in pair(common)]
-    signatures, a = similarity.signatures(pa.array(texts)), np.arange(0, 2000, 2)
-    values = signatures.flatten().to_numpy().view(np.uint16).reshape(2000, 128)
+    signatures = np.array(similarity.signatures(pa.array(texts)).to_pylist())
+    values, a = signatures.view(np.uint16), np.arange(0, 2000, 2)
     matches = (values[a] == values[a + 1]).sum(axis=1)[:500]
     assert matches.mean() == pytest.approx(128 * 0.8, abs=0.8)
     assert matches.var() == pytest.approx(128 * 0.8 * 0.2, rel=0.25)

@@ -1,7 +1,7 @@
 """Self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Equal texts are folded into one, which gets a MinHash signature.
-2. Texts that share a band of their signatures are candidates.
+2. Texts that share a band of their signatures are candidates, in the first band that they share.
 3. Candidates are compared on their signatures alone, a few values at a time, and dropped as soon as
    the posterior chance of reaching the threshold is below the tolerance.
 4. Only the texts of the remaining pairs are fetched, and those pairs are verified exactly.
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.llm.arrays import offsets_of
 from wattfold.llm.minhash import Similarity, prune_pairs
 from wattfold.llm.tasks import Portions, annotate, map_groups, materialize, unpack, with_fields
 from wattfold.llm.text import text_slices
@@ -34,6 +35,9 @@ from wattfold.operators.frames import lookup_join
 from wattfold.operators.membership import possible_matches
 
 SLICE_ROWS = 256
+# A signature is about an eighth of a text, so a slice of the same size holds as many more of them.
+_SIGNATURES_PER_ROW = 8
+_PAIRS_PER_STEP = 2**16
 # A text counts as one row of a slice, plus one for each so many bytes.
 _BYTES_PER_ROW = 2**13
 
@@ -140,12 +144,17 @@ def _candidates(texts: DataFrame, slice_rows: int) -> DataFrame:
     """
     tag = F.xxhash64("key").alias("tag")
     bands = texts.select(tag, F.posexplode("signature"))
-    bands = bands.select("tag", F.xxhash64("pos", "col").alias("band"))
-    shared = bands.groupBy("band").agg(
-        F.count("*").alias("size"), F.bit_xor("tag").alias("bucket"), F.min("tag").alias("mate")
+    bands = bands.select("tag", F.col("pos").alias("band"), F.col("col").alias("values"))
+    shared = bands.groupBy("band", "values").agg(
+        F.count("*").alias("size"), F.bit_xor("tag").alias("group"), F.min("tag").alias("mate")
+    )
+    memberships = (
+        lookup_join(bands, shared.where("size > 1"), ["band", "values"])
+        .groupBy("tag", "group", "mate")
+        .agg(F.min("band").alias("band"))
+        .groupBy("tag")
+        .agg(F.collect_list(F.struct("group", "band")).alias("buckets"), F.min("mate").alias("mate"))
     )
-    memberships = lookup_join(bands, shared.where("size > 1"), ["band"]).groupBy("tag")
-    memberships = memberships.agg(F.collect_set("bucket").alias("buckets"), F.min("mate").alias("mate"))
     members = materialize(texts.select("*", tag).join(memberships, "tag"))
 
     weight = F.sum(1 + F.col("bytes") / _BYTES_PER_ROW)
@@ -160,15 +169,16 @@ def _text_tiles(
     """Tiles of two shelves, with those of their texts that are in a pair the pruning has left."""
     candidates = _candidates(texts, slice_rows)
     members = candidates.select(
-        F.explode("buckets").alias("group"), "key", "shelf", "signature", F.lit(False).alias("visitor")
+        F.inline("buckets"), "key", "shelf", "signature", F.lit(False).alias("visitor")
     )
     survivors = map_groups(
-        deal_into_tiles(members, slice_rows, F.xxhash64("key")),
+        deal_into_tiles(members, slice_rows * _SIGNATURES_PER_ROW, F.xxhash64("key")),
         TILE,
         partial(_partner_shelves, similarity.required_matches()),
-        "key binary, partner long",
+        "key binary, partners array<long>",
     )
-    wanted = survivors.groupBy("key").agg(F.collect_set("partner").alias("partners"))
+    partners = F.array_distinct(F.flatten(F.collect_set("partners")))
+    wanted = survivors.groupBy("key").agg(partners.alias("partners"))
     wanted = candidates.select("key", "node", "copies", "signature", "shelf").join(wanted, "key")
     wanted = materialize(wanted)
 
@@ -182,27 +192,36 @@ def _text_tiles(
     )
 
 
-def _surviving_pairs(required: list[int], tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _surviving_pairs(required: list[int], tile: pa.RecordBatch, band: int) -> np.ndarray:
+    """The pairs of rows that pass the pruning, but for those that share a band before `band`."""
     left, right, wanted = tile_sides(tile)
-    a, b = np.nonzero(wanted)
-    return prune_pairs(tile["signature"], left[a], right[b], required)
+    signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
+    for earlier in signatures.T[:band]:
+        wanted &= earlier[left, None] != earlier[right]
+    survivors, step = [np.zeros((2, 0), np.int32)], 1 + _PAIRS_PER_STEP // len(tile)
+    for low in range(0, len(left), step):
+        a, b = np.nonzero(wanted[low : low + step])
+        survivors.append(np.int32(prune_pairs(signatures, left[low + a], right[b], required)))
+    return np.concatenate(survivors, axis=1)
 
 
 def _partner_shelves(required: list[int], tile: pa.RecordBatch) -> Portions:
     """For each text of a bucket's tile, the shelves on which it has a plausible partner."""
-    a, b = _surviving_pairs(required, tile)
+    a, b = _surviving_pairs(required, tile, tile["band"].to_numpy().min())
     shelves, shelf_of = np.unique(tile["shelf"].to_numpy(), return_inverse=True)
     meets = np.zeros((len(tile), len(shelves)), bool)
     meets[a, shelf_of[b]] = meets[b, shelf_of[a]] = True
-    rows, partners = np.nonzero(meets)
-    yield tile["key"].take(rows), shelves[partners]
+    counts = meets.sum(axis=1)
+    bounds = offsets_of(counts[counts > 0]).astype(np.int32)
+    partners = pa.ListArray.from_arrays(bounds, shelves[np.nonzero(meets)[1]])
+    yield tile["key"].filter(counts > 0), partners
 
 
 def _verified_pairs(
     similarity: Similarity, required: list[int], tile: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pruning again is cheaper than shuffling the pairs that were left the first time."""
-    a, b = _surviving_pairs(required, tile)
+    a, b = _surviving_pairs(required, tile, 0)
     jaccard = similarity.exact(tile["text"], a, b)
     linked = jaccard >= similarity.threshold
     return a[linked], b[linked], jaccard[linked]

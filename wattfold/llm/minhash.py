@@ -114,11 +114,11 @@ class Similarity:
 
 
 def prune_pairs(
-    signatures: pa.ListArray, a: np.ndarray, b: np.ndarray, required_matches: list[int]
+    signatures: np.ndarray, a: np.ndarray, b: np.ndarray, required_matches: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that stay plausible while their signatures are compared step by step."""
-    values = signatures.flatten().to_numpy().view(np.uint16)
-    steps = values.reshape(len(signatures), -1, VALUES_PER_STEP).swapaxes(0, 1).copy()
+    values = signatures.view(np.uint16).reshape(len(signatures), -1, VALUES_PER_STEP)
+    steps = values.swapaxes(0, 1).copy()
     matches = np.zeros(len(a), np.int64)
     for step, required in zip(steps, required_matches):
         equal = step.take(a, axis=0) == step.take(b, axis=0)
