@@ -59,11 +59,27 @@ def test_expected_totals_meet_domain_and_source_targets(docs, classifier):
 
 
 def test_targets_are_met_with_rates_at_both_bounds(docs, classifier):
+    # Targets that are known to be in reach, because these rates reach them.
+    rank = F.expr("decode(lang, 'de', 2, 'fr', 1, 0) + decode(source, 'hot', 0, 'small', 2, 1)")
+    known = F.least(F.greatest(0.6 * rank - 0.5, F.lit(0.01)), F.lit(0.99))
+    natural = with_rates(docs, fit_mixture(docs, classifier, {}))
+    by_domain, by_source, _ = expected_tokens(natural.withColumn("rate", known))
+    weights = dict(zip(classifier.domains, by_domain))
+    mixture = fit_mixture(docs, classifier, weights, by_source, by_domain.sum(), max_rate=1)
+    reached, _, rates = expected_tokens(with_rates(docs, mixture).where("n_tokens > 0"))
+    assert reached == pytest.approx(by_domain, abs=2e-4)
+    assert 0 <= rates.min() < 1e-4 and rates.max() == 1
+
+
+def test_targets_that_are_given_up_are_provably_out_of_reach(docs, classifier):
     weights, sources = {"de": 0.55, "en": 0.33, "fr": 0.12}, {"hot": 1, "small": 1, None: 1}
-    mixture = fit_mixture(docs, classifier, weights, sources, budget=0.4, max_rate=1, tolerance=2e-3)
-    by_domain, _, rates = expected_tokens(with_rates(docs, mixture))
-    assert by_domain / 0.4 == pytest.approx(list(weights.values()), abs=2e-3)
-    assert (rates.min(), rates.max()) == (0, 1) and len(mixture.steps) > 1
+    with pytest.warns(UserWarning, match="out of reach"):
+        mixture = fit_mixture(docs, classifier, weights, sources, budget=0.4, max_rate=1)
+    rows = rows_of(with_rates(docs, mixture), "n_tokens", "posteriors", "source")
+    tokens = np.array([[n * x for x in (*p, *(s == name for name in sources))] for n, p, s in rows])
+    # Along the last direction, no rates from 0 to 1 get as far as the targets lie.
+    _, direction = mixture.steps[-1]
+    assert np.maximum(tokens @ direction, 0).sum() < mixture.targets @ direction
 
 
 def test_unreachable_targets_warn(docs, classifier):
