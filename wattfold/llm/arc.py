@@ -5,6 +5,7 @@ and as many bytes as that line declares. It lacks what WARC requires, so identif
 record types and digests are synthesised, all of them the same on every run.
 """
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -68,7 +69,8 @@ def parse_arc(archives: DataFrame) -> DataFrame:
     A record that is shorter than declared is kept and marked truncated. Lines that are no header
     give one row with only an offset and a `problem`, and reading goes on at the next header.
     """
-    return parse_archives(archives, _records, f"offset long, {RECORD_SCHEMA}")
+    schema = f"offset long, {RECORD_SCHEMA}, payload_bytes long, payload_sha256 binary"
+    return parse_archives(archives, _records, schema)
 
 
 def mark_revisits(
@@ -77,13 +79,13 @@ def mark_revisits(
     """Turn all responses with the same payload but the first into revisits of it, without payload.
 
     First is the least `precedence`, with null last, then the earliest date, then the least id.
-    Payloads under `min_bytes` and truncated ones stay as they are. `records` is read three times,
-    and only the payloads of repeated responses, and of few others, are shuffled.
+    Payloads under `min_bytes` and truncated ones stay as they are. `records`, from `parse_arc`, is
+    read three times, and only the payloads of repeated responses and few others are shuffled.
     """
     is_eligible = (F.col("record_type") == "response") & F.col("truncated").isNull()
-    is_eligible &= F.length("payload") >= min_bytes
+    is_eligible &= F.col("payload_bytes") >= min_bytes
     # SHA-1 collisions are public and have been crawled, so equality is not left to that digest.
-    key = F.when(is_eligible, F.unhex(F.sha2("payload", 256)))
+    key = F.when(is_eligible, F.col("payload_sha256"))
     ranks = [] if precedence is None else [precedence.isNull(), precedence]
     first = F.min(F.struct(*ranks, "date", "record_id"))["record_id"].alias("original")
     originals = records.where(is_eligible).groupBy(key.alias("key")).agg(first, F.count("*").alias("n"))
@@ -146,6 +148,8 @@ def _equivalent(header: re.Match, block: bytes) -> dict:
         "content_type": HTTP_RESPONSE if is_http else mime if "/" in mime else None,
         "http_header": http_header,
         "payload": payload,
+        "payload_bytes": len(payload),
+        "payload_sha256": hashlib.sha256(payload).digest(),
     }
     if len(block) < int(header["length"]):
         record |= {"truncated": "unspecified", "problem": "truncated"}
