@@ -15,7 +15,7 @@ from wattfold.plans.ingest.history import store_with_history
 from wattfold.plans.ingest.load import Load, offer_rows
 from wattfold.session import concurrently, cut_lineage
 from wattfold.settings import CAPACITY_HEADROOM, HOUR, KEPT_HOURS, LOCAL_ZONE
-from wattfold.sources.fuel_feed import FUEL_LINE, read_fuel_feed, unreadable_fuel_lines
+from wattfold.sources.fuel_feed import FUEL_LINE, parse_fuel_feed, read_fuel_feed
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.schemas import GRID
 from wattfold.sources.store import Store
@@ -27,14 +27,15 @@ GRID_COLUMNS = ("ts", "region", "load_mw", "capacity_mw", "wind_mw", "solar_mw")
 PULL_ORDER = ("fetched_at", "pull_id")
 
 
-def join_load_fuel(load_feed: DataFrame, fuel_feed: DataFrame) -> DataFrame:
+def join_load_fuel(load_feed: DataFrame, fuel_mix: DataFrame) -> DataFrame:
     """Mean load, wind and solar per pull and bin; `in_load` and `in_fuel` say which feed has it.
 
-    Stacking the feeds before averaging aligns them in the one shuffle that averaging needs anyway.
+    `fuel_mix` holds parsed lines. Stacking the feeds before averaging aligns them in the one shuffle
+    that averaging needs anyway.
     """
     samples = stack(
         load_feed.withColumn("is_load", F.lit(True)),
-        read_fuel_feed(fuel_feed).withColumn("is_load", F.lit(False)),
+        fuel_mix.withColumn("is_load", F.lit(False)),
     )
     presence = F.bool_or("is_load").alias("in_load"), F.bool_or(~F.col("is_load")).alias("in_fuel")
     return bucket_means(samples, ["pull_id"], MEASURES, *presence)
@@ -48,7 +49,7 @@ def estimate_capacity(
 
 
 def recent_bins(
-    pulls: DataFrame, load_feed: DataFrame, fuel_feed: DataFrame, hours: float | None = KEPT_HOURS
+    pulls: DataFrame, load_feed: DataFrame, fuel_mix: DataFrame, hours: float | None = KEPT_HOURS
 ) -> DataFrame:
     """Each pull's bins in the last `hours` that both its feeds span, those without a load included.
 
@@ -66,7 +67,7 @@ def recent_bins(
     has_both = edge(F.min, "in_load").isNotNull() & edge(F.min, "in_fuel").isNotNull()
 
     bins = time_spine(
-        estimate_capacity(join_load_fuel(load_feed, fuel_feed), "pull_id"),
+        estimate_capacity(join_load_fuel(load_feed, fuel_mix), "pull_id"),
         first=F.when(has_both, F.greatest("ts", first)),
         last=F.least(last_bucket_before_next(["pull_id"], "ts"), last),
         name="bin",
@@ -90,10 +91,14 @@ def ingest_grid(
 
     Bins without a load are set aside, not stored, so that a later pull can still fill them.
     """
+    lines = cut_lineage(parse_fuel_feed(fuel_feed))
+    fuel_mix, unreadable = lines.where(F.isnotnull("ts")), lines.where(F.isnull("ts"))
     bins, _ = concurrently(
         store.spark,
-        lambda: cut_lineage(recent_bins(pulls, load_feed, fuel_feed, hours)),
-        lambda: store.set_aside("fuel_lines", unreadable_fuel_lines(fuel_feed), FUEL_LINE),
+        lambda: cut_lineage(recent_bins(pulls, load_feed, fuel_mix, hours)),
+        lambda: store.set_aside(
+            "fuel_lines", unreadable.select(*FUEL_LINE, "line", "reason"), FUEL_LINE
+        ),
     )
     has_load = F.isnotnull("load_mw")
     reason = F.lit("no_load").alias("reason")
@@ -123,7 +128,7 @@ def backfill_grid(
         return F.max_by(measure, version).alias(measure)
 
     history = (
-        lookup_join(join_load_fuel(load_feed, fuel_feed), pulls, ["pull_id"])
+        lookup_join(join_load_fuel(load_feed, read_fuel_feed(fuel_feed)), pulls, ["pull_id"])
         .groupBy("region", "ts")
         .agg(*map(latest, MEASURES))
         .where(F.isnotnull("load_mw"))

@@ -38,14 +38,16 @@ def load_history(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
 
 
 def _require_constraints(store: Store, history: Mapping[RawTable, DataFrame]) -> None:
-    breaches = {}
+    tallies = []
     for table, rows in history.items():
-        breaches[f"{table.name}: null in a required column"] = rows.where(missing_required(table))
+        flaws = rows.where(missing_required(table)).select(F.lit(True).alias("has_null"))
         if table.keyed:
-            copies = stack(rows, store.raw(table).read()).groupBy(table.key).count()
-            breaches[f"{table.name}: repeated key"] = copies.where("count > 1")
-    named = [rows.select(F.lit(rule).alias("rule")) for rule, rows in breaches.items()]
-    if named and (found := stack(*named).groupBy("rule").count().collect()):
+            keys = stack(rows, store.raw(table).read()).groupBy(table.key)
+            has_null = F.bool_or(missing_required(table)).alias("has_null")
+            flaws = keys.agg(has_null, F.count("*").alias("copies")).where("has_null OR copies > 1")
+        rule = F.when(F.col("has_null"), "null in a required column").otherwise("repeated key")
+        tallies.append(flaws.select(F.concat(F.lit(f"{table.name}: "), rule).alias("rule")))
+    if tallies and (found := stack(*tallies).groupBy("rule").count().collect()):
         raise ConstraintError("; ".join(f"{rule} ({count})" for rule, count in sorted(found)))
 
 

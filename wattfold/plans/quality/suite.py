@@ -1,8 +1,10 @@
 """Named checks on models, and counting the failures of many of them at once."""
 
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,13 +121,20 @@ def quality_report(checks: Iterable[Check], models: Mapping[str, DataFrame]) ->
             tallies.append(_tally(violations, [check]))
         else:
             shared[check.model].append(check)
-    tallies += [_tally(models[model], group) for model, group in shared.items()]
+    tallies += [_tally(_suspects(models[model], group), group) for model, group in shared.items()]
     status = (
         F.when(F.col("failures") == 0, PASS).when(F.col("severity") == WARN, WARN).otherwise(FAIL)
     )
     return stack(*tallies).withColumn("status", status)
 
 
+def _suspects(rows: DataFrame, checks: list[Check]) -> DataFrame:
+    """The rows that matter to `checks`. As a filter, this lets a scan skip files without nulls."""
+    if any(check.bad_row is None for check in checks):
+        return rows
+    return rows.where(reduce(operator.or_, (check.bad_row for check in checks)))
+
+
 def _tally(rows: DataFrame, checks: list[Check]) -> DataFrame:
     results = (
         F.struct(

@@ -80,22 +80,32 @@ def _column_name(fuel: str) -> Column:
     return F.get("header", f"{fuel}_index").alias(f"{fuel}_column")
 
 
-def read_fuel_feed(fuel_feed: DataFrame) -> DataFrame:
-    """One row per usable line, with its wind and solar output and the columns they came from."""
+def parse_fuel_feed(fuel_feed: DataFrame) -> DataFrame:
+    """One row per line, with the columns of both `read_fuel_feed` and `unreadable_fuel_lines`."""
     measures = []
     for fuel in RENEWABLES:
         output = megawatts(F.get("cells", f"{fuel}_index"))
         measures += [_column_name(fuel), output.alias(f"{fuel}_mw")]
     lines = fuel_lines(resolve_fuel_columns(fuel_files(fuel_feed)))
-    return lines.where(F.isnotnull("ts")).select(*FUEL_LINE, "ts", *measures)
+    return lines.select(*FUEL_LINE, "ts", *measures, *_refusal())
+
+
+def read_fuel_feed(fuel_feed: DataFrame) -> DataFrame:
+    """One row per usable line, with its wind and solar output and the columns they came from."""
+    return parse_fuel_feed(fuel_feed).where(F.isnotnull("ts")).drop("line", "reason")
 
 
 def unreadable_fuel_lines(fuel_feed: DataFrame) -> DataFrame:
     """The lines that `read_fuel_feed` leaves out, as written, each with a `reason`."""
-    is_whole = F.size("cells") == F.size("header")
+    return fuel_lines(fuel_files(fuel_feed)).where(F.isnull("ts")).select(*FUEL_LINE, *_refusal())
+
+
+def _refusal() -> tuple[Column, Column]:
+    """An unusable `line` and its `reason`; both null on the others."""
+    is_whole, is_refused = F.size("cells") == F.size("header"), F.isnull("ts")
     reason = F.when(is_whole, "unreadable_time").otherwise("wrong_cell_count")
-    lines = fuel_lines(fuel_files(fuel_feed))
-    return lines.where(F.isnull("ts")).select(*FUEL_LINE, "line", reason.alias("reason"))
+    line = F.when(is_refused, F.col("line"))
+    return line.alias("line"), F.when(is_refused, reason).alias("reason")
 
 
 def check_fuel_files(fuel_feed: DataFrame) -> DataFrame:
