@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of, sql_settings
-from wattfold.session import cut_lineage, scratch_folder
+from wattfold.session import cut_lineage, scratch_folder, short_lived_steps
 from wattfold.sources.table import UNDATED, ConcurrentWriteError, Layout, Mark, Table
 
 COLUMNS = "ts timestamp, city string, value bigint"
@@ -182,6 +182,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(str(shared) in file for file in cut_lineage(spark.range(3)).inputFiles())
 
 
+def test_only_the_steps_of_a_block_are_released_with_it(spark):
+    lasting = cut_lineage(spark.range(3))
+    with short_lived_steps(spark):
+        files = cut_lineage(lasting).inputFiles()
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

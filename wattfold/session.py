@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattfold.sources.folder import WITHOUT_SUCCESS_FILE, Folder
+
 # No result depends on these settings; they make stored tables and streams cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +35,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived_steps")
+
 
 def build_session(
     app_name: str = "wattfold", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,14 +56,28 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below `spark.checkpoint.dir`, the folder that all executors share."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not is_single_process(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="wattfold-")
-        context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/wattfold/{label}-{uuid.uuid4().hex}"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_single_process(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(shared or _process_folder()).rstrip('/')}/wattfold/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _process_folder() -> str:
+    return tempfile.mkdtemp(prefix="wattfold-")
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that `cut_lineage` makes inside the block when it ends."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in made:
+            Folder(spark, path).remove()
 
 
 def cut_lineage(df: DataFrame, compression: str | None = None) -> DataFrame:
@@ -67,7 +87,8 @@ def cut_lineage(df: DataFrame, compression: str | None = None) -> DataFrame:
     planner a true size to judge broadcasts by.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path, compression=compression)
+    df.write.options(**WITHOUT_SUCCESS_FILE).parquet(path, compression=compression)
+    _SHORT_LIVED.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Write options for folders that nobody else looks at, and that therefore need no marker.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Names are relative to it."""
@@ -47,5 +50,9 @@ class Folder:
         if not self._fs.rename(self._path(name), self._path(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self._root.toString()}")
 
+    def remove(self) -> None:
+        """Delete the folder, which must be scratch that this run has made."""
+        self._fs.delete(self._root, True)
+
     def _path(self, name: str):
         return self._path_class(self._root, name)

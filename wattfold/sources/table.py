@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from wattfold.functions.temporal import utc_day
 from wattfold.operators.frames import stack, time_range
 from wattfold.operators.ranking import first_per_key
-from wattfold.sources.folder import Folder
+from wattfold.sources.folder import WITHOUT_SUCCESS_FILE, Folder
 
 # The partition of rows without a day. It sorts after every date.
 UNDATED = "undated"
@@ -247,7 +247,7 @@ class Table:
             rows = rows.hint("rebalance", *([_DAY_COLUMN] if layout.day_of else []))
         write = f"data/{tier}-{uuid.uuid4().hex}"
         writer = rows.sortWithinPartitions(*order).write.partitionBy(_DAY_COLUMN)
-        writer.parquet(f"{self.path}/{write}")
+        writer.options(**WITHOUT_SUCCESS_FILE).parquet(f"{self.path}/{write}")
         folders = self._folder.matching(f"{write}/{_DAY_COLUMN}=*")
         return Staged(folders, self._scan(folders, schema))
 

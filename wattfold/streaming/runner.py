@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattfold.operators.frames import stack
-from wattfold.session import cached
+from wattfold.session import cached, short_lived_steps
 from wattfold.settings import REPORTING_INTERVAL_SECONDS
 from wattfold.sources.store import Store
 from wattfold.sources.table import Mark
@@ -46,7 +46,8 @@ def start_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, which also brings a new query id.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write_batch(batch, Mark(f"{name}/{query_id}", batch_id))
+        with short_lived_steps(store.spark):
+            write_batch(batch, Mark(f"{name}/{query_id}", batch_id))
 
     query = (
         stream.writeStream.outputMode(output_mode)
