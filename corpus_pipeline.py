@@ -1,7 +1,7 @@
 """From raw documents to token ids, in five stages.
 
-Each stage takes the documents that the one before it kept, and all but the last return them with the
-columns they came with. An empty input gives an empty output, and extra columns are passed on.
+Each stage takes the documents that the one before it kept, and all but the last return them with
+the columns they came with. An empty input gives an empty output, and extra columns are passed on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from wattfold.llm.mixing import resample
 from wattfold.llm.queries import byte_pair_report, corpus_mixture
 from wattfold.llm.repeated_passages import remove_repeats
 from wattfold.llm.tables import read_table
-from wattfold.llm.tasks import materialize, unpack
+from wattfold.llm.tasks import unpack
+from wattfold.session import scratch_folder, short_lived_steps
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over `documents`. Each result is stored as Parquet and reread by the next stage."""
+    """All stages over `documents`. Each result is written as Parquet and reread by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with short_lived_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -116,7 +116,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, rng, tmp_path,
     ]
 
 
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
+@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.mixing_rates])
+def test_empty_tables(spark, tmp_path, job):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     write_labels(tmp_path, [])
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
+    assert rows_of(job(spark, str(tmp_path))) == []
