@@ -49,6 +49,19 @@ def test_a_marked_write_applies_once_per_writer(table, rows):
     assert rows_of(table.read(), "city", "value") == [("a", 0), ("a", 1), ("b", 0)]
 
 
+def test_two_runs_of_one_writer_cannot_both_append(spark, table, rows, monkeypatch):
+    stage, batch = table.stage, (rows((at(), "A", 1)), Mark("a", 0))
+
+    def overtaken(df):
+        Table(spark, table.path, table.layout).append(*batch)
+        return stage(df)
+
+    monkeypatch.setattr(table, "stage", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(*batch)
+    assert table.read().count() == 1
+
+
 def test_a_failed_write_shows_nothing(spark, table, rows):
     table.append(rows((at(), "A", 1)))
     value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("broken"))

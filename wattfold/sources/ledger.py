@@ -57,7 +57,7 @@ class Ledger:
         """
         if not days:
             self.table.rewrite((), lambda none: _booked(change(none.drop("weight")), 1), *marks)
-        elif not all(map(self.table.has_applied, marks)):
+        elif not self.table.has_applied(*marks):
             with cached(self.read_keys(keys, days)) as old:
                 corrections = self._net(stack(_booked(change(old), 1), _booked(old, -1)))
                 self.table.append(corrections, *marks)

@@ -177,10 +177,12 @@ class Table:
         """The last position that `writer` committed."""
         return self.version().marks.get(writer)
 
-    def has_applied(self, mark: Mark | None) -> bool:
-        """Whether the write carrying `mark` is committed already."""
-        reached = self.position(mark.writer) if mark else None
-        return reached is not None and reached >= mark.position
+    def has_applied(self, *marks: Mark | None) -> bool:
+        """Whether the write carrying `marks` is committed already; never if it has none."""
+        if not (marks and all(marks)):
+            return False
+        reached = self.version().marks
+        return all(writer in reached and reached[writer] >= position for writer, position in marks)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only its partitions `days`."""
@@ -256,12 +258,15 @@ class Table:
 
         Nothing is added if `marks` are all applied already.
         """
-        if marks and all(map(self.has_applied, marks)):
+        if self.has_applied(*marks):
             return self.read(days=())
         staged = self._staged(rows)
         if staged.folders or any(marks) or not self.exists():
             self._merge_full_tiers()
-            self._commit(self.version(), staged, *marks)
+            base = self.version()
+            if self.has_applied(*marks):
+                raise ConcurrentWriteError(f"another run has added the same rows to {self.path}")
+            self._commit(base, staged, *marks)
         return staged.rows
 
     def replace(self, rows: DataFrame | Staged) -> DataFrame:
@@ -278,7 +283,7 @@ class Table:
 
         Before its first write, a table without a declared schema has no rows and no columns.
         """
-        if marks and all(map(self.has_applied, marks)):
+        if self.has_applied(*marks):
             return
         base = self.version()
         old = base.folders_of(days)
