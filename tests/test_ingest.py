@@ -193,9 +193,8 @@ def test_a_landing_folder_is_ingested_as_its_files_arrive(spark, store, tmp_path
         [("grid", 1, "MAIN", 1, 1, 100), ("weather", 7, "Austin", 2, 0, None)],
     )
     assert store.raw(WEATHER).read().count() == 2
-    assert [
-        store.quarantine(name).read().count() for name in ("load_lines", "landed_files")
-    ] == [1, 1]
+    for name in ("load_lines", "landed_files"):
+        assert store.quarantine(name).read().count() == 1
 
 
 @pytest.mark.parametrize("commit", [1, 2, 3])

@@ -179,9 +179,8 @@ def test_temperature_bands_round_down_also_below_zero(result):
 
 def test_fleet_demand_sums_the_means_of_meters(result):
     draws = [(0, "M1", 1.0), (5, "M1", 3.0), (299, "M2", 5.0), (300, "M1", 4.0)]
-    readings = [
-        (at(s), meter, "Austin", kw) for s, meter, kw in draws
-    ] + [(at(), "M3", "Waco", 9.0)]
+    readings = [(at(s), meter, "Austin", kw) for s, meter, kw in draws]
+    readings += [(at(), "M3", "Waco", 9.0)]
     demand = result(
         "fleet_demand_and_strain", meter_telemetry=readings, grid_conditions=strained(0.9)
     )

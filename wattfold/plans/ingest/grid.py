@@ -30,8 +30,8 @@ PULL_ORDER = ("fetched_at", "pull_id")
 def join_load_fuel(load_feed: DataFrame, fuel_mix: DataFrame) -> DataFrame:
     """Mean load, wind and solar per pull and bin; `in_load` and `in_fuel` say which feed has it.
 
-    `fuel_mix` holds parsed lines. Stacking the feeds before averaging aligns them in the one shuffle
-    that averaging needs anyway.
+    `fuel_mix` holds parsed lines. Stacking the feeds before averaging aligns them in the one
+    shuffle that averaging needs anyway.
     """
     samples = stack(
         load_feed.withColumn("is_load", F.lit(True)),
