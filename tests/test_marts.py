@@ -200,6 +200,9 @@ def test_a_merge_follows_a_store_through_old_stamps_revisions_and_compaction(spa
     assert_rows(mart.read(), run_fct_demand_weather(spark, store.root))
     assert mart.table.changes_since(version)[1].count() <= 2
 
+    mart.catch_up(str(odd_dir))
+    assert_matches_twin(mart.read(), odd_dir, mart.mart.name)
+
 
 def test_the_least_negative_ratio_is_out_of_bounds(spark):
     grid = frame(spark, "grid_conditions", [(at(), "MAIN", load, 5e4) for load in (-1e-8, -0.0)])

@@ -1,6 +1,6 @@
 """Moving old readings out of a raw table and into a 5-minute archive."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ class TelemetryArchive:
     def retire(self, cutoff: datetime) -> None:
         """Move the readings before `cutoff` into the archive. Later days stay unopened."""
         self._add_parked()
-        last_day, is_old = cutoff.astimezone(UTC).date().isoformat(), F.col("ts") < cutoff
+        last_day = (cutoff.astimezone(UTC) - timedelta.resolution).date().isoformat()
+        is_old = F.col("ts") < cutoff
 
         def park_old(readings: DataFrame) -> DataFrame:
             old = readings.where(is_old).withColumn("bucket", time_bucket("ts"))

@@ -33,7 +33,8 @@ class Arrivals:
     """Numbered batches of what has arrived in the `inputs` of a data folder or a store.
 
     A batch is recorded before it is handed out, so after a stop it comes again with the same rows.
-    If rows that were handed out have been changed or removed since, the next batch starts over.
+    If rows that were handed out have been changed or removed since, or if they came from another
+    folder, the next batch starts over.
     """
 
     def __init__(self, store: Store, name: str, data_dir: str, inputs: Sequence[str]):
@@ -62,9 +63,10 @@ class Arrivals:
             name: table.appended_between(self._log.position(table.path), versions[name].number)
             for name, table in stored.items()
         }
-        marks = [Mark(_LAST_BATCH, number)]
+        marks = [Mark(_LAST_BATCH, number), Mark(self._data_dir, number)]
         marks += [Mark(table.path, versions[name].number) for name, table in stored.items()]
-        if not number or seen - files or None in appended.values():
+        is_new_source = self._log.position(self._data_dir) != number - 1
+        if is_new_source or seen - files or None in appended.values():
             seen, appended = set(), {name: version.folders for name, version in versions.items()}
             marks.append(Mark(_FIRST_BATCH, number))
         elif seen == files and not any(appended.values()):
