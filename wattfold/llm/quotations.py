@@ -165,19 +165,20 @@ def _parents(parsed: DataFrame) -> DataFrame:
 def _rank_chains(heirs: DataFrame) -> DataFrame:
     """(place, conversation, turn) along chains in which `conversation` starts as the predecessor.
 
-    Each pass follows the pointers a few hops on, so a chain of n messages takes log n passes.
+    Each pass follows the pointers a few hops on, so a chain of n messages takes log n passes. Only
+    messages that have not reached the start of their chain go into the next pass.
     """
-    ranks = materialize(heirs.select("place", "conversation", F.lit(1).cast("long").alias("turn")))
-    while True:
-        onward = ranks.toDF("conversation", "further", "steps")
+    pending = heirs.withColumns({"turn": F.lit(1).cast("long"), "is_open": F.lit(True)})
+    pending, settled = materialize(pending.select("place", "conversation", "turn", "is_open")), []
+    while not pending.isEmpty():
+        onward = stack(pending, *settled).toDF("conversation", "further", "steps", "goes_on")
         for _ in range(_HOPS_PER_PASS):
-            ranks = lookup_join(ranks, onward, ["conversation"], "left").select(
+            pending = lookup_join(pending, onward, ["conversation"], "left").select(
                 "place",
                 F.coalesce("further", "conversation").alias("conversation"),
                 (F.col("turn") + F.coalesce("steps", F.lit(0))).alias("turn"),
-                F.col("steps").isNotNull().alias("moved"),
+                F.coalesce("goes_on", F.lit(False)).alias("is_open"),
             )
-        advanced = materialize(ranks)
-        ranks = advanced.drop("moved")
-        if advanced.where("moved").isEmpty():
-            return ranks
+        advanced = materialize(pending)
+        pending, settled = advanced.where("is_open"), [*settled, advanced.where("NOT is_open")]
+    return stack(pending, *settled).drop("is_open")
