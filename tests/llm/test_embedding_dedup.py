@@ -23,7 +23,7 @@ def brute_force(rows: list[tuple], min_cosine: float) -> list[tuple]:
     ("size", "min_cosine", "plan"),
     [
         (64, 0.93, {}),
-        (64, 0.93, {"slice_rows": 40, "cell_rows": 20}),
+        (64, 0.93, {"slice_numbers": 40 * 64, "cell_rows": 20}),
         (5, 0.98, {"block_dimensions": 2, "cell_rows": 20}),
     ],
 )
@@ -39,6 +39,12 @@ def test_equals_brute_force(spark, size, min_cosine, plan):
     assert_rows(found, brute_force(rows, min_cosine))
 
 
+def test_a_tile_that_takes_several_steps(spark):
+    random = np.random.default_rng(4)
+    rows = [(i, vector, 1) for i, vector in enumerate(random.normal(size=(4_000, 8)).tolist())]
+    assert_rows(embedding_components(frame(spark, EMBEDDINGS, rows), 0.95, 4), brute_force(rows, 0.95))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]

@@ -6,10 +6,11 @@ block is range-joined by itself, and the union of those candidates is verified o
 
 A rotation first spreads the variance evenly over the blocks. The range join is a grid join: a vector
 lives in one cell per block and visits the higher neighbours that are in range. Crowded cells run in
-tiles (see `tiles`). A pair belongs to the first block that finds it, so no pair is ever shuffled.
+tiles (see `tiles`), which are swept along one more axis. A pair belongs to the first block that finds it, so no pair is ever shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,16 +24,17 @@ from pyspark.sql import functions as F
 from wattfold.llm.tasks import Portions, map_batches, map_groups, materialize
 from wattfold.llm.tiles import (
     TILE,
+    LinkSummary,
     deal_into_tiles,
     link_classes,
     node_of,
-    summarize_links,
     summary_schema,
     tile_sides,
 )
 from wattfold.operators.frames import lookup_join
 
-SLICE_ROWS = 1024
+# The vectors of a slice hold about so many numbers together.
+SLICE_NUMBERS = 2**19
 # A label's grid gains an axis each time its size doubles beyond this.
 CELL_ROWS = 4096
 # Unit vectors are rounded to multiples of 1 / _SCALE. All block distances are then exact integers,
@@ -45,7 +47,7 @@ def embedding_components(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     block_dimensions: int = 8,
-    slice_rows: int = SLICE_ROWS,
+    slice_numbers: int = SLICE_NUMBERS,
     cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for each row of `vec_id`, `embedding` and `label`.
@@ -76,6 +78,7 @@ def embedding_components(
     )
 
     blocks = _Blocks(min_cosine, block_dimensions)
+    slice_rows = F.ceil(slice_numbers / F.max(F.size("embedding")))
     tiles = deal_into_tiles(_place(items, blocks, cell_rows), slice_rows, F.xxhash64("node"))
     links = map_groups(tiles, TILE, partial(_link, blocks), summary_schema(tiles))
     joined = lookup_join(keyed.select("vec_id", "key"), link_classes(items, links), ["key"], "left")
@@ -161,23 +164,32 @@ def _cells_in_range(coordinates: np.ndarray, budget: float) -> pa.ListArray:
 def _link(blocks: _Blocks, tile: pa.RecordBatch) -> Portions:
     vectors, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
     coordinates, budget = blocks.split(vectors)
-    left, right, wanted = tile_sides(tile)
-    own = coordinates[block]
-    squares = _row_dots(own, own)
-    wanted &= own[left] @ (2 * own[right].T) - squares[right] >= squares[left, None] - budget
-    candidates = np.nonzero(wanted)
-
-    norms, links = np.sqrt(_row_dots(vectors, vectors)), [np.zeros((2, 0), np.int64)]
-    step = max(1, _NUMBERS_PER_STEP // vectors.shape[1])
-    for low in range(0, len(candidates[0]), step):
-        a, b = (side[index[low : low + step]] for side, index in zip((left, right), candidates))
-        for earlier in coordinates[:block]:
-            gap = earlier[a] - earlier[b]
-            is_new = _row_dots(gap, gap) > budget
-            a, b = a[is_new], b[is_new]
-        cosine = _row_dots(vectors[a], vectors[b]) / (norms[a] * norms[b])
-        links.append(np.stack([a, b])[:, cosine >= blocks.min_cosine])
-    yield summarize_links(tile, *np.concatenate(links, axis=1))
+    norms, summary = np.sqrt(_row_dots(vectors, vectors)), LinkSummary(tile)
+    for candidates in _pairs_in_range(tile, coordinates[block], budget):
+        steps = 1 + candidates.shape[1] * vectors.shape[1] // _NUMBERS_PER_STEP
+        for a, b in np.array_split(candidates, steps, axis=1):
+            for earlier in coordinates[:block]:
+                gap = earlier[a] - earlier[b]
+                is_new = _row_dots(gap, gap) > budget
+                a, b = a[is_new], b[is_new]
+            linked = _row_dots(vectors[a], vectors[b]) / (norms[a] * norms[b]) >= blocks.min_cosine
+            summary.add(a[linked], b[linked])
+    yield summary.rows()
+
+
+def _pairs_in_range(tile: pa.RecordBatch, points: np.ndarray, budget: float) -> Iterator[np.ndarray]:
+    """The tile's pairs of rows whose `points` are at most the root of `budget` apart, in portions."""
+    along, squares, reach = points[:, -1], _row_dots(points, points), math.sqrt(budget) + 1
+    left, right, is_one_slice = tile_sides(tile)
+    left, right = (rows[np.argsort(along[rows], kind="stable")] for rows in (left, right))
+    places, step = along[right], 1 + _NUMBERS_PER_STEP // len(tile)
+    for low in range(0, len(left), step):
+        own = left[low : low + step]
+        first, last = np.searchsorted(places, along[own[[0, -1]]] + [-reach, reach])
+        near = right[low if is_one_slice else first : last]
+        in_range = 2 * points[own] @ points[near].T - squares[near] >= squares[own, None] - budget
+        a, b = np.nonzero(in_range)
+        yield np.stack([own[a], near[b]])[:, (a < b) | (not is_one_slice)]
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:

@@ -23,11 +23,11 @@ from wattfold.llm.tasks import Portions, annotate, map_groups, materialize, unpa
 from wattfold.llm.text import text_slices
 from wattfold.llm.tiles import (
     TILE,
+    LinkSummary,
     deal_into_tiles,
     id_of,
     link_classes,
     node_of,
-    summarize_links,
     summary_schema,
     tile_sides,
 )
@@ -130,7 +130,9 @@ def _classes(
 
     def summarize(tile: pa.RecordBatch) -> Portions:
         a, b, _ = _verified_pairs(similarity, required, tile)
-        yield summarize_links(tile, a, b)
+        summary = LinkSummary(tile)
+        summary.add(a, b)
+        yield summary.rows()
 
     return link_classes(texts, map_groups(tiles, ("low", "high"), summarize, summary_schema(tiles)))
 
@@ -194,7 +196,8 @@ def _text_tiles(
 
 def _surviving_pairs(required: list[int], tile: pa.RecordBatch, band: int) -> np.ndarray:
     """The pairs of rows that pass the pruning, but for those that share a band before `band`."""
-    left, right, wanted = tile_sides(tile)
+    left, right, is_one_slice = tile_sides(tile)
+    wanted = (left[:, None] < right) | (not is_one_slice)
     signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
     for earlier in signatures.T[:band]:
         wanted &= earlier[left, None] != earlier[right]

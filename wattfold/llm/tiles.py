@@ -20,11 +20,12 @@ TILE = ("group", "low", "high")
 _NO_ID = 2**63 - 1
 
 
-def deal_into_tiles(members: DataFrame, slice_rows: int, draw: Column) -> DataFrame:
+def deal_into_tiles(members: DataFrame, slice_rows: int | Column, draw: Column) -> DataFrame:
     """Each row of `members` once per tile of its `group` that its slice is part of.
 
     Adds `slice`, chosen by the hash `draw`, and the tile's two slices `low` <= `high`. Any two rows
     of a group meet in exactly one tile, except two whose column `visitor` is true, which never do.
+    `slice_rows` may be an aggregate over the group.
     """
     visitor = F.col("visitor")
     residents, visitors = F.count_if(~visitor), F.count_if(visitor)
@@ -45,12 +46,10 @@ def deal_into_tiles(members: DataFrame, slice_rows: int, draw: Column) -> DataFr
     )
 
 
-def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two slices, and a matrix that is true once for each pair to compare."""
+def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows of a tile's two slices, and whether these are one and the same."""
     slices, low, high = tile["slice"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    left, right = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    wanted = left[:, None] < right if low == high else np.ones((len(left), len(right)), bool)
-    return left, right, wanted
+    return np.flatnonzero(slices == low), np.flatnonzero(slices == high), low == high
 
 
 def node_of(first_id: Column, key: Column) -> Column:
@@ -64,24 +63,36 @@ def id_of(node: Column) -> Column:
 
 
 def summary_schema(tiles: DataFrame) -> str:
-    """The schema of what `summarize_links` gives for these tiles."""
+    """The schema of a `LinkSummary` for these tiles."""
     node = tiles.schema["node"].dataType.simpleString()
     return f"node {node}, root {node}, links long"
 
 
-def summarize_links(tile: pa.RecordBatch, a: np.ndarray, b: np.ndarray) -> Sequence:
-    """(node, root, links) for the rows of a tile that the links from `a` to `b` touch.
+class LinkSummary:
+    """Takes in the links of a tile with `node` and `copies`, and keeps two numbers per row."""
 
-    `links` counts the `copies` of the partners, and `root` is one node of the row's component.
-    """
-    size, copies = len(tile), tile["copies"].to_numpy()
-    links = np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)
-    # Taking the least id as root lets the tiles of a dense group agree, which saves passes later.
-    by_id = np.argsort(tile["node"].field("id").to_numpy(), kind="stable")
-    rank = np.argsort(by_id)
-    roots = by_id[_least_connected(size, rank[a], rank[b])[rank]]
-    linked = np.flatnonzero(links)
-    return tile["node"].take(linked), tile["node"].take(roots[linked]), links[linked].astype("i8")
+    def __init__(self, tile: pa.RecordBatch):
+        # With the least id as root, the tiles of a dense group agree, which saves passes later.
+        by_id = np.argsort(tile["node"].field("id").to_numpy(), kind="stable")
+        self._nodes, self._copies = tile["node"].take(by_id), tile["copies"].to_numpy()[by_id]
+        self._ranks, self._roots = np.argsort(by_id), np.arange(len(tile))
+        self._links = np.zeros(len(tile), np.int64)
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Link each row of `a` with the same one of `b`."""
+        a, b = self._ranks[a], self._ranks[b]
+        np.add.at(self._links, a, self._copies[b])
+        np.add.at(self._links, b, self._copies[a])
+        while (apart := self._roots[a] != self._roots[b]).any():
+            a, b = self._roots[a[apart]], self._roots[b[apart]]
+            np.minimum.at(self._roots, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(onward := self._roots[self._roots], self._roots):
+                self._roots = onward
+
+    def rows(self) -> Sequence:
+        """(node, root, links) of the linked rows; `links` counts the copies of the partners."""
+        linked = np.flatnonzero(self._links)
+        return self._nodes.take(linked), self._nodes.take(self._roots[linked]), self._links[linked]
 
 
 def link_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -106,15 +117,3 @@ def link_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
             (F.col("root") == F.col("node")).alias("leads"),
         )
     )
-
-
-def _least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of 0 to `size - 1`, the least number that the edges connect it to."""
-    roots = np.arange(size)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(onward := roots[roots], roots):
-            roots = onward
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots
