@@ -15,7 +15,7 @@ SYLLABLES = {
     "fr": "é eau oi è ment que ç elle aux ier ai ê".split(),
 }
 # Names that the operators use for their own results and for steps on the way.
-CLASHING = "row added key node spans may_match _route _word score kept rate copies label a.b".split()
+CLASHING = "row added key node spans may_match _route score kept rate copies label a.b".split()
 
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:

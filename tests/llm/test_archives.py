@@ -25,14 +25,20 @@ def record(header: bytes, block: bytes) -> bytes:
 VERSION_1 = b"".join(
     [
         record(b"filedesc://one.arc 0.0.0.0 19960923142103 text/plain", b"1 0 Test\nURL\n"),
-        record(b"http://a.example/a b 192.0.2.1 19961104142103 text/html; charset=x", HTTP + TRICKY),
+        record(
+            b"http://a.example/a b 192.0.2.1 19961104142103 text/html; charset=x", HTTP + TRICKY
+        ),
         record(b"dns:a.example 192.0.2.53 199611041421 text/dns", b"a.example. A 192.0.2.1"),
         record(b"ftp://a.example/\xe9 0.0.0.0 19961104142105 no-type", b""),
     ]
 )
 RECORDS_2 = [
-    record(b"filedesc://two.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 two.arc", b"2 0 Test\n"),
-    record(b"http://b.example/ 192.0.2.2 20010101000001 text/html 200 abc - 90 two.arc", HTTP + TRICKY),
+    record(
+        b"filedesc://two.arc 0.0.0.0 20010101000000 text/plain 200 - - 0 two.arc", b"2 0 Test\n"
+    ),
+    record(
+        b"http://b.example/ 192.0.2.2 20010101000001 text/html 200 abc - 90 two.arc", HTTP + TRICKY
+    ),
 ]
 VERSION_2 = b"".join(map(gzip.compress, RECORDS_2))
 
@@ -46,7 +52,13 @@ def test_both_versions_give_equivalent_records(spark):
     records = parse_arc(archives(spark, VERSION_1, VERSION_2, None, b"")).toArrow()
     assert rows_of(records, "date", "record_type", "target_uri", "ip_address", "payload") == [
         ("1996-09-23T14:21:03Z", "warcinfo", None, None, b"1 0 Test\nURL\n"),
-        ("1996-11-04T14:21:00Z", "response", "dns:a.example", "192.0.2.53", b"a.example. A 192.0.2.1"),
+        (
+            "1996-11-04T14:21:00Z",
+            "response",
+            "dns:a.example",
+            "192.0.2.53",
+            b"a.example. A 192.0.2.1",
+        ),
         ("1996-11-04T14:21:03Z", "response", "http://a.example/a%20b", "192.0.2.1", TRICKY),
         ("1996-11-04T14:21:05Z", "resource", "ftp://a.example/%E9", None, b""),
         ("2001-01-01T00:00:00Z", "warcinfo", None, None, b"2 0 Test\n"),
@@ -61,7 +73,9 @@ def test_conversion_stores_a_payload_once(spark, tmp_path):
     huge = record(b"http://c.example/ - 20020101000000 text/html", HTTP + b"x" * 2**24)
     given = archives(spark, VERSION_2, VERSION_1 + huge)
     assert rows_of(convert_arc(given, str(tmp_path / "warc"))) == []
-    written = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz"))
+    written = b"".join(
+        gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.warc.gz")
+    )
     assert written.count(b"WARC/1.0\r\nWARC-Type: ") == 7 and written.endswith(b"\r\n\r\n")
 
     records = parse_warc(read_archives(spark, str(tmp_path / "warc"))).collect()
@@ -69,8 +83,9 @@ def test_conversion_stores_a_payload_once(spark, tmp_path):
     by_uri = {row.target_uri: row for row in records}
     first, revisit = by_uri["http://a.example/a%20b"], by_uri["http://b.example/"]
     digest = "sha1:" + base64.b32encode(hashlib.sha1(TRICKY).digest()).decode()
-    assert (first.record_type, first.payload, first.payload_digest) == ("response", TRICKY, digest)
-    assert (revisit.record_type, revisit.payload, revisit.payload_digest) == ("revisit", b"", digest)
+    assert first.payload_digest == revisit.payload_digest == digest
+    assert (first.record_type, first.payload) == ("response", TRICKY)
+    assert (revisit.record_type, revisit.payload) == ("revisit", b"")
     assert (revisit.refers_to, revisit.http_header) == (first.record_id, HTTP)
     assert len(by_uri["http://c.example/"].payload) == 2**24
 
@@ -95,8 +110,11 @@ def test_damage_is_reported_and_the_rest_converted(spark, tmp_path):
 
 def test_reader_notices_damaged_records(spark):
     header = b"WARC/1.1\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha1:%b\r\n" % (b"A" * 32)
-    content = b"junk\n" + header + b"Content-Length: 2\r\n\r\nab\r\n\r\n" + header + b"Content-Length: 9\r\n\r\nab"
-    problems = [("truncated", "resource"), ("unreadable header", None), ("wrong block digest", "resource")]
+    content = b"junk\n" + header + b"Content-Length: 2\r\n\r\nab\r\n\r\n"
+    content += header + b"Content-Length: 9\r\n\r\nab"
+    problems = [
+        ("truncated", "resource"), ("unreadable header", None), ("wrong block digest", "resource")
+    ]
     assert rows_of(parse_warc(archives(spark, content)), "problem", "record_type") == problems
 
 

@@ -33,7 +33,9 @@ def test_round_trip_packs_little_endian_ids(spark, vocabulary):
 def test_decoding_odd_lists(spark, vocabulary):
     lists = [None, [], [15496, None], [15496, 99_999], [-1], [127]]
     decoded = decode(frame(spark, "i int, token_ids array<int>", enumerate(lists)), vocabulary)
-    assert rows_of(decoded, "i", "decoded") == list(enumerate([b"", b"", None, None, None, b"\xc3"]))
+    assert rows_of(decoded, "i", "decoded") == list(
+        enumerate([b"", b"", None, None, None, b"\xc3"])
+    )
 
 
 def test_empty_table(spark, vocabulary):

@@ -12,7 +12,8 @@ def brute_force(rows: list[tuple], min_cosine: float) -> list[tuple]:
     ids, vectors, labels = (np.array(column) for column in zip(*rows))
     vectors = vectors.astype(np.float32).astype(np.float64)
     norms = np.linalg.norm(vectors, axis=1)
-    linked = (vectors @ vectors.T / np.outer(norms, norms) >= min_cosine) & (labels[:, None] == labels)
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    linked = (cosines >= min_cosine) & (labels[:, None] == labels)
     least = ids
     while not np.array_equal(onward := np.where(linked, least, ids.max()).min(axis=1), least):
         least = onward
@@ -42,7 +43,9 @@ def test_equals_brute_force(spark, size, min_cosine, plan):
 def test_a_tile_that_takes_several_steps(spark):
     random = np.random.default_rng(4)
     rows = [(i, vector, 1) for i, vector in enumerate(random.normal(size=(4_000, 8)).tolist())]
-    assert_rows(embedding_components(frame(spark, EMBEDDINGS, rows), 0.95, 4), brute_force(rows, 0.95))
+    assert_rows(
+        embedding_components(frame(spark, EMBEDDINGS, rows), 0.95, 4), brute_force(rows, 0.95)
+    )
 
 
 def test_odd_rows(spark):
@@ -50,7 +53,9 @@ def test_odd_rows(spark):
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (None, [1e30, 2e30], 1), (30, [1e-30, 2e-30], 1)]
+    rows += [
+        (31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (None, [1e30, 2e30], 1), (30, [1e-30, 2e-30], 1)
+    ]
     rows += [(None, [-1.0, -2.0], 1)]
     linked = [(30, 3, 30, True), (31, 3, 30, False), (31, 3, 30, False), (None, 3, 30, False)]
     found = embedding_components(with_clashing_columns(frame(spark, EMBEDDINGS, rows)))

@@ -71,7 +71,15 @@ def test_pairs_carry_their_exact_similarity(spark, corpus):
 
 def test_one_row_of_each_group_stays(spark, rng):
     text, other = prose(rng, 200), prose(rng, 200)
-    rows = [(5, text), (3, edited(rng, text, 1)), (None, text), (7, other), (7, other), (8, None), (9, None)]
+    rows = [
+        (5, text),
+        (3, edited(rng, text, 1)),
+        (None, text),
+        (7, other),
+        (7, other),
+        (8, None),
+        (9, None),
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

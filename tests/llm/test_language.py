@@ -45,7 +45,10 @@ def test_code_lengths_are_exact(spark, rng, examples, order):
     models = train_languages(documents(spark, examples), order)
     texts = [prose(rng, 30, "fr"), "", "e", prose(rng, 30) + " 日本\0" + prose(rng, 5, "de")]
     expected = [
-        [textbook_bits([row[1] for row in examples if row[2] == lang], text, order) for lang in models.trees]
+        [
+            textbook_bits([row[1] for row in examples if row[2] == lang], text, order)
+            for lang in models.trees
+        ]
         for text in texts
     ]
     assert models.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
@@ -56,10 +59,14 @@ def test_code_lengths_are_exact(spark, rng, examples, order):
 
 
 def test_predictions_and_rejections_on_odd_rows(spark, rng, examples):
-    models = train_languages(documents(spark, [*examples, (90, None, "xx"), (91, "no label", None)]))
+    models = train_languages(
+        documents(spark, [*examples, (90, None, "xx"), (91, "no label", None)])
+    )
     assert list(models.trees) == ["de", "en", "fr"]
     texts = [prose(rng, 5, "de"), prose(rng, 400_000, "fr"), "日本語の文章です。", "12 + 3", "", None]
-    docs = with_clashing_columns(documents(spark, [(i, text, "en") for i, text in enumerate(texts)]))
+    docs = with_clashing_columns(
+        documents(spark, [(i, text, "en") for i, text in enumerate(texts)])
+    )
     predicted = rows_of(identify_language(docs, models), "doc_id", "lang_pred", "score")
     assert predicted[:2] == [(0, "de", 1.0), (1, "fr", 1.0)]
     assert predicted[2][1] in models.trees
@@ -79,11 +86,13 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_nothing_to_learn_from(spark):
     models = train_languages(documents(spark, []))
     assert rows_of(identify_language(documents(spark, []), models)) == []
-    assert rows_of(identify_language(documents(spark, [(1, "text")]), models), "lang_pred") == [("und",)]
+    predicted = identify_language(documents(spark, [(1, "text")]), models)
+    assert rows_of(predicted, "lang_pred") == [("und",)]
 
 
 def test_training_sample_is_bounded_and_independent_of_partitioning(spark, rng):
-    rows = [("large", prose(rng, 20)[:100]) for _ in range(3_000)] + [("copies", "one text")] * 3_000
+    rows = [("large", prose(rng, 20)[:100]) for _ in range(3_000)]
+    rows += [("copies", "one text")] * 3_000
     examples = frame(spark, "label string, text string", rows)
     sample = rows_of(training_sample(examples, 20_000))
     assert sample == rows_of(training_sample(examples.repartition(3), 20_000))

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import frame, rows_of
-from wattfold.llm.mixing import fit_mixture, resample, tempered_source_weights, train_domains, with_rates
+from wattfold.llm.mixing import (
+    fit_mixture,
+    resample,
+    tempered_source_weights,
+    train_domains,
+    with_rates,
+)
 
 LABELLED = "text string, domain string"
 
@@ -51,7 +57,9 @@ def test_posteriors_are_sure_of_pure_texts_and_soft_on_mixed_ones(classifier, rn
 
 def test_expected_totals_meet_domain_and_source_targets(docs, classifier):
     weights = {"de": 3, "en": 4, "fr": 2, "unlearned": 5}
-    mixture = fit_mixture(docs, classifier, weights, {"hot": 1, "small": 1, None: 1, "absent": 9}, 0.9)
+    mixture = fit_mixture(
+        docs, classifier, weights, {"hot": 1, "small": 1, None: 1, "absent": 9}, 0.9
+    )
     by_domain, by_source, rates = expected_tokens(with_rates(docs, mixture))
     assert by_domain == pytest.approx([0.3, 0.4, 0.2], abs=2e-4)
     assert by_source == pytest.approx({"hot": 0.3, "small": 0.3, None: 0.3}, abs=2e-4)
@@ -99,7 +107,12 @@ def test_resampling_draws_whole_rows_independently_of_partitioning(docs, classif
 
 
 def test_source_weights_are_tempered(spark):
-    rows = [(1, "x" * 16, "en", "a"), (2, "x" * 9, "en", "b"), (3, "x" * 4, "en", None), (4, None, "en", "c")]
+    rows = [
+        (1, "x" * 16, "en", "a"),
+        (2, "x" * 9, "en", "b"),
+        (3, "x" * 4, "en", None),
+        (4, None, "en", "c"),
+    ]
     assert tempered_source_weights(documents(spark, rows), named_sources=1) == {"a": 4, None: 5}
 
 

@@ -18,7 +18,9 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(3)}
+    )
     return (
         len(words),
         sum(map(len, words)),
@@ -57,7 +59,9 @@ def test_unseen_good_texts_stay_and_spam_goes_whatever_the_length(spark, rng):
     model = fit_likelihood_ratio(docs.where("doc_id < 60"), docs)
     verdicts = rows_of(judge_quality(docs, model), "doc_id", "kept", "log_ratio")
     assert [kept for _, kept, _ in verdicts] == [True] * 120 + [False] * 20
-    assert verdicts == rows_of(judge_quality(docs.repartition(3), model), "doc_id", "kept", "log_ratio")
+    assert verdicts == rows_of(
+        judge_quality(docs.repartition(3), model), "doc_id", "kept", "log_ratio"
+    )
 
 
 def test_empty_table(spark):

@@ -13,7 +13,8 @@ def places(spark, rows: list[tuple]) -> list[tuple]:
 
 
 def test_quote_levels_and_attributions():
-    text = "Bo wrote:\n\n> Ann wrote:\r\n> > Is it\n>> on?\n> It is.\n\nGood, 2 > 1.\n> Bye\n  Ann said:\nno"
+    text = "Bo wrote:\n\n> Ann wrote:\r\n> > Is it\n>> on?\n> It is.\n\n"
+    text += "Good, 2 > 1.\n> Bye\n  Ann said:\nno"
     own, passages = parse_message(text)
     assert own == "Good, 2 > 1.\n\n  Ann said:\nno"
     quotes = [(level, sentences_of(words)) for level, words in passages if level]

@@ -33,11 +33,16 @@ def removal(docs, **options) -> list[tuple]:
     return rows_of(remove_repeats(docs, **options), "doc_id", "kept_bytes", "removed_spans")
 
 
-@pytest.mark.parametrize(("keep_first", "max_group"), [(True, 512), (False, 512), (True, 4), (False, 4)])
+@pytest.mark.parametrize(
+    ("keep_first", "max_group"), [(True, 512), (False, 512), (True, 4), (False, 4)]
+)
 def test_equals_brute_force(spark, rng, keep_first, max_group):
     passage, base, digits = prose(rng, 60, "fr"), prose(rng, 300, "de"), str(7**500)
     texts = [
-        *(f"{prose(rng, rng.randint(0, 40))} {passage} {prose(rng, rng.randint(0, 40))}" for _ in range(30)),
+        *(
+            f"{prose(rng, rng.randint(0, 40))} {passage} {prose(rng, rng.randint(0, 40))}"
+            for _ in range(30)
+        ),
         *(edited(rng, base, rng.randint(0, 5)) for _ in range(20)),
         *(f"a{digits[:199]}a", f"b{digits[:199]}b", f"c{digits[200:400]}c", digits[200:400]),
         *("x" * 201, "y" * 200, "z" * 5000, "ab " * 400, "é" * 150, None, "", "short"),

@@ -30,18 +30,23 @@ def test_equals_brute_force(spark, rng, vocabulary, library, rule):
     for doc_id in range(60):
         text = f"{prose(rng, 8, 'fr')} 日本語🙂 international {prose(rng, 8)}"
         cuts = sorted(rng.choices(range(len(text) + 1), k=rng.randint(0, 40)))
-        spans = [(f"s{i}", *span) for i, span in enumerate(zip(cuts, cuts[1:])) if rng.random() < 0.8]
+        spans = [
+            (f"s{i}", *span) for i, span in enumerate(zip(cuts, cuts[1:])) if rng.random() < 0.8
+        ]
         rows.append((doc_id, text, spans))
     counted = attribute_tokens(frame(spark, SECTIONED, rows), vocabulary, F.col("sections"), rule)
     results = rows_of(counted, "doc_id", "n_tokens", "n_unassigned", "sections")
     for (_, text, spans), (_, total, unassigned, sections) in zip(rows, results, strict=True):
         tokens = [section["tokens"] for section in sections]
         assert tokens == pytest.approx(brute_force(library, text, spans, rule))
-        assert total == len(library.encode_ordinary(text)) == pytest.approx(sum(tokens) + unassigned)
+        assert total == len(library.encode_ordinary(text))
+        assert total == pytest.approx(sum(tokens) + unassigned)
 
 
 def test_a_token_across_two_fields_is_counted_once(spark, vocabulary):
-    records = frame(spark, "title string, note string, body string", [("The inter", None, "national")])
+    records = frame(
+        spark, "title string, note string, body string", [("The inter", None, "national")]
+    )
     text, sections = join_fields("", **{name: F.col(name) for name in records.columns})
     counted = attribute_tokens(records.withColumn("text", text), vocabulary, sections).first()
     assert counted.n_tokens == 2
@@ -61,7 +66,9 @@ def test_odd_sections_are_put_in_order(spark, vocabulary):
 
 
 def test_paragraphs_of_odd_texts_add_up(spark, rng, vocabulary, library):
-    texts = [None, "", "\n\nlate start", "a\nb\n\nc", "a\nb\n\nc", prose(rng, 90_000).replace(".", "\n")]
+    texts = [
+        None, "", "\n\nlate start", "a\nb\n\nc", "a\nb\n\nc", prose(rng, 90_000).replace(".", "\n")
+    ]
     docs = documents(spark, [*enumerate(texts), (9, " " * 1_100_000)])
     counted = attribute_tokens(with_clashing_columns(docs), vocabulary)
     results = rows_of(counted, "doc_id", "n_tokens", "sections", "row")

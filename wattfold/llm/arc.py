@@ -1,8 +1,8 @@
 """Conversion of legacy ARC web archives, versions 1 and 2, to WARC.
 
-An ARC file is a version block followed by records: a header line, whose fields depend on the version,
-and as many bytes as that line declares. It lacks what WARC requires, so identifiers, ISO timestamps,
-record types and digests are synthesised, all of them the same on every run.
+An ARC file is a version block followed by records: a header line, whose fields depend on the
+version, and as many bytes as that line declares. It lacks what WARC requires, so identifiers, ISO
+timestamps, record types and digests are synthesised, all of them the same on every run.
 """
 
 import hashlib
@@ -88,8 +88,9 @@ def mark_revisits(
     key = F.when(is_eligible, F.col("payload_sha256"))
     ranks = [] if precedence is None else [precedence.isNull(), precedence]
     first = F.min(F.struct(*ranks, "date", "record_id"))["record_id"].alias("original")
-    originals = records.where(is_eligible).groupBy(key.alias("key")).agg(first, F.count("*").alias("n"))
-    noted = annotate(records, key, materialize(originals.where("n > 1").drop("n")))
+    alike = records.where(is_eligible).groupBy(key.alias("key"))
+    originals = alike.agg(first, F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    noted = annotate(records, key, materialize(originals))
 
     changes = {
         "record_type": F.lit("revisit"),
@@ -98,9 +99,8 @@ def mark_revisits(
         "payload": F.lit(b""),
     }
     is_repeat, row = F.col("original") != F.col("row.record_id"), F.col("row")
-    return unpack(
-        noted, **{name: F.when(is_repeat, new).otherwise(row[name]) for name, new in changes.items()}
-    )
+    columns = {name: F.when(is_repeat, new).otherwise(row[name]) for name, new in changes.items()}
+    return unpack(noted, **columns)
 
 
 def _records(stream: BinaryIO) -> Iterator[dict]:

@@ -1,9 +1,9 @@
 """Byte-level BPE as recursive SQL, run by an in-process DuckDB in each task.
 
 A word starts as one row per byte. Each step of the recursion joins neighbouring tokens to the merge
-table and contracts the word's leftmost pair of least rank, until no pair is left. Decoding joins ids
-to the vocabulary and concatenates them in order. Each distinct word of a batch is encoded once, and
-nothing is shuffled.
+table and contracts the word's leftmost pair of least rank, until no pair is left. Decoding joins
+ids to the vocabulary and concatenates them in order. Each distinct word of a batch is encoded once,
+and nothing is shuffled.
 
 The ids are those of tiktoken for any vocabulary that BPE training made, that is, one in which every
 token ranks after the two that it was merged from.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from wattfold.llm.arrays import expand_ranges, offsets_of, weighted_slices
+from wattfold.llm.arrays import expand_ranges, weighted_slices
 from wattfold.llm.tasks import Portions, share, with_fields
 from wattfold.llm.text import byte_lengths, flat_bytes, text_slices
 from wattfold.llm.vocabulary import Vocabulary
@@ -90,7 +90,7 @@ LONG_WORD_BYTES = 256
 _ROWS_PER_QUERY = 2**18
 # All bytes but those with which a white-space character can begin in UTF-8.
 _BEGINS_NO_SPACE = ~np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
-# Spark gives a task one core. Work comes in bounded portions, so DuckDB needs no folder to spill to.
+# Spark gives a task one core. Work comes in bounded portions, so DuckDB need not spill.
 _DUCKDB_SETTINGS = {"threads": 1, "temp_directory": ""}
 
 
@@ -246,7 +246,9 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def _join_lists(lists: pa.ListArray, picks: pa.Array, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+def _join_lists(
+    lists: pa.ListArray, picks: pa.Array, bounds: pa.Array | np.ndarray
+) -> pa.ListArray:
     """One list for each stretch of `picks` between two `bounds`: the picked lists end to end."""
     picked = lists.take(picks)
     return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)

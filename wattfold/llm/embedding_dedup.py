@@ -1,12 +1,14 @@
 """Near-duplicate embeddings by a pigeonhole join over subspaces. No link is missed.
 
-For unit vectors, cosine >= t means a squared distance of at most 2 - 2t. If the coordinates are split
-into blocks, at least one block holds no more than its proportional share of that budget. So each
-block is range-joined by itself, and the union of those candidates is verified on the whole vectors.
-
-A rotation first spreads the variance evenly over the blocks. The range join is a grid join: a vector
-lives in one cell per block and visits the higher neighbours that are in range. Crowded cells run in
-tiles (see `tiles`), which are swept along one more axis. A pair belongs to the first block that finds it, so no pair is ever shuffled.
+For unit vectors, cosine >= t means a squared distance of at most 2 - 2t. If the coordinates are
+split into blocks, at least one block holds no more than its proportional share of that budget. So
+each block is range-joined by itself, and the union of those candidates is verified on the whole
+vectors.
+
+A rotation first spreads the variance evenly over the blocks. The range join is a grid join: a
+vector lives in one cell per block and visits the higher neighbours that are in range. Crowded cells
+run in tiles (see `tiles`), which are swept along one more axis. A pair belongs to the first block
+that finds it, so no pair is ever shuffled.
 """
 
 import math
@@ -54,9 +56,9 @@ def embedding_components(
 
     Two rows are linked if their labels and dimensions are equal and their cosine, in double
     precision, is at least `min_cosine`. `component_id` is the least id that links lead to, and
-    `kept` marks the rows that have it. A null label, and a vector that is null, empty, zero or has a
-    null or non-finite component, links with nothing. Repeated rows link with each other. A row with
-    a null id is linked like any other, and kept only if its component has no id at all. Other
+    `kept` marks the rows that have it. A null label, and a vector that is null, empty, zero or has
+    a null or non-finite component, links with nothing. Repeated rows link with each other. A row
+    with a null id is linked like any other, and kept only if its component has no id at all. Other
     columns are ignored. The last three parameters shape the plan and never the result.
     """
     if not 0 < min_cosine < 1 or block_dimensions not in (1, 2, 4, 8, 16):
@@ -65,7 +67,8 @@ def embedding_components(
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = F.col("label").isNotNull() & finite & F.exists(vector, lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), "label", vector).alias(half) for half in ("upper", "lower"))
-    keyed = vectors.select("vec_id", "label", vector, F.when(usable, F.struct(*halves)).alias("key"))
+    key = F.when(usable, F.struct(*halves)).alias("key")
+    keyed = vectors.select("vec_id", "label", vector, key)
     items = materialize(
         keyed.where(F.col("key").isNotNull())
         .groupBy("key")
@@ -115,12 +118,13 @@ class _Blocks:
 
 
 def _place(items: DataFrame, blocks: _Blocks, cell_rows: int) -> DataFrame:
-    """Each item once per grid cell (`group`) of each block that it lives in or is a `visitor` to."""
+    """Each item once per block and grid cell (`group`) that it lives in or is a `visitor` to."""
     doublings = F.ceil(F.log2(F.count("*") / cell_rows))
     axes = F.greatest(F.lit(1), F.least(doublings, F.lit(min(blocks.dimensions, 8))))
     grids = materialize(items.groupBy("label").agg(axes.alias("axes")))
     carried = items.select("node", "copies", "label", "embedding").schema
-    schema = f"{carried.toNullable().toDDL()}, cells array<struct<block int, cell long, visitor boolean>>"
+    cells = "cells array<struct<block int, cell long, visitor boolean>>"
+    schema = f"{carried.toNullable().toDDL()}, {cells}"
     gridded = lookup_join(items, grids, ["label"]).select(*carried.names, "axes")
     placed = map_batches(gridded, partial(_find_cells, blocks), schema)
     placed = placed.select(*carried.names, F.inline("cells"))
@@ -177,8 +181,10 @@ def _link(blocks: _Blocks, tile: pa.RecordBatch) -> Portions:
     yield summary.rows()
 
 
-def _pairs_in_range(tile: pa.RecordBatch, points: np.ndarray, budget: float) -> Iterator[np.ndarray]:
-    """The tile's pairs of rows whose `points` are at most the root of `budget` apart, in portions."""
+def _pairs_in_range(
+    tile: pa.RecordBatch, points: np.ndarray, budget: float
+) -> Iterator[np.ndarray]:
+    """The tile's pairs of rows whose `points` have a squared distance of at most `budget`."""
     along, squares, reach = points[:, -1], _row_dots(points, points), math.sqrt(budget) + 1
     left, right, is_one_slice = tile_sides(tile)
     left, right = (rows[np.argsort(along[rows], kind="stable")] for rows in (left, right))

@@ -150,12 +150,13 @@ def _candidates(texts: DataFrame, slice_rows: int) -> DataFrame:
     shared = bands.groupBy("band", "values").agg(
         F.count("*").alias("size"), F.bit_xor("tag").alias("group"), F.min("tag").alias("mate")
     )
+    buckets = F.collect_list(F.struct("group", "band")).alias("buckets")
     memberships = (
         lookup_join(bands, shared.where("size > 1"), ["band", "values"])
         .groupBy("tag", "group", "mate")
         .agg(F.min("band").alias("band"))
         .groupBy("tag")
-        .agg(F.collect_list(F.struct("group", "band")).alias("buckets"), F.min("mate").alias("mate"))
+        .agg(buckets, F.min("mate").alias("mate"))
     )
     members = materialize(texts.select("*", tag).join(memberships, "tag"))
 

@@ -125,8 +125,8 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add `lang_pred`, its posterior `score` under equal priors, and its `bits_per_byte`.
 
     Only `text` is read, whole however long, and each row is judged alone. A tie goes to the first
-    language in alphabetical order. A text that is null or has no letter, and any text if no language
-    was learned, gets `und`, a score of 0 and null bits.
+    language in alphabetical order. A text that is null or has no letter, and any text if no
+    language was learned, gets `und`, a score of 0 and null bits.
     """
     shared = share(docs, models)
     schema = "lang_pred string, score double, bits_per_byte double"

@@ -1,17 +1,18 @@
 """Mixing a corpus to target weights when a document's domain is only known as a probability.
 
-A naive Bayes classifier, learned from a labelled table, gives each document a posterior over domains.
-A document that is drawn `rate` times adds `rate * tokens * posterior` to the expected tokens of the
-domains. Projected gradient descent finds rates from 0 to a maximum whose expected totals are nearest
-to the targets in the least-squares sense. Sources join in as memberships that are certain.
-
-A gradient step moves a rate by a linear function of the document's memberships. So the whole solution
-is the short list of steps: each pass replays it on a table of memberships and sums one vector per
-task, and no rate is ever stored, shuffled or collected.
+A naive Bayes classifier, learned from a labelled table, gives each document a posterior over
+domains. A document that is drawn `rate` times adds `rate * tokens * posterior` to the expected
+tokens of the domains. Projected gradient descent finds rates from 0 to a maximum whose expected
+totals are nearest to the targets in the least-squares sense. Sources join in as memberships that
+are certain.
+
+A gradient step moves a rate by a linear function of the document's memberships. So the whole
+solution is the short list of steps: each pass replays it on a table of memberships and sums one
+vector per task, and no rate is ever stored, shuffled or collected.
 """
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -101,7 +102,7 @@ class Mixture:
         return np.hstack([posteriors, np.eye(len(self.sources) + 1)[source_index]])
 
     def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay the descent: each step has a momentum and a direction, and ends in a projection."""
+        """Replay the descent: a step has a momentum and a direction, and ends in a projection."""
         rates = before = np.full(len(memberships), self.start)
         for momentum, direction in self.steps:
             moved = rates + momentum * (rates - before) + memberships @ direction
@@ -122,8 +123,9 @@ def fit_mixture(
 
     Weights are relative. A learned domain without one gets no tokens, and so do unnamed sources
     unless None has a weight. Weights of domains that were not learned and of absent sources are
-    ignored. The descent covers all rows and ends when each total is within `tolerance` of the budget.
-    If no rates up to `max_rate` reach the targets, it ends at the closest ones with a warning.
+    ignored. The descent covers all rows and ends when each total is within `tolerance` of the
+    budget. If no rates up to `max_rate` reach the targets, it ends at the closest ones with a
+    warning.
     """
     source_weights = source_weights or {None: 1.0}
     if min(budget, max_rate) <= 0 or min([*domain_weights.values(), *source_weights.values()]) < 0:
@@ -151,11 +153,13 @@ def fit_mixture(
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add `n_tokens`, the domain `posteriors`, the `rate` and `copies`, the rate rounded by lot.
 
-    The lot is a hash of `seed`, `doc_id` and `text`, so repeated rows get the same number of copies.
-    A text that is null or has no word has a rate of 0. A null `source` counts as an unnamed one.
+    The lot is a hash of `seed`, `doc_id` and `text`, so repeated rows get the same number of
+    copies. A text that is null or has no word has a rate of 0. A null `source` counts as an unnamed
+    one.
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    rated = _describe(docs.select(F.struct("*").alias("row"), "text", "source", lot.alias("lot")), mixture)
+    packed = docs.select(F.struct("*").alias("row"), "text", "source", lot.alias("lot"))
+    rated = _describe(packed, mixture)
     added = {name: F.col(name) for name in ("n_tokens", "posteriors", "rate")}
     return unpack(rated, **added, copies=F.floor(F.col("rate") + F.col("lot")).cast("int"))
 
@@ -237,8 +241,12 @@ def _expected_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
     return (tokens * mixture.rates(memberships)) @ memberships
 
 
-def _total(members: DataFrame, vector_of, size: int) -> np.ndarray:
+def _total(
+    members: DataFrame, vector_of: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
     """The sum over all batches of the vector of `size` numbers that `vector_of` gives for each."""
-    parts = map_batches(members, lambda batch: [(np.arange(size), vector_of(batch))], "i long, x double")
+    parts = map_batches(
+        members, lambda batch: [(np.arange(size), vector_of(batch))], "i long, x double"
+    )
     sums = parts.groupBy("i").agg(F.sum("x").alias("x")).toArrow()
     return np.bincount(sums["i"].to_numpy(), sums["x"].to_numpy(), size).astype(float)

@@ -77,7 +77,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of each paragraph, which add up to `doc_tokens`. An empty text is one paragraph."""
+    """Each paragraph's tokens, which add up to `doc_tokens`. An empty text is one paragraph."""
     counted = attribute_tokens(read_table(spark, data_dir, "documents"), load_vocabulary())
     return counted.select("doc_id", "n_tokens", F.posexplode("sections")).select(
         "doc_id",

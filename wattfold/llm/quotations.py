@@ -31,7 +31,7 @@ _HOPS_PER_PASS = 3
 
 
 def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
-    """A message without its quotes, and its passages as (quote level, words), level 0 being its own.
+    """A message without its quotes, and its passages as (quote level, words); 0 is its own.
 
     A line's level is its number of leading `>`. A passage is a run of lines of one level without a
     blank one. A line like "Ann wrote:" that introduces a deeper level belongs to neither.
@@ -58,7 +58,7 @@ def sentences_of(passage: str) -> list[str]:
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Each message's place in a conversation, from `message_id`, `thread`, `sent`, `author`, `text`.
+    """Put rows of `message_id`, `thread`, `sent`, `author` and `text` into conversations.
 
     Returns these columns, `text` without quotes, with `parent_id`, `conversation` and `turn`.
 
@@ -68,8 +68,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     earliest reply continues its parent's conversation, and any other opens a new one at turn 0.
     `conversation` is the (sent, id, digest) of the opening message.
 
-    Messages are ordered by `sent`, with null first, then by id and by a digest. The null thread is a
-    thread, a null text is empty, and repeated rows are one message. Other columns are ignored.
+    Messages are ordered by `sent`, with null first, then by id and by a digest. The null thread is
+    a thread, a null text is empty, and repeated rows are one message. Other columns are ignored.
     """
     digest = F.xxhash64(F.to_json(F.struct("thread", "author")), "text").alias("digest")
     place = F.struct("sent", F.col("message_id").alias("id"), digest).alias("place")
@@ -81,7 +81,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     )
     parsed = materialize(parsed)
     parents = materialize(_parents(parsed))
-    heirs = parents.groupBy(F.col("parent").alias("conversation")).agg(F.min("place").alias("place"))
+    heirs = parents.groupBy("parent").agg(F.min("place")).toDF("conversation", "place")
 
     facts = stack(parsed.drop("written", "quoted"), parents, _rank_chains(heirs))
     known = (F.first(name, ignorenulls=True).alias(name) for name in facts.columns[1:])
@@ -156,10 +156,11 @@ def _parents(parsed: DataFrame) -> DataFrame:
     # From the outside in, each level was answered by the one around it.
     chain = F.sort_array(F.collect_list(F.struct("level", "original")))["original"]
     chains = levels.groupBy("place").agg(F.array_prepend(chain, F.col("place")).alias("chain"))
-    links = chains.select("chain", F.posexplode("chain").alias("depth", "parent")).where("depth > 0")
+    links = chains.select("chain", F.posexplode("chain").alias("depth", "parent"))
     links = links.select(F.get("chain", F.col("depth") - 1).alias("place"), "depth", "parent")
+    links = links.where("depth > 0 AND parent < place")
     nearest = F.max(F.struct(-F.col("depth"), "parent"))["parent"]
-    return links.where("parent < place").groupBy("place").agg(nearest.alias("parent"))
+    return links.groupBy("place").agg(nearest.alias("parent"))
 
 
 def _rank_chains(heirs: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ One suffix array over the whole corpus would shuffle many bytes per byte of text
 independent parts. Equal windows have the same content-defined anchor (see `suffixes`), and so:
 
 1. Only anchors are shuffled at first. A window whose anchor occurs once cannot repeat.
-2. The bytes around the other anchors are fetched and grouped by anchor. Each task sorts the suffixes
-   of some whole groups and derives their LPF from the previous and next smaller positions.
+2. The bytes around the other anchors are fetched and grouped by anchor. Each task sorts the
+   suffixes of some whole groups and derives their LPF from the previous and next smaller positions.
 3. In a group that is too large for that, equal stretches are folded into their first, and the rest
    is regrouped by longer anchors, at last by the window itself.
 
@@ -55,9 +55,9 @@ def remove_repeats(
     """Add `removed_spans`, the maximal runs of removed UTF-8 bytes, and the rest as `kept_bytes`.
 
     A byte is removed if a string of `min_length` bytes covers it that also starts earlier: in a
-    document with a smaller `doc_id` or in the same one. Without `keep_first` the earliest occurrence
-    goes too. Matches may overlap, never cross documents, and are judged on the input. With
-    `whole_characters`, runs shrink to character boundaries, so that the rest is valid UTF-8.
+    document with a smaller `doc_id` or in the same one. Without `keep_first` the earliest
+    occurrence goes too. Matches may overlap, never cross documents, and are judged on the input.
+    With `whole_characters`, runs shrink to character boundaries, so that the rest is valid UTF-8.
 
     A null text counts as empty. A null id comes after all others, and different texts with one id
     are ordered by their hash. Rows that repeat both id and text are equally early: they all keep
@@ -155,7 +155,8 @@ def _fetch(window: int, batch: pa.RecordBatch) -> Portions:
     for low in range(0, len(wanted), 2**13):
         row = owners[low : low + 2**13]
         start, windows, anchor, crowded = wanted[low : low + len(row)].flatten()
-        content = _substrings(data, offsets[row] + start.to_numpy(), windows.to_numpy() + window - 1)
+        lengths = windows.to_numpy() + window - 1
+        content = _substrings(data, offsets[row] + start.to_numpy(), lengths)
         yield batch["key"].take(row), start, windows, anchor, crowded, content
 
 
@@ -190,7 +191,8 @@ def _match(window: int, stretches: pa.RecordBatch) -> Portions:
     first = run_starts(owner, is_later, is_repeated)
     last = np.append(first[1:], len(owner)) - 1
     first, last = first[is_repeated[first]], last[is_repeated[first]]
-    yield stretches["key"].take(owner[first]), in_text[first], in_text[last] + window, is_later[first]
+    texts = stretches["key"].take(owner[first])
+    yield texts, in_text[first], in_text[last] + window, is_later[first]
 
 
 def _cut_out(whole_characters: bool, batch: pa.StructArray) -> Portions:

@@ -17,7 +17,8 @@ _BASE = 0x9E3779B97F4A7C15
 def suffix_array(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes at `starts` by their first `depth` bytes, and its LCP array.
 
-    `lcp[i]` is the common prefix, up to `depth`, of the i-th suffix in that order and the one before.
+    `lcp[i]` is the common prefix, up to `depth`, of the i-th suffix in that order and the one
+    before.
     """
     prefixes = sliding_window_view(data, depth)[starts]
     order = np.argsort(prefixes.view(f"V{depth}").ravel(), kind="stable")
@@ -32,8 +33,9 @@ def longest_previous_factors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix, its longest match with one at a smaller position, and which one that is.
 
-    Inputs and results are in suffix order. The best earlier match is always the previous or the next
-    entry with a smaller position (Crochemore and Ilie, 2008). Lengths under `floor` are given as 0.
+    Inputs and results are in suffix order. The best earlier match is always the previous or the
+    next entry with a smaller position (Crochemore and Ilie, 2008). Lengths under `floor` are given
+    as 0.
     """
     before, left = _previous_smaller(positions, lcp, floor)
     after, right = _previous_smaller(positions[::-1], np.append(0, lcp[:0:-1]), floor)
@@ -45,10 +47,11 @@ def longest_previous_factors(
 def _previous_smaller(
     positions: np.ndarray, lcp: np.ndarray, floor: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The previous entry with a smaller position, by pointer jumping, and the least LCP up to it."""
+    """The previous entry with a smaller position, by pointer jumping, and the LCP with it."""
     nearest, common = np.arange(len(positions)) - 1, lcp.copy()
     rows = np.arange(len(positions))
-    while len(rows := rows[(common[rows] >= floor) & (positions[nearest[rows]] >= positions[rows])]):
+    while len(rows):
+        rows = rows[(common[rows] >= floor) & (positions[nearest[rows]] >= positions[rows])]
         via = nearest[rows]
         common[rows], nearest[rows] = np.minimum(common[rows], common[via]), nearest[via]
     return nearest, common

@@ -138,7 +138,8 @@ def annotate(df: DataFrame, key: Column, notes: DataFrame) -> DataFrame:
 
 def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The fields of the struct `row` as columns, with `added` replacing or following them."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in packed.select("row.*").columns}
+    names = packed.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
     columns |= {name.lower(): column.alias(name) for name, column in added.items()}
     return packed.select(*columns.values())
 

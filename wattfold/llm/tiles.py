@@ -36,9 +36,11 @@ def deal_into_tiles(members: DataFrame, slice_rows: int | Column, draw: Column)
     )
     sizes = materialize(sizes.where("home > 0 AND rows > 1").drop("rows"))
     home, away, own, other = map(F.col, ("home", "away", "slice", "other"))
+    # The visitors' slices are numbered after those of the residents.
+    drawn = F.when(visitor, home + F.pmod(draw, away)).otherwise(F.pmod(draw, home))
     return (
         lookup_join(members, sizes, ["group"])
-        .withColumn("slice", F.when(visitor, home + F.pmod(draw, away)).otherwise(F.pmod(draw, home)))
+        .withColumn("slice", drawn)
         .withColumn("last", F.when(visitor, home).otherwise(home + away) - 1)
         .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
@@ -98,8 +100,8 @@ class LinkSummary:
 def link_classes(items: DataFrame, summaries: DataFrame) -> DataFrame:
     """(key, n_links, class_id, leads) for each of `items` that has a copy or a link.
 
-    `items` has `node` and `copies`. `class_id` is the least id that links lead to, and `leads` marks
-    the one item of a class that holds it.
+    `items` has `node` and `copies`. `class_id` is the least id that links lead to, and `leads`
+    marks the one item of a class that holds it.
     """
     summaries = materialize(summaries)
     facts = stack(

@@ -23,6 +23,7 @@ RULES = ("largest_overlap", "first_character", "proportional")
 PARAGRAPHS = r"(?P<lead>\A[^\n]*\n*)|(?P<body>[^\n]+\n*)"
 
 _SECTION = pa.struct([("name", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])
+_SECTIONS = "array<struct<name: string, start: long, stop: long>>"
 _COUNTS = (
     "n_tokens long, n_unassigned double, "
     "sections array<struct<name: string, start: long, stop: long, tokens: double, crossing: long>>"
@@ -55,7 +56,7 @@ def attribute_tokens(
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
     tokenizer = share(docs, _Tokenizer(vocabulary))
     pattern = regex.compile(sections) if isinstance(sections, str) else None
-    given = [] if pattern else [sections.cast("array<struct<name: string, start: long, stop: long>>")]
+    given = [] if pattern else [sections.cast(_SECTIONS)]
 
     def count(batch: pa.StructArray) -> Portions:
         for rows in weighted_slices(byte_lengths(batch.field(0)) + 1, SLICE_BYTES):
@@ -67,13 +68,13 @@ def attribute_tokens(
 
 
 def join_fields(separator: str, **fields: Column) -> tuple[Column, Column]:
-    """Fields as the one text that a model reads, and their sections in it. Null fields are empty."""
+    """Fields as the one text that a model reads, and their sections. Null fields are empty."""
     values = [F.coalesce(field.cast("string"), F.lit("")) for field in fields.values()]
     sections = []
     for index, (name, value) in enumerate(zip(fields, values)):
         start = sum(map(F.length, values[:index]), F.lit(index * len(separator)))
-        stop = start + F.length(value)
-        sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), stop.alias("stop")))
+        span = start.alias("start"), (start + F.length(value)).alias("stop")
+        sections.append(F.struct(F.lit(name).alias("name"), *span))
     return F.concat_ws(separator, *values), F.array(*sections)
 
 
@@ -81,7 +82,9 @@ class _Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         self._words = regex.compile(vocabulary.pattern)
         self._for_texts, self._for_one_word = (
-            tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+            tiktoken.Encoding(
+                "own", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+            )
             for pattern in (vocabulary.pattern, r"(?s).+")
         )
         self._sizes = np.zeros(max(vocabulary.ranks.values()) + 1, np.int64)
@@ -136,7 +139,11 @@ def _attribute(tokenizer: _Tokenizer, texts: pa.Array, sections: pa.ListArray, r
 
 
 def _allocate(
-    token_starts: np.ndarray, token_stops: np.ndarray, starts: np.ndarray, stops: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_stops: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each section's tokens and crossing tokens, by an interval join of two ordered lists."""
     first = np.searchsorted(token_stops, starts, "right")

@@ -8,7 +8,6 @@ from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattfold.llm.archives import gzip_member, parse_archives, read_declared, write_members
 from wattfold.llm.arrays import weighted_slices
@@ -57,8 +56,8 @@ def write_warc(
 ) -> None:
     """Write rows with the `RECORD_COLUMNS` to `.warc.gz` files in a folder that does not yet exist.
 
-    Null fields are left out, control characters in a field are percent-encoded, and a null header or
-    payload is empty. Length and block digest are computed. Other columns are ignored.
+    Null fields are left out, control characters in a field are percent-encoded, and a null header
+    or payload is empty. Length and block digest are computed. Other columns are ignored.
     """
 
     def compress(batch: pa.RecordBatch) -> Portions:
@@ -102,7 +101,7 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
-    """The named fields up to the blank line, by lower-case name. Indented lines continue a field."""
+    """The fields up to the blank line, by lower-case name. An indented line continues one."""
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and name:
