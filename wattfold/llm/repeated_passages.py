@@ -103,7 +103,8 @@ def _repeats(texts: DataFrame, window: int, max_group: int) -> DataFrame:
         if crowded.isEmpty():
             break
         firsts, copies = _fold_equal(crowded, window)
-        folded.append(copies)
+        # Spark spreads the hot keys of a join only in a stage that reads no other shuffle.
+        folded.append(materialize(copies))
         if longer is None:
             sortable.append(firsts)
         else:
