@@ -19,19 +19,25 @@ from wattfold.session import cut_lineage
 # Task code yields its results in portions: one array for each field of the declared schema.
 Portions = Iterable[Sequence]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OUTPUT_BATCH_BYTES = 2**16
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, and let Spark release the shuffles that led to it."""
     conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: conf.get(name) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            conf.set(name, value)
         return cut_lineage(df, compression="zstd")
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def share(df: DataFrame, model: object) -> Broadcast:
