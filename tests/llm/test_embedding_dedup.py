@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
-from wattfold.llm.embedding_dedup import embedding_components
+from wattfold.llm.embedding_dedup import _Blocks, embedding_components
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 
@@ -48,6 +48,29 @@ def test_a_tile_that_takes_several_steps(spark):
     )
 
 
+@pytest.mark.parametrize(("size", "min_cosine"), [(64, 0.93), (100, 0.9999), (3, 0.5)])
+def test_coding_loses_no_pair_right_at_the_threshold(spark, size, min_cosine):
+    random = np.random.default_rng(5)
+    rows = []
+    for label in range(150):
+        first, across = np.linalg.qr(random.normal(size=(size, 2)))[0].T
+        cosine = min_cosine + (1e-6 if label % 2 else -1e-6)
+        second = cosine * first + (1 - cosine**2) ** 0.5 * across
+        rows += [(2 * label, first.tolist(), label), (2 * label + 1, second.tolist(), label)]
+    found = embedding_components(frame(spark, EMBEDDINGS, rows), min_cosine)
+    assert rows_of(found, "vec_id", "n_links") == [(i, label % 2) for i, _, label in rows]
+
+
+def test_vectors_whose_codes_are_clipped(spark):
+    blocks, random = _Blocks(0.93, 8), np.random.default_rng(6)
+    # The direction that the rotation turns into its first axis.
+    centre = np.sign(blocks.encode(np.eye(64))[:, 0])
+    vectors = centre + random.normal(size=(200, 64)) * (1 / 0.93 - 1) ** 0.5
+    assert (blocks.encode(vectors)[:, 0] == 127).all()
+    rows = [(i, vector, 1) for i, vector in enumerate(vectors.tolist())]
+    assert_rows(embedding_components(frame(spark, EMBEDDINGS, rows)), brute_force(rows, 0.93))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]

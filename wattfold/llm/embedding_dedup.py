@@ -9,6 +9,9 @@ A rotation first spreads the variance evenly over the blocks. The range join is
 vector lives in one cell per block and visits the higher neighbours that are in range. Crowded cells
 run in tiles (see `tiles`), which are swept along one more axis. A pair belongs to the first block
 that finds it, so no pair is ever shuffled.
+
+What goes to all those cells is a code of one byte per coordinate, with the budget widened by what
+rounding can add. A vector itself is fetched only into tiles where its code is close to another.
 """
 
 import math
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.llm.tasks import Portions, map_batches, map_groups, materialize
+from wattfold.llm.text import flat_bytes
 from wattfold.llm.tiles import (
     TILE,
     LinkSummary,
@@ -39,10 +43,14 @@ from wattfold.operators.frames import lookup_join
 SLICE_NUMBERS = 2**19
 # A label's grid gains an axis each time its size doubles beyond this.
 CELL_ROWS = 4096
-# Unit vectors are rounded to multiples of 1 / _SCALE. All block distances are then exact integers,
-# so every task agrees on which block owns a pair.
-_SCALE = 2**15
+# A coordinate of average size is coded as so many steps. Distances between codes are integers that
+# single precision holds exactly, so every task agrees on which block owns a pair.
+_SCALE = 32
+# Rounding two coordinates widens their gap by one step at most; the rest covers floating point.
+_ROUNDING = 1.001
 _NUMBERS_PER_STEP = 2**19
+# An item's place in a tile.
+_SEAT = ("key", "block", "slice", *TILE)
 
 
 def embedding_components(
@@ -81,9 +89,12 @@ def embedding_components(
     )
 
     blocks = _Blocks(min_cosine, block_dimensions)
-    slice_rows = F.ceil(slice_numbers / F.max(F.size("embedding")))
-    tiles = deal_into_tiles(_place(items, blocks, cell_rows), slice_rows, F.xxhash64("node"))
-    links = map_groups(tiles, TILE, partial(_link, blocks), summary_schema(tiles))
+    slice_rows = F.ceil(slice_numbers / F.max(F.length("code")))
+    tiles = deal_into_tiles(_place(items, blocks, cell_rows), slice_rows, F.xxhash64("key"))
+    seats = tiles.select(*_SEAT).schema.toNullable().toDDL()
+    wanted = materialize(map_groups(tiles, TILE, partial(_screen, blocks), seats))
+    fetched = lookup_join(wanted, items.drop("label"), ["key"])
+    links = map_groups(fetched, TILE, partial(_link, blocks), summary_schema(fetched))
     joined = lookup_join(keyed.select("vec_id", "key"), link_classes(items, links), ["key"], "left")
     component = F.coalesce("class_id", "vec_id")
     return joined.select(
@@ -99,51 +110,55 @@ class _Blocks:
     min_cosine: float
     dimensions: int
 
-    def split(self, vectors: np.ndarray) -> tuple[np.ndarray, float]:
-        """The rotated unit vectors as (block, row, coordinate), and a block's squared range."""
+    def budget(self, coordinates: int) -> int:
+        """The share that so many coordinates have in the squared distance of linked codes."""
+        return int(coordinates * (_SCALE * math.sqrt(2 - 2 * self.min_cosine) + _ROUNDING) ** 2)
+
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """The rotated unit vectors in bytes. Clipping a coordinate never widens a gap."""
         rows, size = vectors.shape
         padded = max(self.dimensions, 1 << (size - 1).bit_length())
         signs = [(xxhash.xxh32_intdigest(b"", seed=axis) & 2) - 1 for axis in range(size)]
         # Unlike a plain sum, a running sum adds in the same order whatever the batch looks like.
         norms = np.sqrt(np.cumsum(vectors * vectors, axis=1)[:, -1:])
         rotated = np.zeros((padded, rows))
-        rotated[:size] = (np.round(vectors / norms * _SCALE) * signs).T
+        rotated[:size] = (vectors / norms * signs).T
         # The Walsh-Hadamard transform rotates, and stretches all lengths by the root of `padded`.
         for level in range(padded.bit_length() - 1):
             upper, lower = rotated.reshape(2**level, 2, -1).swapaxes(0, 1)
             upper[:], lower[:] = upper + lower, upper - lower
-        distance = _SCALE * math.sqrt(2 - 2 * self.min_cosine) + math.sqrt(size) + 1
-        blocks = rotated.reshape(-1, self.dimensions, rows).swapaxes(1, 2)
-        return np.ascontiguousarray(blocks), self.dimensions * distance**2
+        return np.clip(np.round(rotated.T * _SCALE), -127, 127).astype(np.int8, order="C")
 
 
 def _place(items: DataFrame, blocks: _Blocks, cell_rows: int) -> DataFrame:
-    """Each item once per block and grid cell (`group`) that it lives in or is a `visitor` to."""
+    """Each `code` once per block and grid cell (`group`) that it lives in or is a `visitor` to."""
     doublings = F.ceil(F.log2(F.count("*") / cell_rows))
     axes = F.greatest(F.lit(1), F.least(doublings, F.lit(min(blocks.dimensions, 8))))
     grids = materialize(items.groupBy("label").agg(axes.alias("axes")))
-    carried = items.select("node", "copies", "label", "embedding").schema
+    # Only vectors of one kind can be linked.
+    kind = F.xxhash64("label", F.size("embedding")).alias("kind")
+    gridded = lookup_join(items, grids, ["label"]).select("key", kind, "embedding", "axes")
     cells = "cells array<struct<block int, cell long, visitor boolean>>"
-    schema = f"{carried.toNullable().toDDL()}, {cells}"
-    gridded = lookup_join(items, grids, ["label"]).select(*carried.names, "axes")
+    schema = f"key struct<upper long, lower long>, kind long, code binary, {cells}"
     placed = map_batches(gridded, partial(_find_cells, blocks), schema)
-    placed = placed.select(*carried.names, F.inline("cells"))
-    group = F.xxhash64("label", F.size("embedding"), "block", "cell")
-    return placed.withColumn("group", group).drop("cell", "label")
+    placed = placed.select("key", "kind", "code", F.inline("cells"))
+    return placed.withColumn("group", F.xxhash64("kind", "block", "cell")).drop("kind", "cell")
 
 
 def _find_cells(blocks: _Blocks, batch: pa.RecordBatch) -> Portions:
     shapes = np.column_stack([pc.list_value_length(batch["embedding"]), batch["axes"]])
     for size, axes in np.unique(shapes, axis=0).tolist():
-        alike = batch.filter((shapes == (size, axes)).all(axis=1)).drop_columns("axes")
+        alike = batch.filter((shapes == (size, axes)).all(axis=1))
         step = max(1, _NUMBERS_PER_STEP // (size << axes))
         for low in range(0, len(alike), step):
             part = alike[low : low + step]
-            coordinates, budget = blocks.split(_matrix(part["embedding"]))
-            yield *part.columns, _cells_in_range(coordinates[:, :, :axes].swapaxes(0, 1), budget)
+            codes = blocks.encode(_matrix(part["embedding"]))
+            on_grid = codes.reshape(len(part), -1, blocks.dimensions)[:, :, :axes]
+            cells = _cells_in_range(on_grid, blocks.budget(blocks.dimensions))
+            yield part["key"], part["kind"], [code.tobytes() for code in codes], cells
 
 
-def _cells_in_range(coordinates: np.ndarray, budget: float) -> pa.ListArray:
+def _cells_in_range(coordinates: np.ndarray, budget: int) -> pa.ListArray:
     """For each row of (row, block, axis), its own cells and the higher ones within its range.
 
     A cell is two ranges wide, so on each axis only the nearer wall can be in range. A neighbour is
@@ -165,37 +180,55 @@ def _cells_in_range(coordinates: np.ndarray, budget: float) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
 
 
+def _screen(blocks: _Blocks, tile: pa.RecordBatch) -> Portions:
+    """The seats of those codes of a tile that are part of a candidate pair."""
+    codes = flat_bytes(tile["code"])[0].view(np.int8).reshape(len(tile), -1)
+    is_wanted = np.zeros(len(tile), bool)
+    for pairs in _candidates(blocks, tile, codes):
+        is_wanted[pairs] = True
+    yield tile.select(_SEAT).filter(is_wanted).columns
+
+
 def _link(blocks: _Blocks, tile: pa.RecordBatch) -> Portions:
-    vectors, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
-    coordinates, budget = blocks.split(vectors)
+    """Finding the candidates again is cheaper than shuffling those that the screening found."""
+    vectors = _matrix(tile["embedding"])
     norms, summary = np.sqrt(_row_dots(vectors, vectors)), LinkSummary(tile)
-    for candidates in _pairs_in_range(tile, coordinates[block], budget):
-        steps = 1 + candidates.shape[1] * vectors.shape[1] // _NUMBERS_PER_STEP
-        for a, b in np.array_split(candidates, steps, axis=1):
-            for earlier in coordinates[:block]:
-                gap = earlier[a] - earlier[b]
-                is_new = _row_dots(gap, gap) > budget
-                a, b = a[is_new], b[is_new]
-            linked = _row_dots(vectors[a], vectors[b]) / (norms[a] * norms[b]) >= blocks.min_cosine
-            summary.add(a[linked], b[linked])
+    for a, b in _candidates(blocks, tile, blocks.encode(vectors)):
+        linked = _row_dots(vectors[a], vectors[b]) / (norms[a] * norms[b]) >= blocks.min_cosine
+        summary.add(a[linked], b[linked])
     yield summary.rows()
 
 
-def _pairs_in_range(
-    tile: pa.RecordBatch, points: np.ndarray, budget: float
-) -> Iterator[np.ndarray]:
+def _candidates(blocks: _Blocks, tile: pa.RecordBatch, codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs within the whole budget that are in range in the tile's block and in no earlier."""
+    block, budget = tile["block"][0].as_py(), blocks.budget(blocks.dimensions)
+    points = codes.reshape(len(tile), -1, blocks.dimensions).astype(np.float32)
+    for in_range in _pairs_in_range(tile, points[:, block].copy(), budget):
+        steps = 1 + in_range.shape[1] * codes.shape[1] // _NUMBERS_PER_STEP
+        for pairs in np.array_split(in_range, steps, axis=1):
+            gaps = points[pairs[0]] - points[pairs[1]]
+            per_block = _row_dots(gaps, gaps)
+            is_close = per_block.sum(axis=1, dtype=np.float64) <= blocks.budget(codes.shape[1])
+            yield pairs[:, is_close & (per_block[:, :block] > budget).all(axis=1)]
+
+
+def _pairs_in_range(tile: pa.RecordBatch, points: np.ndarray, budget: int) -> Iterator[np.ndarray]:
     """The tile's pairs of rows whose `points` have a squared distance of at most `budget`."""
     along, squares, reach = points[:, -1], _row_dots(points, points), math.sqrt(budget) + 1
     left, right, is_one_slice = tile_sides(tile)
     left, right = (rows[np.argsort(along[rows], kind="stable")] for rows in (left, right))
+    # With two more columns on either side, the product of two rows is their squared distance.
+    ones = np.ones_like(squares)
+    as_left = np.column_stack([-2 * points, squares, ones])
+    as_right = np.column_stack([points, ones, squares])[right]
     places, step = along[right], 1 + _NUMBERS_PER_STEP // len(tile)
     for low in range(0, len(left), step):
         own = left[low : low + step]
         first, last = np.searchsorted(places, along[own[[0, -1]]] + [-reach, reach])
-        near = right[low if is_one_slice else first : last]
-        in_range = 2 * points[own] @ points[near].T - squares[near] >= squares[own, None] - budget
-        a, b = np.nonzero(in_range)
-        yield np.stack([own[a], near[b]])[:, (a < b) | (not is_one_slice)]
+        near = slice(low if is_one_slice else first, last)
+        distances = as_left[own] @ as_right[near].T
+        a, b = np.divmod(np.flatnonzero(distances <= budget), max(1, distances.shape[1]))
+        yield np.stack([own[a], right[near][b]])[:, (a < b) | (not is_one_slice)]
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -205,4 +238,4 @@ def _matrix(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", a, b)
+    return np.einsum("...j,...j->...", a, b)
