@@ -1,7 +1,8 @@
 """From raw documents to token ids, in five stages.
 
 Each stage takes the documents that the one before it kept, and all but the last return them with
-the columns they came with. An empty input gives an empty output, and extra columns are passed on.
+the columns they came with. An empty input gives an empty output, and extra columns are passed on,
+whatever their names. Every stage reads texts whole, however long they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,25 @@ from wattfold.session import scratch_folder, short_lived_steps
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are clearly in one of the languages that the `lang` column teaches.
 
-    A null or wrong `lang` does not harm a document. Null texts and those without a letter go.
+    A null or wrong `lang` does not harm a document. Null texts and those without a letter go,
+    and so do those for which two languages tie. Repeated rows and null ids are judged like others.
     """
     return keep_identified(docs, train_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact copies, near copies and repeated rows, keep the one with the least id."""
+    """Of exact copies, near copies and repeated rows, keep the one with the least id.
+
+    A null id comes last. Texts that are null or have no word are in no group and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each passage of 200 bytes or more wherever it occurs after its first time.
 
-    A text that loses something gets a new `n_chars`, and goes if nothing is left of it.
+    A text that loses something gets a new `n_chars`, and goes if nothing is left of it. Null and
+    empty texts stay, a null id comes last, and rows that repeat both id and text are equally early.
     """
     cut = remove_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
     is_whole, rest = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
@@ -48,12 +54,16 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat documents until domains and sources have their target shares of tokens.
 
     The total stays the same. Repeats keep their `doc_id`, and a text without a word is never drawn.
+    A null source counts with the small ones, and rows that are equal are drawn equally often.
     """
     return resample(docs, corpus_mixture(spark, docs, sf_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests that show they decode to its text; null is empty."""
+    """Each row's token ids, with digests that show they decode to its text; null is empty.
+
+    Every row gives one, also if it is repeated or has a null id. Other columns are left behind.
+    """
     return byte_pair_report(docs)
 
 

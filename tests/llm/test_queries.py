@@ -3,6 +3,7 @@
 import hashlib
 import struct
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -116,6 +117,53 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, rng, tmp_path,
     ]
 
 
+@pytest.fixture
+def odd_stage(spark, rng, tmp_path):
+    """Runs one stage on odd rows that the stages before it would have removed."""
+    repeated = (5, prose(rng, 100), "en", "web", 0)
+    rows = [(i, prose(rng, 200, lang), lang, "web", 0) for i, lang in enumerate(SYLLABLES)]
+    rows += [(3, None, "en", "web", 0), (4, "", "en"), repeated, repeated, (6, prose(rng, 30_000))]
+    rows += [(None, prose(rng, 100), "en"), (None, None)]
+    write_labels(tmp_path, [(0, 1, 0), (1, 1, None), (2, 1, 0), (3, 0, 0), (5, None, None)])
+    docs = with_clashing_columns(documents(spark, rows))
+
+    def run(stage) -> tuple[list[tuple], list[tuple]]:
+        result = stage(spark, docs, str(tmp_path))
+        assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes
+        return rows_of(docs), rows_of(result)
+
+    return run
+
+
+def test_the_language_stage_drops_only_odd_rows_without_a_letter(odd_stage):
+    given, kept = odd_stage(corpus_pipeline.identify_languages)
+    assert kept == [row for row in given if row[1]]
+
+
+def test_the_near_duplicate_stage_drops_only_the_repeat_of_an_odd_row(odd_stage):
+    given, kept = odd_stage(corpus_pipeline.keep_one_of_each_group)
+    assert kept == list(dict.fromkeys(given)) != given
+
+
+def test_the_passage_stage_leaves_odd_rows_alone(odd_stage):
+    given, kept = odd_stage(corpus_pipeline.cut_repeated_passages)
+    assert kept == given
+
+
+@pytest.mark.filterwarnings("ignore:the targets are out of reach")
+def test_the_mixing_stage_draws_only_odd_rows_with_words(odd_stage):
+    given, drawn = odd_stage(corpus_pipeline.mix_to_targets)
+    assert drawn and set(drawn) <= {row for row in given if row[1]}
+
+
+def test_the_token_stage_encodes_every_odd_row(odd_stage, library):
+    given, encoded = odd_stage(corpus_pipeline.tokenize)
+    assert Counter((doc_id, count, digest) for doc_id, count, _, digest, _ in encoded) == Counter(
+        (doc_id, len(library.encode_ordinary(text or "")), sha256((text or "").encode()))
+        for doc_id, text, *_ in given
+    )
+
+
 @pytest.mark.parametrize("job", [corpus_pipeline.run, queries.mixing_rates])
 def test_empty_tables(spark, tmp_path, job):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
