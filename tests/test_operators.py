@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,12 @@ from tests.support import assert_rows, at, frame, rows_of
 from wattfold.operators import membership, sessions
 from wattfold.operators.clipping import sigma_clip
 from wattfold.operators.components import connected_components
-from wattfold.operators.intervals import covered_points, overlap_seconds, totals_around
+from wattfold.operators.intervals import (
+    cover_counts,
+    covered_points,
+    overlap_seconds,
+    totals_around,
+)
 from wattfold.operators.kmeans import kmeans
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of, with_previous_ts
 from wattfold.operators.ranking import latest_per_key, lower_median, top_per_key, trailing_hours
@@ -95,6 +101,22 @@ def random_spans(seed, count):
     return [(key, at(start), at(start + 30 * rng.randint(0, 25))) for key, start in starts]
 
 
+@pytest.mark.parametrize("bits_per_key", [membership.BITS_PER_KEY, 64])
+def test_counted_covers_equal_brute_force_even_with_a_full_filter(spark, monkeypatch, bits_per_key):
+    monkeypatch.setattr(membership, "BITS_PER_KEY", bits_per_key)
+    monkeypatch.setattr(membership, "ADDRESS_BITS", 1)
+    points = random_points(4, 300) + [(key, at(hours=h), 0) for key in "abb" for h in range(2, 30)]
+    spans = [*random_spans(5, 20), ("b", at(3000), None), ("b", at(hours=3), at(hours=9))]
+    covers = Counter(
+        (key, sum(k == key and start < ts and (not end or ts < end) for k, start, end in spans))
+        for key, ts, _ in points
+    )
+    frames = frame(spark, POINTS, points), frame(spark, SPANS, spans)
+    counted = cover_counts(*frames, ["key"], "first_ts", "last_ts")
+    expected = [(key, depth, count) for (key, depth), count in covers.items() if depth]
+    assert_rows(counted.groupBy("key", "covers").sum("n_points"), expected)
+
+
 def test_cover_count_is_strict_at_both_ends(spark):
     points, spans = random_points(4, 300), [*random_spans(5, 20), ("b", at(3000), None)]
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, sql_settings
 from wattfold.functions.geo import bounding_box
 from wattfold.operators.frames import lookup_join
+from wattfold.operators.intervals import cover_counts
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of
 from wattfold.plans.grid.load import run_trailing_hours
 from wattfold.plans.marts.demand_weather import fct_demand_weather
@@ -73,6 +74,15 @@ def test_most_readings_are_not_shuffled_for_the_offline_check(spark, data_root):
     assert 0 < shuffled_rows(run_check_offline_telemetry(spark, data_dir)) < 0.4 * readings.count()
 
 
+def test_points_deep_inside_an_open_interval_are_counted_without_being_shuffled(spark):
+    seconds = int(at().timestamp()) + F.col("id")
+    points = spark.range(90_000).select(F.lit("a"), F.timestamp_seconds(seconds)).toDF("key", "ts")
+    spans = frame(spark, "key string, first_ts timestamp, last_ts timestamp", [("a", at(), None)])
+    total = cover_counts(points, spans, ["key"], "first_ts", "last_ts").agg(F.sum("n_points"))
+    assert 0 < shuffled_rows(total) < 1_000
+    assert total.first()[0] == 89_999
+
+
 def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
     plan = plan_of(run_trailing_hours(spark, str(odd_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan)

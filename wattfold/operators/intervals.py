@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import MICROS, micros_between, shift, time_slot
 from wattfold.operators.frames import lookup_join, stack
-from wattfold.operators.ordered import Totals, aggregates, merged_aggregates, running, totals_as_of
+from wattfold.operators.ordered import (
+    Totals,
+    aggregates,
+    counts_as_of,
+    merged_aggregates,
+    running,
+    totals_as_of,
+)
 
 
 def boundaries(
@@ -29,10 +36,27 @@ def covered_points(
 
     An interval with a null end never ends.
     """
+    steps, totals = _cover_steps(intervals, keys, start, end)
+    return totals_as_of(points, steps, keys, totals, wanted=F.col("covers") > 0)
+
+
+def cover_counts(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], start: str, end: str
+) -> DataFrame:
+    """`covered_points` as rows (keys, `covers`, `n_points`), for when their number is enough.
+
+    Only points near either end of an interval are shuffled, however many lie deep inside it.
+    """
+    steps, totals = _cover_steps(intervals, keys, start, end)
+    return counts_as_of(points, steps, keys, totals, wanted=F.col("covers") > 0)
+
+
+def _cover_steps(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str
+) -> tuple[DataFrame, Totals]:
     not_empty = intervals.where(F.isnull(end) | (F.col(end) > F.col(start)))
     steps = boundaries(not_empty, keys, shift(start, 1 / MICROS), end, "step")
-    totals = {"covers": (F.sum, F.col("step"))}
-    return totals_as_of(points, steps, keys, totals, wanted=F.col("covers") > 0)
+    return steps, {"covers": (F.sum, F.col("step"))}
 
 
 def overlap_seconds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

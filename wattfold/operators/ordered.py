@@ -132,21 +132,52 @@ def totals_as_of(
     With `wanted`, a condition that null totals fail, only points that meet it are returned. A piece
     that opens without meeting it and has no change is dropped before the shuffle.
     """
-    piece_keys = [*keys, "_piece"]
+    located, changes, openings = _pieces_as_of(points, changes, keys, totals, points_per_task)
+    if wanted is not None:
+        openings = openings.where(wanted | (F.col("_changes") > 0))
+        located = possible_matches(located, openings, [*keys, "_piece"])
+    found = _sweep(located, changes, openings, keys, totals).select(*points.columns, *totals)
+    return found if wanted is None else found.where(wanted)
+
+
+def counts_as_of(
+    points: DataFrame, changes: DataFrame, keys: Sequence[str], totals: Totals, wanted: Column
+) -> DataFrame:
+    """The keys and totals of `totals_as_of`, where a row may stand for several: its `n_points`.
+
+    All points of a piece without a change have the totals that it opens with, so they are only
+    counted. Just those of pieces with a change are shuffled.
+    """
+    located, changes, openings = _pieces_as_of(points, changes, keys, totals, POINTS_PER_TASK)
+    changing, steady = openings.where("_changes > 0"), openings.where("_changes = 0")
+    located = possible_matches(located, changing, [*keys, "_piece"])
+    swept = _sweep(located, changes, changing, keys, totals).withColumn("_points", F.lit(1))
+    counted = stack(swept, steady).where(wanted)
+    return counted.select(*keys, *totals, F.col("_points").alias("n_points"))
+
+
+def _pieces_as_of(
+    points: DataFrame, changes: DataFrame, keys: Sequence[str], totals: Totals, points_per_task: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both inputs with `_piece`, and the `_openings` with `_points`, `_changes` and `_shares`."""
     located = points.withColumns({"_piece": piece_of(), "_is_point": F.lit(True)})
     changes = changes.withColumns({"_piece": piece_of(), **_inputs(totals)})
-    changes = changes.select(*piece_keys, "ts", *totals)
+    changes = changes.select(*keys, "_piece", "ts", *totals)
 
     # No share gets fewer points than changes, so copying at most doubles a piece.
-    changed = F.count_if(F.isnull("_is_point"))
-    shares = F.floor(F.count("_is_point") / F.greatest(F.lit(points_per_task), changed))
-    sizes = shares.alias("_shares"), changed.alias("_changes")
-    openings = cut_lineage(_openings(stack(located, changes), keys, totals, F.asc, *sizes))
-    if wanted is not None:
-        openings = openings.where(wanted | (F.col("_changes") > 0))
-        located = possible_matches(located, openings, piece_keys)
-    context = stack(changes, openings.drop("_shares", "_changes"))
+    counted, changed = F.count("_is_point"), F.count_if(F.isnull("_is_point"))
+    shares = F.floor(counted / F.greatest(F.lit(points_per_task), changed))
+    sizes = counted.alias("_points"), changed.alias("_changes"), shares.alias("_shares")
+    openings = _openings(stack(located, changes), keys, totals, F.asc, *sizes)
+    return located, changes, cut_lineage(openings)
+
 
+def _sweep(
+    located: DataFrame, changes: DataFrame, openings: DataFrame, keys: Sequence[str], totals: Totals
+) -> DataFrame:
+    """The points with their `totals`, which are null where `openings` lacks a steady piece."""
+    piece_keys = [*keys, "_piece"]
+    context = stack(changes, openings.drop("_points", "_changes", "_shares"))
     crowded = openings.where(F.col("_shares") > 1).select(*piece_keys, "_shares")
     if not crowded.isEmpty():
         located, context = _share_out(located, context, cut_lineage(crowded), piece_keys)
@@ -154,8 +185,7 @@ def totals_as_of(
 
     # Nulls sort first, so a change applies before the points at its instant.
     folded = _fold_pieces(stack(located, context), keys, totals, ["ts", "_is_point"], strict=False)
-    found = folded.where("_is_point").select(*points.columns, *totals)
-    return found if wanted is None else found.where(wanted)
+    return folded.where("_is_point")
 
 
 def _inputs(totals: Totals) -> dict[str, Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.temporal import exact_seconds_between, seconds_between
 from wattfold.operators.frames import repeat_rows
-from wattfold.operators.intervals import covered_points
+from wattfold.operators.intervals import cover_counts, covered_points
 from wattfold.operators.ordered import Totals, running, totals_as_of
 from wattfold.settings import OFFLINE, ONLINE
 from wattfold.sources.inputs import read_input
@@ -114,6 +114,11 @@ def covered_readings(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
     return covered_points(telemetry, outages, METER, "offline_ts", "recovered_ts")
 
 
+def covered_reading_counts(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
+    """Rows that each say: `n_points` readings of this meter lie inside `covers` of its outages."""
+    return cover_counts(telemetry, outages, METER, "offline_ts", "recovered_ts")
+
+
 def readings_in_windows(telemetry: DataFrame, outages: DataFrame) -> DataFrame:
     """Each reading once for every outage of its meter that it lies strictly inside."""
     return repeat_rows(covered_readings(telemetry, outages), "covers")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattfold.functions.numeric import outside
 from wattfold.operators.frames import stack
-from wattfold.plans.meters.outages import covered_readings, pair_outages
+from wattfold.plans.meters.outages import covered_reading_counts, pair_outages
 from wattfold.plans.quality.checks import check_no_gaps, check_unique
 from wattfold.settings import EVENT_TYPES, SANE_RATIO_RANGE, STRAIN_LEVELS
 
@@ -93,8 +93,8 @@ def standard_checks() -> list[Check]:
             "stg_meter_telemetry",
             NO_OFFLINE_TELEMETRY,
             # The pairs of a reading and an outage are counted without ever being formed.
-            failures=F.zeroifnull(F.sum("covers")),
-            violations=lambda df, events: covered_readings(df, pair_outages(events)),
+            failures=F.zeroifnull(F.sum(F.col("covers") * F.col("n_points"))),
+            violations=lambda df, events: covered_reading_counts(df, pair_outages(events)),
             also_reads=("stg_meter_events",),
         ),
         *not_null("stg_meter_events", "ts", "meter_id", "event_type"),
