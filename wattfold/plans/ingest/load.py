@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattfold.functions.temporal import utc_day
 from wattfold.operators.frames import count_each, stack
 from wattfold.operators.ranking import first_per_key
+from wattfold.session import cached
 from wattfold.sources.schemas import RawTable
 from wattfold.sources.store import Store
 from wattfold.sources.table import Layout, Mark
@@ -64,7 +66,7 @@ def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Seque
     """Store the offers whose key is absent, stamped with the write time. The first write wins.
 
     `order_by` says which of several offers for one key came first. The rows offered and added per
-    region or city are appended to the table `ingest_log`. `offers` is read several times.
+    region or city are appended to the table `ingest_log`. `offers` is read twice.
 
     The write time identifies the load, and is committed both with its rows and with its entries. If
     a run stopped in between, the next logs the rows that bear its stamp; their offers are unknown.
@@ -90,6 +92,14 @@ def offer_rows(store: Store, table: RawTable, offers: DataFrame, order_by: Seque
 
     load = max(time.time_ns() // 1000, previous + 1)
     stamped = offers.withColumn("ingested_at", F.timestamp_micros(F.lit(load)))
-    added = target.insert_if_absent(stamped, table.key, order_by, mark=Mark(writer, load))
-    record(load, count_each(table.entity, rows_offered=offers, rows_added=added))
+    daily = offers.groupBy(table.entity, utc_day("ts"))
+    with cached(daily.agg(F.min("ts").alias("ts"), F.count("*").alias("offers"))) as tally:
+        mark = Mark(writer, load)
+        added = target.insert_if_absent(stamped, table.key, order_by, mark=mark, dated=tally)
+        both = stack(tally.select(table.entity, "offers"), added.select(table.entity))
+        counts = both.groupBy(table.entity).agg(
+            F.sum("offers").alias("rows_offered"),
+            F.count_if(F.isnull("offers")).alias("rows_added"),
+        )
+        record(load, counts)
     return Load(table, before, offers, added, order_by)

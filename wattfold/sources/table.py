@@ -297,6 +297,7 @@ class Table:
         order_by: Sequence[str] = (),
         probe: Sequence[str] = (),
         mark: Mark | None = None,
+        dated: DataFrame | None = None,
     ) -> DataFrame:
         """Add the rows whose key is not stored, and return them. Stored rows never change.
 
@@ -304,11 +305,12 @@ class Table:
         must include the layout's time column, because only the days that `df` touches are read.
         Where `df` is much smaller than those days, `probe` names key columns without nulls by
         which stored rows are discarded before they are shuffled. `mark` goes with any rows added.
+        `dated`, a summary of `df` that touches the same days, spares a pass over it.
         """
         self._merge_full_tiers()
         base = self.version()
         taken = df.select(*keys).where(F.lit(False))
-        if folders := base.folders_of(self.days_touched(df)):
+        if folders := base.folders_of(self.days_touched(df if dated is None else dated)):
             taken = self._scan(folders, self._schema_at(base)).select(*keys)
             if probe:
                 in_range = F.col(self.layout.day_of).between(*time_range(df, self.layout.day_of))
