@@ -54,7 +54,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat documents until domains and sources have their target shares of tokens.
 
     The total stays the same. Repeats keep their `doc_id`, and a text without a word is never drawn.
-    A null source counts with the small ones, and rows that are equal are drawn equally often.
+    The null source has a target of its own, and rows that are equal are drawn equally often.
     """
     return resample(docs, corpus_mixture(spark, docs, sf_dir))
 

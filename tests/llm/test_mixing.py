@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, sql_settings
 from wattfold.llm.mixing import (
     fit_mixture,
     resample,
@@ -86,8 +86,10 @@ def test_targets_that_are_given_up_are_provably_out_of_reach(docs, classifier):
     rows = rows_of(with_rates(docs, mixture), "n_tokens", "posteriors", "source")
     tokens = np.array([[n * x for x in (*p, *(s == name for name in sources))] for n, p, s in rows])
     # Along the last direction, no rates from 0 to 1 get as far as the targets lie.
-    _, direction = mixture.steps[-1]
-    assert np.maximum(tokens @ direction, 0).sum() < mixture.targets @ direction
+    fitted = {row.source: row for row in mixture.sources.collect()}
+    direction = [*mixture.descent.steps[-1][1], *(fitted[name].terms[-1] for name in sources)]
+    targets = np.array([*mixture.targets, *(fitted[name].target for name in sources)])
+    assert np.maximum(tokens @ direction, 0).sum() < targets @ direction
 
 
 def test_unreachable_targets_warn(docs, classifier):
@@ -113,7 +115,32 @@ def test_source_weights_are_tempered(spark):
         (3, "x" * 4, "en", None),
         (4, None, "en", "c"),
     ]
-    assert tempered_source_weights(documents(spark, rows), named_sources=1) == {"a": 4, None: 5}
+    weights = tempered_source_weights(documents(spark, rows))
+    assert dict(rows_of(weights)) == {"a": 4, "b": 3, None: 2}
+
+
+@pytest.mark.parametrize("broadcast_bytes, tolerance", [("10m", 1e-4), ("-1", 0.5)])
+def test_each_of_hundreds_of_uneven_sources_meets_its_own_target(
+    spark, classifier, rng, broadcast_bytes, tolerance
+):
+    # Made-up sources of like content, with sizes from 1 to 100.
+    sizes = {f"site{i}": 1 + i % 9 for i in range(300)} | {"large": 100, "": 2, None: 4}
+    texts = [(prose(rng, 20, lang), lang) for lang in SYLLABLES]
+    rows = [(0, *text, source) for source, size in sizes.items() for text in texts * size]
+    docs, weights = documents(spark, rows).repartition(3), {"de": 3, "en": 5, "fr": 2}
+    with sql_settings(spark, {"autoBroadcastJoinThreshold": broadcast_bytes}):
+        tempered = tempered_source_weights(docs)
+        mixture = fit_mixture(docs, classifier, weights, tempered, tolerance=tolerance)
+        by_domain, by_source, _ = expected_tokens(with_rates(docs, mixture))
+    roots = sum(size**0.5 for size in sizes.values())
+    assert by_source == pytest.approx({name: n**0.5 / roots for name, n in sizes.items()}, rel=1e-3)
+    assert by_domain == pytest.approx([0.3, 0.5, 0.2], abs=tolerance)
+
+
+def test_sources_without_a_weight_share_that_of_none(docs, classifier):
+    mixture = fit_mixture(docs, classifier, {}, {"hot": 1, None: 1})
+    _, by_source, _ = expected_tokens(with_rates(docs, mixture))
+    assert by_source["small"] + by_source[None] == pytest.approx(0.5, abs=2e-4)
 
 
 def test_empty_tables(spark, classifier):

@@ -7,25 +7,32 @@ totals are nearest to the targets in the least-squares sense. Sources join in as
 are certain.
 
 A gradient step moves a rate by a linear function of the document's memberships. So the whole
-solution is the short list of steps: each pass replays it on a table of memberships and sums one
-vector per task, and no rate is ever stored, shuffled or collected.
+solution is the short list of steps: each pass replays it on a table of memberships and sums the
+tokens by source, and no rate is ever stored, shuffled or collected. A step has a direction over the
+domains and a term for each source. Only the former is collected; the terms stay in a table that is
+joined on the source, so there may be any number of sources.
 """
 
 import warnings
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.llm.hashed_ngrams import HashedNgrams, exact_weights
 from wattfold.llm.tasks import Portions, map_batches, materialize, share, unpack, with_fields
 from wattfold.llm.text import byte_lengths, split_words, text_slices
 from wattfold.llm.training import training_sample
+from wattfold.operators.frames import lookup_join
+from wattfold.session import summary_frame
+
+# Domains and sources add up to the same total, so their Gram matrix needs a heavier diagonal.
+_RIDGE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -67,98 +74,110 @@ def train_domains(
     return DomainClassifier(tuple(counts), features, exact_weights(log_likelihoods), evidence)
 
 
-def tempered_source_weights(
-    docs: DataFrame, exponent: float = 0.5, named_sources: int = 64
-) -> dict[str | None, float]:
-    """Source weights by size to the power `exponent`, which holds a dominant source back.
+def tempered_source_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """(source, weight) by size to the power `exponent`, which holds a dominant source back.
 
-    The `named_sources` largest get their own. The others and the null source share the key None.
+    Every source that has any text gets a row, and so does the null source.
     """
     sizes = docs.groupBy("source").agg((F.sum(F.octet_length("text")) ** exponent).alias("weight"))
-    sizes = materialize(sizes.where("weight > 0"))
-    named = sizes.where(F.col("source").isNotNull()).orderBy(F.desc("weight"), "source")
-    weights = dict(named.take(named_sources))
-    rest = sizes.where(F.col("source").isNull() | ~F.col("source").isin(list(weights)))
-    return weights | {None: rest.agg(F.sum("weight")).first()[0] or 0.0}
+    return sizes.where("weight > 0")
 
 
 @dataclass(frozen=True)
-class Mixture:
-    """Fitted rates. The memberships are the domains, then the `sources`, then all other sources.
-
-    `targets` and `expected` hold the wanted and the reached token total of each membership.
-    """
+class Descent:
+    """The way from the rate `start` to the fitted ones. A step is a momentum and a direction."""
 
-    classifier: DomainClassifier
-    sources: tuple[str, ...]
-    max_rate: float
     start: float
+    max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
-    targets: np.ndarray | None = None
-    expected: np.ndarray | None = None
-
-    def memberships(self, posteriors: np.ndarray, source_index: np.ndarray) -> np.ndarray:
-        """The posteriors with the certain membership of a source appended."""
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[source_index]])
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay the descent: a step has a momentum and a direction, and ends in a projection."""
-        rates = before = np.full(len(memberships), self.start)
-        for momentum, direction in self.steps:
-            moved = rates + momentum * (rates - before) + memberships @ direction
+
+    def rates(self, posteriors: np.ndarray, terms: pa.Array, owners: np.ndarray) -> np.ndarray:
+        """Replay the steps. `owners` tells which list of `terms` is that of a document's source."""
+        by_step = _matrix(terms, len(terms)).T
+        rates = before = np.full(len(posteriors), float(self.start))
+        for (momentum, direction), term in zip(self.steps, by_step):
+            moved = rates + momentum * (rates - before) + posteriors @ direction + term[owners]
             rates, before = np.clip(moved, 0, self.max_rate), rates
         return rates
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """Fitted rates. `targets` and `expected` hold each domain's wanted and reached token total.
+
+    `sources` has the same for each `source` as `target` and `expected`, beside its `terms`, one per
+    step. The row of the null source also stands for the sources that were given no weight.
+    """
+
+    classifier: DomainClassifier
+    descent: Descent
+    sources: DataFrame
+    targets: np.ndarray
+    expected: np.ndarray
+
+
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     domain_weights: Mapping[str, float],
-    source_weights: Mapping[str | None, float] | None = None,
+    source_weights: DataFrame | Mapping[str | None, float] | None = None,
     budget: float = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
+    source_tolerance: float = 1e-3,
 ) -> Mixture:
     """Rates at which `docs` give `budget` times their tokens (words), divided by the weights.
 
-    Weights are relative. A learned domain without one gets no tokens, and so do unnamed sources
-    unless None has a weight. Weights of domains that were not learned and of absent sources are
-    ignored. The descent covers all rows and ends when each total is within `tolerance` of the
-    budget. If no rates up to `max_rate` reach the targets, it ends at the closest ones with a
-    warning.
+    Weights are relative; those of sources may be a table of (source, weight). A learned domain
+    without one gets no tokens, and so do unnamed sources unless None has a weight. Weights of
+    domains that were not learned and of absent sources are ignored. The descent covers all rows.
+    It ends when each total is within `tolerance` of the budget and each source, however small, is
+    within `source_tolerance` of its own target. If no rates up to `max_rate` reach the targets, it
+    ends at the closest ones with a warning.
     """
-    source_weights = source_weights or {None: 1.0}
-    if min(budget, max_rate) <= 0 or min([*domain_weights.values(), *source_weights.values()]) < 0:
+    if not isinstance(source_weights, DataFrame):
+        rows = (source_weights or {None: 1.0}).items()
+        source_weights = summary_frame(docs.sparkSession, rows, "source string, weight double")
+    weights = materialize(source_weights.groupBy(_source()).agg(F.sum("weight").alias("weight")))
+    least = min([*domain_weights.values(), weights.agg(F.min("weight")).first()[0] or 0])
+    if min(budget, max_rate) <= 0 or least < 0:
         raise ValueError("budget and max_rate must be positive, and no weight negative")
-    sources = tuple(sorted(name for name in source_weights if name is not None))
-    mixture = Mixture(classifier, sources, max_rate, start=min(budget, max_rate))
-    members = _describe(docs.select("text", "source"), mixture)
-    members = materialize(members.select("n_tokens", "posteriors", "source_index"))
-
-    size = len(classifier.domains) + len(sources) + 1
-    gram = _total(members, partial(_gram, mixture), size * size).reshape(size, size)
-    natural = gram[:, len(classifier.domains) :].sum(axis=1)
-    domain_tokens, source_tokens = np.split(natural, [len(classifier.domains)])
-    total = budget * source_tokens.sum()
-    targets = total * np.concatenate(
-        [
-            _shares([domain_weights.get(name, 0) for name in classifier.domains], domain_tokens),
-            _shares([source_weights.get(name, 0) for name in (*sources, None)], source_tokens),
-        ]
+    members = lookup_join(_members(docs, classifier), weights, ["source"], "left")
+    named = F.when(F.isnotnull("weight"), F.col("source")).alias("source")
+    members = materialize(members.select(named, "n_tokens", "posteriors"))
+
+    size, start = len(classifier.domains), min(budget, max_rate)
+    natural = _source_totals(members.withColumn("terms", _vector([])), Descent(1, 1), size)
+    natural = materialize(_beside(natural, weights).fillna(0, "weight"))
+    sums = natural.agg(F.sum("expected"), F.sum("weight"), _vector_sum("by_domain", size))
+    tokens, weight, domain_tokens = sums.first()
+    total, domain_tokens = budget * (tokens or 0), np.array(domain_tokens)
+    wanted = _shares([domain_weights.get(name, 0) for name in classifier.domains], domain_tokens)
+    sources = natural.withColumns(
+        {
+            "tokens": F.col("expected"),
+            "domain_tokens": F.col("by_domain"),
+            "target": total * F.col("weight") / weight if weight else budget * F.col("expected"),
+            "expected": start * F.col("expected"),
+            "before": start * F.col("expected"),
+            "by_domain": F.transform("by_domain", lambda part: start * part),
+            "terms": _vector([]),
+        }
     )
-    mixture = replace(mixture, targets=targets, expected=mixture.start * natural)
-    return _descend(members, mixture, gram, tolerance * total) if total else mixture
+    descent = Descent(start, max_rate)
+    mixture = Mixture(classifier, descent, sources, total * wanted, start * domain_tokens)
+    return _descend(members, mixture, tolerance * total, source_tolerance) if total else mixture
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Add `n_tokens`, the domain `posteriors`, the `rate` and `copies`, the rate rounded by lot.
 
     The lot is a hash of `seed`, `doc_id` and `text`, so repeated rows get the same number of
-    copies. A text that is null or has no word has a rate of 0. A null `source` counts as an unnamed
-    one.
+    copies. A text that is null or has no word has a rate of 0. A `source` that is null or was not
+    fitted counts as an unnamed one.
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
-    packed = docs.select(F.struct("*").alias("row"), "text", "source", lot.alias("lot"))
+    packed = docs.select(F.struct("*").alias("row"), "text", _source(), lot.alias("lot"))
     rated = _describe(packed, mixture)
     added = {name: F.col(name) for name in ("n_tokens", "posteriors", "rate")}
     return unpack(rated, **added, copies=F.floor(F.col("rate") + F.col("lot")).cast("int"))
@@ -178,67 +197,173 @@ def _shares(weights: list[float], tokens: np.ndarray) -> np.ndarray:
     return usable / (usable.sum() or 1)
 
 
-def _descend(members: DataFrame, mixture: Mixture, gram: np.ndarray, slack: float) -> Mixture:
+def _descend(members: DataFrame, mixture: Mixture, slack: float, source_slack: float) -> Mixture:
     """Accelerated projected gradient descent, with one pass over `members` per step.
 
     Residuals are weighted by the inverse Gram matrix of the memberships. The curvature is then at
-    most 1, so a full step is safe, and it lands on the targets unless a rate meets a bound.
+    most 1, so a full step is safe, and it lands on the targets unless a rate meets a bound. No
+    document has two sources, so their part of that matrix is diagonal and is eliminated exactly:
+    the direction answers the residual that the sources leave, and each source's term follows.
     """
-    metric = np.linalg.pinv(gram + 1e-3 * np.diag(np.diag(gram)), hermitian=True)
-    targets, before, streak = mixture.targets, mixture.expected, 0
-
-    def loss(totals: np.ndarray) -> float:
-        return (targets - totals) @ metric @ (targets - totals)
+    descent, sources, size = mixture.descent, mixture.sources, len(mixture.targets)
+    gram = _total(members, _gram, size * size).reshape(size, size)
+    explained = _total(sources, _gram_of_sources, size * size).reshape(size, size)
+    metric = np.linalg.pinv(gram + _RIDGE * np.diag(np.diag(gram)) - explained, hermitian=True)
+    gap, diagonal = F.col("target") - F.col("expected"), (1 + _RIDGE) * F.col("tokens")
+    scale = F.when(F.col("target") > 0, F.col("target")).otherwise(F.col("tokens"))
+    sums = (
+        _vector_sum("by_domain", size),
+        _vector_sum("domain_tokens", size, gap / diagonal),
+        F.sum(gap * gap / diagonal),
+        F.every(F.abs(gap) <= F.least(F.lit(slack), source_slack * scale)),
+    )
 
-    while np.abs(targets - (now := mixture.expected)).max() > slack:
+    def progress(table: DataFrame) -> _Progress:
+        expected, carried, source_loss, sources_met = table.agg(*sums).first()
+        missing = mixture.targets - expected
+        residual = missing - carried
+        is_met = sources_met and np.abs(missing).max(initial=0) <= slack
+        loss = residual @ metric @ residual + source_loss
+        return _Progress(np.array(expected), residual, loss, is_met)
+
+    now = before = progress(sources)
+    streak = 0
+    while not now.is_met:
         momentum = streak / (streak + 3)
-        direction = metric @ (targets - now - momentum * (now - before))
-        mixture = replace(mixture, steps=(*mixture.steps, (momentum, direction)))
-        reached = _total(members, partial(_expected_tokens, mixture), len(targets))
-        mixture, before = replace(mixture, expected=reached), now
-        improved = loss(reached) < (1 - 1e-4) * loss(now)
+        direction = metric @ (now.residual + momentum * (now.residual - before.residual))
+        descent = replace(descent, steps=(*descent.steps, (momentum, direction)))
+        by_direction = sum(F.col("domain_tokens")[i] * x for i, x in enumerate(direction.tolist()))
+        term = (gap - momentum * (F.col("expected") - F.col("before")) - by_direction) / diagonal
+        moved = sources.select(
+            *("source", "tokens", "domain_tokens", "target"),
+            F.array_append("terms", term).alias("terms"),
+            F.col("expected").alias("before"),
+        )
+        reached = _source_totals(_beside(members, moved.select("source", "terms")), descent, size)
+        sources = materialize(_beside(reached, moved))
+        now, before = progress(sources), now
+        improved = now.is_met or now.loss < (1 - 1e-4) * before.loss
         if not improved and streak == 0:
             warnings.warn("the targets are out of reach; the rates come as close as they can")
             break
         streak = streak + 1 if improved else 0
-    return mixture
+    return replace(mixture, descent=descent, sources=sources, expected=now.expected)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """The domains' totals, and the `residual` that closing each source's gap would leave them."""
+
+    expected: np.ndarray
+    residual: np.ndarray
+    loss: float
+    is_met: bool
+
+
+def _members(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    """The `n_tokens` and `posteriors` of the texts with words, as lists per batch and `source`.
+
+    A source's terms are then joined to each such list, not to each document.
+    """
+    shared = share(docs, classifier)
+
+    def pack(batch: pa.RecordBatch) -> Portions:
+        tokens, posteriors = _measure(shared.value, batch["text"])
+        codes = pc.dictionary_encode(batch["source"], null_encoding="encode").indices.to_numpy()
+        order = np.flatnonzero(tokens)
+        order = order[np.argsort(codes[order], kind="stable")]
+        starts = np.unique(codes[order], return_index=True)[1]
+        bounds = np.append(starts, len(order))
+        sources = batch["source"].take(order[starts])
+        yield sources, _lists(tokens[order, None], bounds), _lists(posteriors[order], bounds)
+
+    schema = "source string, n_tokens array<long>, posteriors array<double>"
+    return map_batches(docs.select("text", _source()), pack, schema)
 
 
 def _describe(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    shared = share(docs, mixture)
+    shared = share(docs, (mixture.classifier, mixture.descent))
 
     def describe(batch: pa.StructArray) -> Portions:
-        fitted, (texts, sources) = shared.value, batch.flatten()
-        tokens = np.concatenate([split_words(part)[1] for part in text_slices(texts)])
-        posteriors = fitted.classifier.posteriors(texts)
-        named = pc.index_in(sources, pa.array(fitted.sources, sources.type))
-        source_index = named.fill_null(len(fitted.sources)).to_numpy()
+        (classifier, descent), (texts, terms) = shared.value, batch.flatten()
+        tokens, posteriors = _measure(classifier, texts)
         # Rounding hides the last bits, which depend on the order of the sums behind the steps.
-        rates = fitted.rates(fitted.memberships(posteriors, source_index)).round(9)
-        bounds = np.arange(len(texts) + 1, dtype=np.int32) * posteriors.shape[1]
-        lists = pa.ListArray.from_arrays(bounds, posteriors.ravel())
-        yield tokens, lists, source_index, rates * (tokens > 0)
+        rates = descent.rates(posteriors, terms, np.arange(len(texts))).round(9)
+        yield tokens, _lists(posteriors, np.arange(len(texts) + 1)), rates * (tokens > 0)
+
+    fitted = mixture.sources.select("source", "terms")
+    unnamed = fitted.where(F.isnull("source")).first()
+    otherwise = _vector(unnamed.terms if unnamed else [0.0] * len(mixture.descent.steps))
+    values = F.struct("text", F.coalesce("terms", otherwise).alias("terms"))
+    schema = "n_tokens long, posteriors array<double>, rate double"
+    return with_fields(lookup_join(docs, fitted, ["source"], "left"), values, describe, schema)
+
+
+def _measure(classifier: DomainClassifier, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    tokens = np.concatenate([split_words(part)[1] for part in text_slices(texts)])
+    return tokens, classifier.posteriors(texts)
+
+
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
+def _beside(df: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Each row of `df` beside the row of its source, which may be the null one."""
+    keyed = by_source.withColumnRenamed("source", "key")
+    return df.join(keyed, F.col("source").eqNullSafe(F.col("key")), "left").drop("key")
+
 
-    schema = "n_tokens long, posteriors array<double>, source_index int, rate double"
-    values = F.struct("text", F.col("source").cast("string").alias("source"))
-    return with_fields(docs, values, describe, schema)
+def _vector(values: Iterable[Column | float]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<double>")
 
 
-def _read_members(mixture: Mixture, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    shape = len(batch), len(mixture.classifier.domains)
-    posteriors = batch["posteriors"].flatten().to_numpy().reshape(shape)
-    memberships = mixture.memberships(posteriors, batch["source_index"].to_numpy())
-    return batch["n_tokens"].to_numpy(), memberships
+def _vector_sum(name: str, size: int, factor: Column | float = 1.0) -> Column:
+    return _vector(F.coalesce(F.sum(F.col(name)[i] * factor), F.lit(0.0)) for i in range(size))
 
 
-def _gram(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    tokens, memberships = _read_members(mixture, batch)
-    return (memberships.T * tokens @ memberships).ravel()
+def _lists(matrix: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """The rows of `matrix` between each two `bounds` as one flat list."""
+    return pa.ListArray.from_arrays((bounds * matrix.shape[1]).astype(np.int32), matrix.ravel())
 
 
-def _expected_tokens(mixture: Mixture, batch: pa.RecordBatch) -> np.ndarray:
-    tokens, memberships = _read_members(mixture, batch)
-    return (tokens * mixture.rates(memberships)) @ memberships
+def _matrix(lists: pa.Array, rows: int) -> np.ndarray:
+    values = lists.flatten().to_numpy()
+    return values.reshape(rows, len(values) // max(rows, 1))
+
+
+def _read_members(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    tokens = batch["n_tokens"].flatten().to_numpy()
+    return tokens, _matrix(batch["posteriors"], len(tokens))
+
+
+def _gram(batch: pa.RecordBatch) -> np.ndarray:
+    tokens, posteriors = _read_members(batch)
+    return (posteriors.T * tokens @ posteriors).ravel()
+
+
+def _gram_of_sources(batch: pa.RecordBatch) -> np.ndarray:
+    by_domain = _matrix(batch["domain_tokens"], len(batch))
+    return (by_domain.T / ((1 + _RIDGE) * batch["tokens"].to_numpy()) @ by_domain).ravel()
+
+
+def _expected_tokens(descent: Descent, batch: pa.RecordBatch) -> Portions:
+    tokens, posteriors = _read_members(batch)
+    lengths = pc.list_value_length(batch["n_tokens"]).to_numpy()
+    owners, starts = np.repeat(np.arange(len(batch)), lengths), np.cumsum(lengths) - lengths
+    drawn = tokens * descent.rates(posteriors, batch["terms"], owners)
+    by_domain = np.add.reduceat(drawn[:, None] * posteriors, starts)
+    lists = _lists(by_domain, np.arange(len(batch) + 1))
+    yield batch["source"], np.add.reduceat(drawn, starts), lists
+
+
+def _source_totals(members: DataFrame, descent: Descent, size: int) -> DataFrame:
+    """Each source's `expected` tokens after `descent`, and their parts `by_domain`."""
+    schema = "source string, expected double, by_domain array<double>"
+    parts = map_batches(members, partial(_expected_tokens, descent), schema)
+    return parts.groupBy("source").agg(
+        F.sum("expected").alias("expected"), _vector_sum("by_domain", size).alias("by_domain")
+    )
 
 
 def _total(
