@@ -91,6 +91,18 @@ def write_labels(data_dir: Path, rows: list[tuple]) -> None:
     pq.write_table(labels, data_dir / "labels.parquet")
 
 
+def test_a_tiny_source_is_repeated_as_often_as_its_target_needs(spark, rng, tmp_path):
+    # Made-up sources of one text: sizes of 400 to 1 are to be mixed 20 to 1.
+    text = prose(rng, 50)
+    rows = [(i, text, "en", "large" if i else "tiny") for i in range(401)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    write_labels(tmp_path, [(0, 1, 0)])
+    rates = dict(rows_of(queries.mixing_rates(spark, str(tmp_path)), "source", "rate"))
+    assert rates == pytest.approx({"tiny": 401 / 21, "large": 401 / 420}, rel=1e-3)
+    mixed = corpus_pipeline.mix_to_targets(spark, documents(spark, rows), str(tmp_path))
+    assert mixed.where("source = 'tiny'").count() in (19, 20)
+
+
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, rng, tmp_path, library):
     rows = [(i, prose(rng, 200, lang), lang, "web", 0) for i, lang in enumerate([*SYLLABLES] * 8)]
     passage, own = rows[0][1][:400], prose(rng, 100)

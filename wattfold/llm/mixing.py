@@ -2,9 +2,8 @@
 
 A naive Bayes classifier, learned from a labelled table, gives each document a posterior over
 domains. A document that is drawn `rate` times adds `rate * tokens * posterior` to the expected
-tokens of the domains. Projected gradient descent finds rates from 0 to a maximum whose expected
-totals are nearest to the targets in the least-squares sense. Sources join in as memberships that
-are certain.
+tokens of the domains. Projected gradient descent finds nonnegative rates whose expected totals are
+nearest to the targets in the least-squares sense. Sources join in as memberships that are certain.
 
 A gradient step moves a rate by a linear function of the document's memberships. So the whole
 solution is the short list of steps: each pass replays it on a table of memberships and sums the
@@ -122,7 +121,7 @@ def fit_mixture(
     domain_weights: Mapping[str, float],
     source_weights: DataFrame | Mapping[str | None, float] | None = None,
     budget: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
     source_tolerance: float = 1e-3,
 ) -> Mixture:
@@ -132,8 +131,8 @@ def fit_mixture(
     without one gets no tokens, and so do unnamed sources unless None has a weight. Weights of
     domains that were not learned and of absent sources are ignored. The descent covers all rows.
     It ends when each total is within `tolerance` of the budget and each source, however small, is
-    within `source_tolerance` of its own target. If no rates up to `max_rate` reach the targets, it
-    ends at the closest ones with a warning.
+    within `source_tolerance` of its own target. Rates have no upper bound unless `max_rate` sets
+    one. If no allowed rates reach the targets, it ends at the closest ones with a warning.
     """
     if not isinstance(source_weights, DataFrame):
         rows = (source_weights or {None: 1.0}).items()
