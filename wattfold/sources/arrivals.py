@@ -52,11 +52,6 @@ class Arrivals:
 
     def _record(self, number: int) -> list[tuple] | None:
         """Log what is new as batch `number`, unless nothing is."""
-        files, seen = self._files(), set()
-        if number:
-            since = F.col("batch") >= self._log.position(_FIRST_BATCH)
-            logged = self._log.read().where(since & F.isnotnull("revision")).drop("batch")
-            seen = set(map(tuple, logged.collect()))
         stored = {name: table for name, table in self._tables.items() if table}
         versions = {name: table.version() for name, table in stored.items()}
         appended = {
@@ -66,22 +61,34 @@ class Arrivals:
         marks = [Mark(_LAST_BATCH, number), Mark(self._data_dir, number)]
         marks += [Mark(table.path, versions[name].number) for name, table in stored.items()]
         is_new_source = self._log.position(self._data_dir) != number - 1
-        if is_new_source or seen - files or None in appended.values():
-            seen, appended = set(), {name: version.folders for name, version in versions.items()}
+        files = self._files()
+        new = None if is_new_source or None in appended.values() else self._added(files)
+        if new is None:
+            new = files.collect()
+            appended = {name: version.folders for name, version in versions.items()}
             marks.append(Mark(_FIRST_BATCH, number))
-        elif seen == files and not any(appended.values()):
+        elif not new and not any(appended.values()):
             return None
-        entries = [(number, *file) for file in files - seen]
+        entries = [(number, *file) for file in new]
         entries += [(number, name, folder, None) for name in stored for folder in appended[name]]
         self._log.append(summary_frame(self._spark, entries, _COLUMNS), *marks)
         return entries
 
-    def _files(self) -> set[tuple]:
+    def _added(self, files: DataFrame) -> list[tuple] | None:
+        """Those of `files` that are not logged, or None if a logged one has changed or gone."""
+        since = F.col("batch") >= self._log.position(_FIRST_BATCH)
+        seen = self._log.read().where(since & F.isnotnull("revision")).drop("batch")
+        # In this order, a file that changes between the two joins cannot pass for a new one.
+        added = files.join(seen, files.columns, "left_anti").collect()
+        return added if seen.join(files, files.columns, "left_anti").isEmpty() else None
+
+    def _files(self) -> DataFrame:
         """(input, path, revision) of the data folder's files, which any scan of them lists too."""
-        revision, files = F.concat_ws("@", "length", F.unix_millis("modificationTime")), set()
+        revision = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+        files = summary_frame(self._spark, [], _COLUMNS).drop("batch")
         for name in (name for name, table in self._tables.items() if not table):
             listing = self._spark.read.format("binaryFile").load(literal_path(self._path_of(name)))
-            files.update((name, *row) for row in listing.select("path", revision).collect())
+            files = files.union(listing.select(F.lit(name), "path", revision))
         return files
 
     def _batch(self, entries: Sequence[tuple]) -> Batch:
