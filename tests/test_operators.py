@@ -284,6 +284,17 @@ def test_a_full_bloom_filter_loses_no_row(spark, monkeypatch, address_bits):
     assert_rows(membership.without_matches(rows, others, ["id"]), rows.where("id % 3 > 0"))
 
 
+@pytest.mark.parametrize("address_bits", [1, 20])
+def test_null_keys_and_repeats_without_a_match_all_stay(spark, monkeypatch, address_bits):
+    monkeypatch.setattr(membership, "ADDRESS_BITS", address_bits)
+    monkeypatch.setattr(membership, "MAX_BROADCAST_KEYS", 0)
+    others = frame(spark, "id bigint", zip([None, 0, *range(0, 3_000, 3)]))
+    unmatched = [(None, "a"), (None, "a"), (1, None), (1, None), (2, "")]
+    rows = frame(spark, "id bigint, note string", [*unmatched, (0, "b"), (0, "b"), (3, None)])
+    assert_rows(membership.without_matches(rows, others, ["id"]), unmatched)
+    assert membership.without_matches(rows.limit(0), others, ["id"]).isEmpty()
+
+
 @pytest.mark.parametrize("values", [[None], [5, None, 7], [-3, 2**40, 2**40 + 1, 2**40 + 1, 2**62]])
 def test_lower_median(spark, values):
     known = [value for value in values if value is not None]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, sql_settings
 from wattfold.functions.geo import bounding_box
+from wattfold.operators import membership
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.intervals import cover_counts
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of
@@ -17,6 +18,7 @@ from wattfold.plans.marts.meter_health import fct_meter_health
 from wattfold.plans.meters.fleet import run_top_meters_under_strain
 from wattfold.plans.meters.incidents import facing_spots
 from wattfold.plans.quality.checks import run_check_offline_telemetry
+from wattfold.session import cut_lineage
 from wattfold.sources.fuel_feed import run_read_fuel_feed
 from wattfold.sources.inputs import read_inputs
 from wattfold.sources.meter_messages import run_check_meter_messages
@@ -83,6 +85,17 @@ def test_points_deep_inside_an_open_interval_are_counted_without_being_shuffled(
     assert total.first()[0] == 89_999
 
 
+def test_readers_of_unmatched_rows_scan_once_and_repeat_no_exact_join(
+    spark, odd_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(membership, "MAX_BROADCAST_KEYS", 0)
+    (readings,) = read_inputs(spark, str(odd_dir), "meter_telemetry")
+    unwanted = cut_lineage(readings.where("power_kw > 1"))
+    plan = plan_of(membership.without_matches(readings, unwanted, ["meter_id", "ts"]))
+    assert plan.count("meter_telemetry.parquet") == 1
+    assert "LeftAnti" not in plan
+
+
 def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
     plan = plan_of(run_trailing_hours(spark, str(odd_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan)

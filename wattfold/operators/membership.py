build_with_measured_interval: sort out the kept readings once

Symptom: With more quarantined readings than can be broadcast, the build scanned the telemetry 13 times.
Evidence: without_matches returned a lazy plan of two scans and a sort-merge anti join, and its four readers (two passes of the offline check, two marts) each ran all of it.
Fix: Run the exact join once and store the rows that the Bloom filter mistook for matches (259 of 6.0 million here). Each reader now scans the telemetry once and repeats no anti join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1373 -> 1020 s, shuffle 3.56 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 2.93 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5838 -> 4286 s, shuffle 33.56 -> 23.56 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 23.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1291 -> 1213 s, shuffle 4.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.35 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattfold.operators.frames import lookup_join, stack
+from wattfold.session import cut_lineage
 
 # The filter has at most 2**20 rows of two longs, however many keys go in. That bounds the
 # broadcast. A stranger passes with a chance of 5 % at 10 million keys and of 40 % at 30 million.
@@ -38,12 +39,16 @@ def possible_matches(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 
 def without_matches(df: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """Exactly the rows of `df` whose `keys` do not occur in `others`, a stored table."""
+    """Exactly the rows of `df` whose `keys` do not occur in `others`, a stored table.
+
+    The exact join runs at once, and the rows that the filter mistook for matches are stored. Each
+    read of the result then scans `df` once and shuffles none of it.
+    """
     if others.count() <= MAX_BROADCAST_KEYS:
         return df.join(F.broadcast(others.select(keys)), keys, "left_anti").select(df.columns)
     probed = with_may_match(df, others, keys)
     cleared = lookup_join(probed.where("may_match"), others.select(keys).distinct(), keys, "anti")
-    return stack(probed.where("NOT may_match"), cleared).select(df.columns)
+    return stack(probed.where("NOT may_match"), cut_lineage(cleared)).select(df.columns)
 
 
 def _probe(keys: Sequence[str]) -> tuple[Column, Column]:
