@@ -127,6 +127,29 @@ def test_quarantined_rows_carry_the_check_they_failed(store, raw):
     assert rows_of(store.mart("fct_demand_weather").read(), "avg_power_kw") == [(2.0,)]
 
 
+def test_a_row_is_refused_for_its_first_flaw_and_never_for_an_unknown_ratio(store, raw):
+    dirty = raw(
+        grid_conditions=[(at(300), "MAIN", 1.0, 0.0), (at(600), "MAIN", 1.0), (None, None, 1.0)],
+        meter_telemetry=[(None, None, "Austin", 1.0), (at(20), None, "Austin", 1.0)] * 2,
+        meter_events=[(at(), "M1", None), (at(), None, "reboot"), (at(), "M1", "")],
+    )
+    assert rows_of(build_marts_with_quarantine(store, dirty).where("rows_quarantined > 0")) == [
+        ("grid_conditions", 4, 1),
+        ("meter_events", 2, 3),
+        ("meter_telemetry", 2, 4),
+    ]
+    assert {name: rows_of(store.quarantine(name).read(), "reason") for name in CLEAN} == {
+        "grid_conditions": [("not_null_ts",)],
+        "weather": [],
+        "meter_telemetry": [("not_null_meter_id",)] * 2 + [("not_null_ts",)] * 2,
+        "meter_events": [
+            ("accepted_event_type",),
+            ("not_null_event_type",),
+            ("not_null_meter_id",),
+        ],
+    }
+
+
 def test_the_starter_project(spark, store, raw):
     build = build_project(store, Project.load(STARTER_PROJECT, {"cooling_threshold_c": 20}), raw())
     assert set(rows_of(build.outcomes(), "status")) == {("published",)}

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, sql_settings
+from tests.support import at, frame, land, sql_settings
 from wattfold.functions.geo import bounding_box
 from wattfold.operators import membership
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.intervals import cover_counts
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of
+from wattfold.plans.build.quarantine import split_raw_rows
 from wattfold.plans.grid.load import run_trailing_hours
 from wattfold.plans.marts.demand_weather import fct_demand_weather
 from wattfold.plans.marts.grid_strain import fct_grid_strain
@@ -18,9 +19,10 @@ from wattfold.plans.marts.meter_health import fct_meter_health
 from wattfold.plans.meters.fleet import run_top_meters_under_strain
 from wattfold.plans.meters.incidents import facing_spots
 from wattfold.plans.quality.checks import run_check_offline_telemetry
+from wattfold.plans.quality.suite import standard_checks
 from wattfold.session import cut_lineage
 from wattfold.sources.fuel_feed import run_read_fuel_feed
-from wattfold.sources.inputs import read_inputs
+from wattfold.sources.inputs import read_history, read_inputs
 from wattfold.sources.meter_messages import run_check_meter_messages
 from wattfold.sources.weather_payloads import run_parse_weather
 
@@ -53,21 +55,31 @@ def test_event_types_are_filtered_in_the_scan(spark, odd_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(event_type", plan)
 
 
-def shuffled_rows(df) -> int:
-    """Run `df` and count the records that its exchanges wrote."""
+def metric_total(df, metric: str, kind: str = "") -> int:
+    """Run `df` and sum `metric` over the plan's nodes whose class begins with `kind`."""
 
-    def written(node) -> int:
+    def total(node) -> int:
         name = node.getClass().getSimpleName()
         if name == "AdaptiveSparkPlanExec":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if name.endswith("QueryStageExec"):
-            return written(node.plan())
-        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        below = sum(written(children.apply(i)) for i in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
+            return total(node.plan())
+        own, children = node.metrics().get(metric), node.children()
+        below = sum(total(children.apply(i)) for i in range(children.size()))
+        return below + (own.get().value() if own.isDefined() and name.startswith(kind) else 0)
 
     df.collect()
-    return written(df._jdf.queryExecution().executedPlan())
+    return total(df._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(df) -> int:
+    """Run `df` and count the records that its exchanges wrote."""
+    return metric_total(df, "shuffleRecordsWritten")
+
+
+def scanned_rows(df) -> int:
+    """Run `df` and count the rows that it read from files."""
+    return metric_total(df, "numOutputRows", "FileSourceScan")
 
 
 def test_most_readings_are_not_shuffled_for_the_offline_check(spark, data_root):
@@ -96,6 +108,17 @@ def test_readers_of_unmatched_rows_scan_once_and_repeat_no_exact_join(
     assert "LeftAnti" not in plan
 
 
+def test_the_search_for_refused_rows_skips_files_without_nulls(spark, tmp_path):
+    land(tmp_path, "grid_conditions")
+    land(tmp_path, "meter_events")
+    for name in ("weather", "meter_telemetry"):
+        land(tmp_path, name, [(at(second), "A") for second in range(100)])
+        land(tmp_path, name, [(None, "A"), (at(), None)])
+    refused = split_raw_rows(read_history(spark, str(tmp_path)), standard_checks())[1]
+    for name in ("weather", "meter_telemetry"):
+        assert scanned_rows(refused[name]) == refused[name].count() == 2
+
+
 def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
     plan = plan_of(run_trailing_hours(spark, str(odd_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan)
