@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from wattfold.plans.build.quarantine import build_marts_with_quarantine
 from wattfold.plans.build.user_models import STARTER_PROJECT, Project, build_project
 from wattfold.plans.ingest.load import INGEST_LOG
 from wattfold.plans.marts.incremental import run_merge_meter_health
-from wattfold.plans.marts.meter_health import run_fct_meter_health
+from wattfold.plans.marts.meter_health import fct_meter_health, run_fct_meter_health
+from wattfold.plans.meters import outages
 from wattfold.plans.quality.suite import quality_report, standard_checks, unique
 from wattfold.sources.folder import Folder
 from wattfold.sources.store import Store
@@ -150,6 +153,26 @@ def test_a_row_is_refused_for_its_first_flaw_and_never_for_an_unknown_ratio(stor
     }
 
 
+@pytest.mark.parametrize("build", [build_marts, build_marts_with_quarantine])
+def test_a_build_pairs_its_outages_once(store, raw, build):
+    # Repeated, overlapping and open outages.
+    tables = raw(meter_events=[(at(second), "M1", "offline") for second in (10, 15, 15, 30)])
+    with mock.patch.object(outages, "with_recovery", wraps=outages.with_recovery) as pairing:
+        build(store, tables)
+    assert pairing.call_count == 1
+    alone = fct_meter_health(tables["meter_telemetry"], tables["meter_events"])
+    assert_rows(store.mart("fct_meter_health").read(), alone)
+
+
+def test_shared_outages_give_the_same_failures_on_nulls_and_repeats(spark, store, raw):
+    dirty = raw(
+        meter_telemetry=[(at(20), None, "Austin", 1.0), (at(20), "M1", "Austin", 1.0)] * 2,
+        meter_events=[(at(5), None, "offline"), (None, "M1", "offline")] * 2,
+    )
+    reports = build_marts(store, dirty).check_results(), check_everything(spark, dirty)
+    assert_rows(*(report.where("model like 'stg%'") for report in reports))
+
+
 def test_the_starter_project(spark, store, raw):
     build = build_project(store, Project.load(STARTER_PROJECT, {"cooling_threshold_c": 20}), raw())
     assert set(rows_of(build.outcomes(), "status")) == {("published",)}

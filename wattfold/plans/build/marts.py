build_marts_with_quarantine: pair the outages once per build

Symptom: The same scans, shuffles and windows over the meter events ran five times in one build.
Evidence: The quarantine and the offline check each evaluated the lazy pair_outages twice, and fct_meter_health once more: 10 of the build's 13 scans of the events.
Fix: Store the paired outages once and hand them to the quarantine, the check and the mart. build_marts shares them in the same way, and so does refresh_and_build. Every check still runs in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1457 -> 1100 s, shuffle 2.62 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.54 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6310 -> 4578 s, shuffle 27.87 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 21.09 -> 21.33 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 1457 -> 1142 s, shuffle 3.23 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 272 -> 272 MB.

@@ -10,6 +10,7 @@ from wattfold.plans.build.gate import Build, Model
 from wattfold.plans.marts.demand_weather import DEMAND_WEATHER, fct_demand_weather
 from wattfold.plans.marts.grid_strain import GRID_STRAIN, fct_grid_strain
 from wattfold.plans.marts.meter_health import METER_HEALTH, fct_meter_health
+from wattfold.plans.meters.outages import pair_outages
 from wattfold.plans.quality.suite import quality_report, standard_checks
 from wattfold.session import concurrently, cut_lineage
 from wattfold.settings import REPORTING_INTERVAL_SECONDS
@@ -24,11 +25,16 @@ STAGING_VIEWS = (
 )
 
 
-def standard_marts(interval_seconds: float = REPORTING_INTERVAL_SECONDS) -> tuple[Model, ...]:
-    """The three marts, for a fleet that reports every `interval_seconds`."""
+def standard_marts(
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS, outages: DataFrame | None = None
+) -> tuple[Model, ...]:
+    """The three marts, for a fleet that reports every `interval_seconds`.
+
+    `outages`, the stored `pair_outages` of the staged events, spares pairing them again.
+    """
     if not interval_seconds > 0:
         raise ValueError("the reporting interval must be positive")
-    meter_health = partial(fct_meter_health, interval_seconds=interval_seconds)
+    meter_health = partial(fct_meter_health, interval_seconds=interval_seconds, outages=outages)
     return tuple(
         Model(mart.name, reads, transform, mart.layout)
         for mart, reads, transform in (
@@ -43,10 +49,16 @@ def build_marts(
     store: Store,
     raw: Mapping[str, DataFrame] | None = None,
     interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+    outages: DataFrame | None = None,
 ) -> Build:
-    """Check the raw tables, the store's own by default, and publish the marts that pass."""
-    models = STAGING_VIEWS + standard_marts(interval_seconds)
-    return Build(store, raw or store.scan_raw(), models, standard_checks()).run()
+    """Check the raw tables, the store's own by default, and publish the marts that pass.
+
+    The events are paired into `outages` once, for checks and marts alike, unless these are given.
+    """
+    raw = raw or store.scan_raw()
+    outages = outages or cut_lineage(pair_outages(staging.stg_meter_events(raw["meter_events"])))
+    models = STAGING_VIEWS + standard_marts(interval_seconds, outages)
+    return Build(store, raw, models, standard_checks(outages)).run()
 
 
 def staging_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

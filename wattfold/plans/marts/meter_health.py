@@ -21,9 +21,9 @@ def meter_readings(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def attach_outages(readings: DataFrame, events: DataFrame) -> DataFrame:
+def attach_outages(readings: DataFrame, outages: DataFrame) -> DataFrame:
     """Put the totals of closed outages beside each meter's reading totals."""
-    return readings.join(offline_durations(pair_outages(events)), "meter_id", "left")
+    return readings.join(offline_durations(outages), "meter_id", "left")
 
 
 def _measures(interval_seconds: float = REPORTING_INTERVAL_SECONDS) -> dict[str, Column]:
@@ -61,15 +61,20 @@ METER_HEALTH = Mart(
 
 
 def fct_meter_health(
-    telemetry: DataFrame, events: DataFrame, interval_seconds: float = REPORTING_INTERVAL_SECONDS
+    telemetry: DataFrame,
+    events: DataFrame,
+    interval_seconds: float = REPORTING_INTERVAL_SECONDS,
+    outages: DataFrame | None = None,
 ) -> DataFrame:
     """One row per meter with readings: its closed outages and its readings against those expected.
 
     A reading is expected every `interval_seconds` from the first to the last, less the outages.
     Open outages count for nothing and overlapping ones count in full, so the rate can exceed 1;
     collector downtime lowers it. `meter_health_without_downtime` corrects for all three.
+
+    `outages`, the stored `pair_outages` of `events`, spares pairing them again.
     """
-    totals = attach_outages(meter_readings(telemetry), events)
+    totals = attach_outages(meter_readings(telemetry), outages or pair_outages(events))
     return METER_HEALTH.finish(totals, interval_seconds=interval_seconds)
 
 

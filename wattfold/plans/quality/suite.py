@@ -75,8 +75,15 @@ def accepted(model: str, column: str, values: Collection[str]) -> Check:
     return Check(model, f"accepted_{column}", failures, bad_row=unlisted)
 
 
-def standard_checks() -> list[Check]:
-    """The 23 checks on the four staging views and the three marts."""
+def standard_checks(outages: DataFrame | None = None) -> list[Check]:
+    """The 23 checks on the four staging views and the three marts.
+
+    `outages`, the stored `pair_outages` of the staged events, spares pairing them again.
+    """
+
+    def offline_readings(telemetry: DataFrame, events: DataFrame) -> DataFrame:
+        return covered_reading_counts(telemetry, outages or pair_outages(events))
+
     return [
         *not_null("stg_grid_conditions", "ts", "region"),
         no_row_where(
@@ -94,7 +101,7 @@ def standard_checks() -> list[Check]:
             NO_OFFLINE_TELEMETRY,
             # The pairs of a reading and an outage are counted without ever being formed.
             failures=F.zeroifnull(F.sum(F.col("covers") * F.col("n_points"))),
-            violations=lambda df, events: covered_reading_counts(df, pair_outages(events)),
+            violations=offline_readings,
             also_reads=("stg_meter_events",),
         ),
         *not_null("stg_meter_events", "ts", "meter_id", "event_type"),
