@@ -8,11 +8,12 @@ from tests.support import (
     assert_rows,
     at,
     frame,
+    land,
     rows_of,
     stopping_at_commit,
 )
 from wattfold.cli import main
-from wattfold.plans.build.end_to_end import run_refresh_and_build
+from wattfold.plans.build.end_to_end import refresh_and_build, run_refresh_and_build
 from wattfold.plans.build.gate import CHECK_RESULTS, Build, Model
 from wattfold.plans.build.marts import build_marts, check_everything
 from wattfold.plans.build.measured_interval import measure_interval
@@ -24,8 +25,9 @@ from wattfold.plans.marts.meter_health import fct_meter_health, run_fct_meter_he
 from wattfold.plans.meters import outages
 from wattfold.plans.quality.suite import quality_report, standard_checks, unique
 from wattfold.sources.folder import Folder
+from wattfold.sources.schemas import EVENTS, INPUT_COLUMNS, enforce_schema
 from wattfold.sources.store import Store
-from wattfold.sources.table import Layout
+from wattfold.sources.table import FOLDERS_PER_TIER, Layout
 
 CLEAN = {
     # The hour between these two rows only warns.
@@ -220,6 +222,27 @@ def test_a_run_that_is_stopped_again_and_again_ends_like_an_unbroken_one(spark,
     assert_rows(*(log.groupBy("table_name", "entity").sum("rows_added") for log in logs))
 
 
+def test_rows_merged_during_a_refresh_do_not_count_as_added(spark, store, tmp_path):
+    events, data_dir = store.raw(EVENTS), tmp_path / "data"
+    fault = enforce_schema(frame(spark, "meter_events", [(at(), "M1", "fault")]), EVENTS)
+    for _ in range(FOLDERS_PER_TIER):
+        events.append(fault)
+    for name in INPUT_COLUMNS:
+        land(data_dir, name)
+    # Made up for the test: the stored event once more, and a message without a payload.
+    payload = '{"ts": "2024-07-01T10:00:00Z", "meter_id": "M1", "event_type": "fault"}'
+    land(data_dir, "meter_messages", [(1, "events", at(), payload), (2, "events", at(), None)])
+
+    report = refresh_and_build(store, str(data_dir)).where("status = 'loaded'")
+    assert len(events.version().folders) == 2
+    assert rows_of(report, "table_name", "rows_added", "row_count") == [
+        ("grid_conditions", 0, 0),
+        ("meter_events", 1, FOLDERS_PER_TIER + 1),
+        ("meter_telemetry", 0, 0),
+        ("weather", 0, 0),
+    ]
+
+
 def test_a_slower_fleet_gets_a_rate_of_one(spark, store, raw):
     readings = [(at(15 * n), "M2", "Austin", 1.0) for n in range(5)]
     tables = raw() | {"meter_telemetry": frame(spark, "meter_telemetry", readings)}

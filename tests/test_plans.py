@@ -11,6 +11,7 @@ from wattfold.operators import membership
 from wattfold.operators.frames import lookup_join
 from wattfold.operators.intervals import cover_counts
 from wattfold.operators.ordered import distinct_instants, running, totals_as_of
+from wattfold.plans.build.end_to_end import run_refresh_and_build
 from wattfold.plans.build.quarantine import split_raw_rows
 from wattfold.plans.grid.load import run_trailing_hours
 from wattfold.plans.marts.demand_weather import fct_demand_weather
@@ -119,6 +120,11 @@ def test_the_search_for_refused_rows_skips_files_without_nulls(spark, tmp_path):
         assert scanned_rows(refused[name]) == refused[name].count() == 2
 
 
+def test_the_report_of_a_refresh_counts_each_stored_row_once(spark, store, odd_dir):
+    report = run_refresh_and_build(spark, str(odd_dir), store.root)
+    assert scanned_rows(report) == report.agg(F.sum("row_count")).first()[0]
+
+
 def test_trailing_hours_skips_old_files_and_shuffles_nothing(spark, odd_dir, plan_of):
     plan = plan_of(run_trailing_hours(spark, str(odd_dir)))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts", plan)

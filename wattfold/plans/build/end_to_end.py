@@ -28,27 +28,32 @@ def refresh_and_build(
     Returns (table_name, status, rows_added, row_count) for each raw table and mart.
     """
     before = store.scan_raw()
+    versions = {table: store.raw(table).version().number for table in RAW_TABLES}
     messages = stream_input(store.spark, data_dir, "meter_messages")
     concurrently(
         store.spark,
         lambda: refresh_sources(store, data_dir, hours),
         lambda: consume_meter_messages(store, messages, trigger=ONCE),
     )
-    after = store.scan_raw()
-    marts = build_marts(store, after, interval_seconds).outcomes()
-
     loaded = [
-        count_each(rows_before=before[name], row_count=rows).select(
-            F.lit(name).alias("table_name"),
-            F.lit("loaded").alias("status"),
-            (F.col("row_count") - F.col("rows_before")).alias("rows_added"),
-            "row_count",
-        )
-        for name, rows in after.items()
+        _table_report(table.name, before[table.name], *store.raw(table).changes_since(version))
+        for table, version in versions.items()
     ]
+    marts = build_marts(store, store.scan_raw(), interval_seconds).outcomes()
     return stack(*loaded, marts.withColumnRenamed("mart", "table_name").drop("blocked_by"))
 
 
+def _table_report(name: str, before: DataFrame, dropped: DataFrame, added: DataFrame) -> DataFrame:
+    """A raw table's row of the report. Rows that were only merged are both dropped and added."""
+    rows_added = F.col("added") - F.col("dropped")
+    return count_each(rows_before=before, dropped=dropped, added=added).select(
+        F.lit(name).alias("table_name"),
+        F.lit("loaded").alias("status"),
+        rows_added.alias("rows_added"),
+        (F.col("rows_before") + rows_added).alias("row_count"),
+    )
+
+
 def run_refresh_and_build(
     spark: SparkSession,
     data_dir: str,
